@@ -1,4 +1,4 @@
-"""Constants as columns."""
+"""Names and constants as columns."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The top-level column with exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

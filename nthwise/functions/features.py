@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-@dataclass(frozen=True)
 class Features:
     """What a feature column says about each row, whatever its layout.
 
@@ -20,57 +17,76 @@ class Features:
 
     width: Column
     active: Column
-    values: Column
-    missing: Column
-    bad_indices: Column
+    _values: Column
 
     def defect(self, width: int) -> Column:
         """The first of ``missing``, ``wrong_width``, ``bad_indices`` and ``not_binary`` that applies, or null."""
+        others = F.array_remove(F.array_remove(self._values, 0.0), 1.0)
         return (
-            F.when(self.missing, "missing")
+            F.when(_has_null(others) | self._lacks_indices(), "missing")
             .when(self.width != width, "wrong_width")
-            .when(self.bad_indices, "bad_indices")
-            .when(F.array_size(F.array_remove(F.array_remove(self.values, 0.0), 1.0)) > 0, "not_binary")
+            .when(self._has_bad_indices(), "bad_indices")
+            .when(F.array_size(others) > 0, "not_binary")
         )
 
+    def _lacks_indices(self) -> Column:
+        return F.lit(False)
+
+    def _has_bad_indices(self) -> Column:
+        return F.lit(False)
+
 
 def read_features(column: Column, data_type: T.DataType) -> Features:
     """Interpret a numeric array, a struct of ``size``, ``indices`` and ``values``, or a Spark ML vector."""
     if isinstance(data_type, VectorUDT):
-        return _from_vector(F.unwrap_udt(column))
+        return _Vector(column)
     if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
-        return _from_list(column.cast("array<double>"))
+        return _List(column)
     if isinstance(data_type, T.StructType) and {"size", "indices", "values"} <= set(data_type.names):
-        return _from_sparse_struct(column)
+        return _SparseStruct(column)
     raise TypeError(f"features must be a numeric array, a sparse struct or a vector, not {data_type.simpleString()}")
 
 
-def _from_list(values: Column) -> Features:
-    return Features(F.array_size(values), _places_of_ones(values), values, _has_null(values), F.lit(False))
+class _List(Features):
+    def __init__(self, values: Column):
+        self._values = values.cast("array<double>")
+        self.width = F.array_size(values)
+        self.active = _places_of_ones(self._values)
+
 
+class _SparseStruct(Features):
+    def __init__(self, vector: Column):
+        self._indices, self._values = vector["indices"], vector["values"].cast("array<double>")
+        self.width = vector["size"]
+        self.active = _indices_of_ones(self._indices, self._values).cast("array<int>")
+
+    def _lacks_indices(self) -> Column:
+        return self.width.isNull() | _has_null(self._indices)
+
+    def _has_bad_indices(self) -> Column:
+        indices = self._indices
+        return (
+            (F.array_size(indices) != F.array_size(self._values))
+            | (indices != F.sort_array(F.array_distinct(indices)))
+            | (F.array_min(indices) < 0)
+            | (F.array_max(indices) >= self.width)
+        )
 
-def _from_sparse_struct(vector: Column) -> Features:
-    width, indices, values = vector["size"], vector["indices"], vector["values"].cast("array<double>")
-    bad_indices = (
-        (F.array_size(indices) != F.array_size(values))
-        | (indices != F.sort_array(F.array_distinct(indices)))
-        | (F.array_min(indices) < 0)
-        | (F.array_max(indices) >= width)
-    )
-    missing = width.isNull() | _has_null(indices) | _has_null(values)
-    return Features(width, _indices_of_ones(indices, values).cast("array<int>"), values, missing, bad_indices)
 
+class _Vector(Features):
+    """A dense vector stores neither size nor indices. A sparse one checks its indices when it is made."""
 
-def _from_vector(vector: Column) -> Features:
-    # A dense vector stores neither size nor indices. A sparse one checks its indices when it is made.
-    indices, values = vector["indices"], vector["values"]
-    active = F.when(indices.isNull(), _places_of_ones(values)).otherwise(_indices_of_ones(indices, values))
-    return Features(F.coalesce(vector["size"], F.array_size(values)), active, values, values.isNull(), F.lit(False))
+    def __init__(self, vector: Column):
+        fields = F.unwrap_udt(vector)
+        indices, self._values = fields["indices"], fields["values"]
+        self.width = F.coalesce(fields["size"], F.array_size(self._values))
+        sparse = _indices_of_ones(indices, self._values)
+        self.active = F.when(indices.isNull(), _places_of_ones(self._values)).otherwise(sparse)
 
 
-def _has_null(items: Column) -> Column:
-    # Nulls sort first.
-    return items.isNull() | ((F.array_size(items) > 0) & F.get(F.sort_array(items), 0).isNull())
+def _has_null(numbers: Column) -> Column:
+    # A search for an absent number gives null exactly if the list is null or holds a null.
+    return F.array_contains(F.array_remove(numbers, 0), 0).isNull()
 
 
 def _places_of_ones(values: Column) -> Column:

@@ -42,9 +42,10 @@ def with_periods(readings: DataFrame) -> DataFrame:
 
 
 def unique_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The id, value and named columns of the readings with a value, once however often they were delivered."""
+    """The value and the named columns of each reading with a value, once however often it was delivered."""
     readings = with_periods(read_table(spark, data_dir, "readings")).where(F.isnotnull("value"))
-    return materialize(readings.select("reading_id", "value", *columns).distinct())
+    once = readings.select(F.col("reading_id").alias("_delivered"), "value", *columns).distinct()
+    return materialize(once.drop("_delivered"))
 
 
 def trait_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nthwise.jobs.inputs import ATTRIBUTES, unique_readings
-from nthwise.operators import percentiles, robust
+from nthwise.operators import percentiles, robust, rolling
 from nthwise.plans.skew import join_lookup
 from nthwise.plans.workspace import materialize
 from nthwise.sources.tables import read_table
@@ -47,7 +47,7 @@ def group_median_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_week_percentiles(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
     """Each station's median and 95th percentile over a sliding span of days."""
     readings = unique_readings(spark, data_dir, "station", "day")
-    return percentiles.rolling_summary(readings, "station", "day", "value", MEDIAN_AND_P95, days=days)
+    return rolling.rolling_summary(readings, "station", "day", "value", MEDIAN_AND_P95, days=days)
 
 
 def trimmed_means(spark: SparkSession, data_dir: str, *, percent: int = 5) -> DataFrame:
@@ -57,7 +57,7 @@ def trimmed_means(spark: SparkSession, data_dir: str, *, percent: int = 5) -> Da
 
 def key_outliers(spark: SparkSession, data_dir: str, *, deviations: float = 5.0) -> DataFrame:
     """The readings that lie far from their own animal's median, in median absolute deviations."""
-    readings = unique_readings(spark, data_dir, "animal_id")
+    readings = unique_readings(spark, data_dir, "animal_id", "reading_id")
     return robust.outliers_by_key(readings, "animal_id", "value", keep="reading_id", deviations=deviations)
 
 

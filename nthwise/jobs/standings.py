@@ -11,7 +11,7 @@ from nthwise.sources.tables import read_table
 
 def value_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank that each reading would take among the registered weights of all animals."""
-    readings, animals = unique_readings(spark, data_dir), read_table(spark, data_dir, "animals")
+    readings, animals = unique_readings(spark, data_dir, "reading_id"), read_table(spark, data_dir, "animals")
     return standings.standing_in_population(readings, "value", animals, "weight_kg", keep="reading_id")
 
 

@@ -12,6 +12,7 @@ from nthwise.ml.scoring import best_class, with_prediction
 from nthwise.operators.ordering import top_rows
 from nthwise.plans.search import evaluate_once
 from nthwise.plans.skew import attach
+from nthwise.plans.workspace import pin
 
 
 def telling_features(counts: DataFrame, places: int = 20) -> DataFrame:
@@ -38,7 +39,7 @@ def explain_predictions(examples: DataFrame, id_column: str, model: BayesCounts)
     A feature's pull is its term in the winner's score minus its term in the runner-up's, whether it is set
     or not. Pulls are compared to nine decimals, ties to the lower feature. One class alone gives no rows.
     """
-    term_lists = model.term_lists()
+    term_lists = pin(model.term_lists())
     losers = F.filter("scores", lambda other: other["label"] != F.col("prediction"))
     rows = with_prediction(usable(examples), model).where(F.size("scores") >= 2)
     rows = rows.withColumn("_losers", losers).withColumn("runner_up", best_class(F.col("_losers"))["label"])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nthwise.ml.bayes import WHOLE_CLASS, BayesCounts
@@ -48,38 +50,57 @@ def with_prediction(examples: DataFrame, model: BayesCounts) -> DataFrame:
 
 
 def _score_inline(examples: DataFrame, model: BayesCounts, active: str, name: str) -> DataFrame:
-    classes, weights = _lay_out(model)
-
-    def score(of: Column) -> Column:
-        total = F.aggregate(active, of["intercept"], lambda so_far, j: so_far + F.get("_weights", of["start"] + j))
-        return F.struct(of["label"].alias("label"), total.alias("score"))
-
-    # The weights are read in one place only, so the optimizer moves them there and no row carries them.
-    equipped = attach(examples, classes, model.keys).withColumn("_weights", weights.scalar())
-    scored = equipped.withColumn(name, F.when(F.isnotnull(active), F.transform("_classes", score)))
-    return evaluate_once(scored.drop("_classes", "_weights"), name, F.col(name))
-
-
-def _lay_out(model: BayesCounts) -> tuple[DataFrame, DataFrame]:
-    """All weights as one array, and per model the list of its classes with where their weights ``start``."""
-    spark = model.counts.sparkSession
-    per_class = model.terms().groupBy(*model.keys, "label").agg(
-        F.max("intercept").alias("intercept"),
-        F.max(F.lit(model.width)).alias("_width"),
-        F.sort_array(F.collect_list(F.struct("feature", "weight"))).alias("_seen"),
-    )
-    table = per_class.toArrow()
-    starts = np.concatenate([[0], np.cumsum(table["_width"].to_numpy())]).astype(np.int32)
-    weights = np.empty(starts[-1])
-    for place, seen in enumerate(table["_seen"]):
-        features, values = (field.to_numpy() for field in seen.values.flatten())
-        of_class = weights[starts[place] : starts[place + 1]]
+    per_class = model.terms().groupBy(*model.keys, "label", "intercept")
+    classes = per_class.agg(
+        F.max(F.lit(model.width)).alias("_width"), F.collect_list(F.struct("feature", "weight")).alias("_weights")
+    ).toArrow()
+    if model.keys:
+        models = classes.group_by(list(model.keys)).aggregate([])
+        models = models.append_column("_model", [np.arange(len(models))])
+        number_of = {tuple(row[key] for key in model.keys): row["_model"] for row in models.to_pylist()}
+        numbers = np.array([number_of[tuple(row.values())] for row in classes.select(model.keys).to_pylist()], int)
+        numbered = attach(examples, examples.sparkSession.createDataFrame(models), model.keys)
+    else:
+        numbered, numbers = examples.withColumn("_model", F.lit(0)), np.zeros(len(classes), int)
+    score = _scoring_function(model.counts.sparkSession, classes, numbers)
+    return evaluate_once(numbered, name, score(F.coalesce("_model", F.lit(-1)), active)).drop("_model")
+
+
+def _scoring_function(spark: SparkSession, classes: pa.Table, model_numbers: np.ndarray) -> Callable[..., Column]:
+    """A function of a model's number and the set features that gives the list of class scores.
+
+    This is a sparse matrix product. Spark SQL can state it without a shuffle only by nested lambdas, which
+    are interpreted and several times slower than NumPy on Arrow batches.
+    """
+    labels, slots = np.unique(classes["label"].to_numpy(), return_inverse=True)
+    ends = np.cumsum(classes["_width"].to_numpy(), dtype=np.int64)
+    # A class that a model lacks has no intercept. The extra last model, number -1, lacks them all.
+    intercepts = np.full((model_numbers.max(initial=0) + 2, len(labels)), np.nan)
+    intercepts[model_numbers, slots] = classes["intercept"].to_numpy()
+    starts = np.zeros(intercepts.shape, np.int64)
+    starts[model_numbers, slots] = ends - classes["_width"].to_numpy()
+
+    all_weights = np.empty(ends.max(initial=0))
+    for of_class, listed in zip(np.split(all_weights, ends[:-1]), classes["_weights"]):
+        features, values = (field.to_numpy() for field in listed.values.flatten())
         of_class[:] = values[features == WHOLE_CLASS]
         of_class[features[features != WHOLE_CLASS]] = values[features != WHOLE_CLASS]
-
-    classes = spark.createDataFrame(table.drop_columns(["_width", "_seen"]).append_column("start", [starts[:-1]]))
-    listed = F.sort_array(F.collect_list(F.struct("label", "intercept", "start"))).alias("_classes")
-    return classes.groupBy(*model.keys).agg(listed), spark.createDataFrame(pa.table({"weights": [weights]}))
+    weights = spark.sparkContext.broadcast(all_weights)
+
+    @F.arrow_udf("array<struct<label: double, score: double>>")
+    def class_scores(models: pa.Array, active: pa.Array) -> pa.Array:
+        model = models.to_numpy()
+        row, feature = active.value_parent_indices().to_numpy(), active.flatten().to_numpy()
+        scores = intercepts[model]
+        for slot in range(len(labels)):
+            found = weights.value.take(starts[model, slot][row] + feature, mode="clip")
+            scores[:, slot] += np.bincount(row, found, len(model))
+        scored = ~np.isnan(scores) & active.is_valid().to_numpy(zero_copy_only=False)[:, None]
+        entries = pa.StructArray.from_arrays([labels[scored.nonzero()[1]], scores[scored]], ["label", "score"])
+        offsets = np.concatenate([[0], scored.sum(axis=1).cumsum()]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, entries, mask=pa.array(~scored.any(axis=1)))
+
+    return class_scores
 
 
 def _score_by_join(examples: DataFrame, model: BayesCounts, active: str, name: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nthwise.arguments import Names, as_names, require_unreserved
-from nthwise.functions.columns import literal_array
+from nthwise.functions.columns import literal_array, named
 from nthwise.functions.numbers import as_double, canonical, is_finite, is_rankable, parse_double
 
 Columns = Sequence[str | int] | None
@@ -18,6 +20,9 @@ BadText = Literal["error", "skip"]
 
 _RESULT_NAMES = ("value", "n", "n_before", "n_total", "rank", "mark", "position")
 
+# Spark neither vectorizes nor compiles a scan of over 100 columns, so a wider table is read in strips.
+_COLUMNS_PER_SCAN = 50
+
 
 def column_positions(table: DataFrame, columns: Columns = None) -> list[int]:
     """The 0-based positions of columns given by name or position; by default all numeric columns.
@@ -84,13 +89,13 @@ def keyed_values(
     keys, keep = as_names(keys), as_names(keep)
     require_unreserved(keys + keep, _RESULT_NAMES)
     (position,) = column_positions(table, [value])
-    number = canonical(_read_cell(table[position], table.schema[position].dataType, "error")).alias("value")
+    number = canonical(_read_cell(named(value), table.schema[position].dataType, "error")).alias("value")
     counts = []
     if weight is not None:
         if not isinstance(table.schema[weight].dataType, T.IntegralType):
             raise TypeError(f"the counts in {weight!r} must be whole numbers")
-        table = table.where(F.col(weight) >= 1)
-        counts = [F.col(weight).cast("long").alias("n")]
+        table = table.where(named(weight) >= 1)
+        counts = [named(weight).cast("long").alias("n")]
     return without_nulls(table.select(*keys, *keep, number, *counts), *keys, "value")
 
 
@@ -108,8 +113,8 @@ def finite_values(pairs: DataFrame) -> DataFrame:
 
 def finite_rows(table: DataFrame, columns: Columns = None) -> DataFrame:
     """The rows of a wide table in which all chosen columns are finite."""
-    for position in column_positions(table, columns):
-        table = table.where(is_finite(as_double(table[position], table.schema[position].dataType)))
+    for field in (table.schema[position] for position in column_positions(table, columns)):
+        table = table.where(is_finite(as_double(named(field.name), field.dataType)))
     return table
 
 
@@ -162,9 +167,13 @@ def _unpivot(table: DataFrame, columns: Columns, keep: Names, cells: list[Column
     # Columns are addressed by position, so their names may repeat or hold any character.
     positional = table.toDF(*[f"_c{place}" for place in range(len(table.columns))])
     kept = [F.col(f"_c{_position(table, name)}").alias(name) for name in keep]
-    exploded = positional.select(*kept, F.posexplode(F.array(*cells)).alias("_place", "_cell"))
-    col_index = F.get(literal_array(column_positions(table, columns), "int"), "_place")
-    return exploded.select(*keep, col_index.alias("col_index"), "_cell")
+    parts = []
+    for batch in batched(zip(column_positions(table, columns), cells, strict=True), _COLUMNS_PER_SCAN):
+        positions, values = zip(*batch, strict=True)
+        exploded = positional.select(*kept, F.posexplode(F.array(*values)).alias("_place", "_cell"))
+        col_index = F.get(literal_array(positions, "int"), "_place")
+        parts.append(exploded.select(*keep, col_index.alias("col_index"), "_cell"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _read_cell(cell: Column, data_type: T.DataType, bad_text: BadText) -> Column:

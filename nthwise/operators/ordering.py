@@ -37,21 +37,17 @@ def value_spans(
     With ``focus``, only the slices that hold a wanted rank (by the first weight) are shuffled and
     sorted. Any other slice may come back as a single span whose ``value`` is the slice's mean.
     """
-    partitions = [] if num_partitions is None else [require_positive("num_partitions", num_partitions)]
+    if num_partitions is not None:
+        require_positive("num_partitions", num_partitions)
     groups = _slice(pairs.select(*keys, "value", *weights), keys, weights)
-
-    def spans_of(rows: DataFrame) -> DataFrame:
-        by_value = rows.repartition(*partitions, *groups.partition).groupBy(*groups.partition, "value")
-        return groups.with_running_sums(by_value.agg(*[F.sum(w).alias(w) for w in groups.weights]))
-
     if groups.index is None:
-        return spans_of(groups.rows).drop(SLICE)
+        return groups.spans(groups.rows, num_partitions).drop(SLICE)
     settled = groups.index.where(is_tied())
     if focus is not None:
         marked = focus.with_marks(groups.index, groups.weights[0])
         settled = marked.where(is_tied() | (F.size("_marks") == 0)).drop("_marks")
     unsettled = attach(groups.rows, settled.select(*groups.partition), groups.partition, "anti")
-    return spans_of(unsettled).unionByName(settled).drop(SLICE)
+    return groups.spans(unsettled, num_partitions).unionByName(settled).drop(SLICE)
 
 
 def select_ranks(
@@ -71,10 +67,7 @@ def with_standing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     If ``rows`` has a column ``n``, a row counts that many times; with 0 it is placed but not counted.
     """
     groups = _slice(rows, keys, ["n"] if "n" in rows.columns else [])
-    equals = Window.partitionBy(*groups.partition, "value")
-    standing = groups.with_running_sums(groups.rows.where(~is_tied())).withColumns(
-        {"n_before": F.min("n_before").over(equals), "n_tied": F.sum("n").over(equals)}
-    )
+    standing = groups.standings(groups.rows.where(~is_tied()))
     if groups.index is not None:
         of_ties = groups.index.where(is_tied()).drop("value").withColumnRenamed("n", "n_tied")
         standing = standing.unionByName(attach(groups.rows, of_ties, groups.partition, "inner"))
@@ -84,7 +77,7 @@ def with_standing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def sorted_positions(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every pair with its 1-based ``position`` in its group, without gaps and with none shared."""
     groups = _slice(pairs.select(*keys, "value"), keys, [])
-    numbered = groups.with_positions(groups.rows.where(~is_tied())).select(*keys, "position", "value")
+    numbered = groups.positions(groups.rows.where(~is_tied())).select(*keys, "position", "value")
     if groups.index is None:
         return numbered
     # The rows of a tied slice are all alike, so many tasks can write them out again from their count.
@@ -105,11 +98,11 @@ def values_at(pairs: DataFrame, keys: Sequence[str], questions: DataFrame) -> Da
     groups = _slice(pairs.select(*keys, "value"), keys, [])
     asked, answer = questions.select(*keys, "position").distinct(), [*keys, "position", "value"]
     if groups.index is None:
-        return groups.with_positions(groups.rows).join(asked, asked.columns, "semi").select(*answer)
+        return groups.positions(groups.rows).join(asked, asked.columns, "semi").select(*answer)
     routed = materialize(_route_to_slices(asked, groups))
     unsettled = routed.where(~is_tied())
     wanted = groups.rows.where(~is_tied()).join(unsettled.select(*groups.partition), groups.partition, "semi")
-    found = groups.with_positions(wanted).join(unsettled.select(*asked.columns), asked.columns, "semi")
+    found = groups.positions(wanted).join(unsettled.select(*asked.columns), asked.columns, "semi")
     return found.select(*answer).unionByName(routed.where(is_tied()).select(*answer))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nthwise.arguments import Names, as_names, require_positive
+from nthwise.arguments import Names, as_names
 from nthwise.functions.columns import literal_array
 from nthwise.operators.cells import Columns, column_name, column_values, keyed_values
 from nthwise.operators.ordering import select_ranks, value_spans
@@ -48,15 +48,19 @@ def summarize(
     If ``pairs`` has a column ``n``, each row stands for that many copies. ``totals`` names further
     columns of counts that are added up per group in the same pass.
     """
-    targets = Targets.percents(percents.values())
     counted = pairs if "n" in pairs.columns else pairs.withColumn("n", F.lit(1))
-    spans = value_spans(counted, keys, ["n", *totals], focus=targets)
-    first, last = F.col("n_before") + 1, F.col("n_before") + F.col("n")
-    picks = [
-        F.max(F.when(targets.rank_of(F.lit(percent), F.col("n_total")).between(first, last), F.col("value"))).alias(name)
-        for name, percent in percents.items()
-    ]
-    return spans.groupBy(*keys).agg(*[F.sum(count).alias(count) for count in ("n", *totals)], *picks)
+    spans = value_spans(counted, keys, ["n", *totals], focus=Targets.percents(percents.values()))
+    return spans.groupBy(*keys).agg(*[F.sum(count).alias(count) for count in ("n", *totals)], *pick_percents(percents))
+
+
+def pick_percents(percents: Mapping[str, int]) -> list[Column]:
+    """Aggregates that pick each named percentile from a group's value spans."""
+    rank_of = Targets.percents(percents.values()).rank_of
+    picks = []
+    for name, percent in percents.items():
+        in_span = (rank_of(F.lit(percent), F.col("n_total")) - F.col("n_before")).between(1, F.col("n"))
+        picks.append(F.max(F.when(in_span, F.col("value"))).alias(name))
+    return picks
 
 
 def rollup_summary(
@@ -73,14 +77,3 @@ def rollup_summary(
     copies = pairs.select("*", F.posexplode(levels).alias("_depth", "level"))
     masked = copies.withColumns({key: F.when(F.col("_depth") > place, F.col(key)) for place, key in enumerate(keys)})
     return summarize(masked, ["level", *keys], percents)
-
-
-def rolling_summary(
-    table: DataFrame, keys: Names, day: str, value: str, percents: Mapping[str, int], *, days: int = 7
-) -> DataFrame:
-    """A summary per key and date with values, over that date and the ``days - 1`` calendar days before it."""
-    groups = [*as_names(keys), day]
-    ages = literal_array(range(require_positive("days", days)), "int")
-    copies = keyed_values(table, groups, value).withColumn("_age", F.explode(ages))
-    covered = copies.withColumns({day: F.date_add(day, F.col("_age")), "own": (F.col("_age") == 0).cast("int")})
-    return summarize(covered, groups, percents, totals=["own"]).where(F.col("own") > 0).drop("own")

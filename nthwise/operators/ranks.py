@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nthwise.arguments import Names, as_names
+from nthwise.arguments import Names, as_names, require_unreserved
+from nthwise.functions.columns import named
 from nthwise.operators.cells import BadText, Columns, column_name, column_values, keyed_values, value_counts
 from nthwise.operators.ordering import most_top_rows, select_ranks, sorted_positions, top_rows, value_spans
 from nthwise.operators.targets import Targets
@@ -56,15 +57,18 @@ def rank_statistics_by_key(
 
     With ``weight``, each row stands for that many copies of its value. Rows with a null key are skipped.
     """
-    keys, targets = as_names(keys), Targets.ranks(ranks, descending)
-    pairs = keyed_values(table, keys, value, weight=weight)
+    names, targets = as_names(keys), Targets.ranks(ranks, descending)
+    require_unreserved(names, ["rank", "value"])
+    keys = [f"_by{place}" for place in range(len(names))]
+    with_keys = table.select("*", *[named(name).alias(key) for name, key in zip(names, keys, strict=True)])
+    pairs = keyed_values(with_keys, keys, value, weight=weight)
     depth = max(targets.marks, default=1)
     if weight is None and num_partitions is None and depth <= min(_SHALLOW_RANK, most_top_rows(table.sparkSession)):
         order = F.desc("value") if descending else F.asc("value")
         found = top_rows(pairs, keys, [order], depth).where(F.col("rank").isin(list(targets.marks)))
     else:
         found = select_ranks(pairs, keys, targets, num_partitions=num_partitions)
-    return found.select(*keys, "rank", "value")
+    return found.select(*keys, "rank", "value").toDF(*names, "rank", "value")
 
 
 def rank_lists(statistics: DataFrame, keys: Names) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nthwise import settings
 from nthwise.arguments import Names, as_names
 from nthwise.functions.numbers import ceil_share, clamp, floor_share
 from nthwise.operators.cells import finite_values, keyed_values
@@ -84,15 +85,20 @@ def trim_to_fences(table: DataFrame, keys: Names, value: str, *, reach: float =
         raise ValueError(f"reach must be above 0, got {reach!r}")
     keys = as_names(keys)
     spans = materialize(value_spans(finite_values(keyed_values(table, keys, value)), keys))
+    few_keys = spans.where("n_before = 0").count() <= settings.MAX_BROADCAST_ROWS.get(table.sparkSession)
+
+    def spans_with(per_key: DataFrame) -> DataFrame:
+        return attach(spans, per_key, keys, "inner") if few_keys else join_lookup(spans, materialize(per_key), keys)
+
     remaining = spans.withColumns({"_skipped": F.lit(0).cast("long"), "_size": F.col("n_total")})
     finished: list[DataFrame] = []
     while True:
-        stretches = materialize(_within_fences(spans, materialize(_fences(remaining, keys, reach)), keys))
+        stretches = (pin if few_keys else materialize)(_within_fences(spans_with(_fences(remaining, keys, reach)), keys))
         finished.append(stretches.where("_settled").withColumn("rounds", F.lit(len(finished))))
         changed = stretches.where("NOT _settled").select(*keys, "_skipped", F.col("kept").alias("_size"))
         if changed.isEmpty():
             return reduce(DataFrame.unionByName, finished).select(*keys, "n", "kept", "rounds", "low", "high")
-        remaining = join_lookup(spans, changed, keys)
+        remaining = spans_with(changed)
 
 
 def _add_median_in_task(rows: DataFrame, keys: list[str], of: Column, name: str) -> DataFrame:
@@ -110,20 +116,18 @@ def _add_sliced_median(rows: DataFrame, keys: list[str], of: Column, name: str)
 
 
 def _fences(remaining: DataFrame, keys: list[str], reach: float) -> DataFrame:
-    def quartile(quarters: int) -> Column:
-        offset = F.col("_skipped") + ceil_share(F.col("_size"), quarters, 4) - F.col("n_before")
-        return F.max(F.when(offset.between(1, F.col("n")), F.col("value")))
-
-    q1, q3 = quartile(1), quartile(3)
-    return remaining.groupBy(*keys, "_skipped", "_size").agg(
-        (q1 - reach * (q3 - q1)).alias("_lowest"), (q3 + reach * (q3 - q1)).alias("_highest")
+    """Each key's fences, from the quartiles of its ``_size`` values after the first ``_skipped``."""
+    holds_q1, holds_q3 = (
+        F.expr(f"_skipped + ({quarters} * _size + 3) DIV 4 - n_before BETWEEN 1 AND n") for quarters in (1, 3)
     )
+    q1, q3 = F.min("value"), F.max("value")
+    margin = reach * (q3 - q1)
+    quartiles = remaining.where(holds_q1 | holds_q3).groupBy(*keys, "_skipped", "_size")
+    return quartiles.agg((q1 - margin).alias("_lowest"), (q3 + margin).alias("_highest"))
 
 
-def _within_fences(spans: DataFrame, fences: DataFrame, keys: list[str]) -> DataFrame:
-    kept = join_lookup(spans, fences, keys).where(
-        "n_before >= _skipped AND n_before < _skipped + _size AND value BETWEEN _lowest AND _highest"
-    )
+def _within_fences(fenced: DataFrame, keys: list[str]) -> DataFrame:
+    kept = fenced.where("n_before >= _skipped AND n_before < _skipped + _size AND value BETWEEN _lowest AND _highest")
     return kept.groupBy(*keys).agg(
         F.max("n_total").alias("n"),
         F.sum("n").alias("kept"),

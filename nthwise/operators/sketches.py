@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nthwise import settings
 from nthwise.arguments import Names, as_names
 from nthwise.functions.columns import literal_array
 from nthwise.operators.cells import Columns, column_list, column_name, column_values, finite_values, keyed_values
@@ -18,17 +19,16 @@ from nthwise.operators.targets import Targets
 
 # Sketches are sized for this fraction of the error that is promised, which leaves room for merging and chance.
 _MARGIN = 0.25
+_MOST_PARTIAL_SKETCHES = 1024
+_LARGEST_KLL_SKETCH = 65_535
 
 
 def estimate_column_percentiles(
     table: DataFrame, percents: Iterable[int], columns: Columns = None, *, rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles of each column's ``n`` finite values, each within ``rank_error * n`` ranks of the true one."""
-    percents = Targets.percents(percents).marks
-    estimates = F.percentile_approx("value", _fractions(percents), _accuracy(rank_error))
-    cells = finite_values(column_values(table, columns))
-    summary = cells.groupBy("col_index").agg(F.count("*").alias("n"), estimates.alias("_values"))
-    return _one_row_per_percent(summary, percents).select(column_name(table), "percent", "n", "value")
+    sketches = _partial_sketches(finite_values(column_values(table, columns)), _quantile_sketch(rank_error))
+    return percentiles_from_sketches(sketches, "col_index", percents).select(column_name(table), "percent", "n", "value")
 
 
 def estimate_medians_by_key(table: DataFrame, keys: Names, value: str, *, rank_error: float = 0.005) -> DataFrame:
@@ -39,31 +39,28 @@ def estimate_medians_by_key(table: DataFrame, keys: Names, value: str, *, rank_e
 
 
 def sketch_by_key(table: DataFrame, keys: Names, value: str, *, rank_error: float = 0.01) -> DataFrame:
-    """A storable KLL ``sketch`` of each key's ``n`` finite values; about 24 kB at most for the default error."""
-    # A KLL sketch of size k errs by about 2.6 / k of the ranks, with 99% confidence.
-    size = min(math.ceil(2.6 * _accuracy(rank_error)), 65535)
+    """A storable KLL ``sketch`` of each key's ``n`` finite values; about 25 kB at most for the default error."""
     pairs = finite_values(keyed_values(table, keys, value))
-    return pairs.groupBy(*as_names(keys)).agg(
-        F.count("*").alias("n"), F.kll_sketch_agg_double("value", size).alias("sketch")
-    )
+    return pairs.groupBy(*as_names(keys)).agg(F.count("*").alias("n"), _quantile_sketch(rank_error).alias("sketch"))
 
 
 def percentiles_from_sketches(sketches: DataFrame, keys: Names, percents: Iterable[int]) -> DataFrame:
     """Percentiles of any coarser groups, from rows of :func:`sketch_by_key` alone and within their error."""
     keys, percents = as_names(keys), Targets.percents(percents).marks
-    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), _fractions(percents))
+    fractions = F.lit([percent / 100 for percent in percents])
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), fractions)
     merged = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), estimates.alias("_values"))
-    return _one_row_per_percent(merged, percents).select(*keys, "percent", "n", "value")
+    percent = F.get(literal_array(percents, "int"), "_place").alias("percent")
+    return merged.select("*", F.posexplode("_values").alias("_place", "value")).select(*keys, percent, "n", "value")
 
 
 def estimate_distinct_values(table: DataFrame, columns: Columns = None) -> DataFrame:
     """Each column's ``n`` values and a ``distinct_estimate`` of them, with a standard error of about 0.4%."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), 16))
-    counted = column_values(table, columns).groupBy("col_index").agg(
-        F.count("*").alias("n"), estimate.alias("distinct_estimate")
-    )
-    every_column = column_list(table, columns).join(counted, "col_index", "left").fillna(0)
-    return every_column.select(column_name(table), "n", F.least("n", "distinct_estimate").alias("distinct_estimate"))
+    sketches = _partial_sketches(column_values(table, columns), F.hll_sketch_agg(F.xxhash64("value"), 16))
+    every_column = sketches.unionByName(column_list(table, columns).withColumn("n", F.lit(0)), allowMissingColumns=True)
+    estimate = F.least(F.sum("n"), F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    merged = every_column.groupBy("col_index").agg(F.sum("n").alias("n"), estimate.alias("distinct_estimate"))
+    return merged.select(column_name(table), "n", "distinct_estimate")
 
 
 def estimate_frequent_values(table: DataFrame, columns: Columns = None, *, share: float = 0.01) -> DataFrame:
@@ -75,23 +72,29 @@ def estimate_frequent_values(table: DataFrame, columns: Columns = None, *, share
         raise ValueError(f"share must lie between 0.0001 and 1, got {share!r}")
     # A Misra-Gries sketch that tracks m values overcounts by at most 3.5 * n / m and never undercounts.
     tracked, listed = math.ceil(3.5 / (share * _MARGIN)), math.ceil(2 / share)
-    frequent = F.expr(f"approx_top_k(value, {listed}, {tracked})")
-    summary = column_values(table, columns).groupBy("col_index").agg(F.count("*").alias("n"), frequent.alias("_top"))
-    candidates = summary.select("col_index", "n", F.inline("_top").alias("value", "count_estimate"))
+    sketches = _partial_sketches(column_values(table, columns), F.expr(f"approx_top_k_accumulate(value, {tracked})"))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
+    merged = sketches.groupBy("col_index").agg(F.sum("n").alias("n"), frequent.alias("_top"))
+    candidates = merged.select("col_index", "n", F.inline("_top").alias("value", "count_estimate"))
     reported = candidates.where(F.col("count_estimate") >= F.col("n") * share * (1 - _MARGIN))
     return reported.select(column_name(table), "value", "n", "count_estimate")
 
 
-def _accuracy(rank_error: float) -> int:
-    if not 0 < rank_error < 1:
-        raise ValueError(f"rank_error must lie between 0 and 1, got {rank_error!r}")
-    return math.ceil(1 / (rank_error * _MARGIN))
+def _partial_sketches(cells: DataFrame, sketch: Column) -> DataFrame:
+    """Several sketches per column, so that no task has to merge those of all the tasks that read."""
+    lane = F.spark_partition_id() % min(settings.parallelism(cells.sparkSession), _MOST_PARTIAL_SKETCHES)
+    return cells.withColumn("_lane", lane).groupBy("col_index", "_lane").agg(F.count("*").alias("n"), sketch.alias("sketch"))
 
 
-def _fractions(percents: tuple[int, ...]) -> Column:
-    return F.lit([percent / 100 for percent in percents])
+def _quantile_sketch(rank_error: float) -> Column:
+    # A KLL sketch of size k errs by about 2.6 / k of the ranks, with 99% confidence.
+    size = math.ceil(2.6 * _accuracy(rank_error))
+    if size > _LARGEST_KLL_SKETCH:
+        raise ValueError(f"no sketch is large enough for a rank error of {rank_error}; use exact percentiles")
+    return F.kll_sketch_agg_double("value", size)
 
 
-def _one_row_per_percent(summary: DataFrame, percents: tuple[int, ...]) -> DataFrame:
-    rows = summary.select("*", F.posexplode("_values").alias("_place", "value"))
-    return rows.withColumn("percent", F.get(literal_array(percents, "int"), "_place"))
+def _accuracy(rank_error: float) -> int:
+    if not 0 < rank_error < 1:
+        raise ValueError(f"rank_error must lie between 0 and 1, got {rank_error!r}")
+    return math.ceil(1 / (rank_error * _MARGIN))

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from nthwise.arguments import require_positive
 from nthwise.functions.columns import literal_array
 from nthwise.functions.numbers import ceil_share, clamp
-from nthwise.plans.search import with_bisection
+from nthwise.plans.search import evaluate_once, with_bisection
 
 POWERS_OF_TWO = tuple(1 << exponent for exponent in range(63))
 
 _LARGEST_RANK = (1 << 63) - 1
 
+# Up to this many marks are tried one by one; a longer list is bisected.
+_FEW_MARKS = 8
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -62,6 +65,9 @@ class Targets:
         if self.descending:
             before = total - before - size
         marks = literal_array(self.marks, "bigint")
+        if len(self.marks) <= _FEW_MARKS:
+            covered = F.filter(marks, lambda mark: (self.rank_of(mark, total) - before).between(1, size))
+            return evaluate_once(spans, "_marks", covered)
 
         def reached_by(position: Column) -> Callable[[Column], Column]:
             return lambda place: (place < len(self.marks)) & (self.rank_of(F.get(marks, place), total) <= position)

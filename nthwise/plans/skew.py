@@ -23,9 +23,14 @@ def attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str =
     if not keys:
         rows, bounded = (evaluate_once(side, "_whole", F.lit(0)) for side in (rows, bounded))
         return attach(rows, bounded, ["_whole"], how).drop("_whole")
-    renamed = {key: f"_key{place}" for place, key in enumerate(keys)}
-    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same_keys, how).drop(*renamed.values())
+    others = {key: f"_key{place}" for place, key in enumerate(keys)}
+    pairs = [(F.col(key), F.col(other).cast(rows.schema[key].dataType)) for key, other in others.items()]
+    # Spark looks up a single long several times faster than any other join key. So the keys' hash finds
+    # the row, and the keys only confirm it, in a form that doesn't make them join keys too.
+    same_hash = F.xxhash64(*[own for own, _ in pairs]) == F.xxhash64(*[other for _, other in pairs])
+    confirmed = [F.coalesce(own.between(other, other), own.isNull() & other.isNull()) for own, other in pairs]
+    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(others)), [same_hash, *confirmed], how)
+    return joined.drop(*others.values())
 
 
 @dataclass(frozen=True)
@@ -79,6 +84,6 @@ def in_ranges(rows: DataFrame, order: Sequence[str], partitions: int | None = No
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan with fewer splits than the cluster has cores among all of them. A large scan is left as it is."""
+    """Share a scan that would leave half of the cores idle among all of them. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,8 @@ from nthwise.plans.skew import attach
 from nthwise.plans.workspace import pin
 
 SLICE = "_slice"
+_SLICE_HASH = "_slice_hash"
+_IS_CUT = "_is_cut"
 
 # Slices are much finer than tasks, so that a search for a few ranks can skip nearly all of them.
 _SLICES_PER_TASK = 128
@@ -37,29 +40,70 @@ _SAMPLES_PER_SLICE = 16
 _SEED = 20_250_106
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SlicedGroups:
-    """Rows with their slice number, and the index of the slices of all groups that were cut.
-
-    ``index`` has a row per non-empty slice: the keys, the slice, ``value`` and, for each weight ``w``,
-    the slice's sum ``w``, the sum ``w_before`` over the group's earlier slices and the group's
-    ``w_total``. ``value`` is a tied slice's value, or else the slice's mean if values are doubles. The
-    index has at most three rows per cut, whatever the input's size, and is None if no group was cut.
-    """
+    """Rows with their slice number. ``cuts`` has each large group's rising cuts, or is None if all are small."""
 
     rows: DataFrame
-    index: DataFrame | None
+    cuts: DataFrame | None
     keys: list[str]
     weights: list[str]
 
     @property
     def partition(self) -> list[str]:
         """The columns that identify a slice."""
-        return self.keys if self.keys and self.index is None else [SLICE, *self.keys]
+        return self.keys if self.keys and self.cuts is None else [SLICE, *self.keys]
+
+    @cached_property
+    def index(self) -> DataFrame | None:
+        """One row per non-empty slice of the groups that were cut, which makes at most three per cut.
+
+        Besides the keys and the slice there are, for each weight ``w``, the slice's sum ``w``, the sum
+        ``w_before`` over the group's earlier slices and the group's ``w_total``. ``value`` is a tied
+        slice's value, or else the slice's mean if values are doubles.
+        """
+        if self.cuts is None:
+            return None
+        mean = F.lit(None)
+        if isinstance(self.rows.schema["value"].dataType, T.DoubleType):
+            mean = F.try_divide(F.sum(F.col("value") * F.col(self.weights[0])), F.sum(self.weights[0]))
+            mean = clamp(mean, F.min("value"), F.max("value"))
+        sums = [F.sum(weight).alias(weight) for weight in self.weights]
+        sizes = self.rows.where(_IS_CUT).groupBy(*self.partition).agg(mean.alias("_mean"), *sums)
+        value = F.when(is_tied(), F.get("_cuts", F.shiftright(SLICE, 1))).otherwise(F.col("_mean"))
+        described = attach(sizes, self.cuts, self.keys).select(*self.partition, value.alias("value"), *self.weights)
+        return pin(described.withColumns(running_sums(Window.partitionBy(*self.keys).orderBy(SLICE), self.weights)))
+
+    def spans(self, rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
+        """Whole slices of rows as one row per distinct value, with the same columns as the index."""
+        by_value = self._shuffled(rows, num_partitions).groupBy(_SLICE_HASH, SLICE, *self.keys, "value")
+        return self._with_group_sums(by_value.agg(*[F.sum(w).alias(w) for w in self.weights])).drop(_SLICE_HASH)
+
+    def standings(self, rows: DataFrame) -> DataFrame:
+        """Add to whole slices of rows the sums over the group's smaller (``w_before``), equal (``w_tied``) and all values."""
+        equals = Window.partitionBy(_SLICE_HASH, *self.partition, "value")
+        sums = {f"{w}_before": F.min(f"{w}_before").over(equals) for w in self.weights}
+        sums |= {f"{w}_tied": F.sum(w).over(equals) for w in self.weights}
+        return self._with_group_sums(self._shuffled(rows)).withColumns(sums).drop(_SLICE_HASH)
+
+    def positions(self, rows: DataFrame) -> DataFrame:
+        """Add the 1-based ``position`` in the group to whole slices of rows that each weigh 1."""
+        in_slice = F.row_number().over(self._in_slice()).cast("long")
+        rows = self._shuffled(rows).withColumn("position", in_slice).drop(_SLICE_HASH)
+        if self.index is None:
+            return rows
+        offsets = self.index.select(*self.partition, F.col(f"{self.weights[0]}_before").alias("_offset"))
+        position = F.col("position") + F.coalesce("_offset", F.lit(0))
+        return attach(rows, offsets, self.partition).withColumn("position", position).drop("_offset")
+
+    def _shuffled(self, rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
+        """Some whole slices of ``rows``, with each slice brought into one task."""
+        together = rows.repartition(*([num_partitions] if num_partitions else []), *self.partition)
+        # A sort compares its first column fastest, so that one should tell the slices apart.
+        return together.withColumn(_SLICE_HASH, F.xxhash64(*self.partition))
 
-    def with_running_sums(self, rows: DataFrame) -> DataFrame:
-        """Add each weight's ``w_before`` and ``w_total`` in the group to whole slices of rows."""
-        rows = rows.withColumns(_running_sums(self._in_slice(), self.weights))
+    def _with_group_sums(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns(running_sums(self._in_slice(), self.weights))
         if self.index is None:
             return rows
         offsets, in_group = [], {}
@@ -71,17 +115,8 @@ class SlicedGroups:
         indexed = attach(rows, self.index.select(*self.partition, *offsets), self.partition)
         return indexed.withColumns(in_group).select(*rows.columns)
 
-    def with_positions(self, rows: DataFrame) -> DataFrame:
-        """Add the 1-based ``position`` in the group to whole slices of rows that each weigh 1."""
-        rows = rows.withColumn("position", F.row_number().over(self._in_slice()).cast("long"))
-        if self.index is None:
-            return rows
-        offsets = self.index.select(*self.partition, F.col(f"{self.weights[0]}_before").alias("_offset"))
-        position = F.col("position") + F.coalesce("_offset", F.lit(0))
-        return attach(rows, offsets, self.partition).withColumn("position", position).drop("_offset")
-
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.partition).orderBy("value")
+        return Window.partitionBy(_SLICE_HASH, *self.partition).orderBy("value")
 
 
 def is_tied() -> Column:
@@ -89,14 +124,26 @@ def is_tied() -> Column:
     return F.col(SLICE) % 2 == 1
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> SlicedGroups:
+def running_sums(ordered: WindowSpec, weights: Sequence[str]) -> dict[str, Column]:
+    """For each weight ``w``, its sum ``w_before`` over a window's earlier rows and ``w_total`` over all."""
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
+    for weight in weights:
+        sums[f"{weight}_before"] = F.sum(weight).over(so_far) - F.col(weight)
+        sums[f"{weight}_total"] = F.sum(weight).over(whole)
+    return sums
+
+
+def slice_groups(rows: DataFrame, keys: Sequence[str], weights: Sequence[str], *, uses: int = 1) -> SlicedGroups:
     """Slice the groups of ``rows`` by their non-null column ``value``, which may have any orderable type.
 
-    This scans ``rows`` to size the sample, to draw it and to count the slices, and shuffles none of
-    them. Rows that are costly to compute, or not the same each time, should be materialized first.
+    This scans ``rows`` to size the sample, to draw it and later to build the index, and shuffles none
+    of them. Rows that are costly to compute, or not the same each time, should be materialized first.
+    If each row will be sorted ``uses`` times, groups count as that many times larger.
     """
     keys, weights = list(keys), list(weights)
-    chosen = _choose_cuts(rows, keys)
+    chosen = _choose_cuts(rows, keys, settings.WHOLE_GROUP_ROWS.get(rows.sparkSession) / uses)
     if chosen is None:
         uncut = rows.withColumn(SLICE, F.lit(0)) if keys else evaluate_once(rows, SLICE, F.lit(0))
         return SlicedGroups(uncut, None, keys, weights)
@@ -106,16 +153,14 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) -
         cut = F.get("_cuts", F.shiftright(boundary, 1))
         return F.when(boundary.bitwiseAND(1) == 0, cut <= F.col("value")).otherwise(cut < F.col("value"))
 
-    with_cuts = attach(rows, cuts, keys).withColumn("_is_cut", F.isnotnull("_cuts"))
-    sliced = with_bisection(with_cuts, SLICE, 2 * most_cuts, lies_beyond).drop("_cuts")
-    index = pin(_index_slices(sliced.where("_is_cut"), cuts, keys, weights))
-    return SlicedGroups(sliced.drop("_is_cut"), index, keys, weights)
+    with_cuts = attach(rows, cuts, keys).withColumn(_IS_CUT, F.isnotnull("_cuts"))
+    sliced = with_bisection(with_cuts, SLICE, 2 * most_cuts, lies_beyond)
+    return SlicedGroups(sliced.drop("_cuts"), cuts, keys, weights)
 
 
-def _choose_cuts(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, int] | None:
+def _choose_cuts(rows: DataFrame, keys: list[str], whole_group_rows: float) -> tuple[DataFrame, int] | None:
     """Each large group's rising cuts and the length of the longest list; None if all groups are small."""
-    spark = rows.sparkSession
-    size, whole_group_rows = rows.count(), settings.WHOLE_GROUP_ROWS.get(spark)
+    spark, size = rows.sparkSession, rows.count()
     if size <= whole_group_rows:
         return None
     slices = min(_SLICES_PER_TASK * settings.parallelism(spark), settings.MAX_SLICES.get(spark))
@@ -131,24 +176,3 @@ def _choose_cuts(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, int] | No
         return None
     most_cuts = pc.max(pc.list_value_length(collected["_cuts"])).as_py()
     return spark.createDataFrame(collected, cuts.schema).drop("_sampled"), most_cuts
-
-
-def _index_slices(sliced: DataFrame, cuts: DataFrame, keys: list[str], weights: list[str]) -> DataFrame:
-    mean = F.lit(None)
-    if isinstance(sliced.schema["value"].dataType, T.DoubleType):
-        mean = F.try_divide(F.sum(F.col("value") * F.col(weights[0])), F.sum(weights[0]))
-        mean = clamp(mean, F.min("value"), F.max("value"))
-    sizes = sliced.groupBy(*keys, SLICE).agg(mean.alias("_mean"), *[F.sum(w).alias(w) for w in weights])
-    value = F.when(is_tied(), F.get("_cuts", F.shiftright(SLICE, 1))).otherwise(F.col("_mean"))
-    described = attach(sizes, cuts, keys).select(*keys, SLICE, value.alias("value"), *weights)
-    return described.withColumns(_running_sums(Window.partitionBy(*keys).orderBy(SLICE), weights))
-
-
-def _running_sums(ordered: WindowSpec, weights: list[str]) -> dict[str, Column]:
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for weight in weights:
-        sums[f"{weight}_before"] = F.sum(weight).over(so_far) - F.col(weight)
-        sums[f"{weight}_total"] = F.sum(weight).over(whole)
-    return sums
