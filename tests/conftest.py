@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from nthwise import settings
 from tests.helpers import configured
+from tests.hostile_tables import write_hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_tables(folder)
+    return folder
+
+
 @pytest.fixture(params=["small", "large"])
 def any_scale(request, spark):
     """Runs a test twice: as it is, and with limits so low that a few rows take the plans meant for huge inputs."""

@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nthwise.sources.files import Location
+
 NAN, INF = math.nan, math.inf
 
 # Results of floating-point arithmetic. All other numbers are picked or counted, and must match exactly.
@@ -42,6 +45,29 @@ def configured(spark, options: dict):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def stopping_before_commit(version: int | None = None):
+    """Stops a job when all of a transaction's data is written, but before it is committed."""
+    return _stopping(version, after=False)
+
+
+def stopping_after_commit(version: int | None = None):
+    """Stops a job right after a transaction is committed."""
+    return _stopping(version, after=True)
+
+
+def _stopping(version: int | None, after: bool):
+    publish = Location.publish_as
+
+    def publish_or_stop(draft, target):
+        stop = target.path.endswith(".json" if version is None else f"{version:010d}.json")
+        if after or not stop:
+            publish(draft, target)
+        if stop:
+            raise InterruptedError("stopped for the test")
+
+    return patch.object(Location, "publish_as", publish_or_stop)
+
+
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

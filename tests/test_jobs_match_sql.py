@@ -27,7 +27,6 @@ def test_on_sample_tables(spark, data_root, job, sql):
 
 
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_on_dirty_tables_with_the_plans_for_large_inputs(spark, data_root, job, sql):
-    data_dir = data_root / "odd" if (data_root / "odd").exists() else data_root / "sf0.001"
-    with configured(spark, {settings.WHOLE_GROUP_ROWS.key: 50, settings.MAX_BROADCAST_ROWS.key: 20}):
-        assert_rows(job(spark, str(data_dir)), run_sql(data_dir, sql))
+def test_on_hostile_tables_with_the_plans_for_large_inputs(spark, hostile_dir, job, sql):
+    with configured(spark, {settings.WHOLE_GROUP_ROWS.key: 20, settings.MAX_BROADCAST_ROWS.key: 10}):
+        assert_rows(job(spark, str(hostile_dir)), run_sql(hostile_dir, sql))
