@@ -21,6 +21,8 @@ from nthwise.plans.workspace import materialize
 # In counts, the feature that every row of a class sets; in terms, the stand-in for its unseen features.
 WHOLE_CLASS = -1
 
+COUNTS_SCHEMA = "label double, feature int, n bigint"
+
 
 def count_features(examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``label`` and ``feature``, the ``n`` labelled examples that set it. One pass, batch or stream."""

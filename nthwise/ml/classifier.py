@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark import keyword_only
@@ -19,7 +20,6 @@ from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsReader,
     DefaultParamsWritable,
-    DefaultParamsWriter,
     MLReadable,
     MLReader,
     MLWritable,
@@ -28,9 +28,12 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nthwise.ml.bayes import BayesCounts
+from nthwise.ml.bayes import COUNTS_SCHEMA, BayesCounts
 from nthwise.ml.examples import as_examples, example_status, features_of, infer_width, with_active
 from nthwise.ml.scoring import best_class, with_scores
+from nthwise.sources.files import Location
+
+_METADATA_FILE = "metadata/part-00000"
 
 
 class _BernoulliNBParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasRawPredictionCol, HasHandleInvalid):
@@ -133,15 +136,25 @@ class _ModelWriter(MLWriter):
         self._model = model
 
     def saveImpl(self, path: str) -> None:
-        extra = {"numClasses": self._model.numClasses, "numFeatures": self._model.bayes.width}
-        self._model.bayes.counts.write.parquet(f"{path}/data")
-        DefaultParamsWriter.saveMetadata(self._model, path, self.sparkSession, extraMetadata=extra)
+        model = self._model
+        # The layout is Spark ML's, so the model can be saved and loaded as a stage of a chain.
+        metadata = {
+            "class": f"{type(model).__module__}.{type(model).__name__}",
+            "uid": model.uid,
+            "sparkVersion": self.sparkSession.version,
+            "paramMap": {param.name: value for param, value in model.extractParamMap().items()},
+            "defaultParamMap": {},
+            "numClasses": model.numClasses,
+            "numFeatures": model.bayes.width,
+        }
+        model.bayes.counts.write.parquet(f"{path}/data")
+        Location(self.sparkSession, f"{path}/{_METADATA_FILE}").write_text(json.dumps(metadata))
 
 
 class _ModelReader(MLReader):
     def load(self, path: str) -> BernoulliNBModel:
-        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        counts = self.sparkSession.read.parquet(f"{path}/data")
+        metadata = json.loads(Location(self.sparkSession, f"{path}/{_METADATA_FILE}").read_text())
+        counts = self.sparkSession.read.schema(COUNTS_SCHEMA).parquet(f"{path}/data")
         model = BernoulliNBModel(BayesCounts(counts, metadata["numFeatures"], metadata["paramMap"]["smoothing"]))
         DefaultParamsReader.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
         return model

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nthwise import settings
 from nthwise.arguments import require_positive
 from nthwise.operators.targets import Targets
 from nthwise.plans.search import with_bisection
@@ -86,8 +87,8 @@ def sorted_positions(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         "_start", F.explode(F.sequence(first, last, F.lit(_POSITIONS_PER_CHUNK)))
     )
     chunk = F.sequence("_start", F.least(F.col("_start") + (_POSITIONS_PER_CHUNK - 1), last))
-    tied = chunks.repartition(*keys, "_start").select(*keys, F.explode(chunk).alias("position"), "value")
-    return numbered.unionByName(tied)
+    shared = chunks.repartition(settings.parallelism(pairs.sparkSession), *keys, "_start")
+    return numbered.unionByName(shared.select(*keys, F.explode(chunk).alias("position"), "value"))
 
 
 def values_at(pairs: DataFrame, keys: Sequence[str], questions: DataFrame) -> DataFrame:

@@ -168,10 +168,13 @@ def _choose_cuts(rows: DataFrame, keys: list[str], whole_group_rows: float) -> t
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
     fraction = stride / slice_rows
 
-    picked = F.filter(F.sort_array(F.collect_list("value")), lambda _, place: place % stride == stride - 1)
-    sample = rows.select(*keys, "value").sample(fraction, _SEED)
-    cuts = sample.groupBy(*keys).agg(F.array_distinct(picked).alias("_cuts"), F.count("*").alias("_sampled"))
-    collected = cuts.where(F.col("_sampled") >= stride).toArrow()
+    def is_cut(value: Column, place: Column) -> Column:
+        return (place % stride == stride - 1) & ~value.eqNullSafe(F.get("_sample", place - stride))
+
+    sample = rows.select(*keys, "value").sample(fraction, _SEED).groupBy(*keys)
+    in_order = sample.agg(F.sort_array(F.collect_list("value")).alias("_sample"), F.count("*").alias("_sampled"))
+    cuts = in_order.where(F.col("_sampled") >= stride).select(*keys, F.filter("_sample", is_cut).alias("_cuts"), "_sampled")
+    collected = cuts.toArrow()
     if (pc.max(collected["_sampled"]).as_py() or 0) <= fraction * whole_group_rows:
         return None
     most_cuts = pc.max(pc.list_value_length(collected["_cuts"])).as_py()

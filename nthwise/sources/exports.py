@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,9 +25,10 @@ def read_sorted(spark: SparkSession, path: str) -> DataFrame:
     """The rows of :func:`write_sorted` with their 1-based ``position`` in the files, which needs no sort."""
     stored = spark.read.parquet(path)
     rows = stored.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
-    # This window and the broadcast cover one row per part file.
-    earlier = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
-    offsets = rows.groupBy("_file").count().select("_file", earlier.alias("_earlier"))
+    # These sizes take one row per file, like the file listing that the session already holds.
+    sizes = rows.groupBy("_file").count().toArrow().sort_by("_file")
+    earlier = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = spark.createDataFrame(sizes.select(["_file"]).append_column("_earlier", earlier))
     return attach(rows, offsets, ["_file"]).select(F.expr("_earlier + _row + 1 AS position"), *stored.columns)
 
 

@@ -14,13 +14,18 @@ from pyspark.sql import types as T
 
 from nthwise.sources.files import Location
 
+Combine = Callable[[DataFrame], DataFrame]
+
+_MOST_FOLDERS = 16
+
 
 class TableStore:
     """A folder of named tables with one writer at a time.
 
     Writes only ever add new folders under ``data``. A transaction ends by publishing one small file
     under ``commits`` that lists the current folders of every partition. Until then, other readers see
-    the state before it, so a job that stops midway leaves the store whole. Nothing is ever deleted.
+    the state before it, so a job that stops midway leaves the store whole. It never deletes; see
+    :meth:`superseded_folders`.
 
     A ``partition`` is a non-null date or integer computed from a row, such as a day or :meth:`bucket_of`.
     """
@@ -88,9 +93,17 @@ class TableStore:
         """Replace the partitions that ``rows`` has rows for, and return those rows as stored."""
         return self._write(table, rows, partition, keep_stored=False)
 
-    def append(self, table: str, rows: DataFrame, partition: Column) -> DataFrame:
-        """Add rows to their partitions, and return them as stored."""
-        return self._write(table, rows, partition, keep_stored=True)
+    def append(self, table: str, rows: DataFrame, partition: Column, combine: Combine | None = None) -> DataFrame:
+        """Add rows to their partitions, and return them as stored.
+
+        A partition that many appends have scattered is rewritten in one piece, through ``combine`` if given.
+        """
+        written = self._write(table, rows, partition, keep_stored=True)
+        partitions = self._state["tables"][table]["partitions"]
+        if scattered := [name for name, folders in partitions.items() if len(folders) > _MOST_FOLDERS]:
+            gathered = self.read(table, scattered)
+            self.replace(table, combine(gathered) if combine else gathered, partition)
+        return written
 
     def append_new(self, table: str, rows: DataFrame, id_column: str, partition: Column) -> DataFrame:
         """Like :meth:`append`, but once per id. Rows with the same id must be copies, so they share a partition."""
@@ -99,14 +112,25 @@ class TableStore:
             new = new.join(self.read(table, partitions_of(rows, partition)), id_column, "anti")
         return self.append(table, new.select(*rows.columns), partition)
 
-    def merge(
-        self, table: str, rows: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def merge(self, table: str, rows: DataFrame, partition: Column, combine: Combine) -> DataFrame:
         """Replace the partitions that ``rows`` touches by ``combine`` of their stored rows and ``rows`` together."""
         if table in self:
             rows = rows.unionByName(self.read(table, partitions_of(rows, partition)).select(*rows.columns))
         return self.replace(table, combine(rows), partition)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions or stopped jobs used.
+
+        They can be removed while nothing writes to the store and no reader is on an earlier version.
+        """
+        self.refresh()
+        entries = self._state["tables"].values()
+        current = {folder for entry in entries for folders in entry["partitions"].values() for folder in folders}
+        found = ["data"]
+        for _level in ("table", "write", "partition"):
+            found = [f"{parent}/{name}" for parent in found for name in (self._root / parent).names()]
+        return [f"{self.path}/{folder}" for folder in found if folder not in current]
+
     def _write(self, table: str, rows: DataFrame, partition: Column, keep_stored: bool) -> DataFrame:
         folder = f"data/{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         # Rebalancing gives a small partition one file and shares a large one among many tasks.

@@ -16,14 +16,15 @@ from nthwise.operators.ordering import select_ranks, top_rows
 from nthwise.operators.targets import Targets
 from nthwise.plans.skew import join_lookup
 from nthwise.plans.workspace import materialize
-from nthwise.sources.store import TableStore
+from nthwise.sources.store import TableStore, partitions_of
 from nthwise.streaming.batches import into_store
 
 
 def track_ranks(stream: DataFrame, store: TableStore, keys: Names, value: str, ranks: Iterable[int]) -> DataStreamWriter:
     """Keep the table ``ranks`` current: per key, the ``value`` at each ``rank`` and at the median of its ``n``.
 
-    The state is the table ``counts`` of each key's distinct values, so no row is ever read twice.
+    Each batch adds its value counts to the table ``counts``, and the buckets of keys that it touched are
+    ranked anew from those.
     """
     keys, targets = as_names(keys), Targets.ranks_and_median(ranks)
     bucket = store.bucket_of(keys)
@@ -32,7 +33,8 @@ def track_ranks(stream: DataFrame, store: TableStore, keys: Names, value: str, r
         return rows.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
 
     def update(batch: DataFrame) -> None:
-        counts = store.merge("counts", batch.withColumn("n", F.lit(1).cast("long")), bucket, add_up)
+        new = store.append("counts", add_up(batch.withColumn("n", F.lit(1))), bucket, add_up)
+        counts = store.read("counts", partitions_of(new, bucket))
         found = select_ranks(counts, keys, targets).select(*keys, "rank", F.col("n_total").alias("n"), "value")
         store.replace("ranks", found.distinct(), bucket)
 
@@ -48,13 +50,17 @@ def track_top_values(
     either meets its original in there, or is beaten again by the rows that beat the original.
     """
     keys = as_names(keys)
+    order = [F.desc("value"), F.asc(id_column)]
 
     def best_of(rows: DataFrame) -> DataFrame:
-        best = top_rows(rows.distinct(), keys, [F.desc("value"), F.asc(id_column)], places)
-        return best.select(*keys, "rank", id_column, "value")
+        # A row is here at most twice, stored and new. All three steps share one shuffle by key.
+        contenders = top_rows(rows, keys, order, 2 * places).drop("rank").distinct()
+        return top_rows(contenders, keys, order, places).select(*keys, "rank", id_column, "value")
 
-    pairs = finite_values(keyed_values(stream, keys, value, keep=id_column))
-    return into_store(pairs, store, lambda batch: store.merge("top", batch, store.bucket_of(keys), best_of))
+    def update(batch: DataFrame) -> None:
+        store.merge("top", batch.distinct(), store.bucket_of(keys), best_of)
+
+    return into_store(finite_values(keyed_values(stream, keys, value, keep=id_column)), store, update)
 
 
 def track_periods(stream: DataFrame, report: PeriodReport) -> DataStreamWriter:
