@@ -93,6 +93,13 @@ def clamp(value: Column, low: Column, high: Column) -> Column:
     return F.least(F.greatest(value, low), high)
 
 
+def weighted_mean(value: Column, count: Column) -> Column:
+    """The aggregate mean of counted values. It can't overflow, and rounding can't move it outside their range."""
+    scale = 2.0**64
+    mean = F.try_divide(F.sum(value / scale * count), F.sum(count)) * scale
+    return clamp(mean, F.min(value), F.max(value))
+
+
 def in_billionths(value: Column) -> Column:
     """The value to nine decimals, scaled to a whole number: a sort key free of floating-point noise."""
     return F.rint(value * 1e9).cast("long")

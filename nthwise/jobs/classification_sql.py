@@ -43,7 +43,8 @@ SELECT label, coalesce(c, 0) AS class_rows, log_prior
 FROM (SELECT unnest(range(max(label)::INT + 1))::DOUBLE AS label FROM classes) LEFT JOIN classes USING (label)"""
 
 NB_FIT = f"""
-WITH {TRAIT_MODEL} SELECT label, feature, c AS class_rows, set_rows, log_prior, ln(p) AS log_likelihood FROM all_pairs"""
+WITH {TRAIT_MODEL}
+SELECT label, feature, c AS class_rows, set_rows, log_prior, ln(p) AS log_likelihood FROM all_pairs"""
 
 NB_SPARSE_FIT = f"""
 WITH {_MARKER_MODEL}
@@ -59,7 +60,9 @@ WITH {_MARKER_MODEL} SELECT panel_id, prediction, score FROM marker_panels LEFT
 NB_MEDIAN_SPLIT_CLASSIFY = f"""
 WITH cells AS (FROM {ANIMAL_CELLS} WHERE isfinite(value)),
 medians AS (SELECT col_index, {percentile(50)} AS median FROM {numbered("cells", "col_index")} GROUP BY col_index),
-above AS (SELECT animal_id, list(col_index) AS listed FROM cells JOIN medians USING (col_index) WHERE value > median GROUP BY ALL),
+above AS (
+    SELECT animal_id, list(col_index) AS listed
+    FROM cells JOIN medians USING (col_index) WHERE value > median GROUP BY ALL),
 examples AS (
     SELECT animal_id AS id, species::DOUBLE AS label, coalesce(listed, []) AS active
     FROM animals LEFT JOIN above USING (animal_id)),

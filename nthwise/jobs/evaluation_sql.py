@@ -13,7 +13,9 @@ SELECT model::INT AS fold, truth AS label, prediction, count(*) AS n FROM winner
 
 NB_DAILY_BACKTEST = f"""
 WITH tested AS (FROM {TRAIT_EXAMPLES} WHERE {LABELLED}),
-earlier AS (SELECT days.day, label, active FROM (SELECT DISTINCT day FROM tested) AS days JOIN tested ON tested.day < days.day),
+earlier AS (
+    SELECT days.day, label, active
+    FROM (SELECT DISTINCT day FROM tested) AS days JOIN tested ON tested.day < days.day),
 {naive_bayes("earlier", "tested", 32, model="day")}
 SELECT model AS day, training_rows, count(*) AS tested, count(*) FILTER (prediction = truth) AS correct
 FROM winners JOIN (SELECT model, count(*) AS training_rows FROM training GROUP BY ALL) USING (model) GROUP BY ALL"""

@@ -47,14 +47,16 @@ def parsed_double(text: str) -> str:
 ANIMAL_CELLS = cells_of("animals", ATTRIBUTES, 2, keep="animal_id, name, site,")
 
 APPLICATION_CELLS = """(
-    SELECT application_id, 2 AS col_index, 'household_size' AS col_name, household_size::VARCHAR AS text FROM applications
+    SELECT application_id, 2 AS col_index, 'household_size' AS col_name, household_size::VARCHAR AS text
+    FROM applications
     UNION ALL SELECT application_id, 3, 'income_cents', income_cents::VARCHAR FROM applications
     UNION ALL SELECT application_id, 4, 'yard_hectares',
         replace(replace(yard_hectares::VARCHAR, 'nan', 'NaN'), 'inf', 'Infinity') FROM applications
     UNION ALL SELECT application_id, 5, 'pledge', pledge::VARCHAR FROM applications
     UNION ALL SELECT application_id, 6, 'distance_km', distance_km FROM applications)"""
 
-READING_PAIRS = "(SELECT animal_id, value + 0.0 AS value FROM readings WHERE animal_id IS NOT NULL AND value IS NOT NULL)"
+READING_PAIRS = """(
+    SELECT animal_id, value + 0.0 AS value FROM readings WHERE animal_id IS NOT NULL AND value IS NOT NULL)"""
 
 COUNTED_TALLIES = """(
     SELECT batch_id, col_index, value + 0.0 AS value, n FROM tallies

@@ -44,6 +44,12 @@ def group_median_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentiles.rollup_summary(counts, groups, "value", percentiles.MEDIAN, weight="n")
 
 
+def median_confidence_intervals(spark: SparkSession, data_dir: str, *, confidence: float = 0.95) -> DataFrame:
+    """Each station's median reading with a confidence interval, to tell real differences from chance."""
+    readings = unique_readings(spark, data_dir, "station")
+    return percentiles.median_intervals(readings, "station", "value", confidence=confidence)
+
+
 def rolling_week_percentiles(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
     """Each station's median and 95th percentile over a sliding span of days."""
     readings = unique_readings(spark, data_dir, "station", "day")

@@ -29,6 +29,14 @@ levels AS (
 SELECT level, site, species, count(*) AS n, {percentile(50)} AS median
 FROM {numbered("levels", "level, site, species")} GROUP BY level, site, species"""
 
+MEDIAN_CONFIDENCE_INTERVALS = f"""
+WITH ranked AS (
+    SELECT *, floor((total - 1.959963984540054 * sqrt(total)) / 2) AS places
+    FROM {numbered(unique_readings("station IS NOT NULL"), "station")})
+SELECT station, count(*) AS n, max(value) FILTER (rank = places) AS low, {percentile(50)} AS median,
+       max(value) FILTER (rank = total + 1 - places) AS high
+FROM ranked GROUP BY station"""
+
 ROLLING_WEEK_PERCENTILES = f"""
 WITH used AS {unique_readings("station IS NOT NULL AND measured_at IS NOT NULL")},
 covered AS (

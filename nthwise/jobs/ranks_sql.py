@@ -35,7 +35,8 @@ QUALIFY rank IN (1, 8, 1000, 3000, 6000, 50000, 500000, 20000000)"""
 KEY_RANK_STATISTICS = f"""
 SELECT animal_id, rank, value FROM {numbered(READING_PAIRS, "animal_id")} WHERE rank IN (2, 4, 8, 1000, 20000000)"""
 
-KEY_TOP_VALUES = f"SELECT animal_id, rank, value FROM {numbered(READING_PAIRS, 'animal_id', 'value DESC')} WHERE rank <= 3"
+KEY_TOP_VALUES = f"""
+SELECT animal_id, rank, value FROM {numbered(READING_PAIRS, "animal_id", "value DESC")} WHERE rank <= 3"""
 
 WEIGHTED_RANK_STATISTICS = f"""
 SELECT col_index, rank, value

@@ -36,3 +36,14 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's readings shift from one week to the next, to spot drifting scales."""
     readings = unique_readings(spark, data_dir, "station", "week_start")
     return standings.distribution_drift(readings, "station", "week_start", "value")
+
+
+def species_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each attribute separates the species, by a rank test that wild values can't distort."""
+    return standings.rank_tests(read_table(spark, data_dir, "animals"), "species", ATTRIBUTES)
+
+
+def station_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading mapped by its rank at its station onto the readings of all stations, to even out the scales."""
+    readings = unique_readings(spark, data_dir, "station", "reading_id")
+    return standings.map_to_pooled(readings, "station", "value", keep="reading_id")

@@ -4,7 +4,8 @@ from nthwise.jobs.inputs import ATTRIBUTES
 from nthwise.jobs.inputs_sql import ANIMAL_CELLS, unique_readings
 
 _SHARES = ",\n".join(
-    f"CASE WHEN {name} IS NOT NULL THEN count({name}) OVER (ORDER BY {name} + 0.0) / count({name}) OVER () END AS {name}"
+    f"CASE WHEN {name} IS NOT NULL THEN "
+    f"count({name}) OVER (ORDER BY {name} + 0.0) / count({name}) OVER () END AS {name}"
     for name in ATTRIBUTES
 )
 
@@ -44,6 +45,31 @@ shares AS (
     SELECT station, week_start, sum(1 - later) OVER both_weeks AS n_before, sum(later) OVER both_weeks AS n,
            sum(1 - later) OVER upwards / n_before AS share_before, sum(later) OVER upwards / n AS share_now
     FROM pooled
-    WINDOW both_weeks AS (PARTITION BY station, week_start), upwards AS (PARTITION BY station, week_start ORDER BY value))
+    WINDOW both_weeks AS (PARTITION BY station, week_start),
+           upwards AS (PARTITION BY station, week_start ORDER BY value))
 SELECT station, week_start, n_before::BIGINT AS n_before, n::BIGINT AS n, max(abs(share_now - share_before)) AS distance
 FROM shares WHERE n > 0 AND n_before > 0 GROUP BY ALL"""
+
+SPECIES_RANK_TESTS = f"""
+WITH ranked AS (
+    SELECT col_name, species, (rank() OVER upwards + count(*) OVER upwards) / 2 AS mean_rank,
+           count(*) OVER (PARTITION BY col_name, value) AS tied
+    FROM {ANIMAL_CELLS} JOIN animals USING (animal_id) WHERE species IS NOT NULL AND isfinite(value)
+    WINDOW upwards AS (PARTITION BY col_name ORDER BY value)),
+per_species AS (
+    SELECT col_name, count(*) AS size, sum(mean_rank) AS rank_sum, sum(tied * tied - 1) AS tie_term
+    FROM ranked GROUP BY col_name, species)
+SELECT col_name, count(*) AS "groups", sum(size)::BIGINT AS n,
+       (12 / (n * (n + 1)) * sum(rank_sum ** 2 / size) - 3 * (n + 1))
+           / nullif(1 - sum(tie_term) / nullif(n ** 3 - n, 0), 0) AS h_statistic,
+       h_statistic / (n - 1) AS effect
+FROM per_species GROUP BY col_name"""
+
+STATION_CALIBRATION = f"""
+WITH used AS {unique_readings("station IS NOT NULL AND isfinite(value)")},
+placed AS (
+    SELECT *, count(*) OVER (PARTITION BY station) AS n,
+           (count(*) OVER (PARTITION BY station ORDER BY value) * count(*) OVER () + n - 1) // n AS rank
+    FROM used)
+SELECT reading_id, station, value, calibrated
+FROM placed JOIN (SELECT row_number() OVER (ORDER BY value) AS rank, value AS calibrated FROM used) USING (rank)"""

@@ -8,7 +8,14 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 
 from nthwise.incremental import PeriodReport
-from nthwise.jobs.inputs import READINGS_SCHEMA, TRAIT_SHEETS_SCHEMA, TRAIT_WIDTH, output_folder, trait_examples, with_periods
+from nthwise.jobs.inputs import (
+    READINGS_SCHEMA,
+    TRAIT_SHEETS_SCHEMA,
+    TRAIT_WIDTH,
+    output_folder,
+    trait_examples,
+    with_periods,
+)
 from nthwise.ml.bayes import BayesCounts
 from nthwise.ml.examples import as_examples
 from nthwise.operators.cells import finite_values, keyed_values
@@ -47,7 +54,9 @@ def stream_key_top_values(
     return store.read("top")
 
 
-def stream_hourly_medians(spark: SparkSession, data_dir: str, *, batches: int = 3, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_medians(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, out_dir: str | None = None
+) -> DataFrame:
     """The exact median of each hour of measuring time, revised whenever late readings arrive."""
     store = TableStore(spark, output_folder(spark, out_dir, "stream_hourly_medians"))
     hourly = PeriodReport(store, id_column="reading_id", period="hour_start", value="value", percents=RANGE_AND_MEDIAN)
@@ -66,11 +75,14 @@ def stream_rank_alerts(
 
     store = TableStore(spark, output_folder(spark, out_dir, "stream_rank_alerts"))
     readings = _readings(store, data_dir, batches)
-    run_available(alert_above(readings, store, limits, "animal_id", "value", id_column="reading_id", arrival="received_at"))
+    writer = alert_above(readings, store, limits, "animal_id", "value", id_column="reading_id", arrival="received_at")
+    run_available(writer)
     return store.read("alerts").select("reading_id", "animal_id", "species", "value", "threshold")
 
 
-def stream_nb_training(spark: SparkSession, data_dir: str, *, batches: int = 3, out_dir: str | None = None) -> DataFrame:
+def stream_nb_training(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, out_dir: str | None = None
+) -> DataFrame:
     """A saved model kept current as labelled trait sheets stream in; returns its final parameters."""
     registry = TableStore(spark, output_folder(spark, out_dir, "stream_nb_training"))
     run_available(classification.train_continuously(_sheets(registry, data_dir, batches), registry, TRAIT_WIDTH))

@@ -22,7 +22,8 @@ FROM {numbered(unique_readings("measured_at IS NOT NULL AND isfinite(value)"), "
 STREAM_RANK_ALERTS = f"""
 SELECT reading_id, animal_id, species, value, threshold
 FROM {unique_readings("isfinite(value)")} JOIN animals USING (animal_id)
-JOIN (SELECT species, {percentile(99)} AS threshold FROM {numbered(_WEIGHTS, "species")} GROUP BY species) USING (species)
+JOIN (SELECT species, {percentile(99)} AS threshold FROM {numbered(_WEIGHTS, "species")} GROUP BY species)
+    USING (species)
 WHERE value > threshold"""
 
 STREAM_NB_TRAINING = NB_FIT

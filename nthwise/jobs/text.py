@@ -55,7 +55,8 @@ def document_classify_holdout(
     labelled = spread(documents).withColumn("label", F.array_position(codes, F.col("lang")) - 1)
     training, tested = hold_out(labelled, "doc_id")
     predicted = text_classifier("text", "label").fit(training).transform(tested)
-    return predicted.select("doc_id", "lang", F.get(codes, F.col("prediction").cast("int")).alias("predicted_lang"), "score")
+    predicted_lang = F.get(codes, F.col("prediction").cast("int")).alias("predicted_lang")
+    return predicted.select("doc_id", "lang", predicted_lang, "score")
 
 
 def hash_width_search(

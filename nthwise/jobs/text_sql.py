@@ -38,7 +38,8 @@ def _hashed_uses(texts: str) -> str:
     token_words AS (
         SELECT token, size, list_transform(range(0, size, 4), lambda start: list_sum(list_transform(
             range(start, least(start + 4, size)),
-            lambda place: ('0x' || digits[2 * place + 1:2 * place + 2])::BIGINT << (8 * (place - start))))::UBIGINT) AS words
+            lambda place: ('0x' || digits[2 * place + 1:2 * place + 2])::BIGINT << (8 * (place - start))
+        ))::UBIGINT) AS words
         FROM (SELECT DISTINCT token, hex(encode(token)) AS digits, strlen(token) AS size FROM token_uses)),
     absorbed AS (
         SELECT token, size, coalesce(words[size // 4 + 1], 0) AS rest,
@@ -72,7 +73,8 @@ FROM texts LEFT JOIN vectors USING (id)"""
 
 CLASS_TOKEN_COUNTS = f"""
 WITH {_LISTINGS}
-SELECT label, token, count(DISTINCT id) AS set_rows, count(*) AS occurrences FROM token_uses WHERE {IS_CLASS} GROUP BY ALL"""
+SELECT label, token, count(DISTINCT id) AS set_rows, count(*) AS occurrences
+FROM token_uses WHERE {IS_CLASS} GROUP BY ALL"""
 
 HASH_COLLISIONS = f"""
 WITH {_LISTINGS}
@@ -85,7 +87,8 @@ SELECT listing_id, prediction, score FROM listings LEFT JOIN winners ON id = lis
 
 DOCUMENT_CLASSIFY_HOLDOUT = f"""
 WITH {_DOCUMENTS}, {naive_bayes(*held_out("examples"), 262144)}
-SELECT doc_id, lang, {_LANGUAGES}[prediction::INT + 1] AS predicted_lang, score FROM documents JOIN winners ON id = doc_id"""
+SELECT doc_id, lang, {_LANGUAGES}[prediction::INT + 1] AS predicted_lang, score
+FROM documents JOIN winners ON id = doc_id"""
 
 HASH_WIDTH_SEARCH = f"""
 WITH {_LISTINGS},
@@ -93,4 +96,5 @@ narrowed AS (
     SELECT id, label, width, list_distinct(list_transform(active, lambda feature: feature % width)) AS active
     FROM (SELECT *, unnest([256, 4096, 32768, 262144]) AS width FROM examples)),
 {naive_bayes(*held_out("narrowed"), "model", model="width")}
-SELECT model AS width, count(*) AS tested, count(*) FILTER (prediction = truth) AS correct FROM winners GROUP BY model"""
+SELECT model AS width, count(*) AS tested, count(*) FILTER (prediction = truth) AS correct
+FROM winners GROUP BY model"""

@@ -84,8 +84,8 @@ class BayesCounts:
     def priors(self) -> DataFrame:
         """Per class with training rows: ``label``, ``class_rows``, ``log_prior``. The priors sum to ``N / (N + K)``."""
         all_classes = Window.partitionBy(*self.keys, "feature")
-        prior = F.col("n") / (F.sum("n").over(all_classes) + F.max("label").over(all_classes) + 1)
-        return self._classes().select(*self.keys, "label", F.col("n").alias("class_rows"), F.ln(prior).alias("log_prior"))
+        log_prior = F.ln(F.col("n") / (F.sum("n").over(all_classes) + F.max("label").over(all_classes) + 1))
+        return self._classes().select(*self.keys, "label", F.col("n").alias("class_rows"), log_prior.alias("log_prior"))
 
     def terms(self) -> DataFrame:
         """The model's numbers, per class and counted feature, and under ``WHOLE_CLASS`` for any other feature.
@@ -105,7 +105,9 @@ class BayesCounts:
         )
         # Written through the odds, the logarithms stay accurate for probabilities near 0 and near 1.
         odds = (F.col("set_rows") + self.smoothing) / (F.col("class_rows") - F.col("set_rows") + self.smoothing)
-        rows = rows.withColumns({"log_likelihood": -F.log1p(1 / odds), "log_absent": -F.log1p(odds), "weight": F.ln(odds)})
+        rows = rows.withColumns(
+            {"log_likelihood": -F.log1p(1 / odds), "log_absent": -F.log1p(odds), "weight": F.ln(odds)}
+        )
 
         uncounted = F.lit(self.width) - F.count_if(counted).over(in_class)
         rows = rows.withColumn("_features", F.when(counted, 1).otherwise(uncounted))
@@ -121,11 +123,12 @@ class BayesCounts:
         return terms.select(*self.keys, "label", "feature", "class_rows", "set_rows", "log_prior", "log_likelihood")
 
     def weight_table(self) -> DataFrame:
-        """The linear form for all pairs: ``label``, ``feature``, ``log_absent``, ``weight``, ``absent_sum``, ``intercept``."""
-        return self._dense_terms().select(*self.keys, "label", "feature", "log_absent", "weight", "absent_sum", "intercept")
+        """The linear form of :meth:`terms`, for every class and feature."""
+        linear_form = ["log_absent", "weight", "absent_sum", "intercept"]
+        return self._dense_terms().select(*self.keys, "label", "feature", *linear_form)
 
     def term_lists(self) -> DataFrame:
-        """Per ``label``: ``log_prior``, and ``terms`` with feature ``j``'s ``ln(1 - p)`` at ``2j`` and ``ln p`` after it.
+        """Per ``label``: ``log_prior``, and the list ``terms`` of ``ln(1 - p)`` and ``ln p`` for each feature in turn.
 
         This serves analyses that weigh every feature of every row. A model too wide for that is refused.
         """

@@ -162,6 +162,6 @@ class _ModelReader(MLReader):
 
 def _scores_by_label(scores: Column) -> Column:
     by_label = F.map_from_entries(scores)
-    labels = F.sequence(F.lit(0), F.array_max(scores["label"]).cast("int"))
-    dense = F.transform(labels, lambda label: F.coalesce(F.try_element_at(by_label, label.cast("double")), F.lit(-math.inf)))
+    labels = F.sequence(F.lit(0), F.array_max(scores["label"]).cast("int")).cast("array<double>")
+    dense = F.transform(labels, lambda label: F.coalesce(F.try_element_at(by_label, label), F.lit(-math.inf)))
     return F.when(F.array_size(scores) > 0, array_to_vector(dense))

@@ -105,8 +105,7 @@ def confidence_tiles(tested: DataFrame, id_column: str, model: BayesCounts, *, t
         (F.col("prediction") == F.col("label")).alias("right"),
     )
     tile = tile_of(F.col("n_before") + 1, F.col("n_total"), require_positive("tiles", tiles))
-    return (
-        with_standing(materialize(judged), [])
-        .groupBy(tile.alias("tile"))
-        .agg(F.count("*").alias("n"), F.count_if("right").alias("correct"), F.avg("confidence").alias("mean_confidence"))
+    by_tile = with_standing(materialize(judged), []).groupBy(tile.alias("tile"))
+    return by_tile.agg(
+        F.count("*").alias("n"), F.count_if("right").alias("correct"), F.avg("confidence").alias("mean_confidence")
     )

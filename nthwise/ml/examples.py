@@ -88,7 +88,9 @@ def summarize_training(table: DataFrame, width: int, features: str = "features",
     ``num_classes`` is the highest training label plus 1, and ``classes_present`` counts those that occur.
     """
     reading, number = features_of(table, features), F.col(label).cast("double")
-    rows = table.select(reading.defect(width).isNull().alias("usable"), reading.width.alias("width"), number.alias("label"))
+    rows = table.select(
+        reading.defect(width).isNull().alias("usable"), reading.width.alias("width"), number.alias("label")
+    )
     trained = F.when(F.col("usable") & is_class_label(F.col("label")), F.col("label").cast("int"))
     return rows.agg(
         F.count("*").alias("total_rows"),

@@ -53,8 +53,8 @@ class TermHasher(Transformer, HasInputCol, HasOutputCol, HasNumFeatures, Default
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        width = require_positive("numFeatures", self.getNumFeatures())
-        hasher = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=width, binary=self.getOrDefault("binary"))
+        width, binary = require_positive("numFeatures", self.getNumFeatures()), self.getOrDefault("binary")
+        hasher = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=width, binary=binary)
         tokens = F.col(self.getInputCol())
         hashed = hasher.transform(dataset.withColumn("_terms", F.coalesce(tokens, F.array())))
         vectors = F.when(tokens.isNotNull(), F.col("_hashed"))

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nthwise.ml.bayes import WHOLE_CLASS, BayesCounts
-from nthwise.plans.search import evaluate_once
+from nthwise.ml.inline_scoring import score_inline
 from nthwise.plans.skew import attach, join_lookup
 from nthwise.plans.workspace import materialize
 
@@ -39,7 +35,7 @@ def with_scores(examples: DataFrame, model: BayesCounts, active: str = "active",
     no such model or ``active`` is null. A model that fits inline scores without a shuffle, streams too.
     A larger one stays a table and is joined.
     """
-    score = _score_inline if model.fits_inline else _score_by_join
+    score = score_inline if model.fits_inline else _score_by_join
     return score(examples, model, active, name)
 
 
@@ -49,79 +45,33 @@ def with_prediction(examples: DataFrame, model: BayesCounts) -> DataFrame:
     return scored.withColumns({"prediction": F.col("_best.label"), "score": F.col("_best.score")}).drop("_best")
 
 
-def _score_inline(examples: DataFrame, model: BayesCounts, active: str, name: str) -> DataFrame:
-    per_class = model.terms().groupBy(*model.keys, "label", "intercept")
-    classes = per_class.agg(
-        F.max(F.lit(model.width)).alias("_width"), F.collect_list(F.struct("feature", "weight")).alias("_weights")
-    ).toArrow()
-    if model.keys:
-        models = classes.group_by(list(model.keys)).aggregate([])
-        models = models.append_column("_model", [np.arange(len(models))])
-        number_of = {tuple(row[key] for key in model.keys): row["_model"] for row in models.to_pylist()}
-        numbers = np.array([number_of[tuple(row.values())] for row in classes.select(model.keys).to_pylist()], int)
-        numbered = attach(examples, examples.sparkSession.createDataFrame(models), model.keys)
-    else:
-        numbered, numbers = examples.withColumn("_model", F.lit(0)), np.zeros(len(classes), int)
-    score = _scoring_function(model.counts.sparkSession, classes, numbers)
-    return evaluate_once(numbered, name, score(F.coalesce("_model", F.lit(-1)), active)).drop("_model")
-
-
-def _scoring_function(spark: SparkSession, classes: pa.Table, model_numbers: np.ndarray) -> Callable[..., Column]:
-    """A function of a model's number and the set features that gives the list of class scores.
-
-    This is a sparse matrix product. Spark SQL can state it without a shuffle only by nested lambdas, which
-    are interpreted and several times slower than NumPy on Arrow batches.
-    """
-    labels, slots = np.unique(classes["label"].to_numpy(), return_inverse=True)
-    ends = np.cumsum(classes["_width"].to_numpy(), dtype=np.int64)
-    # A class that a model lacks has no intercept. The extra last model, number -1, lacks them all.
-    intercepts = np.full((model_numbers.max(initial=0) + 2, len(labels)), np.nan)
-    intercepts[model_numbers, slots] = classes["intercept"].to_numpy()
-    starts = np.zeros(intercepts.shape, np.int64)
-    starts[model_numbers, slots] = ends - classes["_width"].to_numpy()
-
-    all_weights = np.empty(ends.max(initial=0))
-    for of_class, listed in zip(np.split(all_weights, ends[:-1]), classes["_weights"]):
-        features, values = (field.to_numpy() for field in listed.values.flatten())
-        of_class[:] = values[features == WHOLE_CLASS]
-        of_class[features[features != WHOLE_CLASS]] = values[features != WHOLE_CLASS]
-    weights = spark.sparkContext.broadcast(all_weights)
-
-    @F.arrow_udf("array<struct<label: double, score: double>>")
-    def class_scores(models: pa.Array, active: pa.Array) -> pa.Array:
-        model = models.to_numpy()
-        row, feature = active.value_parent_indices().to_numpy(), active.flatten().to_numpy()
-        scores = intercepts[model]
-        for slot in range(len(labels)):
-            found = weights.value.take(starts[model, slot][row] + feature, mode="clip")
-            scores[:, slot] += np.bincount(row, found, len(model))
-        scored = ~np.isnan(scores) & active.is_valid().to_numpy(zero_copy_only=False)[:, None]
-        entries = pa.StructArray.from_arrays([labels[scored.nonzero()[1]], scores[scored]], ["label", "score"])
-        offsets = np.concatenate([[0], scored.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, entries, mask=pa.array(~scored.any(axis=1)))
-
-    return class_scores
-
-
 def _score_by_join(examples: DataFrame, model: BayesCounts, active: str, name: str) -> DataFrame:
-    """Score each distinct list of features once, identified by its digest, and join the scores back."""
-    keys, pattern = list(model.keys), [*model.keys, "_digest"]
-    terms = materialize(model.terms())
-    classes = terms.where(F.col("feature") == WHOLE_CLASS).select(*keys, "label", "intercept", F.expr("weight AS unseen"))
-    seen = attach(terms.where(F.col("feature") != WHOLE_CLASS).drop("intercept"), classes, [*keys, "label"])
-    extra = F.struct("label", F.expr("weight - unseen AS score"))
-    extras = materialize(seen.groupBy(*keys, "feature").agg(F.collect_list(extra).alias("extras")))
+    """Score each distinct list of features once, identified by its digest, and join the scores back.
 
+    A class scores as if it had seen none of the set features, plus a gain for each that it did see.
+    """
+    keys, pattern = list(model.keys), [*model.keys, "_digest"]
+    classes, gains = _classes_and_gains(model)
     digested = examples.withColumn("_digest", F.sha2(F.col(active).cast("string"), 256))
     lists = materialize(digested.where(F.isnotnull(active)).select(*pattern, F.col(active).alias("active")).distinct())
-    # A class scores as if all set features were unseen, plus an extra for each that it did see.
-    as_unseen = attach(lists, classes.groupBy(*keys).agg(F.collect_list(F.struct("label", "intercept", "unseen")).alias("classes")), keys)
-    as_unseen = as_unseen.select("*", F.inline("classes")).select(
-        *pattern, "label", F.expr("intercept + unseen * size(active) AS score")
-    )
+
+    unseen_score = (F.col("intercept") + F.col("unseen_weight") * F.size("active")).alias("score")
+    as_unseen = attach(lists, classes, keys).select("*", F.inline("classes")).select(*pattern, "label", unseen_score)
     set_features = lists.select(*pattern, F.explode("active").alias("feature"))
-    for_seen = join_lookup(set_features, extras, [*keys, "feature"]).select(*pattern, F.inline("extras"))
+    gained = join_lookup(set_features, gains, [*keys, "feature"]).select(*pattern, F.inline("gains"))
 
-    sums = as_unseen.unionByName(for_seen).groupBy(*pattern, "label").agg(F.sum("score").alias("score"))
+    sums = as_unseen.unionByName(gained).groupBy(*pattern, "label").agg(F.sum("score").alias("score"))
     scores = sums.groupBy(*pattern).agg(F.sort_array(F.collect_list(F.struct("label", "score"))).alias(name))
     return join_lookup(digested, materialize(scores), pattern, "left").select(*examples.columns, name)
+
+
+def _classes_and_gains(model: BayesCounts) -> tuple[DataFrame, DataFrame]:
+    """Per model the list of its ``classes``, and per seen feature the list of the classes' ``gains``."""
+    keys, terms, is_class = model.keys, materialize(model.terms()), F.col("feature") == WHOLE_CLASS
+    classes = terms.where(is_class).select(*keys, "label", "intercept", F.col("weight").alias("unseen_weight"))
+    seen = attach(terms.where(~is_class), classes.drop("intercept"), [*keys, "label"])
+    gain = F.struct("label", (F.col("weight") - F.col("unseen_weight")).alias("score"))
+    return (
+        classes.groupBy(*keys).agg(F.collect_list(F.struct("label", "intercept", "unseen_weight")).alias("classes")),
+        materialize(seen.groupBy(*keys, "feature").agg(F.collect_list(gain).alias("gains"))),
+    )

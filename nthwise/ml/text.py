@@ -51,7 +51,7 @@ def count_class_tokens(table: DataFrame, text: str, label: str) -> DataFrame:
 
 
 def find_hash_collisions(table: DataFrame, text: str, *, width: int = DEFAULT_HASH_WIDTH) -> DataFrame:
-    """Each ``feature`` that several distinct ``tokens`` share, their ``occurrences`` and the most used ``top_token``."""
+    """Each ``feature`` that several distinct ``tokens`` share, with their ``occurrences`` and ``top_token``."""
     uses = table.select(F.explode(tokenize(F.col(text))).alias("token"))
     vocabulary = uses.groupBy("token").agg(F.count("*").alias("n")).withColumn("alone", F.array("token"))
     hashed = TermHasher(inputCol="alone", outputCol="vector", numFeatures=width).transform(vocabulary)

@@ -37,7 +37,9 @@ def search_smoothing(training: DataFrame, tested: DataFrame, width: int, strengt
     return placed.select("result.smoothing", "result.tested", "result.correct", (F.col("place") == 0).alias("best"))
 
 
-def search_hash_width(training: DataFrame, tested: DataFrame, text: str, label: str, widths: Iterable[int]) -> DataFrame:
+def search_hash_width(
+    training: DataFrame, tested: DataFrame, text: str, label: str, widths: Iterable[int]
+) -> DataFrame:
     """Per hashing ``width`` of a text classifier: ``tested`` and ``correct``. Each set is read once."""
     widths = sorted({require_positive("a width", width) for width in widths})
     counts = count_features(hashed_examples(training, text, label, widths), ["width"])

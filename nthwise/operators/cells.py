@@ -41,11 +41,6 @@ def column_positions(table: DataFrame, columns: Columns = None) -> list[int]:
     return positions
 
 
-def double_columns(table: DataFrame) -> list[str]:
-    """The names of the table's double columns."""
-    return [field.name for field in table.schema if isinstance(field.dataType, T.DoubleType)]
-
-
 def column_name(table: DataFrame) -> Column:
     """``col_name``: the name in ``table`` of the column that a row's ``col_index`` stands for."""
     return F.get(literal_array(table.columns, "string"), "col_index").alias("col_name")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nthwise.arguments import Names, as_names, require_positive
 from nthwise.functions.columns import literal_array
-from nthwise.functions.numbers import clamp, floor_share, tile_of
+from nthwise.functions.numbers import floor_share, tile_of, weighted_mean
 from nthwise.operators.cells import Columns, column_list, column_name, column_values, finite_values, keyed_values
 from nthwise.operators.ordering import select_ranks, value_spans
 from nthwise.operators.targets import Targets
@@ -52,7 +52,7 @@ def locate_ranks(
 
 
 def equal_depth_bins(table: DataFrame, columns: Columns = None, *, bins: int = 10) -> DataFrame:
-    """Each column's finite values cut into equally full bins: ``col_name``, ``bin``, ``n``, ``low``, ``high``, ``mean``.
+    """Each column's finite values cut into equally full bins, each with its ``n``, ``low``, ``high`` and ``mean``.
 
     Position ``i`` of ``t`` falls into bin ``ceil(bins * i / t)``, so a repeated value may fill several bins.
     """
@@ -67,18 +67,15 @@ def equal_depth_bins(table: DataFrame, columns: Columns = None, *, bins: int = 1
     cells = finite_values(column_values(table, columns))
     spans = value_spans(cells, ["col_index"], focus=Targets(tuple(range(2 * bins)), edge))
     before, last, total = F.col("n_before"), F.col("n_before") + F.col("n"), F.col("n_total")
-    binned = spans.withColumn("bin", F.explode(F.sequence(tile_of(before + 1, total, bins), tile_of(last, total, bins))))
-
+    reached_bins = F.sequence(tile_of(before + 1, total, bins), tile_of(last, total, bins))
     bin_before, bin_last = floor_share(total, F.col("bin") - 1, bins), floor_share(total, F.col("bin"), bins)
-    shares = binned.withColumns(
-        {"_inside": F.least(last, bin_last) - F.greatest(before, bin_before), "_depth": bin_last - bin_before}
-    )
-    low, high = F.min("value"), F.max("value")
-    mean = clamp(F.sum(F.col("value") * (F.col("_inside") / F.col("_depth"))), low, high)
+    mean = weighted_mean(F.col("value"), F.col("n"))
     return (
-        shares.where(F.col("_inside") > 0)
+        spans.withColumn("bin", F.explode(reached_bins))
+        .withColumn("n", F.least(last, bin_last) - F.greatest(before, bin_before))
+        .where(F.col("n") > 0)
         .groupBy("col_index", "bin")
-        .agg(F.sum("_inside").alias("n"), low.alias("low"), high.alias("high"), mean.alias("mean"))
+        .agg(F.sum("n").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"), mean.alias("mean"))
         .select(column_name(table), "bin", "n", "low", "high", "mean")
     )
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nthwise.arguments import Names, as_names
 from nthwise.functions.columns import literal_array
+from nthwise.functions.numbers import ceil_share
 from nthwise.operators.cells import Columns, column_name, column_values, keyed_values
 from nthwise.operators.ordering import select_ranks, value_spans
 from nthwise.operators.targets import Targets
@@ -48,19 +50,29 @@ def summarize(
     If ``pairs`` has a column ``n``, each row stands for that many copies. ``totals`` names further
     columns of counts that are added up per group in the same pass.
     """
+    targets = Targets.percents(percents.values())
     counted = pairs if "n" in pairs.columns else pairs.withColumn("n", F.lit(1))
-    spans = value_spans(counted, keys, ["n", *totals], focus=Targets.percents(percents.values()))
-    return spans.groupBy(*keys).agg(*[F.sum(count).alias(count) for count in ("n", *totals)], *pick_percents(percents))
-
-
-def pick_percents(percents: Mapping[str, int]) -> list[Column]:
-    """Aggregates that pick each named percentile from a group's value spans."""
-    rank_of = Targets.percents(percents.values()).rank_of
-    picks = []
-    for name, percent in percents.items():
-        in_span = (rank_of(F.lit(percent), F.col("n_total")) - F.col("n_before")).between(1, F.col("n"))
-        picks.append(F.max(F.when(in_span, F.col("value"))).alias(name))
-    return picks
+    spans = value_spans(counted, keys, ["n", *totals], focus=targets)
+    return spans.groupBy(*keys).agg(*[F.sum(count).alias(count) for count in ("n", *totals)], *targets.pick(percents))
+
+
+def median_intervals(table: DataFrame, keys: Names, value: str, *, confidence: float = 0.95) -> DataFrame:
+    """Each key's ``median`` of ``n`` values, with a confidence interval from ``low`` to ``high``.
+
+    The bounds are the values ``floor((n - z * sqrt(n)) / 2)`` places from either end, so they assume nothing
+    about the distribution. They are null if the key has too few values for that confidence.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError(f"confidence must lie between 0 and 1, got {confidence!r}")
+    keys, z = as_names(keys), NormalDist().inv_cdf((1 + confidence) / 2)
+
+    def rank_of(mark: Column, total: Column) -> Column:
+        depth = F.floor((total - z * F.sqrt(total)) / 2)
+        return F.when(mark == 0, depth).when(mark == 1, ceil_share(total, 1, 2)).otherwise(total + 1 - depth)
+
+    targets = Targets((0, 1, 2), rank_of)
+    spans = value_spans(keyed_values(table, keys, value), keys, focus=targets)
+    return spans.groupBy(*keys).agg(F.sum("n").alias("n"), *targets.pick({"low": 0, "median": 1, "high": 2}))
 
 
 def rollup_summary(

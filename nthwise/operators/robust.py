@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nthwise import settings
 from nthwise.arguments import Names, as_names
-from nthwise.functions.numbers import ceil_share, clamp, floor_share
+from nthwise.functions.numbers import ceil_share, clamp, floor_share, weighted_mean
 from nthwise.operators.cells import finite_values, keyed_values
 from nthwise.operators.ordering import value_spans
 from nthwise.operators.percentiles import summarize
@@ -40,7 +40,7 @@ def trimmed_means(table: DataFrame, keys: Names, value: str, *, percent: int = 5
     total, cut = F.col("n_total"), F.col("_outer")
     inside = F.least(F.col("n_before") + F.col("n"), total - cut) - F.greatest("n_before", cut)
     kept = spans.withColumn("_outer", outer(total)).where(inside > 0)
-    mean = clamp(F.sum(F.col("value") * (inside / (total - 2 * cut))), F.min("value"), F.max("value"))
+    mean = weighted_mean(F.col("value"), inside)
     trimmed = kept.groupBy(*keys).agg(
         F.max(total).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"), mean.alias("trimmed_mean")
     )
@@ -93,7 +93,8 @@ def trim_to_fences(table: DataFrame, keys: Names, value: str, *, reach: float =
     remaining = spans.withColumns({"_skipped": F.lit(0).cast("long"), "_size": F.col("n_total")})
     finished: list[DataFrame] = []
     while True:
-        stretches = (pin if few_keys else materialize)(_within_fences(spans_with(_fences(remaining, keys, reach)), keys))
+        stretches = _within_fences(spans_with(_fences(remaining, keys, reach)), keys)
+        stretches = pin(stretches) if few_keys else materialize(stretches)
         finished.append(stretches.where("_settled").withColumn("rounds", F.lit(len(finished))))
         changed = stretches.where("NOT _settled").select(*keys, "_skipped", F.col("kept").alias("_size"))
         if changed.isEmpty():

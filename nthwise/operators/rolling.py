@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from nthwise.arguments import Names, as_names, require_positive
 from nthwise.functions.columns import literal_array
 from nthwise.operators.cells import keyed_values
-from nthwise.operators.percentiles import pick_percents
 from nthwise.operators.targets import Targets
 from nthwise.plans.slicing import SLICE, is_tied, running_sums, slice_groups
 from nthwise.plans.workspace import materialize
@@ -41,9 +40,14 @@ def rolling_summary(
     marked = targets.with_marks(rolled.where("own_total > 0")).where(F.size("_marks") > 0)
     wanted = materialize(marked.select(*cell, "value", "n", "n_before", "n_total"))
 
-    sources = wanted.select(*cell, "n_before", "n_total", F.col(day).alias("_end"), each_age.alias("_age"))
-    members = rows.where(~is_tied()).join(sources.withColumn(day, F.date_sub(day, F.col("_age"))), cell)
-    counted = members.withColumn(day, F.col("_end")).groupBy(*cell, "n_before", "n_total", "value").agg(F.sum("n").alias("n"))
+    sources = wanted.select(*cell, "n_before", "n_total", F.col(day).alias("_last_day"), each_age.alias("_age"))
+    counted = (
+        rows.where(~is_tied())
+        .join(sources.withColumn(day, F.date_sub(day, F.col("_age"))), cell)
+        .withColumn(day, F.col("_last_day"))
+        .groupBy(*cell, "n_before", "n_total", "value")
+        .agg(F.sum("n").alias("n"))
+    )
     in_slice = running_sums(Window.partitionBy(*cell).orderBy("value"), ["n"])["n_before"]
     spans = counted.withColumn("n_before", F.col("n_before") + in_slice).unionByName(wanted.where(is_tied()))
-    return spans.groupBy(*span).agg(F.max("n_total").alias("n"), *pick_percents(percents))
+    return spans.groupBy(*span).agg(F.max("n_total").alias("n"), *targets.pick(percents))

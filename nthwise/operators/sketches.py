@@ -28,7 +28,8 @@ def estimate_column_percentiles(
 ) -> DataFrame:
     """Percentiles of each column's ``n`` finite values, each within ``rank_error * n`` ranks of the true one."""
     sketches = _partial_sketches(finite_values(column_values(table, columns)), _quantile_sketch(rank_error))
-    return percentiles_from_sketches(sketches, "col_index", percents).select(column_name(table), "percent", "n", "value")
+    estimates = percentiles_from_sketches(sketches, "col_index", percents)
+    return estimates.select(column_name(table), "percent", "n", "value")
 
 
 def estimate_medians_by_key(table: DataFrame, keys: Names, value: str, *, rank_error: float = 0.005) -> DataFrame:
@@ -83,7 +84,8 @@ def estimate_frequent_values(table: DataFrame, columns: Columns = None, *, share
 def _partial_sketches(cells: DataFrame, sketch: Column) -> DataFrame:
     """Several sketches per column, so that no task has to merge those of all the tasks that read."""
     lane = F.spark_partition_id() % min(settings.parallelism(cells.sparkSession), _MOST_PARTIAL_SKETCHES)
-    return cells.withColumn("_lane", lane).groupBy("col_index", "_lane").agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    lanes = cells.withColumn("_lane", lane).groupBy("col_index", "_lane")
+    return lanes.agg(F.count("*").alias("n"), sketch.alias("sketch"))
 
 
 def _quantile_sketch(rank_error: float) -> Column:

@@ -8,8 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nthwise.arguments import Names, as_names, require_positive
-from nthwise.operators.cells import Columns, column_positions, column_values, finite_rows, finite_values, keyed_values
-from nthwise.operators.ordering import value_spans, with_standing
+from nthwise.functions.numbers import whole_quotient
+from nthwise.operators.cells import (
+    Columns,
+    column_name,
+    column_positions,
+    column_values,
+    finite_rows,
+    finite_values,
+    keyed_values,
+    without_nulls,
+)
+from nthwise.operators.ordering import value_spans, values_at, with_standing
+from nthwise.plans.skew import join_lookup
 from nthwise.plans.workspace import materialize
 
 
@@ -45,8 +56,7 @@ def rank_correlations(table: DataFrame, id_column: str, columns: Columns = None)
     if len(positions) < 2:
         raise ValueError("a correlation needs at least two columns")
     placed = with_standing(column_values(finite_rows(table, columns), columns, keep=id_column), ["col_index"])
-    # Twice the distance of a value's mean rank from the column's: a whole number that sums to exactly 0.
-    centred = placed.withColumn("value", F.expr("double(2 * n_before + n_tied - n_total)"))
+    centred = placed.withColumn("value", _centred_rank())
     wide = centred.groupBy(id_column).agg(*[_cell(place).alias(f"_c{place}") for place in positions])
 
     def product_sum(a: int, b: int) -> Column:
@@ -54,13 +64,48 @@ def rank_correlations(table: DataFrame, id_column: str, columns: Columns = None)
 
     def correlation(a: int, b: int) -> Column:
         rho = F.try_divide(product_sum(a, b), F.sqrt(product_sum(a, a) * product_sum(b, b)))
-        return F.struct(F.lit(table.columns[a]).alias("col_a"), F.lit(table.columns[b]).alias("col_b"), rho.alias("rho"))
+        names = F.lit(table.columns[a]).alias("col_a"), F.lit(table.columns[b]).alias("col_b")
+        return F.struct(*names, rho.alias("rho"))
 
     correlations = F.array(*[correlation(a, b) for a, b in combinations(positions, 2)])
     summed = wide.agg(F.count("*").alias("n"), correlations.alias("_correlations"))
     return summed.select("n", F.inline("_correlations")).select("col_a", "col_b", "n", "rho")
 
 
+def rank_tests(table: DataFrame, group: str, columns: Columns = None) -> DataFrame:
+    """The Kruskal-Wallis test, per ``col_name``, of whether the ``n`` finite values of its ``groups`` differ.
+
+    ``effect`` is the share of the ranks' variance that lies between the groups, from 0 to 1, and
+    ``h_statistic`` is ``(n - 1) * effect``, which allows for ties. Both are null for a constant column.
+    """
+    cells = finite_values(column_values(without_nulls(table, group), columns, keep=group))
+    counts = materialize(cells.groupBy("col_index", group, "value").agg(F.count("*").alias("n")))
+    rank, n = _centred_rank(), F.col("n")
+    effect = F.try_divide(F.sum(F.col("_sum") ** 2 / n), F.sum("_squares"))
+    return (
+        with_standing(counts, ["col_index"])
+        .groupBy("col_index", group)
+        .agg(F.sum(n).alias("n"), F.sum(n * rank).alias("_sum"), F.sum(n * rank * rank).alias("_squares"))
+        .groupBy("col_index")
+        .agg(F.count("*").alias("groups"), F.sum(n).alias("n"), effect.alias("effect"))
+        .select(column_name(table), "groups", "n", ((n - 1) * F.col("effect")).alias("h_statistic"), "effect")
+    )
+
+
+def map_to_pooled(table: DataFrame, keys: Names, value: str, *, keep: Names = ()) -> DataFrame:
+    """Quantile mapping: add to each finite value the ``calibrated`` one that stands as high among all keys' values.
+
+    A value with ``i`` of its key's ``n`` values at or below it maps to rank ``ceil(i * N / n)`` of all ``N``.
+    This removes each key's own bias and scale, and keeps the order within it.
+    """
+    pairs = finite_values(keyed_values(table, keys, value, keep=keep))
+    at_or_below = (F.col("n_before") + F.col("n_tied")).cast("decimal(19,0)")
+    position = whole_quotient(at_or_below * pairs.count() - 1, F.col("n_total")) + 1
+    placed = materialize(with_standing(pairs, as_names(keys)).select(*pairs.columns, position.alias("position")))
+    pooled = materialize(values_at(pairs, [], placed).withColumnRenamed("value", "calibrated"))
+    return join_lookup(placed, pooled, ["position"]).select(*as_names(keep), *as_names(keys), "value", "calibrated")
+
+
 def overall_ranking(table: DataFrame, id_column: str, columns: Columns = None) -> DataFrame:
     """One ranking from several: the unique id, ``place_sum`` and ``overall_rank`` of rows with finite columns.
 
@@ -92,5 +137,10 @@ def distribution_drift(table: DataFrame, keys: Names, period: str, value: str, *
     )
 
 
+def _centred_rank() -> Column:
+    """Twice the distance of a value's mean rank from its group's: a whole number that sums to exactly 0."""
+    return F.expr("double(2 * n_before + n_tied - n_total)")
+
+
 def _cell(position: int) -> Column:
     return F.max(F.when(F.col("col_index") == position, F.col("value")))

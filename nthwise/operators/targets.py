@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,20 +60,18 @@ class Targets:
         return cls(tuple(range(len(fixed) + 1)), rank_of)
 
     def with_marks(self, spans: DataFrame, weight: str = "n") -> DataFrame:
-        """Add ``_marks``: those whose rank lies among the ``w`` positions that follow a span's ``w_before``."""
-        size, before, total = F.col(weight), F.col(f"{weight}_before"), F.col(f"{weight}_total")
-        if self.descending:
-            before = total - before - size
+        """Add ``_marks``: those whose rank is among the positions that a span takes by the named weight."""
         marks = literal_array(self.marks, "bigint")
         if len(self.marks) <= _FEW_MARKS:
-            covered = F.filter(marks, lambda mark: (self.rank_of(mark, total) - before).between(1, size))
-            return evaluate_once(spans, "_marks", covered)
+            return evaluate_once(spans, "_marks", F.filter(marks, lambda mark: self._in_span(mark, weight)))
 
-        def reached_by(position: Column) -> Callable[[Column], Column]:
-            return lambda place: (place < len(self.marks)) & (self.rank_of(F.get(marks, place), total) <= position)
+        def reached_by(rank: Column) -> Callable[[Column], Column]:
+            total = F.col(f"{weight}_total")
+            return lambda place: (place < len(self.marks)) & (self.rank_of(F.get(marks, place), total) <= rank)
 
-        spans = with_bisection(spans, "_passed", len(self.marks), reached_by(before))
-        spans = with_bisection(spans, "_reached", len(self.marks), reached_by(before + size))
+        passed = self._ranks_before(weight)
+        spans = with_bisection(spans, "_passed", len(self.marks), reached_by(passed))
+        spans = with_bisection(spans, "_reached", len(self.marks), reached_by(passed + F.col(weight)))
         covered = F.slice(marks, F.col("_passed") + 1, F.col("_reached") - F.col("_passed"))
         return spans.withColumn("_marks", covered).drop("_passed", "_reached")
 
@@ -81,3 +79,14 @@ class Targets:
         """Each span once for every wanted rank that it covers, with that ``mark`` and ``rank``."""
         hits = self.with_marks(spans, weight).withColumn("mark", F.explode("_marks")).drop("_marks")
         return hits.withColumn("rank", self.rank_of(F.col("mark"), F.col(f"{weight}_total")))
+
+    def pick(self, marks: Mapping[str, int]) -> list[Column]:
+        """Aggregates that pick the value for each named mark from a group's spans."""
+        value = F.col("value")
+        return [F.max(F.when(self._in_span(F.lit(mark), "n"), value)).alias(name) for name, mark in marks.items()]
+
+    def _ranks_before(self, weight: str) -> Column:
+        return F.expr(f"{weight}_total - {weight}_before - {weight}" if self.descending else f"{weight}_before")
+
+    def _in_span(self, mark: Column, weight: str) -> Column:
+        return (self.rank_of(mark, F.col(f"{weight}_total")) - self._ranks_before(weight)).between(1, F.col(weight))

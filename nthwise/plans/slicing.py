@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import WindowSpec
 
 from nthwise import settings
-from nthwise.functions.numbers import clamp
+from nthwise.functions.numbers import weighted_mean
 from nthwise.plans.search import evaluate_once, with_bisection
 from nthwise.plans.skew import attach
 from nthwise.plans.workspace import pin
@@ -64,10 +64,8 @@ class SlicedGroups:
         """
         if self.cuts is None:
             return None
-        mean = F.lit(None)
-        if isinstance(self.rows.schema["value"].dataType, T.DoubleType):
-            mean = F.try_divide(F.sum(F.col("value") * F.col(self.weights[0])), F.sum(self.weights[0]))
-            mean = clamp(mean, F.min("value"), F.max("value"))
+        has_doubles = isinstance(self.rows.schema["value"].dataType, T.DoubleType)
+        mean = weighted_mean(F.col("value"), F.col(self.weights[0])) if has_doubles else F.lit(None)
         sums = [F.sum(weight).alias(weight) for weight in self.weights]
         sizes = self.rows.where(_IS_CUT).groupBy(*self.partition).agg(mean.alias("_mean"), *sums)
         value = F.when(is_tied(), F.get("_cuts", F.shiftright(SLICE, 1))).otherwise(F.col("_mean"))
@@ -80,7 +78,7 @@ class SlicedGroups:
         return self._with_group_sums(by_value.agg(*[F.sum(w).alias(w) for w in self.weights])).drop(_SLICE_HASH)
 
     def standings(self, rows: DataFrame) -> DataFrame:
-        """Add to whole slices of rows the sums over the group's smaller (``w_before``), equal (``w_tied``) and all values."""
+        """Add to whole slices of rows the group's ``w_total``, and its sums over smaller and over equal values."""
         equals = Window.partitionBy(_SLICE_HASH, *self.partition, "value")
         sums = {f"{w}_before": F.min(f"{w}_before").over(equals) for w in self.weights}
         sums |= {f"{w}_tied": F.sum(w).over(equals) for w in self.weights}
@@ -159,7 +157,10 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], weights: Sequence[str], *
 
 
 def _choose_cuts(rows: DataFrame, keys: list[str], whole_group_rows: float) -> tuple[DataFrame, int] | None:
-    """Each large group's rising cuts and the length of the longest list; None if all groups are small."""
+    """Each large group's rising cuts and the length of the longest list; None if all groups are small.
+
+    The sample has a fixed number of rows per slice, so neither it nor the cuts grow with the input.
+    """
     spark, size = rows.sparkSession, rows.count()
     if size <= whole_group_rows:
         return None
@@ -173,7 +174,8 @@ def _choose_cuts(rows: DataFrame, keys: list[str], whole_group_rows: float) -> t
 
     sample = rows.select(*keys, "value").sample(fraction, _SEED).groupBy(*keys)
     in_order = sample.agg(F.sort_array(F.collect_list("value")).alias("_sample"), F.count("*").alias("_sampled"))
-    cuts = in_order.where(F.col("_sampled") >= stride).select(*keys, F.filter("_sample", is_cut).alias("_cuts"), "_sampled")
+    large = in_order.where(F.col("_sampled") >= stride)
+    cuts = large.select(*keys, F.filter("_sample", is_cut).alias("_cuts"), "_sampled")
     collected = cuts.toArrow()
     if (pc.max(collected["_sampled"]).as_py() or 0) <= fraction * whole_group_rows:
         return None

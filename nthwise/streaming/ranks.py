@@ -20,7 +20,9 @@ from nthwise.sources.store import TableStore, partitions_of
 from nthwise.streaming.batches import into_store
 
 
-def track_ranks(stream: DataFrame, store: TableStore, keys: Names, value: str, ranks: Iterable[int]) -> DataStreamWriter:
+def track_ranks(
+    stream: DataFrame, store: TableStore, keys: Names, value: str, ranks: Iterable[int]
+) -> DataStreamWriter:
     """Keep the table ``ranks`` current: per key, the ``value`` at each ``rank`` and at the median of its ``n``.
 
     Each batch adds its value counts to the table ``counts``, and the buckets of keys that it touched are

@@ -38,7 +38,6 @@ class PacedReplay:
     """
 
     def __init__(self, table: DataFrame, arrival: str, folder: str, deliveries: int):
-        self._table = table
         self._folder = Location(table.sparkSession, folder)
         files = _stage(table, arrival, require_positive("deliveries", deliveries), self._folder / "staged")
         size = math.ceil(len(files) / deliveries)
@@ -53,7 +52,7 @@ class PacedReplay:
         if number >= len(self._parcels):
             return False
         draft = self._folder / f"draft-{time.time_ns()}"
-        self._table.sparkSession.read.schema(self._table.schema).parquet(*self._parcels[number]).write.parquet(draft.path)
+        self._folder.spark.read.parquet(*self._parcels[number]).write.parquet(draft.path)
         draft.publish_as(self._folder / f"inbox/delivery-{number}")
         return True
 

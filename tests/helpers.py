@@ -19,7 +19,7 @@ NAN, INF = math.nan, math.inf
 # Results of floating-point arithmetic. All other numbers are picked or counted, and must match exactly.
 COMPUTED = {
     *("score", "log_prior", "log_likelihood", "log_absent", "weight", "absent_sum", "intercept", "pull", "ratio"),
-    *("mean", "trimmed_mean", "winsorized_mean", "mean_confidence", "rho", "auc", "distance"),
+    *("mean", "trimmed_mean", "winsorized_mean", "mean_confidence", "rho", "auc", "distance", "h_statistic", "effect"),
 }
 
 

@@ -61,10 +61,8 @@ class _Tables:
         return {"fix_id": LONG, "reading_id": LONG, "value": DOUBLE}, self._shuffled(rows + rows[:20])
 
     def tallies(self):
-        rows = [
-            (self._rng.randint(-5, 5), self._one(2, 2, -7, None), self._number(), self._one(1, 2, 7, 2**55, 0, -1, None))
-            for _ in range(200)
-        ]
+        counts = [self._one(1, 2, 7, 2**55, 0, -1, None) for _ in range(200)]
+        rows = [(self._rng.randint(-5, 5), self._one(2, 2, -7, None), self._number(), count) for count in counts]
         return {"batch_id": LONG, "col_index": INT, "value": DOUBLE, "n": LONG}, rows + rows[:30] + [(9, 5, 1.0, 0)]
 
     def applications(self):
@@ -107,7 +105,8 @@ class _Tables:
         rows = []
         for key in self._ids(400):
             label = self._one(0, 0, 1, 3)
-            bits = [1.0 if self._rng.random() < 0.3 + 0.3 * (j % 4 == label) else self._one(0.0, -0.0) for j in range(32)]
+            chances = [0.6 if place % 4 == label else 0.3 for place in range(32)]
+            bits = [1.0 if self._rng.random() < chance else self._one(0.0, -0.0) for chance in chances]
             broken = [None, [], bits[:31], [*bits, 0.0], *([odd, *bits[1:]] for odd in (None, NAN, 0.5)), [0.0] * 32]
             stated = self._one(*[label] * 12, None, None, None, None, -0.0, -1, 1.5, 100, NAN, INF)
             rows.append((key, stated, self._one(*[bits] * 40, *broken), self._instant()))
@@ -138,7 +137,8 @@ class _Tables:
     def lineitem(self):
         fields = dict.fromkeys(["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"], LONG)
         fields |= dict.fromkeys(["l_quantity", "l_extendedprice", "l_discount", "l_tax"], DOUBLE)
-        return fields, [(1, 1, 1, 1, self._number(), self._one(NAN, None), -0.0, self._one(1, NAN)) for _ in range(1100)]
+        rows = [(1, 1, 1, 1, self._number(), self._one(NAN, None), -0.0, self._one(1, NAN)) for _ in range(1100)]
+        return fields, rows
 
     def _one(self, *choices):
         return self._rng.choice(choices)
@@ -155,7 +155,8 @@ class _Tables:
     def _number(self):
         if self._rng.random() < 0.15:
             return self._one(None, NAN, INF, -INF, 1e100, -1e100, 5e-324)
-        return self._one(0.0, -0.0, 3.0, self._rng.randint(-3, 12), self._rng.gauss(3, 2), self._rng.lognormvariate(1, 2))
+        varied = self._rng.randint(-3, 12), self._rng.gauss(3, 2), self._rng.lognormvariate(1, 2)
+        return self._one(0.0, -0.0, 3.0, *varied)
 
     def _instant(self):
         day = self._one(0, 0, 1, 2, 6, 7, 9, 21, 22, 23)

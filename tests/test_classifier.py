@@ -108,15 +108,18 @@ def test_a_saved_model_applies_to_other_columns_without_labels(spark, tmp_path):
 def test_medians_are_saved_with_the_model(spark, tmp_path):
     rows = [(0, 1.0, None), (0, 2.0, NAN), (1, 3.0, None), (1, 4.0, None), (0, INF, None)]
     stages = [MedianBinarizer(inputCols=["size", "unknown"], outputCol="features"), BernoulliNB()]
-    Pipeline(stages=stages).fit(table(spark, "label int, size double, unknown double", rows)).save(str(tmp_path / "chain"))
+    training = table(spark, "label int, size double, unknown double", rows)
+    Pipeline(stages=stages).fit(training).save(str(tmp_path / "chain"))
     new_rows = table(spark, "size double, unknown double", [(2.0, 1.0), (2.1, 1.0), (500.0, None)])
     scored = PipelineModel.load(str(tmp_path / "chain")).transform(new_rows)
-    assert_rows(scored.select("size", "features", "prediction"), [(2.0, [0, 0], 0), (2.1, [1, 0], 1), (500.0, [1, 0], 1)])
+    expected = [(2.0, [0, 0], 0), (2.1, [1, 0], 1), (500.0, [1, 0], 1)]
+    assert_rows(scored.select("size", "features", "prediction"), expected)
 
 
 def test_many_models_too_large_to_inline_are_joined(spark, hostile_dir):
     with configured(spark, {settings.MAX_INLINE_WEIGHTS.key: 0}):
-        assert_rows(evaluation.nb_daily_backtest(spark, str(hostile_dir)), run_sql(hostile_dir, evaluation_sql.NB_DAILY_BACKTEST))
+        backtest = evaluation.nb_daily_backtest(spark, str(hostile_dir))
+    assert_rows(backtest, run_sql(hostile_dir, evaluation_sql.NB_DAILY_BACKTEST))
 
 
 def test_telling_features_compare_fractions_exactly(spark):

@@ -30,6 +30,16 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert TableStore(spark, str(tmp_path)).read("numbers").count() == 5
 
 
+def test_a_partition_scattered_by_appends_is_gathered_again(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in range(18):
+        with store.transaction():
+            store.append("numbers", spark.range(number, number + 1, numPartitions=1), F.lit(0))
+    assert_rows(store.read("numbers"), [(number,) for number in range(18)])
+    assert len(store.read("numbers").inputFiles()) == 2
+    assert len(store.superseded_folders()) == 17
+
+
 def test_each_batch_is_counted_once_even_after_a_stop(spark, tmp_path):
     def counts():
         return CountStore(TableStore(spark, str(tmp_path)), "key")
@@ -67,7 +77,8 @@ def test_the_highest_fix_wins_whatever_the_order_of_arrival(spark, tmp_path):
 
 def test_a_load_rewrites_only_the_days_it_brings_news_for(spark, tmp_path):
     def daily():
-        return PeriodReport(TableStore(spark, str(tmp_path)), id_column="id", period="day", value="v", percents={"median": 50})
+        store = TableStore(spark, str(tmp_path))
+        return PeriodReport(store, id_column="id", period="day", value="v", percents={"median": 50})
 
     def load(*rows):
         daily().load(table(spark, "id long, day date, v double", rows))

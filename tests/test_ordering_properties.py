@@ -46,10 +46,9 @@ def test_rank_statistics(spark, rows, ranks, descending, slices, partitions):
         for rank in set(ranks)
         if key is not None and rank <= len(values)
     ]
+    pairs = table(spark, "key string, v double", rows)
     with sliced(spark, slices):
-        found = rank_statistics_by_key(
-            table(spark, "key string, v double", rows), "key", "v", ranks, descending=descending, num_partitions=partitions
-        )
+        found = rank_statistics_by_key(pairs, "key", "v", ranks, descending=descending, num_partitions=partitions)
         assert_rows(found, expected)
 
 

@@ -73,7 +73,8 @@ def test_descending_spans_count_from_the_top(spark, any_scale):
 
 def test_columns_may_have_any_name_and_be_chosen_by_position(spark):
     wide = table(spark, "a int, b int, c int, d int", [(1, 2, 3, 4)]).toDF("x.y`", "value", "twice", "twice")
-    assert_rows(rank_statistics(wide, [1], ["x.y`", "value", 3]), [(0, "x.y`", 1, 1), (1, "value", 1, 2), (3, "twice", 1, 4)])
+    found = rank_statistics(wide, [1], ["x.y`", "value", 3])
+    assert_rows(found, [(0, "x.y`", 1, 1), (1, "value", 1, 2), (3, "twice", 1, 4)])
 
 
 def test_keys_may_have_any_name(spark, any_scale):

@@ -50,7 +50,8 @@ def test_lines_are_loaded_or_quarantined_unchanged(spark, tmp_path):
 
 def test_unreadable_cells_are_named_by_id_and_column(spark):
     forms = table(spark, "id int, size int, distance string", [(1, 2, "3"), (2, 2, "3 km"), (3, 2, None), (4, 2, "")])
-    assert_rows(unreadable_cells(forms, ["size", "distance"], keep="id"), [(2, 2, "distance", "3 km"), (4, 2, "distance", "")])
+    unreadable = unreadable_cells(forms, ["size", "distance"], keep="id")
+    assert_rows(unreadable, [(2, 2, "distance", "3 km"), (4, 2, "distance", "")])
 
 
 def test_floats_of_every_magnitude_become_their_shortest_decimal(spark):
