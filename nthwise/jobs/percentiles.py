@@ -39,8 +39,9 @@ def group_median_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median reading by site and species, by site, and overall."""
     groups = ["site", "species"]
     homes = read_table(spark, data_dir, "animals").select("animal_id", *groups)
-    readings = join_lookup(unique_readings(spark, data_dir, "animal_id"), homes, ["animal_id"], "left")
-    counts = materialize(readings.groupBy(*groups, "value").agg(F.count("*").alias("n")))
+    deliveries = read_table(spark, data_dir, "readings").select("reading_id", "animal_id", "value")
+    readings = join_lookup(deliveries, homes, ["animal_id"], "left").drop("animal_id").distinct()
+    counts = materialize(readings.where(F.isnotnull("value")).groupBy(*groups, "value").agg(F.count("*").alias("n")))
     return percentiles.rollup_summary(counts, groups, "value", percentiles.MEDIAN, weight="n")
 
 

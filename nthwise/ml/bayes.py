@@ -25,7 +25,7 @@ COUNTS_SCHEMA = "label double, feature int, n bigint"
 
 
 def count_features(examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``label`` and ``feature``, the ``n`` labelled examples that set it. One pass, batch or stream."""
+    """Per ``label`` and ``feature``, the ``n`` labelled examples that set it, from one pass."""
     feature = F.explode(F.array_append("active", WHOLE_CLASS)).alias("feature")
     pairs = labelled(examples).select(*keys, "label", feature)
     return pairs.groupBy(*keys, "label", "feature").agg(F.count("*").alias("n"))

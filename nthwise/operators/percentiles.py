@@ -84,8 +84,8 @@ def rollup_summary(
     A null key forms a group of its own.
     """
     keys = as_names(keys)
-    levels = literal_array(["all", *keys], "string")
     pairs = keyed_values(table, [], value, weight=weight, keep=keys)
-    copies = pairs.select("*", F.posexplode(levels).alias("_depth", "level"))
+    copies = pairs.withColumn("_depth", F.explode(literal_array(range(len(keys) + 1), "int")))
     masked = copies.withColumns({key: F.when(F.col("_depth") > place, F.col(key)) for place, key in enumerate(keys)})
-    return summarize(masked, ["level", *keys], percents)
+    level = F.get(literal_array(["all", *keys], "string"), "_depth").alias("level")
+    return summarize(masked, ["_depth", *keys], percents).select(level, *keys, "n", *percents)

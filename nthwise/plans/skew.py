@@ -24,11 +24,14 @@ def attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str =
         rows, bounded = (evaluate_once(side, "_whole", F.lit(0)) for side in (rows, bounded))
         return attach(rows, bounded, ["_whole"], how).drop("_whole")
     others = {key: f"_key{place}" for place, key in enumerate(keys)}
-    pairs = [(F.col(key), F.col(other).cast(rows.schema[key].dataType)) for key, other in others.items()]
     # Spark looks up a single long several times faster than any other join key. So the keys' hash finds
     # the row, and the keys only confirm it, in a form that doesn't make them join keys too.
-    same_hash = F.xxhash64(*[own for own, _ in pairs]) == F.xxhash64(*[other for _, other in pairs])
-    confirmed = [F.coalesce(own.between(other, other), own.isNull() & other.isNull()) for own, other in pairs]
+    alike = [F.col(other).try_cast(rows.schema[key].dataType) for key, other in others.items()]
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*alike)
+    confirmed = [
+        F.coalesce(F.col(key).between(F.col(other), F.col(other)), F.isnull(key) & F.isnull(other))
+        for key, other in others.items()
+    ]
     joined = rows.join(F.broadcast(bounded.withColumnsRenamed(others)), [same_hash, *confirmed], how)
     return joined.drop(*others.values())
 

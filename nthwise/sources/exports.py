@@ -16,9 +16,21 @@ from nthwise.plans.skew import attach, in_ranges
 _MOST_ORDERED_PARTS = 100_000
 
 
+def sort_rows(rows: DataFrame, order: Sequence[str], *, num_partitions: int | None = None) -> DataFrame:
+    """Rows in one ascending order within and across partitions, balanced even if many are equal.
+
+    Ordered by key and then value, each key's values form one unbroken run, which may span partitions.
+    """
+    if num_partitions is not None:
+        require_positive("num_partitions", num_partitions)
+    elif int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MOST_ORDERED_PARTS:
+        num_partitions = _MOST_ORDERED_PARTS
+    return in_ranges(rows, order, num_partitions).sortWithinPartitions(*order)
+
+
 def write_sorted(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write rows to a new folder of files that, read in name order, are sorted ascending by ``order``."""
-    _sorted(rows, order).write.parquet(path)
+    sort_rows(rows, order).write.parquet(path)
 
 
 def read_sorted(spark: SparkSession, path: str) -> DataFrame:
@@ -42,11 +54,5 @@ def write_key_shards(rows: DataFrame, path: str, key: str, order: Sequence[str],
     if not isinstance(rows.schema[key].dataType, T.IntegralType):
         raise TypeError(f"the shard key {key!r} must be an integer column")
     sharded = rows.withColumn("shard", F.abs(F.col(key) % shards).cast("int"))
-    _sorted(sharded, ["shard", key, *order]).write.partitionBy("shard").parquet(path)
+    sort_rows(sharded, ["shard", key, *order]).write.partitionBy("shard").parquet(path)
     return rows.sparkSession.read.schema(sharded.schema).parquet(path)
-
-
-def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = _MOST_ORDERED_PARTS if configured > _MOST_ORDERED_PARTS else None
-    return in_ranges(rows, order, partitions).sortWithinPartitions(*order)

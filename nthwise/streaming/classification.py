@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nthwise.functions.times import utc_day
-from nthwise.ml.bayes import BayesCounts, count_features
+from nthwise.ml.bayes import BayesCounts, add_up, count_features
 from nthwise.ml.scoring import with_prediction
 from nthwise.sources.store import TableStore
 from nthwise.streaming.batches import into_store
@@ -35,13 +35,16 @@ def train_continuously(
 ) -> DataStreamWriter:
     """Save a new model version in ``registry`` after each micro-batch of examples.
 
-    The stream's state is the model's counts, which the classes and the width bound.
+    The saved model is the only state: a batch's counts are added to it, so no example is read twice.
     """
 
-    def publish(counts: DataFrame) -> None:
+    def update(batch: DataFrame) -> None:
+        counts = count_features(batch)
+        if "model" in registry:
+            counts = add_up(counts.unionByName(registry.read("model").select(*counts.columns)))
         save_model(registry, BayesCounts(counts, width, smoothing))
 
-    return into_store(count_features(examples), registry, publish).outputMode("complete")
+    return into_store(examples, registry, update)
 
 
 def score_stream(examples: DataFrame, store: TableStore, model: BayesCounts, arrival: str) -> DataStreamWriter:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nthwise.operators.cells import unpivot_cells, unreadable_cells
-from nthwise.sources.exports import read_sorted, write_key_shards, write_sorted
+from nthwise.sources.exports import read_sorted, sort_rows, write_key_shards, write_sorted
 from nthwise.sources.lines import load_lines
 from nthwise.sources.tables import read_declared
 from tests.helpers import assert_rows, configured, rows_of, table
@@ -62,6 +62,11 @@ def test_floats_of_every_magnitude_become_their_shortest_decimal(spark):
     assert_rows(unpivot_cells(both, ["cell"], keep="shortest", keep_nulls=True).where("NOT value <=> shortest"), [])
 
 
+def test_sorted_partitions_keep_one_order(pairs):
+    ordered = sort_rows(pairs, ["key", "value"], num_partitions=5)
+    assert ordered.rdd.getNumPartitions() == 5 and ordered.collect() == rows_of(pairs)
+
+
 def test_sorted_files_keep_one_order(spark, pairs, tmp_path):
     with configured(spark, MANY_FILES):
         write_sorted(pairs, str(tmp_path / "out"), ["key", "value"])
