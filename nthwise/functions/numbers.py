@@ -106,7 +106,8 @@ def in_billionths(value: Column) -> Column:
 
 
 def _unpadded(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1)
+    """The text without its padding if it matches, or else null, which spares the cast a costly failure."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{_PADDING}({pattern}){_PADDING}\z"), 1), 0)
 
 
 def _shortest_float_text(cell: Column) -> Column:
@@ -116,4 +117,5 @@ def _shortest_float_text(cell: Column) -> Column:
     candidates.append(F.format_string("%.7e", exact * (1 + 2.0**-25)))
     candidates.append(F.format_string("%.8e", exact))
     searched = F.coalesce(*[F.when(text.try_cast("float") == cell, text) for text in candidates])
-    return F.when(F.abs(exact).between(*_SHORTEST_PRINTED_FLOATS), cell.cast("string")).otherwise(searched)
+    prints_long = is_finite(exact) & (exact != 0) & ~F.abs(exact).between(*_SHORTEST_PRINTED_FLOATS)
+    return F.when(prints_long, searched).otherwise(cell.cast("string"))

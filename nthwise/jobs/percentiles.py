@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nthwise.jobs.inputs import ATTRIBUTES, unique_readings
-from nthwise.operators import percentiles, robust, rolling
+from nthwise.operators import fences, percentiles, robust, rolling
 from nthwise.plans.skew import join_lookup
 from nthwise.plans.workspace import materialize
 from nthwise.sources.tables import read_table
@@ -70,4 +70,4 @@ def key_outliers(spark: SparkSession, data_dir: str, *, deviations: float = 5.0)
 
 def repeated_outlier_trimming(spark: SparkSession, data_dir: str, *, reach: float = 3.0) -> DataFrame:
     """What is left of each station's readings once none lies outside the quartile fences any more."""
-    return robust.trim_to_fences(unique_readings(spark, data_dir, "station"), "station", "value", reach=reach)
+    return fences.trim_to_fences(unique_readings(spark, data_dir, "station"), "station", "value", reach=reach)

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nthwise import settings
 from nthwise.arguments import Names, as_names
 from nthwise.functions.numbers import ceil_share, clamp, floor_share, weighted_mean
 from nthwise.operators.cells import finite_values, keyed_values
 from nthwise.operators.ordering import value_spans
 from nthwise.operators.percentiles import summarize
 from nthwise.operators.targets import Targets
-from nthwise.plans.skew import attach, find_hot_keys, join_lookup
-from nthwise.plans.workspace import materialize, pin
+from nthwise.plans.skew import attach, find_hot_keys
+from nthwise.plans.workspace import pin
 
 _AddMedian = Callable[[DataFrame, list[str], Column, str], DataFrame]
 
@@ -72,36 +70,6 @@ def outliers_by_key(
     return outliers(hot.without(rows), _add_median_in_task).unionByName(outliers(hot.only(rows), _add_sliced_median))
 
 
-def trim_to_fences(table: DataFrame, keys: Names, value: str, *, reach: float = 3.0) -> DataFrame:
-    """Remove each key's values more than ``reach`` interquartile ranges outside its quartiles, until none is left.
-
-    Returns the keys, ``n`` values at the start, ``kept`` values at the end, the number of passes that
-    removed something as ``rounds``, and the extremes ``low`` and ``high`` of the values kept.
-
-    What is kept is always one stretch of the sorted values. So they are sorted once, and each pass only
-    moves the stretch's two ends, for the keys that still changed in the pass before.
-    """
-    if not reach > 0:
-        raise ValueError(f"reach must be above 0, got {reach!r}")
-    keys = as_names(keys)
-    spans = materialize(value_spans(finite_values(keyed_values(table, keys, value)), keys))
-    few_keys = spans.where("n_before = 0").count() <= settings.MAX_BROADCAST_ROWS.get(table.sparkSession)
-
-    def spans_with(per_key: DataFrame) -> DataFrame:
-        return attach(spans, per_key, keys, "inner") if few_keys else join_lookup(spans, materialize(per_key), keys)
-
-    remaining = spans.withColumns({"_skipped": F.lit(0).cast("long"), "_size": F.col("n_total")})
-    finished: list[DataFrame] = []
-    while True:
-        stretches = _within_fences(spans_with(_fences(remaining, keys, reach)), keys)
-        stretches = pin(stretches) if few_keys else materialize(stretches)
-        finished.append(stretches.where("_settled").withColumn("rounds", F.lit(len(finished))))
-        changed = stretches.where("NOT _settled").select(*keys, "_skipped", F.col("kept").alias("_size"))
-        if changed.isEmpty():
-            return reduce(DataFrame.unionByName, finished).select(*keys, "n", "kept", "rounds", "low", "high")
-        remaining = spans_with(changed)
-
-
 def _add_median_in_task(rows: DataFrame, keys: list[str], of: Column, name: str) -> DataFrame:
     """For keys that fit a task. Repeated calls share one shuffle."""
     ordered = Window.partitionBy(*keys).orderBy(of)
@@ -114,26 +82,3 @@ def _add_median_in_task(rows: DataFrame, keys: list[str], of: Column, name: str)
 def _add_sliced_median(rows: DataFrame, keys: list[str], of: Column, name: str) -> DataFrame:
     """For hot keys, which are few enough for their medians to be broadcast."""
     return attach(rows, pin(summarize(rows.select(*keys, of.alias("value")), keys, {name: 50})), keys)
-
-
-def _fences(remaining: DataFrame, keys: list[str], reach: float) -> DataFrame:
-    """Each key's fences, from the quartiles of its ``_size`` values after the first ``_skipped``."""
-    holds_q1, holds_q3 = (
-        F.expr(f"_skipped + ({quarters} * _size + 3) DIV 4 - n_before BETWEEN 1 AND n") for quarters in (1, 3)
-    )
-    q1, q3 = F.min("value"), F.max("value")
-    margin = reach * (q3 - q1)
-    quartiles = remaining.where(holds_q1 | holds_q3).groupBy(*keys, "_skipped", "_size")
-    return quartiles.agg((q1 - margin).alias("_lowest"), (q3 + margin).alias("_highest"))
-
-
-def _within_fences(fenced: DataFrame, keys: list[str]) -> DataFrame:
-    kept = fenced.where("n_before >= _skipped AND n_before < _skipped + _size AND value BETWEEN _lowest AND _highest")
-    return kept.groupBy(*keys).agg(
-        F.max("n_total").alias("n"),
-        F.sum("n").alias("kept"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.min("n_before").alias("_skipped"),
-        (F.sum("n") == F.max("_size")).alias("_settled"),
-    )

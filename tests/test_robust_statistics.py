@@ -1,8 +1,9 @@
 import pytest
 
+from nthwise.operators.fences import trim_to_fences
 from nthwise.operators.histograms import equal_depth_bins
 from nthwise.operators.percentiles import median_intervals
-from nthwise.operators.robust import outliers_by_key, trim_to_fences, trimmed_means
+from nthwise.operators.robust import outliers_by_key, trimmed_means
 from nthwise.operators.standings import rank_tests
 from tests.helpers import NAN, assert_rows, column, table
 
