@@ -20,6 +20,12 @@ def require_positive(what: str, number: int) -> int:
     return int(number)
 
 
+def check_partitions(num_partitions: int | None) -> None:
+    """Refuse a degree of parallelism below 1. None leaves the choice to Spark."""
+    if num_partitions is not None:
+        require_positive("num_partitions", num_partitions)
+
+
 def require_unreserved(names: Iterable[str], reserved: Iterable[str]) -> None:
     """Refuse input columns whose names the result needs for columns of its own."""
     taken = {name.lower() for name in reserved}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nthwise.arguments import require_positive
 from nthwise.functions.numbers import as_double, is_finite
 from nthwise.functions.text import tokenize
-from nthwise.operators.cells import column_name, column_values, finite_values
+from nthwise.operators.cells import cell_bound, column_name, column_values, finite_values
 from nthwise.operators.percentiles import MEDIAN, summarize
 
 DEFAULT_HASH_WIDTH = 1 << 18
@@ -70,9 +70,11 @@ class MedianBinarizer(Estimator, HasInputCols, HasOutputCol, DefaultParamsReadab
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> MedianBinarizerModel:
-        summary = summarize(finite_values(column_values(dataset, self.getInputCols())), ["col_index"], MEDIAN)
+        columns = self.getInputCols()
+        cells = finite_values(column_values(dataset, columns))
+        summary = summarize(cells, ["col_index"], MEDIAN, size=cell_bound(dataset, columns))
         medians = dict(summary.select(column_name(dataset), "median").collect())
-        thresholds = [medians.get(name, math.inf) for name in self.getInputCols()]
+        thresholds = [medians.get(name, math.inf) for name in columns]
         return self._copyValues(MedianBinarizerModel(medians=thresholds))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from nthwise.arguments import Names, as_names, require_unreserved
 from nthwise.functions.columns import literal_array, named
 from nthwise.functions.numbers import as_double, canonical, is_finite, is_rankable, parse_double
+from nthwise.plans.slicing import SizeBound
 
 Columns = Sequence[str | int] | None
 BadText = Literal["error", "skip"]
@@ -52,6 +53,11 @@ def column_list(table: DataFrame, columns: Columns = None) -> DataFrame:
     return table.sparkSession.range(1, numPartitions=1).select(F.explode(positions).alias("col_index"))
 
 
+def cell_bound(table: DataFrame, columns: Columns = None) -> SizeBound:
+    """The most cells that the chosen columns can hold, in all and each, found without reading any of them."""
+    return SizeBound.of(table, len(column_positions(table, columns)))
+
+
 def unpivot_cells(
     table: DataFrame,
     columns: Columns = None,

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from nthwise.arguments import Names, as_names, require_positive
 from nthwise.functions.columns import literal_array
 from nthwise.functions.numbers import floor_share, tile_of, weighted_mean
-from nthwise.operators.cells import Columns, column_list, column_name, column_values, finite_values, keyed_values
+from nthwise.operators.cells import (
+    Columns,
+    cell_bound,
+    column_list,
+    column_name,
+    column_values,
+    finite_values,
+    keyed_values,
+)
 from nthwise.operators.ordering import select_ranks, value_spans
 from nthwise.operators.targets import Targets
 from nthwise.plans.search import with_bisection
@@ -47,7 +55,8 @@ def locate_ranks(
 ) -> DataFrame:
     """Where each rank of each column lies: ``col_index``, ``rank``, ``bucket``, ``local_rank``, ``value``."""
     located = locate_in_histograms(column_histograms(table, boundaries, columns), ranks)
-    values = select_ranks(column_values(table, columns), ["col_index"], Targets.ranks(ranks))
+    cells = column_values(table, columns)
+    values = select_ranks(cells, ["col_index"], Targets.ranks(ranks), size=cell_bound(table, columns))
     return located.join(values, ["col_index", "rank"]).select("col_index", "rank", "bucket", "local_rank", "value")
 
 
@@ -64,8 +73,8 @@ def equal_depth_bins(table: DataFrame, columns: Columns = None, *, bins: int = 1
         start = floor_share(total, earlier, bins) + 1
         return F.when(mark % 2 == 0, start).otherwise(F.greatest(start, floor_share(total, earlier + 1, bins)))
 
-    cells = finite_values(column_values(table, columns))
-    spans = value_spans(cells, ["col_index"], focus=Targets(tuple(range(2 * bins)), edge))
+    cells, edges = finite_values(column_values(table, columns)), Targets(tuple(range(2 * bins)), edge)
+    spans = value_spans(cells, ["col_index"], focus=edges, size=cell_bound(table, columns))
     before, last, total = F.col("n_before"), F.col("n_before") + F.col("n"), F.col("n_total")
     reached_bins = F.sequence(tile_of(before + 1, total, bins), tile_of(last, total, bins))
     bin_before, bin_last = floor_share(total, F.col("bin") - 1, bins), floor_share(total, F.col("bin"), bins)
@@ -85,13 +94,17 @@ def _histogram(pairs: DataFrame, keys: list[str], boundaries: Sequence[float]) -
     if any(map(math.isnan, boundaries)) or any(low >= high for low, high in pairwise(boundaries)):
         raise ValueError("boundaries must be strictly rising numbers")
     limits = literal_array(boundaries, "double")
-    bucketed = with_bisection(pairs, "bucket", len(boundaries), lambda place: F.get(limits, place) <= F.col("value"))
-    counts = bucketed.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
-    filled = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("_counts"))
-    sizes = F.transform(
-        literal_array(range(len(boundaries) + 1), "int"),
-        lambda bucket: F.coalesce(F.try_element_at("_counts", bucket), F.lit(0)),
+    bucketed = with_bisection(pairs, "_filled", len(boundaries), lambda place: F.get(limits, place) <= F.col("value"))
+    counts = bucketed.groupBy(*keys, "_filled").agg(F.sum("n").alias("n"))
+
+    # Each filled bucket also stands in for the empty ones just below it, and the last for those above.
+    rising, filled, bucket = Window.partitionBy(*keys).orderBy("_filled"), F.col("_filled"), F.col("bucket")
+    last = F.when(F.lead(filled).over(rising).isNull(), len(boundaries)).otherwise(filled)
+    stretch = F.sequence(F.lag(filled, 1, -1).over(rising) + 1, last)
+    stretches = counts.withColumns({"_stretch": stretch, "_through": F.sum("n").over(rising)})
+    return stretches.withColumn("bucket", F.explode("_stretch")).select(
+        *keys,
+        bucket,
+        F.when(bucket == filled, F.col("n")).otherwise(0).alias("n"),
+        (F.col("_through") - F.when(bucket <= filled, F.col("n")).otherwise(0)).alias("rows_before"),
     )
-    so_far = Window.partitionBy(*keys).orderBy("bucket")
-    buckets = filled.select(*keys, F.posexplode(sizes).alias("bucket", "n"))
-    return buckets.withColumn("rows_before", F.sum("n").over(so_far) - F.col("n"))

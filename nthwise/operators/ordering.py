@@ -1,7 +1,8 @@
 """Exact places in sorted order within groups of any size: the steps that all rank operators share.
 
 Inputs are long tables with key columns and a non-null ``value``, as :mod:`nthwise.operators.cells`
-makes them. They are scanned several times, so materialize one that is costly to compute.
+makes them. They are scanned several times, so materialize one that is costly to compute. A ``size``
+bound spares the scan that would count them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from nthwise.arguments import require_positive
 from nthwise.operators.targets import Targets
 from nthwise.plans.search import with_bisection
 from nthwise.plans.skew import attach
-from nthwise.plans.slicing import SLICE, SlicedGroups, is_tied, slice_groups
+from nthwise.plans.slicing import SLICE, SizeBound, SlicedGroups, is_tied, slice_groups
 from nthwise.plans.workspace import materialize
 
 _POSITIONS_PER_CHUNK = 1 << 17
@@ -28,6 +29,7 @@ def value_spans(
     weights: Sequence[str] = (),
     *,
     focus: Targets | None = None,
+    size: SizeBound | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """One row per group and distinct value, with the span of positions that the value takes.
@@ -38,9 +40,7 @@ def value_spans(
     With ``focus``, only the slices that hold a wanted rank (by the first weight) are shuffled and
     sorted. Any other slice may come back as a single span whose ``value`` is the slice's mean.
     """
-    if num_partitions is not None:
-        require_positive("num_partitions", num_partitions)
-    groups = _slice(pairs.select(*keys, "value", *weights), keys, weights)
+    groups = _slice(pairs.select(*keys, "value", *weights), keys, weights, size)
     if groups.index is None:
         return groups.spans(groups.rows, num_partitions).drop(SLICE)
     settled = groups.index.where(is_tied())
@@ -52,22 +52,27 @@ def value_spans(
 
 
 def select_ranks(
-    pairs: DataFrame, keys: Sequence[str], targets: Targets, *, num_partitions: int | None = None
+    pairs: DataFrame,
+    keys: Sequence[str],
+    targets: Targets,
+    *,
+    size: SizeBound | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """One row per group and wanted rank within its size: ``mark``, ``rank``, ``value`` and the value's span.
 
     If ``pairs`` has a column ``n``, each row stands for that many copies.
     """
     weights = ["n"] if "n" in pairs.columns else []
-    return targets.within(value_spans(pairs, keys, weights, focus=targets, num_partitions=num_partitions))
+    return targets.within(value_spans(pairs, keys, weights, focus=targets, size=size, num_partitions=num_partitions))
 
 
-def with_standing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_standing(rows: DataFrame, keys: Sequence[str], *, size: SizeBound | None = None) -> DataFrame:
     """Add to every row how many of its group's ``n_total`` values are smaller (``n_before``) and equal (``n_tied``).
 
     If ``rows`` has a column ``n``, a row counts that many times; with 0 it is placed but not counted.
     """
-    groups = _slice(rows, keys, ["n"] if "n" in rows.columns else [])
+    groups = _slice(rows, keys, ["n"] if "n" in rows.columns else [], size)
     standing = groups.standings(groups.rows.where(~is_tied()))
     if groups.index is not None:
         of_ties = groups.index.where(is_tied()).drop("value").withColumnRenamed("n", "n_tied")
@@ -75,9 +80,9 @@ def with_standing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return standing.select(*rows.columns, "n_before", "n_tied", "n_total")
 
 
-def sorted_positions(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sorted_positions(pairs: DataFrame, keys: Sequence[str], *, size: SizeBound | None = None) -> DataFrame:
     """Every pair with its 1-based ``position`` in its group, without gaps and with none shared."""
-    groups = _slice(pairs.select(*keys, "value"), keys, [])
+    groups = _slice(pairs.select(*keys, "value"), keys, [], size)
     numbered = groups.positions(groups.rows.where(~is_tied())).select(*keys, "position", "value")
     if groups.index is None:
         return numbered
@@ -91,12 +96,14 @@ def sorted_positions(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return numbered.unionByName(shared.select(*keys, F.explode(chunk).alias("position"), "value"))
 
 
-def values_at(pairs: DataFrame, keys: Sequence[str], questions: DataFrame) -> DataFrame:
+def values_at(
+    pairs: DataFrame, keys: Sequence[str], questions: DataFrame, *, size: SizeBound | None = None
+) -> DataFrame:
     """The ``value`` for each distinct row of keys and ``position`` in a table of questions of any size.
 
     Keys must not be null, and positions must lie between 1 and their group's size.
     """
-    groups = _slice(pairs.select(*keys, "value"), keys, [])
+    groups = _slice(pairs.select(*keys, "value"), keys, [], size)
     asked, answer = questions.select(*keys, "position").distinct(), [*keys, "position", "value"]
     if groups.index is None:
         return groups.positions(groups.rows).join(asked, asked.columns, "semi").select(*answer)
@@ -125,10 +132,10 @@ def most_top_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> SlicedGroups:
-    if weights:
-        return slice_groups(rows, keys, weights)
-    return slice_groups(rows.withColumn("n", F.lit(1).cast("long")), keys, ["n"])
+def _slice(rows: DataFrame, keys: Sequence[str], weights: Sequence[str], size: SizeBound | None) -> SlicedGroups:
+    if not weights:
+        rows, weights = rows.withColumn("n", F.lit(1).cast("long")), ["n"]
+    return slice_groups(rows, keys, weights, size=size)
 
 
 def _route_to_slices(questions: DataFrame, groups: SlicedGroups) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from nthwise.arguments import Names, as_names
 from nthwise.functions.columns import literal_array
 from nthwise.functions.numbers import ceil_share
-from nthwise.operators.cells import Columns, column_name, column_values, keyed_values
+from nthwise.operators.cells import Columns, cell_bound, column_name, column_values, keyed_values
 from nthwise.operators.ordering import select_ranks, value_spans
 from nthwise.operators.targets import Targets
+from nthwise.plans.slicing import SizeBound
 
 MEDIAN = {"median": 50}
 RANGE_AND_MEDIAN = {"min_value": 0, "median": 50, "max_value": 100}
@@ -22,7 +23,8 @@ FIVE_NUMBERS = {"min_value": 0, "q1": 25, "median": 50, "q3": 75, "max_value": 1
 
 def column_percentiles(table: DataFrame, percents: Iterable[int], columns: Columns = None) -> DataFrame:
     """One row per column and percent: ``col_name``, ``percent``, the number of values ``n``, ``value``."""
-    found = select_ranks(column_values(table, columns), ["col_index"], Targets.percents(percents))
+    cells, targets = column_values(table, columns), Targets.percents(percents)
+    found = select_ranks(cells, ["col_index"], targets, size=cell_bound(table, columns))
     return found.select(column_name(table), F.expr("int(mark) AS percent"), F.expr("n_total AS n"), "value")
 
 
@@ -30,8 +32,8 @@ def percentiles_by_key(
     table: DataFrame, keys: Names, value: str, percents: Iterable[int], *, weight: str | None = None
 ) -> DataFrame:
     """One row per key and percent: the keys, ``percent``, the key's ``total`` count, ``rank``, ``value``."""
-    keys = as_names(keys)
-    found = select_ranks(keyed_values(table, keys, value, weight=weight), keys, Targets.percents(percents))
+    keys, targets = as_names(keys), Targets.percents(percents)
+    found = select_ranks(keyed_values(table, keys, value, weight=weight), keys, targets, size=SizeBound.of(table))
     return found.select(*keys, F.expr("int(mark) AS percent"), F.expr("n_total AS total"), "rank", "value")
 
 
@@ -39,11 +41,17 @@ def summary_by_key(
     table: DataFrame, keys: Names, value: str, percents: Mapping[str, int], *, weight: str | None = None
 ) -> DataFrame:
     """One row per key: its number of values ``n`` and one column for each named percent."""
-    return summarize(keyed_values(table, keys, value, weight=weight), as_names(keys), percents)
+    pairs = keyed_values(table, keys, value, weight=weight)
+    return summarize(pairs, as_names(keys), percents, size=SizeBound.of(table))
 
 
 def summarize(
-    pairs: DataFrame, keys: Sequence[str], percents: Mapping[str, int], *, totals: Sequence[str] = ()
+    pairs: DataFrame,
+    keys: Sequence[str],
+    percents: Mapping[str, int],
+    *,
+    totals: Sequence[str] = (),
+    size: SizeBound | None = None,
 ) -> DataFrame:
     """:func:`summary_by_key` for rows in long form, where a null key is a group like any other.
 
@@ -52,7 +60,7 @@ def summarize(
     """
     targets = Targets.percents(percents.values())
     counted = pairs if "n" in pairs.columns else pairs.withColumn("n", F.lit(1))
-    spans = value_spans(counted, keys, ["n", *totals], focus=targets)
+    spans = value_spans(counted, keys, ["n", *totals], focus=targets, size=size)
     return spans.groupBy(*keys).agg(*[F.sum(count).alias(count) for count in ("n", *totals)], *targets.pick(percents))
 
 
@@ -71,7 +79,7 @@ def median_intervals(table: DataFrame, keys: Names, value: str, *, confidence: f
         return F.when(mark == 0, depth).when(mark == 1, ceil_share(total, 1, 2)).otherwise(total + 1 - depth)
 
     targets = Targets((0, 1, 2), rank_of)
-    spans = value_spans(keyed_values(table, keys, value), keys, focus=targets)
+    spans = value_spans(keyed_values(table, keys, value), keys, focus=targets, size=SizeBound.of(table))
     return spans.groupBy(*keys).agg(F.sum("n").alias("n"), *targets.pick({"low": 0, "median": 1, "high": 2}))
 
 
@@ -88,4 +96,5 @@ def rollup_summary(
     copies = pairs.withColumn("_depth", F.explode(literal_array(range(len(keys) + 1), "int")))
     masked = copies.withColumns({key: F.when(F.col("_depth") > place, F.col(key)) for place, key in enumerate(keys)})
     level = F.get(literal_array(["all", *keys], "string"), "_depth").alias("level")
-    return summarize(masked, ["_depth", *keys], percents).select(level, *keys, "n", *percents)
+    summary = summarize(masked, ["_depth", *keys], percents, size=SizeBound.of(table, len(keys) + 1))
+    return summary.select(level, *keys, "n", *percents)

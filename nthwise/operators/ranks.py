@@ -7,11 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nthwise.arguments import Names, as_names, require_unreserved
+from nthwise.arguments import Names, as_names, check_partitions, require_unreserved
 from nthwise.functions.columns import named
-from nthwise.operators.cells import BadText, Columns, column_name, column_values, keyed_values, value_counts
+from nthwise.operators.cells import BadText, Columns, cell_bound, column_name, column_values, keyed_values, value_counts
 from nthwise.operators.ordering import most_top_rows, select_ranks, sorted_positions, top_rows, value_spans
 from nthwise.operators.targets import Targets
+from nthwise.plans.slicing import SizeBound
 from nthwise.plans.workspace import materialize
 
 # Up to this depth, trimming each key before the shuffle answers in one pass and beats slicing.
@@ -35,9 +36,10 @@ def rank_statistics(
     ``with_spans`` adds ``first_rank`` and ``last_rank``, the lowest and highest rank of the same value.
     ``num_partitions`` is the number of tasks that sort.
     """
+    check_partitions(num_partitions)
     targets = Targets.ranks(ranks, descending)
     cells = column_values(table, columns, bad_text=bad_text)
-    found = select_ranks(cells, ["col_index"], targets, num_partitions=num_partitions)
+    found = select_ranks(cells, ["col_index"], targets, size=cell_bound(table, columns), num_partitions=num_partitions)
     passed = F.expr("n_total - n_before - n" if descending else "n_before")
     span = [(passed + 1).alias("first_rank"), (passed + F.col("n")).alias("last_rank")] if with_spans else []
     return found.select("col_index", column_name(table), "rank", "value", *span)
@@ -57,6 +59,7 @@ def rank_statistics_by_key(
 
     With ``weight``, each row stands for that many copies of its value. Rows with a null key are skipped.
     """
+    check_partitions(num_partitions)
     names, targets = as_names(keys), Targets.ranks(ranks, descending)
     require_unreserved(names, ["rank", "value"])
     keys = [f"_by{place}" for place in range(len(names))]
@@ -67,7 +70,7 @@ def rank_statistics_by_key(
         order = F.desc("value") if descending else F.asc("value")
         found = top_rows(pairs, keys, [order], depth).where(F.col("rank").isin(list(targets.marks)))
     else:
-        found = select_ranks(pairs, keys, targets, num_partitions=num_partitions)
+        found = select_ranks(pairs, keys, targets, size=SizeBound.of(table), num_partitions=num_partitions)
     return found.select(*keys, "rank", "value").toDF(*names, "rank", "value")
 
 
@@ -94,14 +97,13 @@ def nth_distinct_values(table: DataFrame, ranks: Iterable[int], columns: Columns
 
 def column_in_order(table: DataFrame, column: str | int, id_column: str) -> DataFrame:
     """All values of one column numbered across the whole table: ``position``, ``value`` and the row's id."""
-    cells = column_values(table, [column], keep=id_column)
-    numbered = sorted_positions(cells.withColumn("value", F.struct("value", id_column)), ["col_index"])
-    return numbered.select("position", "value.*")
+    cells = column_values(table, [column], keep=id_column).withColumn("value", F.struct("value", id_column))
+    return sorted_positions(cells, ["col_index"], size=SizeBound.of(table)).select("position", "value.*")
 
 
 def positions_by_key(table: DataFrame, keys: Names, value: str) -> DataFrame:
     """All values numbered from 1 within their key: the keys, ``position``, ``value``."""
-    return sorted_positions(keyed_values(table, keys, value), as_names(keys))
+    return sorted_positions(keyed_values(table, keys, value), as_names(keys), size=SizeBound.of(table))
 
 
 def rank_holders(
@@ -113,8 +115,8 @@ def rank_holders(
     """
     targets = Targets.ranks(ranks)
     cells = column_values(table, columns, keep=id_column).where(~F.isnan("value"))
-    best_first = F.struct((0.0 - F.col("value")).alias("negated"), id_column)
-    found = select_ranks(cells.select("col_index", best_first.alias("value")), ["col_index"], targets)
+    best_first = cells.withColumn("value", F.struct((0.0 - F.col("value")).alias("negated"), id_column))
+    found = select_ranks(best_first, ["col_index"], targets, size=cell_bound(table, columns))
     # There is at most one holder per column and rank.
     holders = F.broadcast(found.select("col_index", "rank", "value.*"))
     shown = table.select(id_column, *as_names(show)).join(holders, id_column)

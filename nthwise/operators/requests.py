@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from nthwise.arguments import Names, as_names
 from nthwise.functions.columns import literal_array
-from nthwise.operators.cells import Columns, column_positions, column_values, keyed_values
+from nthwise.operators.cells import Columns, cell_bound, column_positions, column_values, keyed_values
 from nthwise.operators.ordering import values_at
 from nthwise.operators.ranks import rank_lists
 from nthwise.plans.skew import attach, join_lookup
+from nthwise.plans.slicing import SizeBound
 from nthwise.plans.workspace import materialize
 
 
@@ -35,7 +36,7 @@ def answer_requests(requests: DataFrame, table: DataFrame, columns: Columns = No
     position = F.when(F.col("largest_first"), F.col("n") - F.col("rank") + 1).otherwise(F.col("rank"))
     in_range = attach(asked, sizes, ["col_index"], "inner").where(F.col("rank") <= F.col("n"))
     questions = materialize(in_range.select("request_id", "col_index", "rank", position.alias("position")))
-    answers = materialize(values_at(cells, ["col_index"], questions))
+    answers = materialize(values_at(cells, ["col_index"], questions, size=cell_bound(table, columns)))
     return rank_lists(join_lookup(questions, answers, ["col_index", "position"]), ["request_id", "col_index"])
 
 
@@ -55,7 +56,8 @@ def look_up_ranks(lookups: DataFrame, table: DataFrame, keys: Names, value: str,
     judged = {"status": status, "n": size, "position": wanted.cast("long")}
     questions = materialize(join_lookup(lookups, sizes, keys, "left").withColumns(judged))
 
-    answers = materialize(values_at(pairs, keys, questions.where(F.col("status") == "found")))
+    answerable = questions.where(F.col("status") == "found")
+    answers = materialize(values_at(pairs, keys, answerable, size=SizeBound.of(table)))
     return join_lookup(questions, answers, [*keys, "position"], "left").select(*lookups.columns, "status", "n", "value")
 
 

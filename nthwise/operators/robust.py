@@ -14,6 +14,7 @@ from nthwise.operators.ordering import value_spans
 from nthwise.operators.percentiles import summarize
 from nthwise.operators.targets import Targets
 from nthwise.plans.skew import attach, find_hot_keys
+from nthwise.plans.slicing import SizeBound
 from nthwise.plans.workspace import pin
 
 _AddMedian = Callable[[DataFrame, list[str], Column, str], DataFrame]
@@ -33,7 +34,7 @@ def trimmed_means(table: DataFrame, keys: Names, value: str, *, percent: int = 5
         return floor_share(total, percent, 100)
 
     ends = Targets((0, 1), lambda mark, total: F.when(mark == 0, outer(total) + 1).otherwise(total - outer(total)))
-    spans = value_spans(finite_values(keyed_values(table, keys, value)), keys, focus=ends)
+    spans = value_spans(finite_values(keyed_values(table, keys, value)), keys, focus=ends, size=SizeBound.of(table))
 
     total, cut = F.col("n_total"), F.col("_outer")
     inside = F.least(F.col("n_before") + F.col("n"), total - cut) - F.greatest("n_before", cut)

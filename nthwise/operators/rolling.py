@@ -11,7 +11,7 @@ from nthwise.arguments import Names, as_names, require_positive
 from nthwise.functions.columns import literal_array
 from nthwise.operators.cells import keyed_values
 from nthwise.operators.targets import Targets
-from nthwise.plans.slicing import SLICE, is_tied, running_sums, slice_groups
+from nthwise.plans.slicing import SLICE, SizeBound, is_tied, running_sums, slice_groups
 from nthwise.plans.workspace import materialize
 
 
@@ -27,7 +27,8 @@ def rolling_summary(
     keys, targets = as_names(keys), Targets.percents(percents.values())
     each_age = F.explode(literal_array(range(require_positive("days", days)), "int"))
     span, cell = [*keys, day], [*keys, day, SLICE]
-    rows = slice_groups(keyed_values(table, span, value).withColumn("n", F.lit(1)), keys, ["n"], uses=days).rows
+    pairs = keyed_values(table, span, value).withColumn("n", F.lit(1))
+    rows = slice_groups(pairs, keys, ["n"], size=SizeBound.of(table), uses=days).rows
 
     daily = rows.groupBy(*cell).agg(F.sum("n").alias("n"), F.min("value").alias("value"))
     rolled = (

@@ -11,6 +11,7 @@ from nthwise.arguments import Names, as_names, require_positive
 from nthwise.functions.numbers import whole_quotient
 from nthwise.operators.cells import (
     Columns,
+    cell_bound,
     column_name,
     column_positions,
     column_values,
@@ -21,6 +22,7 @@ from nthwise.operators.cells import (
 )
 from nthwise.operators.ordering import value_spans, values_at, with_standing
 from nthwise.plans.skew import join_lookup
+from nthwise.plans.slicing import SizeBound
 from nthwise.plans.workspace import materialize
 
 
@@ -40,7 +42,8 @@ def standing_in_population(
 def percentile_ranks(table: DataFrame, id_column: str, columns: Columns = None) -> DataFrame:
     """The table's unique id and chosen columns, each cell replaced by the share of its column at or below it."""
     positions = column_positions(table, columns)
-    placed = with_standing(column_values(table, columns, keep=id_column), ["col_index"])
+    cells = column_values(table, columns, keep=id_column)
+    placed = with_standing(cells, ["col_index"], size=cell_bound(table, columns))
     shares = placed.select(id_column, "col_index", F.expr("(n_before + n_tied) / n_total AS value"))
     # The bare ids keep the rows in which every cell is null.
     with_all_ids = shares.unionByName(table.select(id_column), allowMissingColumns=True)
@@ -55,7 +58,8 @@ def rank_correlations(table: DataFrame, id_column: str, columns: Columns = None)
     positions = column_positions(table, columns)
     if len(positions) < 2:
         raise ValueError("a correlation needs at least two columns")
-    placed = with_standing(column_values(finite_rows(table, columns), columns, keep=id_column), ["col_index"])
+    cells = column_values(finite_rows(table, columns), columns, keep=id_column)
+    placed = with_standing(cells, ["col_index"], size=cell_bound(table, columns))
     centred = placed.withColumn("value", _centred_rank())
     wide = centred.groupBy(id_column).agg(*[_cell(place).alias(f"_c{place}") for place in positions])
 
@@ -99,10 +103,12 @@ def map_to_pooled(table: DataFrame, keys: Names, value: str, *, keep: Names = ()
     This removes each key's own bias and scale, and keeps the order within it.
     """
     pairs = finite_values(keyed_values(table, keys, value, keep=keep))
+    size = SizeBound.of(pairs)
     at_or_below = (F.col("n_before") + F.col("n_tied")).cast("decimal(19,0)")
-    position = whole_quotient(at_or_below * pairs.count() - 1, F.col("n_total")) + 1
-    placed = materialize(with_standing(pairs, as_names(keys)).select(*pairs.columns, position.alias("position")))
-    pooled = materialize(values_at(pairs, [], placed).withColumnRenamed("value", "calibrated"))
+    position = whole_quotient(at_or_below * size.rows - 1, F.col("n_total")) + 1
+    standing = with_standing(pairs, as_names(keys), size=size)
+    placed = materialize(standing.select(*pairs.columns, position.alias("position")))
+    pooled = materialize(values_at(pairs, [], placed, size=size).withColumnRenamed("value", "calibrated"))
     return join_lookup(placed, pooled, ["position"]).select(*as_names(keep), *as_names(keys), "value", "calibrated")
 
 
@@ -111,7 +117,8 @@ def overall_ranking(table: DataFrame, id_column: str, columns: Columns = None) -
 
     In each column the largest value takes place 1. The smallest sum of places ranks first. Ties share a place.
     """
-    placed = with_standing(column_values(finite_rows(table, columns), columns, keep=id_column), ["col_index"])
+    cells = column_values(finite_rows(table, columns), columns, keep=id_column)
+    placed = with_standing(cells, ["col_index"], size=cell_bound(table, columns))
     sums = materialize(placed.groupBy(id_column).agg(F.expr("sum(n_total - n_before - n_tied + 1) AS value")))
     ranked = with_standing(sums, [])
     return ranked.select(id_column, F.expr("value AS place_sum"), F.expr("n_before + 1 AS overall_rank"))
@@ -129,8 +136,9 @@ def distribution_drift(table: DataFrame, keys: Names, period: str, value: str, *
     both_roles = pairs.withColumn("_lag", F.explode(F.lit([0, 1]))).withColumns(
         {period: F.date_add(period, lag * require_positive("period_days", period_days)), "new": 1 - lag, "old": lag}
     )
-    spans = value_spans(both_roles, groups, ["new", "old"]).where("new_total > 0 AND old_total > 0")
-    return spans.groupBy(*groups).agg(
+    spans = value_spans(both_roles, groups, ["new", "old"], size=SizeBound.of(table, 2))
+    compared = spans.where("new_total > 0 AND old_total > 0")
+    return compared.groupBy(*groups).agg(
         F.sum("old").alias("n_before"),
         F.sum("new").alias("n"),
         F.expr("max(abs((new_before + new) / new_total - (old_before + old) / old_total)) AS distance"),

@@ -40,6 +40,23 @@ _SAMPLES_PER_SLICE = 16
 _SEED = 20_250_106
 
 
+@dataclass(frozen=True)
+class SizeBound:
+    """Upper bounds on an input's rows and on the rows of any one of its groups."""
+
+    rows: int
+    group_rows: int
+
+    @classmethod
+    def of(cls, table: DataFrame, groups_per_row: int = 1) -> SizeBound:
+        """For rows derived from a table, each of whose rows adds at most one row to each of so many groups.
+
+        A stored table is counted from its file footers, whereas counting the derived rows would scan it.
+        """
+        rows = table.count()
+        return cls(rows * groups_per_row, rows)
+
+
 @dataclass(frozen=True, eq=False)
 class SlicedGroups:
     """Rows with their slice number. ``cuts`` has each large group's rising cuts, or is None if all are small."""
@@ -133,15 +150,18 @@ def running_sums(ordered: WindowSpec, weights: Sequence[str]) -> dict[str, Colum
     return sums
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], weights: Sequence[str], *, uses: int = 1) -> SlicedGroups:
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], weights: Sequence[str], *, size: SizeBound | None = None, uses: int = 1
+) -> SlicedGroups:
     """Slice the groups of ``rows`` by their non-null column ``value``, which may have any orderable type.
 
-    This scans ``rows`` to size the sample, to draw it and later to build the index, and shuffles none
-    of them. Rows that are costly to compute, or not the same each time, should be materialized first.
-    If each row will be sorted ``uses`` times, groups count as that many times larger.
+    This scans ``rows`` for the sample, later for the index, and first to count them unless ``size`` is given.
+    It shuffles none of them. Rows that are costly to compute, or not the same each time, should be
+    materialized first. If each row will be sorted ``uses`` times, groups count as that many times larger.
     """
     keys, weights = list(keys), list(weights)
-    chosen = _choose_cuts(rows, keys, settings.WHOLE_GROUP_ROWS.get(rows.sparkSession) / uses)
+    whole_group_rows = settings.WHOLE_GROUP_ROWS.get(rows.sparkSession) / uses
+    chosen = _choose_cuts(rows, keys, size or SizeBound.of(rows), whole_group_rows)
     if chosen is None:
         uncut = rows.withColumn(SLICE, F.lit(0)) if keys else evaluate_once(rows, SLICE, F.lit(0))
         return SlicedGroups(uncut, None, keys, weights)
@@ -156,16 +176,18 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], weights: Sequence[str], *
     return SlicedGroups(sliced.drop("_cuts"), cuts, keys, weights)
 
 
-def _choose_cuts(rows: DataFrame, keys: list[str], whole_group_rows: float) -> tuple[DataFrame, int] | None:
+def _choose_cuts(
+    rows: DataFrame, keys: list[str], size: SizeBound, whole_group_rows: float
+) -> tuple[DataFrame, int] | None:
     """Each large group's rising cuts and the length of the longest list; None if all groups are small.
 
     The sample has a fixed number of rows per slice, so neither it nor the cuts grow with the input.
     """
-    spark, size = rows.sparkSession, rows.count()
-    if size <= whole_group_rows:
+    if size.group_rows <= whole_group_rows:
         return None
+    spark = rows.sparkSession
     slices = min(_SLICES_PER_TASK * settings.parallelism(spark), settings.MAX_SLICES.get(spark))
-    slice_rows = max(size / slices, whole_group_rows / _SLICES_PER_TASK, 3)
+    slice_rows = max(size.rows / slices, whole_group_rows / _SLICES_PER_TASK, 3)
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
     fraction = stride / slice_rows
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nthwise.arguments import require_positive
+from nthwise import settings
+from nthwise.arguments import check_partitions, require_positive
 from nthwise.plans.skew import attach, in_ranges
 
 # Part files are numbered with five digits, so their names sort in order only up to this many.
@@ -21,9 +22,8 @@ def sort_rows(rows: DataFrame, order: Sequence[str], *, num_partitions: int | No
 
     Ordered by key and then value, each key's values form one unbroken run, which may span partitions.
     """
-    if num_partitions is not None:
-        require_positive("num_partitions", num_partitions)
-    elif int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MOST_ORDERED_PARTS:
+    check_partitions(num_partitions)
+    if num_partitions is None and settings.parallelism(rows.sparkSession) > _MOST_ORDERED_PARTS:
         num_partitions = _MOST_ORDERED_PARTS
     return in_ranges(rows, order, num_partitions).sortWithinPartitions(*order)
 
