@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from itertools import batched
 from typing import Literal
 
@@ -30,10 +30,10 @@ def column_positions(table: DataFrame, columns: Columns = None) -> list[int]:
 
     A column that is neither numeric nor text is refused.
     """
-    fields = table.schema.fields
+    fields, names = table.schema.fields, table.columns
     if columns is None:
         columns = [place for place, field in enumerate(fields) if isinstance(field.dataType, T.NumericType)]
-    positions = sorted({_position(table, column) for column in as_names(columns)})
+    positions = sorted({_position(names, column) for column in as_names(columns)})
     if not positions:
         raise ValueError("there is no column to rank")
     for field in (fields[place] for place in positions):
@@ -70,8 +70,7 @@ def unpivot_cells(
 
     Text that is no number fails the job, or counts as null if ``bad_text`` is ``"skip"``.
     """
-    cells = [_read_cell(cell, data_type, bad_text) for cell, data_type in _typed_cells(table, columns)]
-    long = _unpivot(table, columns, keep, cells).withColumnRenamed("_cell", "value")
+    long = _unpivot(table, columns, keep, partial(_read_cell, bad_text=bad_text)).withColumnRenamed("_cell", "value")
     return long if keep_nulls else long.where(F.isnotnull("value"))
 
 
@@ -121,24 +120,24 @@ def finite_rows(table: DataFrame, columns: Columns = None) -> DataFrame:
 
 def coerce_cells(table: DataFrame, columns: Columns = None, *, keep: Names = ()) -> DataFrame:
     """Every cell as a double ``value``, with the ``status`` ``ok``, ``missing`` (null) or ``bad`` (no number)."""
-    cells = [
-        F.struct(as_double(cell, data_type).alias("value"), cell.isNull().alias("missing"))
-        for cell, data_type in _typed_cells(table, columns)
-    ]
+
+    def read(cell: Column, data_type: T.DataType) -> Column:
+        return F.struct(as_double(cell, data_type).alias("value"), cell.isNull().alias("missing"))
+
     value = F.col("_cell.value")
     status = F.when(F.col("_cell.missing"), "missing").when(value.isNull(), "bad").otherwise("ok")
-    long = _unpivot(table, columns, keep, cells)
+    long = _unpivot(table, columns, keep, read)
     return long.withColumns({"value": canonical(value), "status": status}).drop("_cell")
 
 
 def unreadable_cells(table: DataFrame, columns: Columns = None, *, keep: Names = ()) -> DataFrame:
     """The cells whose text is no number: ``keep`` columns, ``col_index``, ``col_name`` and the ``text``."""
-    cells = [
-        cell if isinstance(data_type, T.StringType) else F.lit(None).cast("string")
-        for cell, data_type in _typed_cells(table, columns)
-    ]
+
+    def text_only(cell: Column, data_type: T.DataType) -> Column:
+        return cell if isinstance(data_type, T.StringType) else F.lit(None).cast("string")
+
     text = F.col("_cell")
-    unreadable = _unpivot(table, columns, keep, cells).where(text.isNotNull() & parse_double(text).isNull())
+    unreadable = _unpivot(table, columns, keep, text_only).where(text.isNotNull() & parse_double(text).isNull())
     return unreadable.select(*as_names(keep), "col_index", column_name(table), text.alias("text"))
 
 
@@ -147,8 +146,7 @@ def value_counts(table: DataFrame, columns: Columns = None) -> DataFrame:
     return column_values(table, columns).groupBy("col_index", "value").agg(F.count("*").alias("n"))
 
 
-def _position(table: DataFrame, column: str | int) -> int:
-    names = table.columns
+def _position(names: list[str], column: str | int) -> int:
     if isinstance(column, str):
         if names.count(column) != 1:
             raise ValueError(f"the table has {names.count(column)} columns named {column!r}")
@@ -158,23 +156,25 @@ def _position(table: DataFrame, column: str | int) -> int:
     return column
 
 
-def _typed_cells(table: DataFrame, columns: Columns) -> list[tuple[Column, T.DataType]]:
-    return [(F.col(f"_c{place}"), table.schema[place].dataType) for place in column_positions(table, columns)]
-
-
-def _unpivot(table: DataFrame, columns: Columns, keep: Names, cells: list[Column]) -> DataFrame:
+def _unpivot(
+    table: DataFrame, columns: Columns, keep: Names, read: Callable[[Column, T.DataType], Column]
+) -> DataFrame:
+    """The ``keep`` columns, ``col_index``, and what ``read`` makes of each cell as ``_cell``."""
     keep = as_names(keep)
     require_unreserved(keep, ("col_index", "col_name", *_RESULT_NAMES))
-    # Columns are addressed by position, so their names may repeat or hold any character.
-    positional = table.toDF(*[f"_c{place}" for place in range(len(table.columns))])
-    kept = [F.col(f"_c{_position(table, name)}").alias(name) for name in keep]
-    parts = []
-    for batch in batched(zip(column_positions(table, columns), cells, strict=True), _COLUMNS_PER_SCAN):
-        positions, values = zip(*batch, strict=True)
-        exploded = positional.select(*kept, F.posexplode(F.array(*values)).alias("_place", "_cell"))
-        col_index = F.get(literal_array(positions, "int"), "_place")
-        parts.append(exploded.select(*keep, col_index.alias("col_index"), "_cell"))
-    return reduce(DataFrame.unionByName, parts)
+    chosen, kept_positions = column_positions(table, columns), [_position(table.columns, name) for name in keep]
+    if len({name.lower() for name in table.columns}) < len(table.columns):
+        table = table.toDF(*[f"_c{place}" for place in range(len(table.columns))])
+    fields = table.schema.fields
+    kept = [named(fields[place].name).alias(name) for place, name in zip(kept_positions, keep, strict=True)]
+
+    strips = []
+    for positions in batched(chosen, _COLUMNS_PER_SCAN):
+        cells = F.array(*[read(named(fields[place].name), fields[place].dataType) for place in positions])
+        col_index = F.get(literal_array(positions, "int"), "_place").alias("col_index")
+        exploded = table.select(*kept, F.posexplode(cells).alias("_place", "_cell"))
+        strips.append(exploded.select(*keep, col_index, "_cell"))
+    return reduce(DataFrame.union, strips)
 
 
 def _read_cell(cell: Column, data_type: T.DataType, bad_text: BadText) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from nthwise.arguments import require_positive
 from nthwise.functions.columns import literal_array
 from nthwise.functions.numbers import ceil_share, clamp
 from nthwise.plans.search import evaluate_once, with_bisection
+from nthwise.plans.skew import attach
 
 POWERS_OF_TWO = tuple(1 << exponent for exponent in range(63))
 
@@ -61,19 +63,21 @@ class Targets:
 
     def with_marks(self, spans: DataFrame, weight: str = "n") -> DataFrame:
         """Add ``_marks``: those whose rank is among the positions that a span takes by the named weight."""
-        marks = literal_array(self.marks, "bigint")
         if len(self.marks) <= _FEW_MARKS:
-            return evaluate_once(spans, "_marks", F.filter(marks, lambda mark: self._in_span(mark, weight)))
+            covered = F.filter(literal_array(self.marks, "bigint"), lambda mark: self._in_span(mark, weight))
+            return evaluate_once(spans, "_marks", covered)
 
         def reached_by(rank: Column) -> Callable[[Column], Column]:
             total = F.col(f"{weight}_total")
-            return lambda place: (place < len(self.marks)) & (self.rank_of(F.get(marks, place), total) <= rank)
+            return lambda place: (place < len(self.marks)) & (self.rank_of(F.get("_all", place), total) <= rank)
 
+        # As a table, a long list enters the plan once instead of in every step of the searches.
+        spans = attach(spans, spans.sparkSession.createDataFrame(pa.table({"_all": [self.marks]})), [])
         passed = self._ranks_before(weight)
         spans = with_bisection(spans, "_passed", len(self.marks), reached_by(passed))
         spans = with_bisection(spans, "_reached", len(self.marks), reached_by(passed + F.col(weight)))
-        covered = F.slice(marks, F.col("_passed") + 1, F.col("_reached") - F.col("_passed"))
-        return spans.withColumn("_marks", covered).drop("_passed", "_reached")
+        covered = F.slice("_all", F.col("_passed") + 1, F.col("_reached") - F.col("_passed"))
+        return spans.withColumn("_marks", covered).drop("_all", "_passed", "_reached")
 
     def within(self, spans: DataFrame, weight: str = "n") -> DataFrame:
         """Each span once for every wanted rank that it covers, with that ``mark`` and ``rank``."""

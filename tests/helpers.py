@@ -9,7 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nthwise.sources.files import Location
@@ -86,7 +86,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_rows(result: DataFrame, expected) -> None:
     """The result has exactly the expected rows, in any order."""
     if isinstance(expected, pa.Table):
-        assert result.columns == expected.column_names
+        assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
         expected = rows_of(expected)
     computed = [name in COMPUTED for name in result.columns]
 

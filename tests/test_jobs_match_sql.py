@@ -1,32 +1,43 @@
-"""Every job that SQL can state gives the same rows as DuckDB does for that SQL."""
+"""Every job that SQL can state gives the same columns and rows as DuckDB does for that SQL."""
 
 import importlib
-import pkgutil
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from nthwise import jobs, settings
+from nthwise import settings
+from nthwise.cli import all_jobs
 from tests.helpers import assert_rows, configured, run_sql
 
 
-def jobs_with_sql():
-    for module in pkgutil.iter_modules(jobs.__path__):
-        if module.name.endswith("_sql") and module.name != "inputs_sql":
-            statements = importlib.import_module(f"nthwise.jobs.{module.name}")
-            functions = importlib.import_module(statements.__name__.removesuffix("_sql"))
-            for name, sql in vars(statements).items():
-                job = getattr(functions, name.lower(), None)
-                if name[0].isupper() and getattr(job, "__module__", None) == functions.__name__:
-                    yield pytest.param(job, sql, id=job.__name__)
+def sql_of(job) -> str | None:
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_on_sample_tables(spark, data_root, job, sql):
-    data_dir = data_root / "sf0.01"
-    assert_rows(job(spark, str(data_dir)), run_sql(data_dir, sql))
+JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
+PLANS_FOR_LARGE_INPUTS = {settings.WHOLE_GROUP_ROWS.key: 20, settings.MAX_BROADCAST_ROWS.key: 10}
 
 
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_on_hostile_tables_with_the_plans_for_large_inputs(spark, hostile_dir, job, sql):
-    with configured(spark, {settings.WHOLE_GROUP_ROWS.key: 20, settings.MAX_BROADCAST_ROWS.key: 10}):
-        assert_rows(job(spark, str(hostile_dir)), run_sql(hostile_dir, sql))
+@pytest.fixture(scope="module", params=["sample", "hostile"])
+def comparisons(request, spark, data_root, hostile_dir):
+    """The selected comparisons, run side by side: on small tables a job spends most of its time being planned."""
+    data_dir = hostile_dir if request.param == "hostile" else data_root / "sf0.01"
+    options = PLANS_FOR_LARGE_INPUTS if request.param == "hostile" else {}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def compare(job):
+        assert_rows(job(spark, str(data_dir)), run_sql(data_dir, sql_of(job)))
+
+    with configured(spark, options), ThreadPoolExecutor(4) as pool:
+        names = [case["name"] for case in selected if case["comparisons"] == request.param]
+        yield {name: pool.submit(compare, JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_sql(comparisons, name):
+    comparisons[name].result()
