@@ -7,6 +7,7 @@ only moves the two ends of that stretch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from nthwise.operators.ordering import value_spans
 from nthwise.plans.skew import attach, join_lookup
 from nthwise.plans.workspace import materialize, pin
 
+_MARGINS_PER_STRETCH = 64
+
 
 def trim_to_fences(table: DataFrame, keys: Names, value: str, *, reach: float = 3.0) -> DataFrame:
     """Trim each key's finite values until none lies more than ``reach`` interquartile ranges outside its quartiles.
@@ -43,7 +46,7 @@ def trim_to_fences(table: DataFrame, keys: Names, value: str, *, reach: float =
     if not few_keys:
         sized = materialize(sized)
     of_small = _trim_small_keys(sized.where(F.isnull("_rows")), keys, reach)
-    return of_small.unionByName(_trim_large_keys(sized.where(F.isnotnull("_rows")), keys, reach, few_keys))
+    return of_small.unionByName(_LargeKeyTrimmer(keys, reach, few_keys).trim(sized.where(F.isnotnull("_rows"))))
 
 
 def _trim_small_keys(pairs: DataFrame, keys: list[str], reach: float) -> DataFrame:
@@ -81,38 +84,70 @@ def _trim_small_keys(pairs: DataFrame, keys: list[str], reach: float) -> DataFra
     )
 
 
-def _trim_large_keys(pairs: DataFrame, keys: list[str], reach: float, few_keys: bool) -> DataFrame:
-    """For keys of any size: each pass scans the value spans of the keys that changed in the pass before."""
-    spans = materialize(value_spans(pairs, keys))
-
-    def spans_with(per_key: DataFrame) -> DataFrame:
-        return attach(spans, per_key, keys, "inner") if few_keys else join_lookup(spans, materialize(per_key), keys)
-
-    skipped, size, before = F.col("_skipped"), F.col("_size"), F.col("n_before")
-    holds_q1, holds_q3 = ((rank - before).between(1, F.col("n")) for rank in _quartile_ranks(skipped, size))
-    lowest, highest = _fences(F.min("value"), F.max("value"), reach)
-    stays = before.between(skipped, skipped + size - 1) & F.col("value").between(F.col("_lowest"), F.col("_highest"))
-    outcome = [
-        F.max("n_total").alias("n"),
-        F.sum("n").alias("kept"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.min(before).alias("_skipped"),
-        (F.sum("n") == F.max(size)).alias("_settled"),
-    ]
-
-    remaining = spans.withColumns({"_skipped": F.lit(0).cast("long"), "_size": F.col("n_total")})
-    finished: list[DataFrame] = []
-    while True:
-        quartiles = remaining.where(holds_q1 | holds_q3).groupBy(*keys, skipped, size)
-        fences = quartiles.agg(lowest.alias("_lowest"), highest.alias("_highest"))
-        stretches = spans_with(fences).where(stays).groupBy(*keys).agg(*outcome)
-        stretches = pin(stretches) if few_keys else materialize(stretches)
-        finished.append(stretches.where("_settled").withColumn("rounds", F.lit(len(finished))))
-        changed = stretches.where("NOT _settled").select(*keys, skipped, F.col("kept").alias("_size"))
-        if changed.isEmpty():
-            return reduce(DataFrame.unionByName, finished).select(*keys, "n", "kept", "rounds", "low", "high")
-        remaining = spans_with(changed)
+@dataclass(frozen=True)
+class _LargeKeyTrimmer:
+    """For keys of any size: each pass scans value spans, without a shuffle if there are ``few_keys``.
+
+    A key's stretch is its ``_size`` values after the first ``_skipped``.
+    """
+
+    keys: list[str]
+    reach: float
+    few_keys: bool
+
+    def trim(self, pairs: DataFrame) -> DataFrame:
+        spans = materialize(value_spans(pairs, self.keys))
+        stretches = spans.where("n_before = 0").selectExpr(*self.keys, "n_before AS _skipped", "n_total AS _size")
+        everything = spans.withColumns({"_low_tail_end": F.col("n_total"), "_high_tail_start": F.lit(0)})
+        nearby, finished = None, []
+        while not finished or not stretches.isEmpty():
+            # Later passes move the ends only a little. They read just the spans nearby, and are redone
+            # on all spans if an end moves out of those.
+            if finished and nearby is None:
+                nearby = self._nearby(spans, stretches)
+            outcome = None if nearby is None else self._one_pass(nearby, stretches)
+            if outcome is None or not outcome.where("_overshot").isEmpty():
+                nearby, outcome = None, self._one_pass(everything, stretches)
+            finished.append(outcome.where("kept = _size").withColumn("rounds", F.lit(len(finished))))
+            stretches = outcome.where("kept < _size").selectExpr(*self.keys, "_skipped", "kept AS _size")
+        return reduce(DataFrame.unionByName, finished).select(*self.keys, "n", "kept", "rounds", "low", "high")
+
+    def _one_pass(self, spans: DataFrame, stretches: DataFrame) -> DataFrame:
+        lowest, highest = _fences(F.min("value"), F.max("value"), self.reach)
+        quartiles = self._join(spans, stretches).where(_near_a_quartile(F.lit(0)))
+        fences = quartiles.groupBy(*stretches.columns).agg(lowest.alias("_lowest"), highest.alias("_highest"))
+        staying = self._join(spans, fences).where(
+            "n_before >= _skipped AND n_before < _skipped + _size AND value BETWEEN _lowest AND _highest"
+        )
+        outcome = staying.groupBy(*self.keys, "_size").agg(
+            F.expr("max(n_total) AS n"),
+            F.expr("min(n_before) AS _skipped"),
+            F.expr("max(n_before + n) - min(n_before) AS kept"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+            F.expr("every(n_before >= _low_tail_end) OR every(n_before + n <= _high_tail_start) AS _overshot"),
+        )
+        return pin(outcome) if self.few_keys else materialize(outcome)
+
+    def _nearby(self, spans: DataFrame, stretches: DataFrame) -> DataFrame:
+        """The spans that can matter as long as each end of a stretch stays within the margin."""
+        margin = whole_quotient(F.col("_size"), _MARGINS_PER_STRETCH) + 1
+        tails = {"_low_tail_end": F.col("_skipped") + margin, "_high_tail_start": F.expr("_skipped + _size") - margin}
+        inside = self._join(spans, stretches).where("n_before >= _skipped AND n_before < _skipped + _size")
+        in_tail = F.expr("n_before < _low_tail_end OR n_before + n > _high_tail_start")
+        near = inside.withColumns(tails).where(in_tail | _near_a_quartile(margin))
+        return materialize(near.drop("_skipped", "_size"))
+
+    def _join(self, spans: DataFrame, per_key: DataFrame) -> DataFrame:
+        if self.few_keys:
+            return attach(spans, per_key, self.keys, "inner")
+        return join_lookup(spans, materialize(per_key), self.keys)
+
+
+def _near_a_quartile(margin: Column) -> Column:
+    """Whether a span comes within ``margin`` positions of the first or third quartile of its key's stretch."""
+    q1, q3 = (rank - F.col("n_before") for rank in _quartile_ranks(F.col("_skipped"), F.col("_size")))
+    return q1.between(1 - margin, F.col("n") + margin) | q3.between(1 - margin, F.col("n") + margin)
 
 
 def _quartile_ranks(skipped: Column, size: Column) -> list[Column]:

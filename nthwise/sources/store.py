@@ -17,6 +17,7 @@ from nthwise.sources.files import Location
 Combine = Callable[[DataFrame], DataFrame]
 
 _MOST_FOLDERS = 16
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableStore:
@@ -27,7 +28,7 @@ class TableStore:
     the state before it, so a job that stops midway leaves the store whole. It never deletes; see
     :meth:`superseded_folders`.
 
-    A ``partition`` is a non-null date or integer computed from a row, such as a day or :meth:`bucket_of`.
+    A ``partition`` is a date or integer computed from a row, such as a day or :meth:`bucket_of`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -153,4 +154,4 @@ class TableStore:
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that rows fall into. Days and buckets are few, however many rows there are."""
-    return [str(name) for (name,) in rows.select(partition).distinct().collect()]
+    return [_NULL_PARTITION if name is None else str(name) for (name,) in rows.select(partition).distinct().collect()]

@@ -5,8 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
 from nthwise import settings
@@ -105,6 +107,14 @@ def test_a_saved_model_applies_to_other_columns_without_labels(spark, tmp_path):
     assert_rows(scored.select("guess", "score"), [(1, math.log(2 / 7 * 2.5 / 3 * 1.5 / 3 * 2.5 / 3))])
 
 
+def test_spark_ml_can_tune_the_estimator(spark):
+    estimator = BernoulliNB()
+    grid = ParamGridBuilder().addGrid(estimator.smoothing, [1e6, 1.0]).build()
+    accuracy = MulticlassClassificationEvaluator(metricName="accuracy")
+    search = TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=accuracy, seed=1)
+    assert search.fit(table(spark, SCHEMA, TRAINING * 20)).bestModel.bayes.smoothing == 1.0
+
+
 def test_medians_are_saved_with_the_model(spark, tmp_path):
     rows = [(0, 1.0, None), (0, 2.0, NAN), (1, 3.0, None), (1, 4.0, None), (0, INF, None)]
     stages = [MedianBinarizer(inputCols=["size", "unknown"], outputCol="features"), BernoulliNB()]

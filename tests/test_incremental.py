@@ -30,6 +30,14 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert TableStore(spark, str(tmp_path)).read("numbers").count() == 5
 
 
+def test_rows_without_a_partition_are_merged_like_any_others(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in (1, 2):
+        with store.transaction():
+            store.merge("rows", table(spark, "day date, n int", [(None, number)]), F.col("day"), lambda rows: rows)
+    assert_rows(store.read("rows"), [(None, 1), (None, 2)])
+
+
 def test_a_partition_scattered_by_appends_is_gathered_again(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for number in range(18):

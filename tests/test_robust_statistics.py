@@ -1,11 +1,15 @@
+import math
+import random
+
 import pytest
 
+from nthwise import settings
 from nthwise.operators.fences import trim_to_fences
 from nthwise.operators.histograms import equal_depth_bins
 from nthwise.operators.percentiles import median_intervals
 from nthwise.operators.robust import outliers_by_key, trimmed_means
 from nthwise.operators.standings import rank_tests
-from tests.helpers import NAN, assert_rows, column, table
+from tests.helpers import NAN, assert_rows, column, configured, table
 
 
 def keyed(spark, **groups):
@@ -22,6 +26,26 @@ def test_fences_tighten_until_nothing_is_removed(spark, any_scale):
     assert_rows(trim_to_fences(rows, "key", "v"), [("a", 9, 6, 2, 1, 6), ("calm", 2, 2, 0, 7, 8)])
 
 
+def test_fences_that_creep_and_then_leap_match_a_plain_loop(spark):
+    rng = random.Random(5)
+    groups = {f"tail {power}": sorted(round(rng.paretovariate(power), 2) for _ in range(3000)) for power in (0.5, 3)}
+    # The first pass removes one value; then the upper quartile drops, and a quarter goes at once.
+    groups["leap"] = [*range(750), *range(10_000, 10_250), 10**9]
+    expected = []
+    for key, values in groups.items():
+        kept, passes = values, 0
+        while True:
+            q1, q3 = (kept[math.ceil(len(kept) * share) - 1] for share in (0.25, 0.75))
+            inside = [value for value in kept if q1 - 3 * (q3 - q1) <= value <= q3 + 3 * (q3 - q1)]
+            if inside == kept:
+                break
+            kept, passes = inside, passes + 1
+        expected.append((key, len(values), len(kept), passes, kept[0], kept[-1]))
+    for whole_group_rows in (100, 100_000):
+        with configured(spark, {settings.WHOLE_GROUP_ROWS.key: whole_group_rows}):
+            assert_rows(trim_to_fences(keyed(spark, **groups), "key", "v"), expected)
+
+
 def test_outliers_need_enough_values_and_some_spread(spark, any_scale):
     rows = keyed(spark, a=[-6, 2, 3, 4, 5, 6, 7, 15], flat=[1] * 7 + [99], few=[1, 2, 3, 99])
     assert_rows(outliers_by_key(rows, "key", "v"), [("a", 15, 4, 2)])
