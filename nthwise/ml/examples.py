@@ -33,7 +33,7 @@ def example_status(table: DataFrame, width: int, features: str = "features", lab
 def with_status(table: DataFrame, width: int, features: str = "features", label: str = "label") -> DataFrame:
     """The table with its label as a double and each row's :func:`example_status` as ``status``."""
     status = example_status(table, width, features, label)
-    return table.withColumns({label: F.col(label).cast("double"), "status": status})
+    return evaluate_once(table, "status", status).withColumn(label, F.col(label).cast("double"))
 
 
 def with_active(table: DataFrame, width: int, features: str = "features", name: str = "active") -> DataFrame:

@@ -100,17 +100,18 @@ class _LargeKeyTrimmer:
         stretches = spans.where("n_before = 0").selectExpr(*self.keys, "n_before AS _skipped", "n_total AS _size")
         everything = spans.withColumns({"_low_tail_end": F.col("n_total"), "_high_tail_start": F.lit(0)})
         nearby, finished = None, []
-        while not finished or not stretches.isEmpty():
-            # Later passes move the ends only a little. They read just the spans nearby, and are redone
-            # on all spans if an end moves out of those.
-            if finished and nearby is None:
-                nearby = self._nearby(spans, stretches)
+        while True:
             outcome = None if nearby is None else self._one_pass(nearby, stretches)
             if outcome is None or not outcome.where("_overshot").isEmpty():
                 nearby, outcome = None, self._one_pass(everything, stretches)
             finished.append(outcome.where("kept = _size").withColumn("rounds", F.lit(len(finished))))
             stretches = outcome.where("kept < _size").selectExpr(*self.keys, "_skipped", "kept AS _size")
-        return reduce(DataFrame.unionByName, finished).select(*self.keys, "n", "kept", "rounds", "low", "high")
+            if stretches.isEmpty():
+                return reduce(DataFrame.unionByName, finished).select(*self.keys, "n", "kept", "rounds", "low", "high")
+            # Once passes remove little, they read just the spans nearby. One whose ends move out of those
+            # is redone on all spans.
+            if nearby is None and outcome.where(F.col("_size") - F.col("kept") > _margin()).isEmpty():
+                nearby = self._nearby(spans, stretches)
 
     def _one_pass(self, spans: DataFrame, stretches: DataFrame) -> DataFrame:
         lowest, highest = _fences(F.min("value"), F.max("value"), self.reach)
@@ -131,7 +132,7 @@ class _LargeKeyTrimmer:
 
     def _nearby(self, spans: DataFrame, stretches: DataFrame) -> DataFrame:
         """The spans that can matter as long as each end of a stretch stays within the margin."""
-        margin = whole_quotient(F.col("_size"), _MARGINS_PER_STRETCH) + 1
+        margin = _margin()
         tails = {"_low_tail_end": F.col("_skipped") + margin, "_high_tail_start": F.expr("_skipped + _size") - margin}
         inside = self._join(spans, stretches).where("n_before >= _skipped AND n_before < _skipped + _size")
         in_tail = F.expr("n_before < _low_tail_end OR n_before + n > _high_tail_start")
@@ -144,6 +145,10 @@ class _LargeKeyTrimmer:
         return join_lookup(spans, materialize(per_key), self.keys)
 
 
+def _margin() -> Column:
+    return whole_quotient(F.col("_size"), _MARGINS_PER_STRETCH) + 1
+
+
 def _near_a_quartile(margin: Column) -> Column:
     """Whether a span comes within ``margin`` positions of the first or third quartile of its key's stretch."""
     q1, q3 = (rank - F.col("n_before") for rank in _quartile_ranks(F.col("_skipped"), F.col("_size")))
