@@ -4,6 +4,7 @@ import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -115,3 +116,10 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         assert file.is_relative_to(urlparse(shared_folder(spark)).path) and file.exists()
     assert not file.exists()
     assert lasting.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
