@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 _ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
+def lower_case(text: Column) -> Column:
+    """Lower-case text by the full Unicode rules. Unlike ``lower`` alone, this never follows the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("binary").cast("string")
+
+
 def tokenize(text: Column) -> Column:
     """Lower-case text and split it at each single ASCII white-space character.
 
@@ -16,4 +21,4 @@ def tokenize(text: Column) -> Column:
     """
     trimmed = F.rtrim(text, F.lit(_ASCII_WHITE_SPACE))
     only_white_space = (trimmed == "") & (text != "")
-    return F.when(only_white_space, F.array()).otherwise(F.split(F.lower(trimmed), f"[{_ASCII_WHITE_SPACE}]"))
+    return F.when(only_white_space, F.array()).otherwise(F.split(lower_case(trimmed), f"[{_ASCII_WHITE_SPACE}]"))
