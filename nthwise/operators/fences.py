@@ -19,6 +19,7 @@ from nthwise.functions.columns import literal_array
 from nthwise.functions.numbers import whole_quotient
 from nthwise.operators.cells import finite_values, keyed_values
 from nthwise.operators.ordering import value_spans
+from nthwise.plans.sizing import fits_broadcast
 from nthwise.plans.skew import attach, join_lookup
 from nthwise.plans.workspace import materialize, pin
 
@@ -37,12 +38,11 @@ def trim_to_fences(table: DataFrame, keys: Names, value: str, *, reach: float =
     pairs = finite_values(keyed_values(table, keys, value))
     sizes = pairs.groupBy(*keys).agg(F.count("*").alias("_rows"))
     large = materialize(sizes.where(F.col("_rows") > settings.WHOLE_GROUP_ROWS.get(spark)))
-    large_keys = large.count()
-    if large_keys == 0:
+    if large.isEmpty():
         return _trim_small_keys(pairs, keys, reach)
 
     sized = join_lookup(pairs, large, keys, "left")
-    few_keys = large_keys <= settings.MAX_BROADCAST_ROWS.get(spark)
+    few_keys = fits_broadcast(large)
     if not few_keys:
         sized = materialize(sized)
     of_small = _trim_small_keys(sized.where(F.isnull("_rows")), keys, reach)

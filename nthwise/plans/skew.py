@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nthwise import settings
 from nthwise.plans.search import evaluate_once
+from nthwise.plans.sizing import broadcast_if_small, fits_broadcast
 
 _SAMPLES_PER_HOT_KEY = 32
 _SEED = 20_250_106
@@ -64,19 +65,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner- or left-join ``rows`` to a table of any size that has one narrow row per key.
+    """Inner- or left-join ``rows`` to a table of any size that has one row per key.
 
-    A small table is broadcast. Of a large one, only the entries for the hot keys of ``rows`` are
+    A table of few bytes is broadcast. Of a larger one, only the entries for the hot keys of ``rows`` are
     broadcast, so that those rows never enter the shuffle that joins all others. Both sides may be
     scanned more than once; pass stored or materialized tables.
     """
     keys = list(keys)
-    if table.count() <= settings.MAX_BROADCAST_ROWS.get(rows.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
-    in_place = hot.only(rows).join(F.broadcast(hot.only(table)), keys, how)
+    in_place = hot.only(rows).join(broadcast_if_small(hot.only(table)), keys, how)
     return in_place.unionByName(hot.without(rows).join(table, keys, how))
 
 

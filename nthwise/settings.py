@@ -24,8 +24,8 @@ WHOLE_GROUP_ROWS = Setting("spark.nthwise.wholeGroupRows", 1 << 16)
 # Upper bound on the slices of one input, and so on every table of cuts or slice counts.
 MAX_SLICES = Setting("spark.nthwise.maxSlices", 1 << 17)
 
-# A lookup table is broadcast whole only up to this many rows.
-MAX_BROADCAST_ROWS = Setting("spark.nthwise.maxBroadcastRows", 250_000)
+# A table that grows with the input is broadcast whole only up to this many bytes, as measured beforehand.
+MAX_BROADCAST_BYTES = Setting("spark.nthwise.maxBroadcastBytes", 16 << 20)
 
 # A classifier is sent to the tasks as one array only up to this many class and feature pairs.
 MAX_INLINE_WEIGHTS = Setting("spark.nthwise.maxInlineWeights", 1 << 22)

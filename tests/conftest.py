@@ -43,6 +43,6 @@ def hostile_dir(tmp_path_factory) -> Path:
 @pytest.fixture(params=["small", "large"])
 def any_scale(request, spark):
     """Runs a test twice: as it is, and with limits so low that a few rows take the plans meant for huge inputs."""
-    limits = {settings.WHOLE_GROUP_ROWS.key: 1, settings.MAX_BROADCAST_ROWS.key: 0, settings.MAX_INLINE_WEIGHTS.key: 0}
+    limits = {settings.WHOLE_GROUP_ROWS.key: 1, settings.MAX_BROADCAST_BYTES.key: 0, settings.MAX_INLINE_WEIGHTS.key: 0}
     with configured(spark, limits if request.param == "large" else {}):
         yield request.param

@@ -112,6 +112,6 @@ def _order(cell):
 
 
 def _same(got, wanted, computed: bool) -> bool:
-    if computed and got is not None and wanted is not None:
+    if computed and isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
     return _order(got) == _order(wanted)

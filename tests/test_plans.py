@@ -73,7 +73,7 @@ def test_copies_of_one_row_spread_over_ranges(skewed):
 def test_a_large_lookup_table_is_broadcast_for_hot_keys_only(spark, skewed):
     lookup = spark.range(0, 50_000, 2).select(F.col("id").alias("key"), F.lit(1).alias("known"))
     assert_rows(find_hot_keys(skewed, ["key"]).table, [(0,)])
-    with configured(spark, {settings.MAX_BROADCAST_ROWS.key: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(spark, {settings.MAX_BROADCAST_BYTES.key: 2400, "spark.sql.autoBroadcastJoinThreshold": -1}):
         joined = join_lookup(skewed, lookup, ["key"], "left")
         assert "SortMergeJoin" in plan_of(joined)
         totals = [F.count("*"), F.sum("known")]
