@@ -141,9 +141,9 @@ def unreadable_cells(table: DataFrame, columns: Columns = None, *, keep: Names =
     return unreadable.select(*as_names(keep), "col_index", column_name(table), text.alias("text"))
 
 
-def value_counts(table: DataFrame, columns: Columns = None) -> DataFrame:
+def value_counts(table: DataFrame, columns: Columns = None, *, bad_text: BadText = "error") -> DataFrame:
     """Each column's distinct values and how often they occur: ``col_index``, ``value``, ``n``."""
-    return column_values(table, columns).groupBy("col_index", "value").agg(F.count("*").alias("n"))
+    return column_values(table, columns, bad_text=bad_text).groupBy("col_index", "value").agg(F.count("*").alias("n"))
 
 
 def _position(names: list[str], column: str | int) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nthwise import settings
+from nthwise.aliases import any_names
 from nthwise.arguments import Names, as_names
 from nthwise.functions.columns import literal_array
 from nthwise.functions.numbers import whole_quotient
@@ -26,6 +27,7 @@ from nthwise.plans.workspace import materialize, pin
 _MARGINS_PER_STRETCH = 64
 
 
+@any_names("keys")
 def trim_to_fences(table: DataFrame, keys: Names, value: str, *, reach: float = 3.0) -> DataFrame:
     """Trim each key's finite values until none lies more than ``reach`` interquartile ranges outside its quartiles.
 

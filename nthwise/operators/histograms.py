@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nthwise.aliases import any_names
 from nthwise.arguments import Names, as_names, require_positive
 from nthwise.functions.columns import literal_array
 from nthwise.functions.numbers import floor_share, tile_of, weighted_mean
@@ -36,6 +37,7 @@ def column_histograms(table: DataFrame, boundaries: Sequence[float], columns: Co
     return _histogram(cells.unionByName(every_column), ["col_index"], boundaries)
 
 
+@any_names("keys")
 def histograms_by_key(
     table: DataFrame, keys: Names, value: str, boundaries: Sequence[float], *, weight: str | None = None
 ) -> DataFrame:

@@ -115,20 +115,22 @@ def values_at(
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int) -> DataFrame:
-    """The first ``places`` rows of each group in the given order, with their 1-based ``rank``.
+    """The first ``places`` rows of each group by rising values of ``order``, with their 1-based ``rank``.
 
-    Every task trims its own rows of a group to ``places`` before the shuffle, so a huge key costs no more
-    than any other. Spark does that only up to :func:`most_top_rows`, and more places are refused.
+    Up to :func:`most_trimmed_rows`, every task trims its own rows of a group to ``places`` before the shuffle, so a
+    huge key costs no more than any other. For more places, large groups are sorted in slices.
     """
-    limit = most_top_rows(rows.sparkSession)
-    if require_positive("places", places) > limit:
-        raise ValueError(f"at most {limit} places can be kept per group; use rank statistics for deeper ranks")
-    numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    if require_positive("places", places) <= most_trimmed_rows(rows.sparkSession):
+        numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        criteria = [criterion.alias(f"_{place}") for place, criterion in enumerate(order)]
+        packed = materialize(rows.select(*keys, F.struct(*criteria, F.struct("*").alias("row")).alias("value")))
+        numbered = sorted_positions(packed, keys).select("value.row.*", F.col("position").alias("rank"))
     return numbered.where(F.col("rank") <= places).withColumn("rank", F.col("rank").cast("long"))
 
 
-def most_top_rows(spark: SparkSession) -> int:
-    """How many places per group :func:`top_rows` can keep in this session."""
+def most_trimmed_rows(spark: SparkSession) -> int:
+    """Up to how many places per group this session trims rows before a shuffle."""
     return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 

@@ -8,10 +8,12 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nthwise.aliases import Aliases, any_names
 from nthwise.arguments import Names, as_names
 from nthwise.functions.columns import literal_array
 from nthwise.functions.numbers import ceil_share
-from nthwise.operators.cells import Columns, cell_bound, column_name, column_values, keyed_values
+from nthwise.operators.cells import Columns, column_name, keyed_values
+from nthwise.operators.column_ranks import select_column_ranks
 from nthwise.operators.ordering import select_ranks, value_spans
 from nthwise.operators.targets import Targets
 from nthwise.plans.slicing import SizeBound
@@ -23,11 +25,11 @@ FIVE_NUMBERS = {"min_value": 0, "q1": 25, "median": 50, "q3": 75, "max_value": 1
 
 def column_percentiles(table: DataFrame, percents: Iterable[int], columns: Columns = None) -> DataFrame:
     """One row per column and percent: ``col_name``, ``percent``, the number of values ``n``, ``value``."""
-    cells, targets = column_values(table, columns), Targets.percents(percents)
-    found = select_ranks(cells, ["col_index"], targets, size=cell_bound(table, columns))
+    found = select_column_ranks(table, columns, Targets.percents(percents))
     return found.select(column_name(table), F.expr("int(mark) AS percent"), F.expr("n_total AS n"), "value")
 
 
+@any_names("keys")
 def percentiles_by_key(
     table: DataFrame, keys: Names, value: str, percents: Iterable[int], *, weight: str | None = None
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def percentiles_by_key(
     return found.select(*keys, F.expr("int(mark) AS percent"), F.expr("n_total AS total"), "rank", "value")
 
 
+@any_names("keys")
 def summary_by_key(
     table: DataFrame, keys: Names, value: str, percents: Mapping[str, int], *, weight: str | None = None
 ) -> DataFrame:
@@ -64,6 +67,7 @@ def summarize(
     return spans.groupBy(*keys).agg(*[F.sum(count).alias(count) for count in ("n", *totals)], *targets.pick(percents))
 
 
+@any_names("keys")
 def median_intervals(table: DataFrame, keys: Names, value: str, *, confidence: float = 0.95) -> DataFrame:
     """Each key's ``median`` of ``n`` values, with a confidence interval from ``low`` to ``high``.
 
@@ -91,10 +95,12 @@ def rollup_summary(
     ``level`` is the name of the last key that a row is grouped by, or ``all``. Later keys are null.
     A null key forms a group of its own.
     """
-    keys = as_names(keys)
-    pairs = keyed_values(table, [], value, weight=weight, keep=keys)
+    names = as_names(keys)
+    aliases = Aliases(names)
+    keys = aliases.of(names)
+    pairs = keyed_values(aliases.hide(table), [], value, weight=weight, keep=keys)
     copies = pairs.withColumn("_depth", F.explode(literal_array(range(len(keys) + 1), "int")))
     masked = copies.withColumns({key: F.when(F.col("_depth") > place, F.col(key)) for place, key in enumerate(keys)})
-    level = F.get(literal_array(["all", *keys], "string"), "_depth").alias("level")
+    level = F.get(literal_array(["all", *names], "string"), "_depth").alias("level")
     summary = summarize(masked, ["_depth", *keys], percents, size=SizeBound.of(table, len(keys) + 1))
-    return summary.select(level, *keys, "n", *percents)
+    return aliases.restore(summary.select(level, *keys, "n", *percents))

@@ -7,11 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nthwise.arguments import Names, as_names, check_partitions, require_unreserved
-from nthwise.functions.columns import named
+from nthwise.aliases import any_names
+from nthwise.arguments import Names, as_names, check_partitions
 from nthwise.operators.cells import BadText, Columns, cell_bound, column_name, column_values, keyed_values, value_counts
-from nthwise.operators.ordering import most_top_rows, select_ranks, sorted_positions, top_rows, value_spans
+from nthwise.operators.column_ranks import select_column_ranks
+from nthwise.operators.ordering import most_trimmed_rows, select_ranks, sorted_positions, top_rows, value_spans
 from nthwise.operators.targets import Targets
+from nthwise.plans.sizing import broadcast_if_small
 from nthwise.plans.slicing import SizeBound
 from nthwise.plans.workspace import materialize
 
@@ -38,13 +40,13 @@ def rank_statistics(
     """
     check_partitions(num_partitions)
     targets = Targets.ranks(ranks, descending)
-    cells = column_values(table, columns, bad_text=bad_text)
-    found = select_ranks(cells, ["col_index"], targets, size=cell_bound(table, columns), num_partitions=num_partitions)
+    found = select_column_ranks(table, columns, targets, bad_text=bad_text, num_partitions=num_partitions)
     passed = F.expr("n_total - n_before - n" if descending else "n_before")
     span = [(passed + 1).alias("first_rank"), (passed + F.col("n")).alias("last_rank")] if with_spans else []
     return found.select("col_index", column_name(table), "rank", "value", *span)
 
 
+@any_names("keys")
 def rank_statistics_by_key(
     table: DataFrame,
     keys: Names,
@@ -60,20 +62,18 @@ def rank_statistics_by_key(
     With ``weight``, each row stands for that many copies of its value. Rows with a null key are skipped.
     """
     check_partitions(num_partitions)
-    names, targets = as_names(keys), Targets.ranks(ranks, descending)
-    require_unreserved(names, ["rank", "value"])
-    keys = [f"_by{place}" for place in range(len(names))]
-    with_keys = table.select("*", *[named(name).alias(key) for name, key in zip(names, keys, strict=True)])
-    pairs = keyed_values(with_keys, keys, value, weight=weight)
+    keys, targets = as_names(keys), Targets.ranks(ranks, descending)
+    pairs = keyed_values(table, keys, value, weight=weight)
     depth = max(targets.marks, default=1)
-    if weight is None and num_partitions is None and depth <= min(_SHALLOW_RANK, most_top_rows(table.sparkSession)):
-        order = F.desc("value") if descending else F.asc("value")
-        found = top_rows(pairs, keys, [order], depth).where(F.col("rank").isin(list(targets.marks)))
+    if weight is None and num_partitions is None and depth <= min(_SHALLOW_RANK, most_trimmed_rows(table.sparkSession)):
+        order = [~F.isnan("value"), -F.col("value")] if descending else [F.col("value")]
+        found = top_rows(pairs, keys, order, depth).where(F.col("rank").isin(list(targets.marks)))
     else:
         found = select_ranks(pairs, keys, targets, size=SizeBound.of(table), num_partitions=num_partitions)
-    return found.select(*keys, "rank", "value").toDF(*names, "rank", "value")
+    return found.select(*keys, "rank", "value")
 
 
+@any_names("keys")
 def rank_lists(statistics: DataFrame, keys: Names) -> DataFrame:
     """Rank statistics gathered into one row per key: rising ``found_ranks`` and their ``rank_values``.
 
@@ -101,6 +101,7 @@ def column_in_order(table: DataFrame, column: str | int, id_column: str) -> Data
     return sorted_positions(cells, ["col_index"], size=SizeBound.of(table)).select("position", "value.*")
 
 
+@any_names("keys")
 def positions_by_key(table: DataFrame, keys: Names, value: str) -> DataFrame:
     """All values numbered from 1 within their key: the keys, ``position``, ``value``."""
     return sorted_positions(keyed_values(table, keys, value), as_names(keys), size=SizeBound.of(table))
@@ -117,17 +118,17 @@ def rank_holders(
     cells = column_values(table, columns, keep=id_column).where(~F.isnan("value"))
     best_first = cells.withColumn("value", F.struct((0.0 - F.col("value")).alias("negated"), id_column))
     found = select_ranks(best_first, ["col_index"], targets, size=cell_bound(table, columns))
-    # There is at most one holder per column and rank.
-    holders = F.broadcast(found.select("col_index", "rank", "value.*"))
+    holders = broadcast_if_small(materialize(found.select("col_index", "rank", "value.*")))
     shown = table.select(id_column, *as_names(show)).join(holders, id_column)
     return shown.select(column_name(table), "rank", id_column, *as_names(show), (0.0 - F.col("negated")).alias("value"))
 
 
+@any_names("keys", "id_column", "show")
 def leaderboards(
     table: DataFrame, keys: Names, id_column: str, columns: Columns = None, *, places: int = 3, show: Names = ()
 ) -> DataFrame:
     """The best few rows per key and column, ordered like :func:`rank_holders`."""
     keys, holder = as_names(keys), [id_column, *as_names(show)]
     cells = column_values(table, columns, keep=keys + holder).where(~F.isnan("value"))
-    best = top_rows(cells, [*keys, "col_index"], [F.desc("value"), F.asc(id_column)], places)
+    best = top_rows(cells, [*keys, "col_index"], [-F.col("value"), F.col(id_column)], places)
     return best.select(*keys, column_name(table), "rank", *holder, "value")

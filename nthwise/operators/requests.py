@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nthwise.aliases import any_names
 from nthwise.arguments import Names, as_names
 from nthwise.functions.columns import literal_array
 from nthwise.operators.cells import Columns, cell_bound, column_positions, column_values, keyed_values
@@ -40,6 +41,7 @@ def answer_requests(requests: DataFrame, table: DataFrame, columns: Columns = No
     return rank_lists(join_lookup(questions, answers, ["col_index", "position"]), ["request_id", "col_index"])
 
 
+@any_names("keys", "rank")
 def look_up_ranks(lookups: DataFrame, table: DataFrame, keys: Names, value: str, rank: str) -> DataFrame:
     """Answer a table of questions that each name a key and, in the column ``rank``, an ascending rank.
 

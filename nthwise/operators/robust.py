@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nthwise.aliases import any_names
 from nthwise.arguments import Names, as_names
 from nthwise.functions.numbers import ceil_share, clamp, floor_share, weighted_mean
 from nthwise.operators.cells import finite_values, keyed_values
@@ -20,6 +21,7 @@ from nthwise.plans.workspace import pin
 _AddMedian = Callable[[DataFrame, list[str], Column, str], DataFrame]
 
 
+@any_names("keys")
 def trimmed_means(table: DataFrame, keys: Names, value: str, *, percent: int = 5) -> DataFrame:
     """Means per key that drop, or cap, the ``floor(n * percent / 100)`` lowest and highest of its ``n`` values.
 
@@ -48,6 +50,7 @@ def trimmed_means(table: DataFrame, keys: Names, value: str, *, percent: int = 5
     return trimmed.withColumn("winsorized_mean", clamp(winsorized, low, high))
 
 
+@any_names("keys", "keep")
 def outliers_by_key(
     table: DataFrame, keys: Names, value: str, *, keep: Names = (), deviations: float = 5.0, min_values: int = 8
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nthwise.aliases import any_names
 from nthwise.arguments import Names, as_names, require_positive
 from nthwise.functions.columns import literal_array
 from nthwise.operators.cells import keyed_values
@@ -15,6 +16,7 @@ from nthwise.plans.slicing import SLICE, SizeBound, is_tied, running_sums, slice
 from nthwise.plans.workspace import materialize
 
 
+@any_names("keys", "day")
 def rolling_summary(
     table: DataFrame, keys: Names, day: str, value: str, percents: Mapping[str, int], *, days: int = 7
 ) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nthwise import settings
+from nthwise.aliases import any_names
 from nthwise.arguments import Names, as_names
 from nthwise.functions.columns import literal_array
 from nthwise.operators.cells import Columns, column_list, column_name, column_values, finite_values, keyed_values
 from nthwise.operators.targets import Targets
+from nthwise.plans.skew import find_hot_keys
 
 # Sketches are sized for this fraction of the error that is promised, which leaves room for merging and chance.
 _MARGIN = 0.25
@@ -32,19 +34,27 @@ def estimate_column_percentiles(
     return estimates.select(column_name(table), "percent", "n", "value")
 
 
+@any_names("keys")
 def estimate_medians_by_key(table: DataFrame, keys: Names, value: str, *, rank_error: float = 0.005) -> DataFrame:
     """The ``median`` of each key's ``n`` finite values, within ``rank_error * n`` ranks of the true one."""
-    median = F.percentile_approx("value", 0.5, _accuracy(rank_error))
-    pairs = finite_values(keyed_values(table, keys, value))
-    return pairs.groupBy(*as_names(keys)).agg(F.count("*").alias("n"), median.alias("median"))
+    keys, median = as_names(keys), F.percentile_approx("value", 0.5, _accuracy(rank_error))
+    others, of_hot = _sketch_hot_keys(finite_values(keyed_values(table, keys, value)), keys, rank_error)
+    medians = others.groupBy(*keys).agg(F.count("*").alias("n"), median.alias("median"))
+    if of_hot is None:
+        return medians
+    return medians.union(of_hot.select(*keys, "n", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))))
 
 
+@any_names("keys")
 def sketch_by_key(table: DataFrame, keys: Names, value: str, *, rank_error: float = 0.01) -> DataFrame:
     """A storable KLL ``sketch`` of each key's ``n`` finite values; about 25 kB at most for the default error."""
-    pairs = finite_values(keyed_values(table, keys, value))
-    return pairs.groupBy(*as_names(keys)).agg(F.count("*").alias("n"), _quantile_sketch(rank_error).alias("sketch"))
+    keys = as_names(keys)
+    others, of_hot = _sketch_hot_keys(finite_values(keyed_values(table, keys, value)), keys, rank_error)
+    sketches = others.groupBy(*keys).agg(F.count("*").alias("n"), _quantile_sketch(rank_error).alias("sketch"))
+    return sketches if of_hot is None else sketches.union(of_hot)
 
 
+@any_names("keys")
 def percentiles_from_sketches(sketches: DataFrame, keys: Names, percents: Iterable[int]) -> DataFrame:
     """Percentiles of any coarser groups, from rows of :func:`sketch_by_key` alone and within their error."""
     keys, percents = as_names(keys), Targets.percents(percents).marks
@@ -81,10 +91,20 @@ def estimate_frequent_values(table: DataFrame, columns: Columns = None, *, share
     return reported.select(column_name(table), "value", "n", "count_estimate")
 
 
-def _partial_sketches(cells: DataFrame, sketch: Column) -> DataFrame:
-    """Several sketches per column, so that no task has to merge those of all the tasks that read."""
+def _sketch_hot_keys(pairs: DataFrame, keys: list[str], rank_error: float) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of all other keys, and if some keys are hot their ``n`` and ``sketch``, merged in two levels."""
+    hot = find_hot_keys(pairs, keys)
+    if hot is None:
+        return pairs, None
+    lanes = _partial_sketches(hot.only(pairs), _quantile_sketch(rank_error), keys)
+    merged = lanes.groupBy(*keys).agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    return hot.without(pairs), merged
+
+
+def _partial_sketches(cells: DataFrame, sketch: Column, keys: Iterable[str] = ("col_index",)) -> DataFrame:
+    """Several sketches per group, so that no task has to merge those of all the tasks that read."""
     lane = F.spark_partition_id() % min(settings.parallelism(cells.sparkSession), _MOST_PARTIAL_SKETCHES)
-    lanes = cells.withColumn("_lane", lane).groupBy("col_index", "_lane")
+    lanes = cells.withColumn("_lane", lane).groupBy(*keys, "_lane")
     return lanes.agg(F.count("*").alias("n"), sketch.alias("sketch"))
 
 

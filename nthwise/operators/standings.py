@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nthwise.aliases import any_names
 from nthwise.arguments import Names, as_names, require_positive
 from nthwise.functions.numbers import whole_quotient
 from nthwise.operators.cells import (
@@ -96,6 +97,7 @@ def rank_tests(table: DataFrame, group: str, columns: Columns = None) -> DataFra
     )
 
 
+@any_names("keys", "keep")
 def map_to_pooled(table: DataFrame, keys: Names, value: str, *, keep: Names = ()) -> DataFrame:
     """Quantile mapping: add to each finite value the ``calibrated`` one that stands as high among all keys' values.
 
@@ -124,6 +126,7 @@ def overall_ranking(table: DataFrame, id_column: str, columns: Columns = None) -
     return ranked.select(id_column, F.expr("value AS place_sum"), F.expr("n_before + 1 AS overall_rank"))
 
 
+@any_names("keys", "period")
 def distribution_drift(table: DataFrame, keys: Names, period: str, value: str, *, period_days: int = 7) -> DataFrame:
     """The exact Kolmogorov-Smirnov ``distance`` between each key's finite values in a period and in the one before.
 

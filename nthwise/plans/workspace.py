@@ -36,11 +36,11 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/nthwise/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> ScratchFolder:
-    """A new folder that lasts until the enclosing :func:`scratch_scope`, or else the application, ends."""
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> ScratchFolder:
+    """A new folder that goes with the application, or unless it is ``lasting`` with the :func:`scratch_scope`."""
     folder = ScratchFolder(spark, new_path(spark, "scratch"))
     scope = _scoped_folders.get()
-    if scope is not None:
+    if scope is not None and not lasting:
         scope.append(folder)
     return folder
 
@@ -58,13 +58,14 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute rows once into a scratch table and read them back.
 
-    This cuts lineage, and makes rows that came from a shuffle cheap to scan several times.
+    This cuts lineage, and makes rows that came from a shuffle cheap to scan several times. A ``lasting``
+    table outlives any enclosing :func:`scratch_scope`.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark).path}/rows"
+    path = f"{scratch_folder(spark, lasting).path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -103,7 +103,7 @@ def test_bad_parallelism_and_types_are_refused_before_reading(unreadable):
     with pytest.raises(ValueError, match="percents"):
         column_percentiles(unreadable, [101])
     with pytest.raises(ValueError, match="places"):
-        leaderboards(unreadable, [], "id", ["v"], places=5000)
+        leaderboards(unreadable, [], "id", ["v"], places=0)
 
 
 def test_text_that_is_no_number_fails_unless_skipped(spark):
