@@ -6,10 +6,18 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nthwise.jobs.inputs import ATTRIBUTES, MARKER_WIDTH, TRAIT_WIDTH, marker_examples, output_folder, trait_examples
+from nthwise.jobs.inputs import (
+    ATTRIBUTES,
+    HIGHEST_CLASS,
+    MARKER_WIDTH,
+    TRAIT_WIDTH,
+    marker_examples,
+    output_folder,
+    trait_examples,
+)
 from nthwise.ml import BernoulliNB, BernoulliNBModel, MedianBinarizer
 from nthwise.ml.bayes import BayesCounts, class_balance, count_features
-from nthwise.ml.examples import set_features, summarize_training, unlabelled, usable, with_status
+from nthwise.ml.examples import set_features, summarize_training, unlabelled, usable, void_labels_above, with_status
 from nthwise.ml.explanation import explain_predictions, telling_features
 from nthwise.ml.scoring import with_scores
 from nthwise.ml.self_training import self_train
@@ -21,7 +29,7 @@ from nthwise.sources.tables import read_table
 def validate_examples(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Each marker panel's status; the sound ones are written to ``training`` and the others to ``rejected``."""
     folder = output_folder(spark, out_dir, "validate_examples")
-    checked = with_status(read_table(spark, data_dir, "marker_panels"), MARKER_WIDTH)
+    checked = with_status(read_table(spark, data_dir, "marker_panels"), MARKER_WIDTH, max_label=HIGHEST_CLASS)
     checked.where(F.col("status") == "ok").drop("status").write.parquet(f"{folder}/training")
     checked.where(F.col("status") != "ok").write.parquet(f"{folder}/rejected")
     written = spark.read.schema(checked.schema).parquet(f"{folder}/training", f"{folder}/rejected")
@@ -41,7 +49,8 @@ def active_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trait sheets sized up before fitting: their rows, classes and feature widths."""
-    return summarize_training(read_table(spark, data_dir, "trait_sheets"), TRAIT_WIDTH)
+    sheets = read_table(spark, data_dir, "trait_sheets")
+    return summarize_training(void_labels_above(sheets, HIGHEST_CLASS), TRAIT_WIDTH)
 
 
 def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +127,7 @@ def nb_explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classifier(width: int, label: str = "label") -> BernoulliNB:
-    return BernoulliNB(labelCol=label, numFeatures=width, handleInvalid="skip")
+    return BernoulliNB(labelCol=label, numFeatures=width, maxLabel=HIGHEST_CLASS, handleInvalid="skip")
 
 
 def _saved_model(table: DataFrame, width: int, folder: str) -> BernoulliNBModel:
@@ -127,4 +136,5 @@ def _saved_model(table: DataFrame, width: int, folder: str) -> BernoulliNBModel:
 
 
 def _quarantine(table: DataFrame, width: int, folder: str) -> None:
-    with_status(table, width).where(~F.col("status").isin("ok", "unlabelled")).write.parquet(f"{folder}/quarantine")
+    checked = with_status(table, width, max_label=HIGHEST_CLASS)
+    checked.where(~F.col("status").isin("ok", "unlabelled")).write.parquet(f"{folder}/quarantine")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nthwise.functions.times import utc_day, utc_hour, week_start
-from nthwise.ml.examples import as_examples
+from nthwise.ml.examples import as_examples, void_labels_above
 from nthwise.plans.skew import spread
 from nthwise.plans.workspace import materialize, new_path
 from nthwise.sources.tables import read_table
@@ -19,6 +19,9 @@ APPLICATION_FIGURES = ("household_size", "income_cents", "yard_hectares", "pledg
 TRAIT_WIDTH = 32
 MARKER_WIDTH = 4096
 
+# In these tables, a higher label is an error code such as 999.
+HIGHEST_CLASS = 99
+
 READINGS_SCHEMA = (
     "reading_id bigint, animal_id bigint, value double, station string, measured_at timestamp, received_at timestamp"
 )
@@ -50,10 +53,11 @@ def unique_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
 
 def trait_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trait sheets as examples, with ``sheet_id`` and ``received_at``."""
-    sheets = spread(read_table(spark, data_dir, "trait_sheets"))
+    sheets = void_labels_above(spread(read_table(spark, data_dir, "trait_sheets")), HIGHEST_CLASS)
     return as_examples(sheets, TRAIT_WIDTH, keep=["sheet_id", "received_at"])
 
 
 def marker_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marker panels as examples, with ``panel_id``."""
-    return as_examples(spread(read_table(spark, data_dir, "marker_panels")), MARKER_WIDTH, keep="panel_id")
+    panels = void_labels_above(spread(read_table(spark, data_dir, "marker_panels")), HIGHEST_CLASS)
+    return as_examples(panels, MARKER_WIDTH, keep="panel_id")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nthwise.functions.columns import literal_array
+from nthwise.jobs.inputs import HIGHEST_CLASS
 from nthwise.ml.evaluation import hold_out
+from nthwise.ml.examples import void_labels_above
 from nthwise.ml.features import DEFAULT_HASH_WIDTH, TermHasher, TextTokenizer
 from nthwise.ml.text import count_class_tokens, find_hash_collisions, text_classifier
 from nthwise.ml.tuning import search_hash_width
@@ -31,7 +33,7 @@ def hash_name_terms(spark: SparkSession, data_dir: str, *, width: int = DEFAULT_
 
 def class_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many headlines of each category contain each word: the classifier's counts in readable form."""
-    return count_class_tokens(_listings(spark, data_dir), "name", "label")
+    return count_class_tokens(void_labels_above(_listings(spark, data_dir), HIGHEST_CLASS), "name", "label")
 
 
 def hash_collisions(spark: SparkSession, data_dir: str, *, width: int = DEFAULT_HASH_WIDTH) -> DataFrame:
@@ -42,7 +44,7 @@ def hash_collisions(spark: SparkSession, data_dir: str, *, width: int = DEFAULT_
 def text_classify(spark: SparkSession, data_dir: str, *, width: int = DEFAULT_HASH_WIDTH) -> DataFrame:
     """A category for every listing, learned from the raw headlines of the labelled ones."""
     listings = _listings(spark, data_dir)
-    model = text_classifier("name", "label", width=width).fit(listings)
+    model = text_classifier("name", "label", width=width, max_label=HIGHEST_CLASS, handle_invalid="skip").fit(listings)
     return model.transform(listings).select("listing_id", "prediction", "score")
 
 
@@ -54,7 +56,8 @@ def document_classify_holdout(
     documents = read_table(spark, data_dir, "documents").where(F.isnotnull("text") & F.col("lang").isin(*languages))
     labelled = spread(documents).withColumn("label", F.array_position(codes, F.col("lang")) - 1)
     training, tested = hold_out(labelled, "doc_id")
-    predicted = text_classifier("text", "label").fit(training).transform(tested)
+    classifier = text_classifier("text", "label", max_label=len(languages) - 1, handle_invalid="skip")
+    predicted = classifier.fit(training).transform(tested)
     predicted_lang = F.get(codes, F.col("prediction").cast("int")).alias("predicted_lang")
     return predicted.select("doc_id", "lang", predicted_lang, "score")
 
@@ -63,7 +66,7 @@ def hash_width_search(
     spark: SparkSession, data_dir: str, *, widths: Sequence[int] = (256, 4096, 32_768, 262_144)
 ) -> DataFrame:
     """The held-out accuracy of the headline classifier at each hashing width."""
-    training, tested = hold_out(_listings(spark, data_dir), "listing_id")
+    training, tested = hold_out(void_labels_above(_listings(spark, data_dir), HIGHEST_CLASS), "listing_id")
     return search_hash_width(training, tested, "name", "label", widths)
 
 

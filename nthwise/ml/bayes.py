@@ -50,20 +50,20 @@ class BayesCounts:
 
     @classmethod
     def fit(cls, examples: DataFrame, width: int, smoothing: float = 1.0) -> BayesCounts:
-        """Train on the labelled examples; refuses an empty training set."""
+        """Train on the labelled examples; refuses an empty training set. The model lasts as long as the session."""
         if not smoothing > 0:
             raise ValueError(f"smoothing must be above 0, got {smoothing!r}")
-        return cls(materialize(count_features(examples)), width, smoothing).require_trained()
+        return cls(materialize(count_features(examples), lasting=True), width, smoothing).require_trained()
 
     def plus(self, examples: DataFrame) -> BayesCounts:
         """The model after also training on more examples, without rereading earlier ones."""
         combined = self.counts.unionByName(count_features(examples, self.keys))
-        return replace(self, counts=materialize(add_up(combined, self.keys)))
+        return replace(self, counts=materialize(add_up(combined, self.keys), lasting=True))
 
     @cached_property
     def size(self) -> int:
-        """The number of class and feature pairs in all models, seen or not."""
-        return self._classes().agg(F.sum(F.lit(self.width))).first()[0] or 0
+        """The number of classes, and of class and feature pairs seen, in all models."""
+        return self.counts.count()
 
     @property
     def fits_inline(self) -> bool:
@@ -119,31 +119,21 @@ class BayesCounts:
 
         Lists the pairs seen and a row with feature -1 for each class's unseen ones, or with ``dense`` all pairs.
         """
-        terms = self._dense_terms() if dense else self.terms()
+        terms = self.dense_terms() if dense else self.terms()
         return terms.select(*self.keys, "label", "feature", "class_rows", "set_rows", "log_prior", "log_likelihood")
 
     def weight_table(self) -> DataFrame:
         """The linear form of :meth:`terms`, for every class and feature."""
         linear_form = ["log_absent", "weight", "absent_sum", "intercept"]
-        return self._dense_terms().select(*self.keys, "label", "feature", *linear_form)
+        return self.dense_terms().select(*self.keys, "label", "feature", *linear_form)
 
-    def term_lists(self) -> DataFrame:
-        """Per ``label``: ``log_prior``, and the list ``terms`` of ``ln(1 - p)`` and ``ln p`` for each feature in turn.
-
-        This serves analyses that weigh every feature of every row. A model too wide for that is refused.
-        """
-        if not self.fits_inline:
-            raise ValueError(f"{self.size} class and feature pairs are more than {settings.MAX_INLINE_WEIGHTS.key}")
-        both = F.struct("feature", F.array("log_absent", "log_likelihood").alias("terms"))
-        terms = F.flatten(F.sort_array(F.collect_list(both))["terms"])
-        return self._dense_terms().groupBy(*self.keys, "label", "log_prior").agg(terms.alias("terms"))
+    def dense_terms(self) -> DataFrame:
+        """The rows of :meth:`terms` for every class and every feature, seen or not."""
+        return self.dense().terms().where(F.col("feature") != WHOLE_CLASS)
 
     def _classes(self) -> DataFrame:
         return self.counts.where(F.col("feature") == WHOLE_CLASS)
 
-    def _dense_terms(self) -> DataFrame:
-        return self.dense().terms().where(F.col("feature") != WHOLE_CLASS)
-
 
 def class_balance(examples: DataFrame) -> DataFrame:
     """``class_rows`` and ``log_prior`` for each ``label`` up to the highest; a class without rows has no prior."""

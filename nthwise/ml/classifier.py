@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from typing import Self
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -29,10 +30,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nthwise.ml.bayes import COUNTS_SCHEMA, BayesCounts
-from nthwise.ml.examples import as_examples, example_status, features_of, infer_width, with_active
+from nthwise.ml.examples import as_examples, example_status, features_of, infer_width, void_labels_above, with_active
 from nthwise.ml.scoring import best_class, with_scores
 from nthwise.sources.files import Location
 
+# The vector of scores has a place for every label up to the highest, so a stray large label should fail the fit.
+DEFAULT_MAX_LABEL = 99
+
 _METADATA_FILE = "metadata/part-00000"
 
 
@@ -40,10 +44,38 @@ class _BernoulliNBParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasRawPr
     scoreCol = Param(Params._dummy(), "scoreCol", "column for the winning class's score", TypeConverters.toString)
     smoothing = Param(Params._dummy(), "smoothing", "count added to both outcomes of a feature", TypeConverters.toFloat)
     numFeatures = Param(Params._dummy(), "numFeatures", "feature width; inferred if unset", TypeConverters.toInt)
+    maxLabel = Param(Params._dummy(), "maxLabel", "highest valid label", TypeConverters.toInt)
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(scoreCol="score", smoothing=1.0, handleInvalid="error")
+        self._setDefault(scoreCol="score", smoothing=1.0, handleInvalid="error", maxLabel=DEFAULT_MAX_LABEL)
+
+    def getScoreCol(self) -> str:
+        return self.getOrDefault("scoreCol")
+
+    def getSmoothing(self) -> float:
+        return self.getOrDefault("smoothing")
+
+    def getNumFeatures(self) -> int:
+        return self.getOrDefault("numFeatures")
+
+    def getMaxLabel(self) -> int:
+        return self.getOrDefault("maxLabel")
+
+    def setFeaturesCol(self, value: str) -> Self:
+        return self._set(featuresCol=value)
+
+    def setPredictionCol(self, value: str) -> Self:
+        return self._set(predictionCol=value)
+
+    def setScoreCol(self, value: str) -> Self:
+        return self._set(scoreCol=value)
+
+    def setRawPredictionCol(self, value: str) -> Self:
+        return self._set(rawPredictionCol=value)
+
+    def setHandleInvalid(self, value: str) -> Self:
+        return self._set(handleInvalid=value)
 
     def _checked(self, dataset: DataFrame, problem: Column) -> DataFrame:
         """The rows, failing at the first that has a problem unless such rows are to be skipped."""
@@ -56,7 +88,7 @@ class _BernoulliNBParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasRawPr
 
 
 class BernoulliNB(Estimator, _BernoulliNBParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Trains on yes/no features, given as lists, sparse structs or vectors, and whole labels from 0 to 99.
+    """Trains on yes/no features, given as lists, sparse structs or vectors, and whole labels from 0 to ``maxLabel``.
 
     With ``handleInvalid="skip"``, rows with defective features or without such a label don't train, and
     rows with defective features get null predictions. By default they fail the job. Labels are never
@@ -75,15 +107,29 @@ class BernoulliNB(Estimator, _BernoulliNBParams, DefaultParamsReadable, DefaultP
         numFeatures: int | None = None,
         smoothing: float = 1.0,
         handleInvalid: str = "error",
+        maxLabel: int = DEFAULT_MAX_LABEL,
     ):
         super().__init__()
         self._set(**{name: value for name, value in self._input_kwargs.items() if value is not None})
 
+    def setLabelCol(self, value: str) -> Self:
+        return self._set(labelCol=value)
+
+    def setNumFeatures(self, value: int) -> Self:
+        return self._set(numFeatures=value)
+
+    def setSmoothing(self, value: float) -> Self:
+        return self._set(smoothing=value)
+
+    def setMaxLabel(self, value: int) -> Self:
+        return self._set(maxLabel=value)
+
     def _fit(self, dataset: DataFrame) -> BernoulliNBModel:
-        features, label = self.getFeaturesCol(), self.getLabelCol()
-        width = self.getOrDefault("numFeatures") if self.isSet("numFeatures") else infer_width(dataset, features)
-        checked = self._checked(dataset, F.nullif(example_status(dataset, width, features, label), F.lit("ok")))
-        bayes = BayesCounts.fit(as_examples(checked, width, features, label), width, self.getOrDefault("smoothing"))
+        features, label, max_label = self.getFeaturesCol(), self.getLabelCol(), self.getMaxLabel()
+        width = self.getNumFeatures() if self.isSet("numFeatures") else infer_width(dataset, features)
+        status = example_status(dataset, width, features, label, max_label=max_label)
+        examples = as_examples(self._checked(dataset, F.nullif(status, F.lit("ok"))), width, features, label)
+        bayes = BayesCounts.fit(void_labels_above(examples, max_label), width, self.getSmoothing())
         return self._copyValues(BernoulliNBModel(bayes))
 
 
@@ -104,11 +150,15 @@ class BernoulliNBModel(Model, _BernoulliNBParams, MLReadable, MLWritable):
         """The highest training label plus 1."""
         return int(self.bayes.counts.agg(F.max("label")).first()[0]) + 1
 
-    def setFeaturesCol(self, name: str) -> BernoulliNBModel:
-        return self._set(featuresCol=name)
+    @property
+    def pi(self) -> DataFrame:
+        """``label`` and ``log_prior`` of each trained class."""
+        return self.bayes.priors().select("label", "log_prior")
 
-    def setPredictionCol(self, name: str) -> BernoulliNBModel:
-        return self._set(predictionCol=name)
+    @property
+    def theta(self) -> DataFrame:
+        """``label``, ``feature`` and the ``log_likelihood`` that it is set, for each trained class and each feature."""
+        return self.bayes.dense_terms().select("label", "feature", "log_likelihood")
 
     def write(self) -> MLWriter:
         return _ModelWriter(self)
@@ -124,7 +174,7 @@ class BernoulliNBModel(Model, _BernoulliNBParams, MLReadable, MLWritable):
         outputs = {
             self.getRawPredictionCol(): _scores_by_label(F.col("_scores")),
             self.getPredictionCol(): F.col("_best.label"),
-            self.getOrDefault("scoreCol"): F.col("_best.score"),
+            self.getScoreCol(): F.col("_best.score"),
         }
         decided = scored.withColumn("_best", best_class(F.col("_scores")))
         return decided.withColumns(outputs).drop("_active", "_scores", "_best")

@@ -9,13 +9,19 @@ from nthwise.arguments import Names, as_names, require_positive
 from nthwise.functions.features import Features, read_features
 from nthwise.plans.search import evaluate_once
 
-# Labels are whole numbers from 0 to this, which bounds every per-class table and list.
-MAX_LABEL = 99
+# The highest label whose count of classes is still an int. Only the caller sets a lower limit.
+ANY_LABEL = (1 << 31) - 2
 
 
-def is_class_label(label: Column) -> Column:
-    """Whether a double label names a class."""
-    return label.between(0, MAX_LABEL) & (label == F.rint(label))
+def is_class_label(label: Column, max_label: int = ANY_LABEL) -> Column:
+    """Whether a double label names a class: it is a whole number from 0 up."""
+    return label.between(0, max_label) & (label == F.rint(label))
+
+
+def void_labels_above(table: DataFrame, max_label: int, label: str = "label") -> DataFrame:
+    """The table with -1, which names no class, for every higher label: for data in which those are error codes."""
+    number = F.col(label).cast("double")
+    return table.withColumn(label, F.when(number > max_label, -1.0).otherwise(number))
 
 
 def features_of(table: DataFrame, features: str) -> Features:
@@ -23,16 +29,21 @@ def features_of(table: DataFrame, features: str) -> Features:
     return read_features(F.col(features), table.schema[features].dataType)
 
 
-def example_status(table: DataFrame, width: int, features: str = "features", label: str = "label") -> Column:
+def example_status(
+    table: DataFrame, width: int, features: str = "features", label: str = "label", *, max_label: int = ANY_LABEL
+) -> Column:
     """``ok`` for a row that can train; else the features' defect, ``unlabelled`` or ``bad_label``."""
     number = F.col(label).cast("double")
-    of_label = F.when(number.isNull(), "unlabelled").when(is_class_label(number), "ok").otherwise("bad_label")
+    known = is_class_label(number, max_label)
+    of_label = F.when(number.isNull(), "unlabelled").when(known, "ok").otherwise("bad_label")
     return F.coalesce(features_of(table, features).defect(width), of_label)
 
 
-def with_status(table: DataFrame, width: int, features: str = "features", label: str = "label") -> DataFrame:
+def with_status(
+    table: DataFrame, width: int, features: str = "features", label: str = "label", *, max_label: int = ANY_LABEL
+) -> DataFrame:
     """The table with its label as a double and each row's :func:`example_status` as ``status``."""
-    status = example_status(table, width, features, label)
+    status = example_status(table, width, features, label, max_label=max_label)
     return evaluate_once(table, "status", status).withColumn(label, F.col(label).cast("double"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nthwise.functions.numbers import fraction_digits, in_billionths
@@ -10,9 +10,8 @@ from nthwise.ml.bayes import WHOLE_CLASS, BayesCounts
 from nthwise.ml.examples import usable
 from nthwise.ml.scoring import best_class, with_prediction
 from nthwise.operators.ordering import top_rows
-from nthwise.plans.search import evaluate_once
-from nthwise.plans.skew import attach
-from nthwise.plans.workspace import pin
+from nthwise.plans.skew import attach, join_lookup
+from nthwise.plans.workspace import materialize, pin
 
 
 def telling_features(counts: DataFrame, places: int = 20) -> DataFrame:
@@ -27,7 +26,7 @@ def telling_features(counts: DataFrame, places: int = 20) -> DataFrame:
     seen = counts.where(~is_class).select("label", "feature", F.col("n").alias("set_rows"), others.alias("other_rows"))
 
     strength = fraction_digits(F.col("set_rows") + 1, F.col("other_rows") + 1)
-    best = top_rows(seen, ["label"], [*[digits.desc() for digits in strength], F.asc("feature")], places)
+    best = top_rows(seen, ["label"], [*[-digits for digits in strength], F.col("feature")], places)
     ratio = F.expr("((set_rows + 1) / (class_rows + 2)) / ((other_rows + 1) / (outside_rows + 2)) AS ratio")
     place = F.col("rank").cast("int").alias("place")
     return attach(best, classes, ["label"]).select("label", place, "feature", "set_rows", "other_rows", ratio)
@@ -38,19 +37,33 @@ def explain_predictions(examples: DataFrame, id_column: str, model: BayesCounts)
 
     A feature's pull is its term in the winner's score minus its term in the runner-up's, whether it is set
     or not. Pulls are compared to nine decimals, ties to the lower feature. One class alone gives no rows.
+
+    A row weighs only its set features, and as many plus one of the best unset ones of its pair of classes.
     """
-    term_lists = pin(model.term_lists())
+    pair = ["prediction", "runner_up"]
     losers = F.filter("scores", lambda other: other["label"] != F.col("prediction"))
     rows = with_prediction(usable(examples), model).where(F.size("scores") >= 2)
     rows = rows.withColumn("_losers", losers).withColumn("runner_up", best_class(F.col("_losers"))["label"])
-    for role in ("prediction", "runner_up"):
-        rows = attach(rows, term_lists.select(F.col("label").alias(role), F.col("terms").alias(f"_of_{role}")), [role])
+    rows = materialize(rows.select(F.monotonically_increasing_id().alias("_row"), id_column, *pair, "active"))
+
+    depth = F.size("active") + 1
+    pairs = pin(rows.groupBy(*pair).agg(F.max(depth).alias("_depth")))
+    pulls = _pulls(model, pairs.select(*pair))
+    if_set, if_unset = (pulls.select(*pair, "feature", F.col(state).alias("pull")) for state in ("_set", "_unset"))
+    best_first = [-in_billionths(F.col("pull")), F.col("feature")]
+    best_unset = materialize(top_rows(if_unset, pair, best_first, pairs.agg(F.max("_depth")).first()[0] or 1))
+
+    of_set = join_lookup(rows.withColumn("feature", F.explode("active")), if_set, [*pair, "feature"])
+    ranked = join_lookup(rows.withColumn("rank", F.explode(F.sequence(F.lit(1), depth))), best_unset, [*pair, "rank"])
+    candidates = of_set.unionByName(ranked.where(~F.array_contains("active", F.col("feature"))).drop("rank"))
+    strongest = candidates.groupBy("_row", id_column, *pair).agg(F.min(F.struct(*best_first, "pull")).alias("_best"))
+    return strongest.select(id_column, *pair, "_best.feature", "_best.pull")
 
-    def pull(feature: Column) -> Column:
-        slot = 2 * feature + F.array_contains("active", feature).cast("int")
-        return F.get("_of_prediction", slot) - F.get("_of_runner_up", slot)
 
-    rows = evaluate_once(rows, "_pulls", F.transform(F.sequence(F.lit(0), F.lit(model.width) - 1), pull))
-    rows = rows.withColumn("_compared", F.transform("_pulls", in_billionths))
-    rows = rows.withColumn("feature", (F.array_position("_compared", F.array_max("_compared")) - 1).cast("int"))
-    return rows.select(id_column, "prediction", "runner_up", "feature", F.get("_pulls", "feature").alias("pull"))
+def _pulls(model: BayesCounts, pairs: DataFrame) -> DataFrame:
+    """For each pair of classes and each ``feature``, its pull if it is ``_set`` and if it is ``_unset``."""
+    terms = materialize(model.dense_terms().select("label", "feature", "log_likelihood", "log_absent"))
+    winners = attach(terms.toDF("prediction", "feature", "_set", "_unset"), pairs, ["prediction"], "inner")
+    both = winners.join(terms.withColumnRenamed("label", "runner_up"), ["runner_up", "feature"])
+    pulls = [F.expr("_set - log_likelihood AS _set"), F.expr("_unset - log_absent AS _unset")]
+    return materialize(both.select(*pairs.columns, "feature", *pulls))

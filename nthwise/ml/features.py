@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import Self
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
@@ -22,7 +23,22 @@ from nthwise.operators.percentiles import MEDIAN, summarize
 DEFAULT_HASH_WIDTH = 1 << 18
 
 
-class TextTokenizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+class _Output(HasOutputCol):
+    def setOutputCol(self, value: str) -> Self:
+        return self._set(outputCol=value)
+
+
+class _OneInput(HasInputCol):
+    def setInputCol(self, value: str) -> Self:
+        return self._set(inputCol=value)
+
+
+class _ManyInputs(HasInputCols):
+    def setInputCols(self, value: list[str]) -> Self:
+        return self._set(inputCols=value)
+
+
+class TextTokenizer(Transformer, _OneInput, _Output, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the lower-case tokens of a text column; see :func:`nthwise.functions.text.tokenize`."""
 
     @keyword_only
@@ -34,7 +50,7 @@ class TextTokenizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
         return dataset.withColumn(self.getOutputCol(), tokenize(F.col(self.getInputCol())))
 
 
-class TermHasher(Transformer, HasInputCol, HasOutputCol, HasNumFeatures, DefaultParamsReadable, DefaultParamsWritable):
+class TermHasher(Transformer, _OneInput, _Output, HasNumFeatures, DefaultParamsReadable, DefaultParamsWritable):
     """Adds a sparse vector of hashed token counts: Spark ML's ``HashingTF``, with null tokens giving null."""
 
     binary = Param(Params._dummy(), "binary", "give 1 instead of the count", TypeConverters.toBoolean)
@@ -52,8 +68,17 @@ class TermHasher(Transformer, HasInputCol, HasOutputCol, HasNumFeatures, Default
         self._setDefault(numFeatures=DEFAULT_HASH_WIDTH, binary=False)
         self._set(**self._input_kwargs)
 
+    def getBinary(self) -> bool:
+        return self.getOrDefault("binary")
+
+    def setBinary(self, value: bool) -> Self:
+        return self._set(binary=value)
+
+    def setNumFeatures(self, value: int) -> Self:
+        return self._set(numFeatures=value)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        width, binary = require_positive("numFeatures", self.getNumFeatures()), self.getOrDefault("binary")
+        width, binary = require_positive("numFeatures", self.getNumFeatures()), self.getBinary()
         hasher = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=width, binary=binary)
         tokens = F.col(self.getInputCol())
         hashed = hasher.transform(dataset.withColumn("_terms", F.coalesce(tokens, F.array())))
@@ -61,7 +86,7 @@ class TermHasher(Transformer, HasInputCol, HasOutputCol, HasNumFeatures, Default
         return hashed.withColumn(self.getOutputCol(), vectors).drop("_terms", "_hashed")
 
 
-class MedianBinarizer(Estimator, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+class MedianBinarizer(Estimator, _ManyInputs, _Output, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the exact median of the finite values of each input column, to split the column there."""
 
     @keyword_only
@@ -78,7 +103,7 @@ class MedianBinarizer(Estimator, HasInputCols, HasOutputCol, DefaultParamsReadab
         return self._copyValues(MedianBinarizerModel(medians=thresholds))
 
 
-class MedianBinarizerModel(Model, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+class MedianBinarizerModel(Model, _ManyInputs, _Output, DefaultParamsReadable, DefaultParamsWritable):
     """Adds a list with one feature per input column: 1 if the cell is finite and above the median, else 0."""
 
     medians = Param(

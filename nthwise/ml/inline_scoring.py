@@ -1,7 +1,8 @@
 """Scoring without a shuffle, for models small enough to broadcast.
 
 Scoring is a sparse matrix product. Spark SQL can state it without a shuffle only by nested lambdas, which
-are interpreted and several times slower than NumPy on Arrow batches. This is the library's only Python UDF.
+are interpreted and several times slower than NumPy on Arrow batches. Only the class and feature pairs that were
+seen in training are sent to the tasks, so the width of the features costs nothing.
 """
 
 from __future__ import annotations
@@ -17,52 +18,65 @@ from nthwise.ml.bayes import WHOLE_CLASS, BayesCounts
 from nthwise.plans.search import evaluate_once
 from nthwise.plans.skew import attach
 
+# Adds to examples, from the named column of set features, the list of class scores under the given name.
+Scorer = Callable[[DataFrame, str, str], DataFrame]
+
 _NO_MODEL = -1
 
 
-def score_inline(examples: DataFrame, model: BayesCounts, active: str, name: str) -> DataFrame:
-    """:func:`nthwise.ml.scoring.with_scores` for a model that ``fits_inline``."""
+def inline_scorer(model: BayesCounts) -> Scorer:
+    """The scorer of a model that ``fits_inline``."""
     spark, keys = model.counts.sparkSession, list(model.keys)
-    classes = (
-        model.terms()
-        .groupBy(*keys, "label", "intercept")
-        .agg(F.max(F.lit(model.width)).alias("_width"), F.collect_list(F.struct("feature", "weight")).alias("_weights"))
-        .toArrow()
-    )
+    weights = F.collect_list(F.struct("feature", "weight")).alias("_weights")
+    classes = model.terms().groupBy(*keys, "label", "intercept").agg(weights).toArrow()
     numbers: dict[tuple, int] = {}
     class_keys = (tuple(row[key] for key in keys) for row in classes.drop_columns("_weights").to_pylist())
     model_of_class = np.array([numbers.setdefault(key, len(numbers)) for key in class_keys], int)
-
-    if keys:
-        models = spark.createDataFrame(classes.select(keys).append_column("_model", [model_of_class])).distinct()
-        numbered = attach(examples, models, keys).fillna({"_model": _NO_MODEL})
-    else:
-        numbered = examples.withColumn("_model", F.lit(0))
     class_scores = _scoring_function(spark, classes, model_of_class)
-    return evaluate_once(numbered, name, class_scores("_model", active)).drop("_model")
+
+    def score(examples: DataFrame, active: str, name: str) -> DataFrame:
+        if keys:
+            models = spark.createDataFrame(classes.select(keys).append_column("_model", [model_of_class])).distinct()
+            numbered = attach(examples, models, keys).fillna({"_model": _NO_MODEL})
+        else:
+            numbered = examples.withColumn("_model", F.lit(0))
+        scored = numbered.withColumn(name, class_scores("_model", active)).drop("_model")
+        return evaluate_once(scored, name, F.col(name))
+
+    return score
 
 
 def _scoring_function(spark: SparkSession, classes: pa.Table, model_of_class: np.ndarray) -> Callable[..., Column]:
     """A function of a model's number and a list of set features that gives the list of class scores."""
-    all_weights, class_starts = _weights_end_to_end(classes)
-    weights = spark.sparkContext.broadcast(all_weights)
-
     # One row per model and one column per label. A class that a model lacks has no intercept, and the
     # extra last row, which _NO_MODEL addresses, lacks them all.
     labels, slot_of_class = np.unique(classes["label"].to_numpy(), return_inverse=True)
     intercepts = np.full((model_of_class.max(initial=0) + 2, len(labels)), np.nan)
     intercepts[model_of_class, slot_of_class] = classes["intercept"].to_numpy()
-    starts = np.zeros(intercepts.shape, np.int64)
-    starts[model_of_class, slot_of_class] = class_starts
+
+    # A class scores as if it had seen none of the set features, plus a gain for each that it did see.
+    listed = classes["_weights"].combine_chunks()
+    owners = listed.value_parent_indices().to_numpy()
+    features, weights = (field.to_numpy() for field in listed.flatten().flatten())
+    in_model, in_slot, seen = model_of_class[owners], slot_of_class[owners], features != WHOLE_CLASS
+    unseen = np.zeros(intercepts.shape)
+    unseen[in_model[~seen], in_slot[~seen]] = weights[~seen]
+    codes, gains = ((in_model << 32) + features)[seen], (weights - unseen[in_model, in_slot])[seen]
+    order = np.lexsort([codes, in_slot[seen]])
+    by_slot = np.split(order, np.searchsorted(in_slot[seen][order], np.arange(1, len(labels))))
+    tables = spark.sparkContext.broadcast([(codes[part], gains[part]) for part in by_slot])
 
     @F.arrow_udf("array<struct<label: double, score: double>>")
     def class_scores(models: pa.Array, active: pa.Array) -> pa.Array:
-        model = models.to_numpy()
-        row, feature = active.value_parent_indices().to_numpy(), active.flatten().to_numpy()
-        scores = intercepts[model]
-        for slot in range(len(labels)):
-            gains = weights.value.take(starts[model, slot][row] + feature, mode="clip")
-            scores[:, slot] += np.bincount(row, gains, len(model))
+        model, row = models.to_numpy().astype(np.int64), active.value_parent_indices().to_numpy()
+        asked = pa.array((model[row] << 32) + active.flatten().to_numpy()).dictionary_encode()
+        distinct, which = asked.dictionary.to_numpy(), asked.indices.to_numpy()
+        scores = intercepts[model] + unseen[model] * np.bincount(row, minlength=len(model))[:, None]
+        for slot, (known, gain) in enumerate(tables.value):
+            if len(known):
+                place = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+                gained = np.where(known[place] == distinct, gain[place], 0)
+                scores[:, slot] += np.bincount(row, gained[which], len(model))
 
         scored = ~np.isnan(scores) & active.is_valid().to_numpy(zero_copy_only=False)[:, None]
         entries = pa.StructArray.from_arrays([labels[scored.nonzero()[1]], scores[scored]], ["label", "score"])
@@ -70,16 +84,3 @@ def _scoring_function(spark: SparkSession, classes: pa.Table, model_of_class: np
         return pa.ListArray.from_arrays(offsets, entries, mask=pa.array(~scored.any(axis=1)))
 
     return class_scores
-
-
-def _weights_end_to_end(classes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of all features of all classes in one array, and where each class starts in it."""
-    widths = classes["_width"].to_numpy().astype(np.int64)
-    starts = widths.cumsum() - widths
-    weights = np.empty(widths.sum())
-    for start, width, listed in zip(starts, widths, classes["_weights"], strict=True):
-        features, values = (field.to_numpy() for field in listed.values.flatten())
-        seen = features != WHOLE_CLASS
-        weights[start : start + width] = values[~seen]
-        weights[start + features[seen]] = values[seen]
-    return weights, starts

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nthwise.ml.bayes import WHOLE_CLASS, BayesCounts
-from nthwise.ml.inline_scoring import score_inline
+from nthwise.ml.inline_scoring import Scorer, inline_scorer
 from nthwise.plans.skew import attach, join_lookup
-from nthwise.plans.workspace import materialize
+from nthwise.plans.workspace import materialize, pin
 
 # Scores this close are tied: equal sums may differ by this much once their terms are added in another order.
 TIE_TOLERANCE = 1e-9
@@ -28,30 +30,41 @@ def probability(score: Column, scores: Column) -> Column:
     return 1 / F.aggregate(scores, F.lit(0.0), lambda total, other: total + F.exp(other["score"] - score))
 
 
-def with_scores(examples: DataFrame, model: BayesCounts, active: str = "active", name: str = "scores") -> DataFrame:
+def scorer_of(model: BayesCounts, lasting: bool = False) -> Scorer:
+    """A model made ready to score many tables; if ``lasting``, also after the enclosing scratch scope.
+
+    One that fits inline scores without a shuffle. A larger one stays a table and is joined.
+    """
+    if model.fits_inline:
+        return inline_scorer(model)
+    return partial(_score_by_join, list(model.keys), *_classes_and_gains(model, lasting))
+
+
+def with_scores(
+    examples: DataFrame, model: BayesCounts | Scorer, active: str = "active", name: str = "scores"
+) -> DataFrame:
     """Add the list of each trained class's ``label`` and ``score``, by rising label.
 
     If ``model`` has keys, each example is scored by the model with its keys. The list is null if there is
-    no such model or ``active`` is null. A model that fits inline scores without a shuffle, streams too.
-    A larger one stays a table and is joined.
+    no such model or ``active`` is null. To score a stream with a model of any size, score its micro-batches.
     """
-    score = score_inline if model.fits_inline else _score_by_join
-    return score(examples, model, active, name)
+    return (scorer_of(model) if isinstance(model, BayesCounts) else model)(examples, active, name)
 
 
-def with_prediction(examples: DataFrame, model: BayesCounts) -> DataFrame:
+def with_prediction(examples: DataFrame, model: BayesCounts | Scorer) -> DataFrame:
     """:func:`with_scores`, plus the winning label as ``prediction`` and its ``score``."""
     scored = with_scores(examples, model).withColumn("_best", best_class(F.col("scores")))
     return scored.withColumns({"prediction": F.col("_best.label"), "score": F.col("_best.score")}).drop("_best")
 
 
-def _score_by_join(examples: DataFrame, model: BayesCounts, active: str, name: str) -> DataFrame:
+def _score_by_join(
+    keys: list[str], classes: DataFrame, gains: DataFrame, examples: DataFrame, active: str, name: str
+) -> DataFrame:
     """Score each distinct list of features once, identified by its digest, and join the scores back.
 
     A class scores as if it had seen none of the set features, plus a gain for each that it did see.
     """
-    keys, pattern = list(model.keys), [*model.keys, "_digest"]
-    classes, gains = _classes_and_gains(model)
+    pattern = [*keys, "_digest"]
     digested = examples.withColumn("_digest", F.sha2(F.col(active).cast("string"), 256))
     lists = materialize(digested.where(F.isnotnull(active)).select(*pattern, F.col(active).alias("active")).distinct())
 
@@ -65,13 +78,12 @@ def _score_by_join(examples: DataFrame, model: BayesCounts, active: str, name: s
     return join_lookup(digested, materialize(scores), pattern, "left").select(*examples.columns, name)
 
 
-def _classes_and_gains(model: BayesCounts) -> tuple[DataFrame, DataFrame]:
+def _classes_and_gains(model: BayesCounts, lasting: bool) -> tuple[DataFrame, DataFrame]:
     """Per model the list of its ``classes``, and per seen feature the list of the classes' ``gains``."""
     keys, terms, is_class = model.keys, materialize(model.terms()), F.col("feature") == WHOLE_CLASS
     classes = terms.where(is_class).select(*keys, "label", "intercept", F.col("weight").alias("unseen_weight"))
     seen = attach(terms.where(~is_class), classes.drop("intercept"), [*keys, "label"])
     gain = F.struct("label", (F.col("weight") - F.col("unseen_weight")).alias("score"))
-    return (
-        classes.groupBy(*keys).agg(F.collect_list(F.struct("label", "intercept", "unseen_weight")).alias("classes")),
-        materialize(seen.groupBy(*keys, "feature").agg(F.collect_list(gain).alias("gains"))),
-    )
+    described = F.struct("label", "intercept", "unseen_weight")
+    listed = classes.groupBy(*keys).agg(F.collect_list(described).alias("classes"))
+    return pin(listed), materialize(seen.groupBy(*keys, "feature").agg(F.collect_list(gain).alias("gains")), lasting)

@@ -9,19 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nthwise.functions.text import tokenize
-from nthwise.ml.classifier import BernoulliNB
+from nthwise.ml.classifier import DEFAULT_MAX_LABEL, BernoulliNB
 from nthwise.ml.examples import is_class_label
 from nthwise.ml.features import DEFAULT_HASH_WIDTH, TermHasher, TextTokenizer
 from nthwise.plans.search import evaluate_once
 
 
-def text_classifier(text: str, label: str, *, width: int = DEFAULT_HASH_WIDTH, smoothing: float = 1.0) -> Pipeline:
-    """Tokenizer, hasher and classifier in a chain. Rows without text or a class label don't train."""
+def text_classifier(
+    text: str,
+    label: str,
+    *,
+    width: int = DEFAULT_HASH_WIDTH,
+    smoothing: float = 1.0,
+    max_label: int = DEFAULT_MAX_LABEL,
+    handle_invalid: str = "error",
+) -> Pipeline:
+    """Tokenizer, hasher and classifier in a chain.
+
+    A row without text, or without a whole label from 0 to ``max_label``, fails the fit. With ``handle_invalid``
+    ``"skip"`` it doesn't train instead.
+    """
+    classifier = BernoulliNB(labelCol=label, numFeatures=width, smoothing=smoothing)
     return Pipeline(
         stages=[
             TextTokenizer(inputCol=text, outputCol="tokens"),
             TermHasher(inputCol="tokens", outputCol="features", numFeatures=width, binary=True),
-            BernoulliNB(labelCol=label, numFeatures=width, smoothing=smoothing, handleInvalid="skip"),
+            classifier.setMaxLabel(max_label).setHandleInvalid(handle_invalid),
         ]
     )
 

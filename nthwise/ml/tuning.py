@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -15,6 +15,8 @@ from nthwise.ml.evaluation import count_correct
 from nthwise.ml.examples import labelled
 from nthwise.ml.scoring import TIE_TOLERANCE
 from nthwise.ml.text import hashed_examples
+from nthwise.plans.search import evaluate_once
+from nthwise.plans.skew import join_lookup
 from nthwise.plans.workspace import materialize
 
 _STEP_FIELDS = pa.schema({"step": pa.int32(), "feature": pa.int32(), "tested": pa.int64(), "correct": pa.int64()})
@@ -55,13 +57,16 @@ def select_features(training: DataFrame, tested: DataFrame, width: int, steps: i
     distinct tested rows that tries all candidates.
     """
     steps = min(require_positive("steps", steps), width)
-    classes = sorted(BayesCounts.fit(training, width).term_lists().collect())
+    model = BayesCounts.fit(training, width)
+    labels, priors = zip(*sorted(model.priors().select("label", "log_prior").collect()), strict=True)
+    by_label = F.sort_array(F.collect_list(F.struct("label", "log_likelihood", "log_absent")))
+    lists = [by_label[term].alias(term) for term in ("log_likelihood", "log_absent")]
+    terms = materialize(model.dense_terms().groupBy("feature").agg(*lists))
     distinct_rows = materialize(labelled(tested).groupBy("label", "active").agg(F.count("*").alias("n")))
     chosen, report = [], []
     for step in range(1, steps + 1):
-        candidates = [feature for feature in range(width) if feature not in chosen]
-        trials = _try_candidates(distinct_rows, classes, chosen, candidates)
-        best = trials.orderBy(F.desc("correct"), "feature").first() or Row(feature=candidates[0], tested=0, correct=0)
+        trials = _try_candidates(distinct_rows, terms, labels, priors, chosen)
+        best = trials.orderBy(F.desc("correct"), "feature").first() or Row(feature=len(chosen), tested=0, correct=0)
         chosen.append(best.feature)
         report.append({"step": step, **best.asDict()})
     return training.sparkSession.createDataFrame(pa.Table.from_pylist(report, _STEP_FIELDS))
@@ -73,21 +78,25 @@ def _accuracy_of_each(tested: DataFrame, models: BayesCounts) -> DataFrame:
     return every_model.join(count_correct(tested, models), list(models.keys), "left").fillna(0)
 
 
-def _try_candidates(rows: DataFrame, classes: list[Row], chosen: list[int], candidates: list[int]) -> DataFrame:
-    def slot(feature: Column) -> Column:
-        return 2 * feature + F.array_contains("active", feature).cast("int")
+def _try_candidates(
+    rows: DataFrame, terms: DataFrame, labels: Sequence[float], priors: Sequence[float], chosen: list[int]
+) -> DataFrame:
+    """``tested`` and ``correct`` for each further ``feature``. ``terms`` has each feature's terms by class."""
 
-    def score_so_far(of: Column) -> Column:
-        return F.aggregate("_slots", of["log_prior"], lambda total, place: total + of["terms"][place])
+    def added(scores: Column, of: Column) -> Column:
+        term = F.when(F.array_contains("active", of["feature"]), of["log_likelihood"]).otherwise(of["log_absent"])
+        return F.zip_with(scores, term, lambda so_far, more: so_far + more)
 
-    model = literal_array([row.asDict() for row in classes], "struct<log_prior: double, terms: array<double>>")
-    started = rows.withColumn("_slots", F.explode(F.array(F.transform(literal_array(chosen, "int"), slot))))
-    started = started.withColumn("_so_far", F.transform(model, score_so_far))
-    trials = started.withColumn("feature", F.explode(literal_array(candidates, "int")))
-    trials = trials.withColumn("_slot", slot(F.col("feature")))
-    scores = {f"_score{k}": F.col("_so_far")[k] + model[k]["terms"][F.col("_slot")] for k in range(len(classes))}
+    is_chosen = F.col("feature").isin(chosen)
+    of_chosen = literal_array(terms.where(is_chosen).toArrow().to_pylist(), terms.schema.simpleString())
+    started = evaluate_once(rows, "_so_far", F.aggregate(of_chosen, literal_array(priors, "double"), added))
+    candidates = started.withColumn("feature", F.explode(F.sequence(F.lit(0), F.lit(terms.count() - 1))))
+    marked = candidates.where(~is_chosen).withColumn("_set", F.array_contains("active", F.col("feature")))
+    trials = join_lookup(marked.drop("active"), terms, ["feature"])
+    own = F.when(F.col("_set"), F.col("log_likelihood")).otherwise(F.col("log_absent"))
+    scores = {f"_score{k}": F.col("_so_far")[k] + own[k] for k in range(len(labels))}
 
     good_enough = F.greatest(*scores, F.lit(None)) - TIE_TOLERANCE
-    prediction = F.coalesce(*[F.when(F.col(score) >= good_enough, row.label) for score, row in zip(scores, classes)])
+    prediction = F.coalesce(*[F.when(F.col(score) >= good_enough, label) for score, label in zip(scores, labels)])
     correct = F.sum(F.when(prediction == F.col("label"), F.col("n")).otherwise(0))
     return trials.withColumns(scores).groupBy("feature").agg(F.sum("n").alias("tested"), correct.alias("correct"))

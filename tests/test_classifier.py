@@ -15,6 +15,7 @@ from nthwise import settings
 from nthwise.jobs import classification, evaluation, evaluation_sql
 from nthwise.ml import BernoulliNB, BernoulliNBModel, MedianBinarizer
 from nthwise.ml.explanation import telling_features
+from nthwise.plans.workspace import scratch_scope
 from tests.helpers import INF, NAN, assert_rows, column, configured, rows_of, run_sql, table
 from tests.plain_bayes import PlainBayes, has_class, usable_sheets
 
@@ -166,3 +167,21 @@ def test_forward_selection_matches_a_plain_loop(spark, hostile_dir):
         chosen.append(max(correct, key=correct.get))
         expected.append((step, chosen[-1], len(tested), correct[chosen[-1]]))
     assert rows_of(evaluation.nb_forward_selection(spark, str(hostile_dir))) == expected
+
+
+def test_setters_and_parameter_tables(spark):
+    rows = table(spark, "kind double, answers array<double>", TRAINING)
+    model = BernoulliNB().setLabelCol("kind").setFeaturesCol("answers").setNumFeatures(3).setSmoothing(1.0).fit(rows)
+    assert (model.numClasses, model.getNumFeatures()) == (2, 3)
+    assert_rows(model.pi, [(0, math.log(3 / 7)), (1, math.log(2 / 7))])
+    chances = [[4 / 5, 2 / 5, 1 / 5], [1 / 4, 2 / 4, 3 / 4]]
+    assert_rows(model.theta, [(k, j, math.log(p)) for k, row in enumerate(chances) for j, p in enumerate(row)])
+    renamed = model.setPredictionCol("guess").setScoreCol("best").setRawPredictionCol("all")
+    assert renamed.transform(rows).columns == ["kind", "answers", "all", "guess", "best"]
+
+
+def test_a_model_outlives_the_scratch_scope_it_was_fitted_in(spark, any_scale):
+    rows = table(spark, SCHEMA, TRAINING)
+    with scratch_scope():
+        model = BernoulliNB().fit(rows)
+    assert model.transform(rows).where("prediction = label").count() == len(TRAINING)

@@ -19,7 +19,11 @@ def sql_of(job) -> str | None:
 
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
-PLANS_FOR_LARGE_INPUTS = {settings.WHOLE_GROUP_ROWS.key: 20, settings.MAX_BROADCAST_BYTES.key: 300}
+PLANS_FOR_LARGE_INPUTS = {
+    settings.WHOLE_GROUP_ROWS.key: 20,
+    settings.MAX_BROADCAST_BYTES.key: 300,
+    settings.MAX_INLINE_WEIGHTS.key: 0,
+}
 
 
 @pytest.fixture(scope="module", params=["sample", "hostile"])

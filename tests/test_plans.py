@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 from nthwise import rank_statistics, rank_statistics_by_key, settings
 from nthwise.ml import BernoulliNB
+from nthwise.ml.bayes import BayesCounts
+from nthwise.ml.scoring import with_prediction
 from nthwise.operators.ordering import sorted_positions, value_spans
+from nthwise.operators.ranks import leaderboards
+from nthwise.operators.sketches import estimate_medians_by_key
 from nthwise.operators.targets import Targets
 from nthwise.plans.search import with_bisection
+from nthwise.plans.sizing import measured_bytes
 from nthwise.plans.skew import attach, find_hot_keys, in_ranges, join_lookup
 from nthwise.plans.slicing import is_tied, slice_groups
 from nthwise.plans.workspace import materialize, scratch_scope, shared_folder
@@ -94,8 +99,8 @@ def test_bisection_counts_the_leading_indexes(spark, size):
 
 def test_ranking_reads_only_its_columns_and_stays_in_the_jvm(spark, data_root, any_scale):
     animals = spark.read.parquet(str(data_root / "sf0.001" / "animals.parquet"))
-    plan = plan_of(rank_statistics(animals, [8, 300], ["weight_kg", "temper"], num_partitions=5))
-    assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<weight_kg:double,temper:double>"}
+    plan = plan_of(rank_statistics(animals, [8, 300], ["weight_kg", "softness"], num_partitions=5))
+    assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<weight_kg:double,softness:double>"}
     assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == ["5"]
     assert not re.search("Python|SinglePartition|NestedLoop|Cartesian", plan)
 
@@ -118,8 +123,51 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = Mock(**{"sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_local_session_without_a_folder_is_left_unchanged(spark):
+    local = Mock(**{"sparkContext.master": "local[2]", "sparkContext.getCheckpointDir.return_value": None})
+    local.conf.get.return_value = None
+    assert Path(urlparse(shared_folder(local)).path).is_dir()
+    local.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_a_table_of_few_but_wide_rows_is_not_broadcast(spark):
+    wide = spark.range(10).select("id", F.array_repeat(F.struct(F.repeat(F.lit("é"), 50)), 100).alias("list"))
+    assert 100_000 < measured_bytes(wide) < 120_000
+    for limit, join in ((120_000, "BroadcastHashJoin"), (100_000, "SortMergeJoin")):
+        with configured(spark, {settings.MAX_BROADCAST_BYTES.key: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+            assert join in plan_of(join_lookup(spark.range(5), wide, ["id"]))
+
+
+def test_repeated_columns_are_counted_once_and_only_the_others_are_sliced(spark, tmp_path):
+    spark.range(200_000).selectExpr("id % 10 AS few", "id * 2 AS many").write.parquet(str(tmp_path / "rows"))
+    found = rank_statistics(spark.read.parquet(str(tmp_path / "rows")), [20_001], with_spans=True)
+    assert_rows(found, [(0, "few", 20_001, 1, 20_001, 40_000), (1, "many", 20_001, 40_000, 20_001, 20_001)])
+    schemas = set(re.findall(r"ReadSchema: (\S+)", plan_of(found)))
+    assert schemas == {"struct<many:bigint>", "struct<col_index:int,value:double,n:bigint>"}
+
+
+def test_any_number_of_places_can_be_kept(spark, any_scale):
+    rows = spark.range(4000).selectExpr("id", "int(id < 10) AS key", "id DIV 2 AS v")
+    deep = [(0, rank, 3998 - (rank - 1) // 2 * 2 + (rank - 1) % 2) for rank in range(1, 1501)]
+    shallow = [(1, rank, number) for rank, number in enumerate([8, 9, 6, 7, 4, 5, 2, 3, 0, 1], 1)]
+    assert_rows(leaderboards(rows, "key", "id", ["v"], places=1500).select("key", "rank", "id"), deep + shallow)
+
+
+def test_the_sketches_of_a_hot_key_are_merged_in_two_levels(skewed):
+    medians = estimate_medians_by_key(skewed, "key", "value")
+    assert re.search(r"hashpartitioning\(key#\w+, _lane", plan_of(medians))
+    assert_rows(medians.where("key = 0"), [(0, 600_000, 450_000.5)])
+
+
+def test_a_wide_model_of_many_classes_scores_without_a_shuffle(spark):
+    examples = table(spark, "label double, active array<int>", [(label, [label << 24]) for label in range(40)])
+    predicted = with_prediction(examples, BayesCounts.fit(examples, 1 << 30))
+    assert "Exchange" not in plan_of(predicted) and predicted.where("prediction = label").count() == 40

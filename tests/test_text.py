@@ -1,3 +1,5 @@
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Tokenizer
 from pyspark.sql import functions as F
@@ -42,7 +44,34 @@ def test_hashed_counts(spark):
 
 def test_a_saved_chain_classifies_new_raw_text(spark, tmp_path):
     headlines = [("Sleepy otter", 0), ("otter pup", 0), ("loud parrot", 2), ("Parrot chick", 2), (None, 1), ("x", None)]
-    text_classifier("name", "kind").fit(table(spark, "name string, kind int", headlines)).save(str(tmp_path / "chain"))
+    chain = text_classifier("name", "kind", handle_invalid="skip")
+    chain.fit(table(spark, "name string, kind int", headlines)).save(str(tmp_path / "chain"))
     new_rows = table(spark, "name string", [("OTTER otter",), ("green parrot",), (None,)])
     predicted = PipelineModel.load(str(tmp_path / "chain")).transform(new_rows)
     assert_rows(predicted.select("name", "prediction"), [("OTTER otter", 0), ("green parrot", 2), (None, None)])
+
+
+def test_tokens_do_not_follow_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        texts = column(spark, ["BIG IBIS é"], "string")
+        tokens = TextTokenizer().setInputCol("v").setOutputCol("tokens").transform(texts).select("tokens")
+        assert texts.select(F.lower("v")).first()[0] == "bıg ıbıs é"
+        assert tokens.first()[0] == ["big", "ibis", "é"] and tokens.dtypes == [("tokens", "array<string>")]
+    finally:
+        locales.setDefault(before)
+
+
+def test_a_high_label_fails_the_fit_or_trains_but_is_never_dropped(spark):
+    rows = table(spark, "name string, kind int", [("otter", 0), ("otter pup", 0), ("parrot", 100), ("a parrot", 100)])
+    with pytest.raises(PySparkException, match="bad_label"):
+        text_classifier("name", "kind").fit(rows)
+    predicted = text_classifier("name", "kind", max_label=100).fit(rows).transform(rows)
+    assert_rows(predicted.select("kind", "prediction"), [(0, 0), (100, 100)] * 2)
+
+
+def test_the_hasher_has_setters(spark):
+    hasher = TermHasher().setInputCol("v").setOutputCol("terms").setNumFeatures(1).setBinary(True)
+    assert hasher.transform(column(spark, [["a", "b"]], "array<string>")).first().terms.toArray().tolist() == [1]
