@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nthwise.aliases import Aliases
 from nthwise.arguments import Names, as_names
+from nthwise.functions.columns import named
 from nthwise.operators.cells import keyed_values
 from nthwise.operators.percentiles import RANGE_AND_MEDIAN, summarize
-from nthwise.sources.store import TableStore, partitions_of
+from nthwise.plans.workspace import materialize, scratch_scope
+from nthwise.sources.store import TableStore
 
 
 class CorrectedTable:
@@ -26,27 +29,24 @@ class CorrectedTable:
         """Store the rows whose id is new. Rows with the same id must be copies."""
         unfixed = rows.withColumn("fix_id", F.lit(None).cast("long"))
         with self.store.transaction():
-            self.store.append_new("current", unfixed, self.id_column, self.store.bucket_of([self.id_column]))
+            if "current" in self.store:
+                stored = self.store.read_matching("current", rows.select(self.id_column))
+                unfixed = unfixed.join(stored, self.id_column, "anti").select(*map(named, stored.columns))
+            self.store.upsert("current", unfixed.distinct(), [self.id_column])
 
     def apply(self, fixes: DataFrame) -> None:
         """Merge fixes that have a ``fix_id``, a row's id and its new value, or null to withdraw it.
 
         The highest ``fix_id`` wins, whatever the order of arrival. Fixes of unknown rows change nothing.
-        Only the buckets that hold a fixed id are rewritten.
+        Only the rows that change are written.
         """
-        latest = fixes.groupBy(self.id_column).agg(
-            F.max("fix_id").alias("_fix_id"), F.max_by(self.value, "fix_id").alias("_value")
-        )
-        newer = F.isnotnull("_fix_id") & (F.isnull("fix_id") | (F.col("_fix_id") > F.col("fix_id")))
-        fixed = {
-            self.value: F.when(newer, F.col("_value")).otherwise(F.col(self.value)),
-            "fix_id": F.greatest("fix_id", "_fix_id"),
-        }
-        with self.store.transaction():
-            bucket = self.store.bucket_of([self.id_column])
-            stored = self.store.read("current", partitions_of(fixes, bucket))
-            merged = stored.join(latest, self.id_column, "left").withColumns(fixed)
-            self.store.replace("current", merged.select(*stored.columns), bucket)
+        newest = [F.max("fix_id").alias("_fix_id"), F.max_by(self.value, "fix_id").alias("_value")]
+        with scratch_scope(), self.store.transaction():
+            latest = materialize(fixes.groupBy(self.id_column).agg(*newest))
+            stored = self.store.read_matching("current", latest.select(self.id_column))
+            newer = stored.join(latest, self.id_column).where("fix_id IS NULL OR _fix_id > fix_id")
+            fixed = newer.withColumns({self.value: F.col("_value"), "fix_id": F.col("_fix_id")})
+            self.store.upsert("current", fixed.to(stored.schema), [self.id_column])
 
     def current(self) -> DataFrame:
         """All stored rows as they now stand."""
@@ -54,6 +54,8 @@ class CorrectedTable:
 
     def statistics(self, keys: Names) -> DataFrame:
         """Per key: its ``n`` current values, the ``n_fixed`` that come from a fix, their range and median."""
-        flagged = self.current().withColumn("n_fixed", F.isnotnull("fix_id").cast("int"))
-        pairs = keyed_values(flagged, keys, self.value, keep="n_fixed")
-        return summarize(pairs, as_names(keys), RANGE_AND_MEDIAN, totals=["n_fixed"])
+        aliases = Aliases(as_names(keys))
+        keys = aliases.of(as_names(keys))
+        flagged = aliases.hide(self.current()).withColumn("n_fixed", F.isnotnull("fix_id").cast("int"))
+        pairs = materialize(keyed_values(flagged, keys, self.value, keep="n_fixed"))
+        return aliases.restore(summarize(pairs, keys, RANGE_AND_MEDIAN, totals=["n_fixed"]))

@@ -7,42 +7,46 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nthwise.aliases import Aliases
 from nthwise.arguments import Names, as_names
 from nthwise.operators.cells import keyed_values
 from nthwise.operators.ranks import rank_statistics_by_key
 from nthwise.plans.skew import join_lookup
-from nthwise.plans.workspace import materialize
 from nthwise.sources.store import TableStore
 
 
 class CountStore:
-    """Total counts per key and value, committed together with the ledger of the batches merged into them."""
+    """Total counts per key and value, committed together with the ledger of the batches merged into them.
+
+    A load writes only its own counts. Reading adds them to the earlier ones, and so does the store now and then.
+    """
 
     def __init__(self, store: TableStore, keys: Names):
         self.store = store
         self.keys = as_names(keys)
+        self._aliases = Aliases(self.keys)
+        self._cell = [*self._aliases.of(self.keys), "value"]
 
     def merge(self, load: DataFrame, *, batch: str, value: str, weight: str) -> None:
         """Add a load's counted values. A batch must lie within one load; one merged before is ignored."""
-        pairs = keyed_values(load, self.keys, value, weight=weight, keep=batch)
-        cell = [*self.keys, "value"]
-
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*cell).agg(F.sum("n").alias("n"), F.sum("batches").alias("batches"))
-
+        pairs = keyed_values(self._aliases.hide(load), self._cell[:-1], value, weight=weight, keep=batch)
         with self.store.transaction():
             offered = load.select(batch)
             new_batches = self.store.append_new("merged_batches", offered, batch, self.store.bucket_of([batch]))
             if "counts" in self.store and new_batches.isEmpty():
                 return
-            per_batch = join_lookup(pairs, new_batches, [batch]).groupBy(*cell, batch).agg(F.sum("n").alias("n"))
-            additions = materialize(per_batch.select(*cell, "n", F.lit(1).cast("long").alias("batches")))
-            self.store.merge("counts", additions, self.store.bucket_of(cell), add_up)
+            per_batch = join_lookup(pairs, new_batches, [batch]).groupBy(*self._cell, batch).agg(F.sum("n").alias("n"))
+            additions = self._added_up(per_batch.withColumn("batches", F.lit(1)))
+            self.store.append("counts", additions, self.store.bucket_of(self._cell), self._added_up)
 
     def counts(self) -> DataFrame:
         """The keys, ``value``, its total count ``n`` and the number of ``batches`` that added to it."""
-        return self.store.read("counts")
+        return self._aliases.restore(self._added_up(self.store.read("counts")))
 
     def rank_statistics(self, ranks: Iterable[int], *, descending: bool = False) -> DataFrame:
         """The value at each rank for each key, over everything merged so far."""
-        return rank_statistics_by_key(self.counts(), self.keys, "value", ranks, weight="n", descending=descending)
+        counts = self._aliases.restore(self.store.read("counts"))
+        return rank_statistics_by_key(counts, self.keys, "value", ranks, weight="n", descending=descending)
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._cell).agg(F.sum("n").alias("n"), F.sum("batches").alias("batches"))

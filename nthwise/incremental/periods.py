@@ -8,20 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nthwise.aliases import Aliases
 from nthwise.arguments import Names, as_names
 from nthwise.functions.times import utc_day
 from nthwise.operators.cells import keyed_values
 from nthwise.operators.percentiles import summarize
 from nthwise.plans.skew import attach
 from nthwise.plans.workspace import pin
-from nthwise.sources.store import TableStore, partitions_of
+from nthwise.sources.store import TableStore, partitions_of, without_stored
 
 
 class PeriodReport:
     """Percentiles per key and period, where ``period`` names a column of dates or of period starts.
 
     An exact percentile can't be updated from its old value, so the values are stored too, once per id.
-    Both tables are stored by day, and a load reads and rewrites only the days that it brings news for.
+    They lie by day and in order of their periods, and a load reads only the periods that it has rows for. The report
+    is stored by day too, and only days with news are rewritten.
     """
 
     def __init__(
@@ -48,23 +50,37 @@ class PeriodReport:
 
     def update(self, rows: DataFrame) -> None:
         """The work of :meth:`load`, within the caller's transaction. Rows with the same id must be copies."""
-        day = self._day(rows)
-        pairs = keyed_values(rows, self.groups, self.value, keep=self.id_column)
-        new = self.store.append_new("values", pairs, self.id_column, day)
-        # The calendar bounds the number of periods, however many rows there are.
-        changed = pin(new.select(self.period).distinct())
-        days = partitions_of(changed, day)
-
-        values = attach(self.store.read("values", days), changed, [self.period], "semi")
-        revised = summarize(values, self.groups, self.percents)
+        day, aliases = self._day(rows), Aliases(self.groups[:-1])
+        groups = aliases.of(self.groups)
+        pairs = keyed_values(aliases.hide(rows), groups, self.value, keep=self.id_column)
+        # Spark's Parquet files keep no statistics of timestamps, so periods are looked up by their number.
+        pairs = pairs.withColumn("_period", (F.unix_date if self._is_daily(rows) else F.unix_micros)(self.period))
+        new = pairs.distinct()
+        if "values" in self.store:
+            new = without_stored(new, self._values_in(self._periods_of(pairs)), pairs.select(self.id_column))
+        changed = self._periods_of(self.store.append("values", new, day, order=["_period"]))
+
+        revised = aliases.restore(summarize(self._values_in(changed), groups, self.percents))
         if "report" in self.store:
-            revised = revised.unionByName(attach(self.store.read("report", days), changed, [self.period], "anti"))
+            standing = self.store.read("report", partitions_of(changed, day))
+            revised = revised.unionByName(attach(standing, changed.select(self.period), [self.period], "anti"))
         self.store.replace("report", revised, day)
 
     def report(self) -> DataFrame:
         """The keys, the period, its number of values ``n`` and the named percentiles."""
         return self.store.read("report")
 
+    def _periods_of(self, rows: DataFrame) -> DataFrame:
+        """The periods that rows fall into. The calendar bounds their number, however many rows there are."""
+        return pin(rows.select(self.period, "_period").distinct())
+
+    def _values_in(self, periods: DataFrame) -> DataFrame:
+        listed = periods.select("_period", self._day(periods).cast("string")).collect()
+        values = self.store.read("values", sorted({day for _, day in listed}))
+        return values.where(F.col("_period").isin([number for number, _ in listed]))
+
+    def _is_daily(self, rows: DataFrame) -> bool:
+        return isinstance(rows.schema[self.period].dataType, T.DateType)
+
     def _day(self, rows: DataFrame) -> Column:
-        period = F.col(self.period)
-        return period if isinstance(rows.schema[self.period].dataType, T.DateType) else utc_day(period)
+        return F.col(self.period) if self._is_daily(rows) else utc_day(F.col(self.period))

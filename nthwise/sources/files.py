@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,11 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The location of a percent-encoded URI, as ``DataFrame.inputFiles`` gives them."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -25,6 +32,13 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark's readers hide."""
         if not self.exists():
@@ -33,9 +47,14 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
+        return self.read_end(self.size()).decode()
+
+    def read_end(self, length: int) -> bytes:
+        """The last ``length`` bytes of this file, or all of a shorter one."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(max(self.size() - length, 0))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -51,7 +70,10 @@ class Location:
         self._fs.setTimes(self._path, epoch_millis, -1)
 
     def publish_as(self, target: Location) -> None:
-        """Give this file or folder its final name in one step; that name must be free."""
+        """Give this file or folder its final name in one step; that name must be free.
+
+        Only where renaming is atomic and exclusive, as on HDFS, does this also settle a race between two writers.
+        """
         self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(target.path)

@@ -7,16 +7,21 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nthwise.arguments import require_positive
+from nthwise.functions.columns import named
+from nthwise.plans.sizing import broadcast_if_small
 from nthwise.sources.files import Location
 
 Combine = Callable[[DataFrame], DataFrame]
 
 _MOST_FOLDERS = 16
+_VERSION = "_version"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -28,13 +33,14 @@ class TableStore:
     the state before it, so a job that stops midway leaves the store whole. It never deletes; see
     :meth:`superseded_folders`.
 
-    A ``partition`` is a date or integer computed from a row, such as a day or :meth:`bucket_of`.
+    A ``partition`` is a date or integer computed from a row, such as a day or :meth:`bucket_of`. The number
+    of ``buckets`` is fixed by the first commit.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
         self._root = Location(spark, path)
-        self._state = {"version": 0, "batch": -1, "buckets": spark.sparkContext.defaultParallelism, "tables": {}}
+        self._state = {"version": 0, "batch": -1, "buckets": require_positive("buckets", buckets), "tables": {}}
         commits = (self._root / "commits").names()
         if commits:
             self._state = json.loads((self._root / f"commits/{commits[-1]}").read_text())
@@ -58,8 +64,14 @@ class TableStore:
 
     def refresh(self) -> None:
         """Catch up with what has been committed since the store was opened."""
-        while (commit := self._commit_file(self.version + 1)).exists():
-            self._state = json.loads(commit.read_text())
+        while self._commit_file(self.version + 1).exists():
+            self._state = self.as_of(self.version + 1)._state
+
+    def as_of(self, version: int) -> TableStore:
+        """A view of the store as one of its commits left it."""
+        view = copy.copy(self)
+        view._state = json.loads(self._commit_file(version).read_text())
+        return view
 
     @contextmanager
     def transaction(self, batch: int | None = None) -> Iterator[None]:
@@ -78,40 +90,58 @@ class TableStore:
             raise
 
     def bucket_of(self, keys: Sequence[str]) -> Column:
-        """A partition by hash. The number of buckets is the cluster's core count when the store is created."""
-        return F.pmod(F.xxhash64(*keys), F.lit(self._state["buckets"]))
+        """A partition by hash. It is that of the keys' text, so that a whole number may have any width."""
+        return F.pmod(F.xxhash64(*[named(key).cast("string") for key in keys]), F.lit(self._state["buckets"]))
 
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table's current rows, or those of some partitions."""
-        if table not in self:
-            raise LookupError(f"the store at {self.path} has no table {table!r} yet")
-        entry = self._state["tables"][table]
-        wanted = entry["partitions"] if partitions is None else partitions
-        folders = [folder for name in wanted for folder in entry["partitions"].get(name, [])]
-        return self._read_folders(folders, T.StructType.fromJson(entry["schema"]))
+        return self._read(table, partitions, lambda rows: rows)
+
+    def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of the stored ``keys``, from a table in buckets of those columns."""
+        wanted = broadcast_if_small(keys)
+        buckets = partitions_of(keys, self.bucket_of(keys.columns))
+        return self._read(table, buckets, lambda rows: _joined(rows, wanted, "semi"))
 
     def replace(self, table: str, rows: DataFrame, partition: Column) -> DataFrame:
         """Replace the partitions that ``rows`` has rows for, and return those rows as stored."""
         return self._write(table, rows, partition, keep_stored=False)
 
-    def append(self, table: str, rows: DataFrame, partition: Column, combine: Combine | None = None) -> DataFrame:
+    def append(
+        self, table: str, rows: DataFrame, partition: Column, combine: Combine | None = None, order: Sequence[str] = ()
+    ) -> DataFrame:
         """Add rows to their partitions, and return them as stored.
 
-        A partition that many appends have scattered is rewritten in one piece, through ``combine`` if given.
+        Files are sorted by the ``order`` columns, so that a filter on those skips most of each. Once many appends
+        have scattered a partition, its newer and smaller folders are rewritten as one, through ``combine`` if given.
         """
-        written = self._write(table, rows, partition, keep_stored=True)
-        partitions = self._state["tables"][table]["partitions"]
-        if scattered := [name for name, folders in partitions.items() if len(folders) > _MOST_FOLDERS]:
-            gathered = self.read(table, scattered)
-            self.replace(table, combine(gathered) if combine else gathered, partition)
+        written = self._write(table, rows, partition, keep_stored=True, order=order)
+        gathered = []
+        for folders in self._state["tables"][table]["partitions"].values():
+            if len(folders) > _MOST_FOLDERS:
+                settled = self._settled(folders)
+                gathered += folders[settled:]
+                del folders[settled:]
+        if gathered:
+            scattered = self._read_folders(gathered, rows.schema)
+            self._write(table, combine(scattered) if combine else scattered, partition, keep_stored=True, order=order)
         return written
 
     def append_new(self, table: str, rows: DataFrame, id_column: str, partition: Column) -> DataFrame:
         """Like :meth:`append`, but once per id. Rows with the same id must be copies, so they share a partition."""
         new = rows.distinct()
         if table in self:
-            new = new.join(self.read(table, partitions_of(rows, partition)), id_column, "anti")
-        return self.append(table, new.select(*rows.columns), partition)
+            new = without_stored(new, self.read(table, partitions_of(rows, partition)), rows.select(named(id_column)))
+        return self.append(table, new, partition)
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Let ``rows`` take the place of all stored rows with the same non-null keys, once in a transaction.
+
+        Only these rows are written. They hide the older ones on reading, until both are gathered into one folder.
+        """
+        versioned = rows.withColumn(_VERSION, F.lit(self.version + 1))
+        self.append(table, versioned, self.bucket_of(keys), lambda scattered: _newest(scattered, keys), keys)
+        self._state["tables"][table]["keys"] = list(keys)
 
     def merge(self, table: str, rows: DataFrame, partition: Column, combine: Combine) -> DataFrame:
         """Replace the partitions that ``rows`` touches by ``combine`` of their stored rows and ``rows`` together."""
@@ -132,11 +162,33 @@ class TableStore:
             found = [f"{parent}/{name}" for parent in found for name in (self._root / parent).names()]
         return [f"{self.path}/{folder}" for folder in found if folder not in current]
 
-    def _write(self, table: str, rows: DataFrame, partition: Column, keep_stored: bool) -> DataFrame:
+    def _read(self, table: str, partitions: Iterable[str] | None, narrow: Combine) -> DataFrame:
+        if table not in self:
+            raise LookupError(f"the store at {self.path} has no table {table!r} yet")
+        entry = self._state["tables"][table]
+        schema, stored = T.StructType.fromJson(entry["schema"]), entry["partitions"]
+        listed = [stored.get(name, []) for name in (stored if partitions is None else partitions)]
+        if "keys" not in entry or all(len(folders) < 2 for folders in listed):
+            return narrow(self._read_folders(chain(*listed), schema)).drop(_VERSION)
+        # The oldest folder of a partition has each key once and is by far the largest, so it is only filtered.
+        oldest = self._read_folders(chain(*[folders[:1] for folders in listed]), schema)
+        changes = self._read_folders(chain(*[folders[1:] for folders in listed]), schema)
+        unchanged = _joined(narrow(oldest), broadcast_if_small(changes.select(*map(named, entry["keys"]))), "anti")
+        return unchanged.union(_newest(narrow(changes), entry["keys"])).drop(_VERSION)
+
+    def _settled(self, folders: Sequence[str]) -> int:
+        """How many of the oldest folders stay: those that are larger than all newer ones together."""
+        sizes = [(self._root / folder).size() for folder in folders]
+        return len(list(takewhile(lambda age: sizes[age] > sum(sizes[age + 1 :]), range(_MOST_FOLDERS // 2))))
+
+    def _write(
+        self, table: str, rows: DataFrame, partition: Column, keep_stored: bool, order: Sequence[str] = ()
+    ) -> DataFrame:
         folder = f"data/{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         # Rebalancing gives a small partition one file and shares a large one among many tasks.
         parted = rows.withColumn("part", partition).hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        in_order = parted.sortWithinPartitions("part", *map(named, order))
+        in_order.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in (self._root / folder).names()}
 
         entry = self._state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "partitions": {}})
@@ -155,3 +207,17 @@ class TableStore:
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that rows fall into. Days and buckets are few, however many rows there are."""
     return [_NULL_PARTITION if name is None else str(name) for (name,) in rows.select(partition).distinct().collect()]
+
+
+def without_stored(rows: DataFrame, stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in ``stored``. If their ``ids`` are few, the stored ones are not shuffled."""
+    return _joined(rows, _joined(stored.select(*map(named, ids.columns)), broadcast_if_small(ids), "semi"), "anti")
+
+
+def _joined(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, keys.columns, how).select(*map(named, rows.columns))
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*map(named, keys)).orderBy(F.desc(_VERSION)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -45,6 +45,15 @@ def configured(spark, options: dict):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows come out of the files, before any exact filter, when these rows are computed."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        fresh = rows.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(place).metrics().apply("numOutputRows").value() for place in range(leaves.size()))
+
+
 def stopping_before_commit(version: int | None = None):
     """Stops a job when all of a transaction's data is written, but before it is committed."""
     return _stopping(version, after=False)

@@ -1,11 +1,13 @@
-from datetime import date
+from datetime import UTC, date, datetime
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from nthwise.incremental import CorrectedTable, CountStore, PeriodReport
+from nthwise.incremental import CorrectedTable, CountStore, PeriodReport, periods
 from nthwise.sources.store import TableStore
-from tests.helpers import assert_rows, stopping_before_commit, table
+from tests.helpers import assert_rows, rows_scanned, stopping_before_commit, table
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
@@ -100,3 +102,46 @@ def test_a_load_rewrites_only_the_days_it_brings_news_for(spark, tmp_path):
     assert [str(TUESDAY) in file for file in before & after] == [True]
     assert load(*late) == after
     assert_rows(daily().report(), [(MONDAY, 3, 2.0), (TUESDAY, 1, 7.0)])
+
+
+def stored_files(folder) -> dict:
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+
+def test_a_small_load_writes_only_its_own_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), buckets=3)
+    counts, corrected = CountStore(store, "key"), CorrectedTable(store, "id", "v")
+    rows = spark.range(10_000).selectExpr("id", "0 AS key", "double(id) AS v", "1 AS copies", "1 AS upload")
+    counts.merge(rows, batch="upload", value="v", weight="copies")
+    corrected.insert(rows)
+    before = {name: stored_files(tmp_path / "data" / name) for name in ("counts", "current")}
+
+    few = rows.where("id < 20")
+    counts.merge(few.withColumn("upload", F.lit(2)), batch="upload", value="v", weight="copies")
+    corrected.apply(few.selectExpr("id AS fix_id", "id", "-1.0D AS v"))
+    for name, files in before.items():
+        assert len(files) == 3 and sum(stored_files(tmp_path / "data" / name).values()) == 10_020
+    assert store.superseded_folders() == []
+    assert_rows(counts.counts().groupBy("n", "batches").count(), [(1, 1, 9980), (2, 2, 20)])
+    assert_rows(corrected.current().groupBy(F.col("v") < 0).count(), [(False, 9980), (True, 20)])
+
+
+def test_many_small_upserts_are_gathered_without_rewriting_the_large_first_one(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), buckets=1)
+    for number in range(18):
+        with store.transaction():
+            store.upsert("rows", spark.range(2 if number else 50_000).withColumn("v", F.lit(number)), ["id"])
+    assert_rows(store.read("rows").groupBy("v").count(), [(0, 49_998), (17, 2)])
+    assert len(store.read("rows").inputFiles()) == 3
+    assert not any("/0000000001-" in folder for folder in store.superseded_folders())
+
+
+def test_a_late_value_makes_a_report_read_only_its_hour(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    hourly = PeriodReport(store, id_column="id", period="hour", value="v", percents={"highest": 100})
+    rows = spark.range(480_001).selectExpr("id", "timestamp_seconds(id % 24 * 3600) AS hour", "double(id) AS v")
+    hourly.load(rows.where("id < 480000"))
+    with patch.object(periods, "summarize", wraps=periods.summarize) as revised:
+        hourly.load(table(spark, rows.schema.toDDL(), [(480_000, datetime(1970, 1, 1, tzinfo=UTC), 1e9)]))
+    assert 20_000 < rows_scanned(revised.call_args.args[0]) < 50_000
+    assert_rows(hourly.report().where("n != 20000").select("n", "highest"), [(20_001, 1e9)])
