@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nthwise.incremental import PeriodReport
 from nthwise.jobs.inputs import (
+    HIGHEST_CLASS,
     READINGS_SCHEMA,
     TRAIT_SHEETS_SCHEMA,
     TRAIT_WIDTH,
@@ -17,17 +18,17 @@ from nthwise.jobs.inputs import (
     with_periods,
 )
 from nthwise.ml.bayes import BayesCounts
-from nthwise.ml.examples import as_examples
+from nthwise.ml.examples import as_examples, void_labels_above
 from nthwise.operators.cells import finite_values, keyed_values
 from nthwise.operators.percentiles import RANGE_AND_MEDIAN, summarize
 from nthwise.plans.skew import join_lookup
 from nthwise.plans.workspace import materialize
 from nthwise.sources.store import TableStore
-from nthwise.sources.tables import read_declared, read_table, table_path
+from nthwise.sources.tables import read_table, table_path
 from nthwise.streaming import classification
 from nthwise.streaming.batches import run_available
 from nthwise.streaming.ranks import alert_above, track_periods, track_ranks, track_top_values
-from nthwise.streaming.replay import PacedReplay, replay_table
+from nthwise.streaming.replay import replay_table
 
 
 def stream_rank_statistics(
@@ -101,29 +102,21 @@ def stream_nb_scoring(spark: SparkSession, data_dir: str, *, batches: int = 3, o
 
 
 def stream_scoring_with_refits(
-    spark: SparkSession, data_dir: str, *, deliveries: int = 4, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = 8, out_dir: str | None = None
 ) -> DataFrame:
-    """Each trait sheet's prediction and model version, from a scorer that runs beside a continuous trainer."""
+    """Each trait sheet's prediction and model version, from a scorer that runs beside a continuous trainer.
+
+    Neither waits for the other. Sheets that are scored before the first model is ready get no prediction.
+    """
     folder = output_folder(spark, out_dir, "stream_scoring_with_refits")
     registry, store = TableStore(spark, f"{folder}/models"), TableStore(spark, f"{folder}/scored")
-    sheets = read_declared(spark, table_path(data_dir, "trait_sheets"), TRAIT_SHEETS_SCHEMA)
-    replay = PacedReplay(sheets, "received_at", f"{folder}/replay", deliveries)
-    examples = as_examples(replay.stream, TRAIT_WIDTH, keep=["sheet_id", "received_at"])
-
-    with ExitStack() as running:
-        queries = []
-        # The trainer starts first, so that the scorer finds a model of the first delivery.
-        for writer in (
-            classification.train_continuously(examples, registry, TRAIT_WIDTH),
-            classification.score_with_latest_model(examples, store, registry.path, "received_at"),
-        ):
-            queries.append(writer.start())
-            running.callback(queries[-1].stop)
-            queries[-1].processAllAvailable()
-        while replay.deliver_next():
-            for query in queries:
-                query.processAllAvailable()
-    return store.read("predictions").select("sheet_id", "received_at", "label", "prediction", "score", "model_version")
+    examples = _sheets(store, data_dir, batches)
+    run_available(
+        classification.train_continuously(examples, registry, TRAIT_WIDTH),
+        classification.score_with_latest_model(examples, store, registry.path, "received_at", also_trains=True),
+    )
+    label = F.col("given_label").alias("label")
+    return store.read("predictions").select("sheet_id", "received_at", label, "prediction", "score", "model_version")
 
 
 def _readings(store: TableStore, data_dir: str, batches: int) -> DataFrame:
@@ -132,7 +125,8 @@ def _readings(store: TableStore, data_dir: str, batches: int) -> DataFrame:
 
 def _sheets(store: TableStore, data_dir: str, batches: int) -> DataFrame:
     sheets = _replay(store, table_path(data_dir, "trait_sheets"), TRAIT_SHEETS_SCHEMA, batches)
-    return as_examples(sheets, TRAIT_WIDTH, keep=["sheet_id", "received_at"])
+    checked = void_labels_above(sheets.withColumn("given_label", F.col("label")), HIGHEST_CLASS)
+    return as_examples(checked, TRAIT_WIDTH, keep=["sheet_id", "received_at", "given_label"])
 
 
 def _replay(store: TableStore, path: str, schema: str, batches: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,6 +31,12 @@ def into_store(stream: DataFrame, store: TableStore, update: Callable[[DataFrame
     return stream.writeStream.option("checkpointLocation", f"{store.path}/checkpoint").foreachBatch(apply)
 
 
-def run_available(writer: DataStreamWriter) -> None:
-    """Process all input that has arrived, batch by batch, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run_available(*writers: DataStreamWriter) -> None:
+    """Let queries, side by side, process all input that has arrived, and stop. None outlives a failure."""
+    with ExitStack() as running:
+        queries = []
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+            running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()

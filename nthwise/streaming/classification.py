@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nthwise.functions.times import utc_day
 from nthwise.ml.bayes import BayesCounts, add_up, count_features
-from nthwise.ml.scoring import with_prediction
+from nthwise.ml.scoring import Scorer, scorer_of, with_prediction
 from nthwise.sources.store import TableStore
 from nthwise.streaming.batches import into_store
 
@@ -25,9 +27,7 @@ def save_model(registry: TableStore, model: BayesCounts) -> None:
 def latest_model(registry: TableStore) -> BayesCounts:
     """The newest model in a registry; ``registry.version`` is then its version."""
     registry.refresh()
-    stored = registry.read("model")
-    width, smoothing = stored.select("width", "smoothing").first() or (0, 1.0)
-    return BayesCounts(stored.drop("width", "smoothing"), width, smoothing)
+    return _stored_model(registry)
 
 
 def train_continuously(
@@ -52,13 +52,14 @@ def score_stream(examples: DataFrame, store: TableStore, model: BayesCounts, arr
 
     Those are, per UTC ``day`` of arrival and ``prediction``, the ``n`` rows and the ``agreeing`` labels.
     """
+    scorer = scorer_of(model, lasting=True)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "prediction").agg(F.sum("n").alias("n"), F.sum("agreeing").alias("agreeing"))
 
     def update(batch: DataFrame) -> None:
         day = utc_day(F.col(arrival))
-        counts = store.append("predictions", batch, day).select(
+        counts = store.append("predictions", _predicted(batch, scorer), day).select(
             day.alias("day"),
             F.coalesce("prediction", F.lit(UNCLASSIFIED)).alias("prediction"),
             F.lit(1).cast("long").alias("n"),
@@ -66,22 +67,45 @@ def score_stream(examples: DataFrame, store: TableStore, model: BayesCounts, arr
         )
         store.merge("daily_counts", counts, F.trunc("day", "month"), add_up)
 
-    return into_store(with_prediction(examples, model).drop("active", "scores"), store, update)
+    return into_store(examples, store, update)
 
 
 def score_with_latest_model(
-    examples: DataFrame, store: TableStore, registry_path: str, arrival: str
+    examples: DataFrame, store: TableStore, registry_path: str, arrival: str, *, also_trains: bool = False
 ) -> DataStreamWriter:
     """Append each example's ``prediction``, ``score`` and ``model_version`` to the table ``predictions``.
 
-    Each micro-batch uses the newest model in the registry, which must already hold one. Training is a
-    query of its own and publishes atomically, so scoring never waits for it or sees half a model.
+    Each micro-batch uses the newest model in the registry, which is loaded once per version. Training is a query
+    of its own and publishes atomically, so scoring never waits for it or sees half a model. Until there is one,
+    predictions are null and their version is 0.
+
+    If the stream ``also_trains`` the registry in the same batches, a batch uses no model that has seen it, even
+    when the trainer is ahead.
     """
     registry = TableStore(store.spark, registry_path)
 
+    @lru_cache(maxsize=1)
+    def scorer_at(version: int) -> Scorer:
+        return scorer_of(_stored_model(registry.as_of(version)), lasting=True)
+
     def update(batch: DataFrame) -> None:
-        predicted = with_prediction(batch, latest_model(registry)).drop("active", "scores")
-        versioned = predicted.withColumn("model_version", F.lit(registry.version))
-        store.append("predictions", versioned, utc_day(F.col(arrival)))
+        registry.refresh()
+        version = min(registry.version, store.last_batch + 1) if also_trains else registry.version
+        predicted = _predicted(batch, scorer_at(version) if version else _no_scores)
+        store.append("predictions", predicted.withColumn("model_version", F.lit(version)), utc_day(F.col(arrival)))
 
     return into_store(examples, store, update)
+
+
+def _stored_model(registry: TableStore) -> BayesCounts:
+    stored = registry.read("model")
+    width, smoothing = stored.select("width", "smoothing").first() or (0, 1.0)
+    return BayesCounts(stored.drop("width", "smoothing"), width, smoothing)
+
+
+def _predicted(batch: DataFrame, scorer: Scorer) -> DataFrame:
+    return with_prediction(batch, scorer).drop("active", "scores")
+
+
+def _no_scores(examples: DataFrame, _: str, name: str) -> DataFrame:
+    return examples.withColumn(name, F.lit(None).cast("array<struct<label: double, score: double>>"))

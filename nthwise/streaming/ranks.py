@@ -1,46 +1,70 @@
-"""Exact rank statistics over streams."""
+"""Exact rank statistics over streams. A micro-batch costs what it changes, not what has been stored."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from nthwise.arguments import Names, as_names
+from nthwise.aliases import Aliases
+from nthwise.arguments import Names, as_names, require_positive
+from nthwise.functions.columns import named
 from nthwise.functions.times import utc_day
 from nthwise.incremental.periods import PeriodReport
 from nthwise.operators.cells import finite_values, keyed_values
-from nthwise.operators.ordering import select_ranks, top_rows
+from nthwise.operators.ordering import top_rows, value_spans
 from nthwise.operators.targets import Targets
+from nthwise.plans.sizing import broadcast_if_small
 from nthwise.plans.skew import join_lookup
+from nthwise.plans.slicing import running_sums
 from nthwise.plans.workspace import materialize
 from nthwise.sources.store import TableStore, partitions_of
 from nthwise.streaming.batches import into_store
 
+# Each doubling of a value is cut into this many ranges, so a range spans about a hundredth of its values.
+_RANGES_PER_DOUBLING = 64
+# Every finite double but 0 lies between 2 to the power of minus this and of this.
+_EXPONENT_LIMIT = 1075
+
 
 def track_ranks(
     stream: DataFrame, store: TableStore, keys: Names, value: str, ranks: Iterable[int]
 ) -> DataStreamWriter:
     """Keep the table ``ranks`` current: per key, the ``value`` at each ``rank`` and at the median of its ``n``.
 
-    Each batch adds its value counts to the table ``counts``, and the buckets of keys that it touched are
-    ranked anew from those.
+    Each batch adds its value counts to the table ``counts``, which is stored by ranges of values, and each key's
+    total for each range to ``totals``. For the keys of the batch, the totals show which ranges hold a wanted rank,
+    and only those are read and sorted.
     """
-    keys, targets = as_names(keys), Targets.ranks_and_median(ranks)
-    bucket = store.bucket_of(keys)
+    names, targets = as_names(keys), Targets.ranks_and_median(ranks)
+    aliases = Aliases(names)
+    keys = aliases.of(names)
+    key_and_range = [*keys, "_range"]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+        return rows.groupBy(*rows.drop("n").columns).agg(F.sum("n").alias("n"))
 
     def update(batch: DataFrame) -> None:
-        new = store.append("counts", add_up(batch.withColumn("n", F.lit(1))), bucket, add_up)
-        counts = store.read("counts", partitions_of(new, bucket))
-        found = select_ranks(counts, keys, targets).select(*keys, "rank", F.col("n_total").alias("n"), "value")
-        store.replace("ranks", found.distinct(), bucket)
+        by_key, by_range = store.bucket_of(keys), store.bucket_of(["_range"])
+        counted = add_up(batch.withColumns({"_range": _value_range(F.col("value")), "n": F.lit(1)}))
+        new = store.append("counts", counted, by_range, add_up, order=["_range"])
+        touched = store.append("totals", add_up(new.drop("value")), by_key, add_up).select(*keys)
+
+        totals = add_up(store.read_matching("totals", touched))
+        placed = totals.withColumns(running_sums(Window.partitionBy(*keys).orderBy("_range"), ["n"]))
+        holding = targets.with_marks(placed).where(F.size("_marks") > 0)
+        wanted = materialize(holding.select(*key_and_range, F.expr("n_before AS _below"), F.expr("n_total AS _all_n")))
+
+        ranges = [number for (number,) in wanted.select("_range").distinct().collect()]
+        stored = store.read("counts", partitions_of(wanted, by_range)).where(F.col("_range").isin(ranges))
+        spans = value_spans(stored.join(broadcast_if_small(wanted), key_and_range), wanted.columns, ["n"])
+        found = targets.within(spans.withColumns({"n_before": F.expr("_below + n_before"), "n_total": F.col("_all_n")}))
+        listed = found.select(*keys, "rank", F.col("n_total").alias("n"), "value").distinct()
+        store.upsert("ranks", aliases.restore(listed), names)
 
-    return into_store(keyed_values(stream, keys, value), store, update)
+    return into_store(keyed_values(aliases.hide(stream), keys, value), store, update)
 
 
 def track_top_values(
@@ -49,20 +73,26 @@ def track_top_values(
     """Keep the table ``top`` current: per key, the ``rank``, id and ``value`` of its largest finite values.
 
     Ties go to the lower id, and rows with the same id must be copies. The table is its own state: a copy
-    either meets its original in there, or is beaten again by the rows that beat the original.
+    either meets its original in there, or is beaten again by the rows that beat the original. Only the keys whose
+    list has changed are written.
     """
-    keys = as_names(keys)
-    order = [F.desc("value"), F.asc(id_column)]
-
-    def best_of(rows: DataFrame) -> DataFrame:
-        # A row is here at most twice, stored and new. All three steps share one shuffle by key.
-        contenders = top_rows(rows, keys, order, 2 * places).drop("rank").distinct()
-        return top_rows(contenders, keys, order, places).select(*keys, "rank", id_column, "value")
+    names = as_names(keys)
+    require_positive("places", places)
+    aliases = Aliases([*names, id_column])
+    *keys, row_id = aliases.of([*names, id_column])
 
     def update(batch: DataFrame) -> None:
-        store.merge("top", batch.distinct(), store.bucket_of(keys), best_of)
+        arrived = materialize(batch)
+        offered = arrived.withColumn("_new", F.lit(True))
+        if "top" in store:
+            listed = aliases.hide(store.read_matching("top", aliases.restore(arrived.select(*keys))))
+            offered = offered.unionByName(listed.drop("rank").withColumn("_new", F.lit(False)))
+        contenders = offered.groupBy(*arrived.columns).agg(F.every("_new").alias("_new"))
+        best = top_rows(contenders, keys, [-F.col("value"), F.col(row_id)], places)
+        changed = best.withColumn("_new", F.some("_new").over(Window.partitionBy(*keys))).where("_new")
+        store.upsert("top", aliases.restore(changed.select(*keys, "rank", row_id, "value")), names)
 
-    return into_store(finite_values(keyed_values(stream, keys, value, keep=id_column)), store, update)
+    return into_store(finite_values(keyed_values(aliases.hide(stream), keys, value, keep=row_id)), store, update)
 
 
 def track_periods(stream: DataFrame, report: PeriodReport) -> DataStreamWriter:
@@ -76,16 +106,30 @@ def alert_above(
     """Append to the table ``alerts`` each row whose finite value is above its key's ``threshold``, once per id.
 
     ``limits`` has one row per key. It is stored at the first start, and a resumed stream goes on with the
-    stored one. Rows with the same id must be copies, so only the alerts of the same ``arrival`` day are
+    stored one. Rows up to the lowest threshold are dropped as they are read, and only the limits of the other rows'
+    keys are joined. Rows with the same id must be copies, so only the alerts of the same ``arrival`` day are
     searched for repeats.
     """
-    keys = as_names(keys)
+    names = as_names(keys)
+    aliases = Aliases([*names, id_column, arrival])
+    *keys, row_id, arrived_at = aliases.of([*names, id_column, arrival])
     if "limits" not in store:
         with store.transaction():
-            store.replace("limits", limits, store.bucket_of(keys))
+            store.replace("limits", aliases.hide(limits), store.bucket_of(keys))
+    lowest = store.read("limits").agg(F.min("threshold")).first()[0]
 
     def update(batch: DataFrame) -> None:
-        above = join_lookup(batch, store.read("limits"), keys).where(F.col("value") > F.col("threshold"))
-        store.append_new("alerts", materialize(above), id_column, utc_day(F.col(arrival)))
+        suspects = materialize(batch)
+        their_limits = materialize(store.read_matching("limits", suspects.select(*keys)))
+        above = materialize(join_lookup(suspects, their_limits, keys).where(F.col("value") > F.col("threshold")))
+        store.append_new("alerts", aliases.restore(above), id_column, utc_day(named(arrival)))
+
+    pairs = finite_values(keyed_values(aliases.hide(stream), keys, value, keep=[row_id, arrived_at]))
+    return into_store(pairs.where(F.col("value") > F.lit(lowest)), store, update)
+
 
-    return into_store(finite_values(keyed_values(stream, keys, value, keep=[id_column, arrival])), store, update)
+def _value_range(value: Column) -> Column:
+    """A number that never falls as the value rises. There are fewer than 300,000, whatever the values."""
+    doublings = F.least(F.log2(F.abs(value)), F.lit(float(_EXPONENT_LIMIT))) + _EXPONENT_LIMIT
+    magnitude = F.ceil(doublings * _RANGES_PER_DOUBLING).cast("int")
+    return F.when(value == 0, 0).when(value < 0, -magnitude).otherwise(magnitude)

@@ -1,9 +1,12 @@
-"""Stored tables as streams, for backfills and for trying a streaming job on past data."""
+"""Stored tables as streams, for backfills and for following a table that gains files."""
 
 from __future__ import annotations
 
+import hashlib
 import math
 import time
+import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -13,59 +16,54 @@ from nthwise.plans.skew import in_ranges
 from nthwise.sources.files import Location
 from nthwise.sources.tables import read_declared
 
+# A Parquet file ends in the sizes and statistics of all its parts, so this much of its end identifies it.
+_FOOTER_BYTES = 1 << 16
+
 
 def replay_table(
-    spark: SparkSession, path: str, schema: T.StructType | str, arrival: str, staging: str, *, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    arrival: str,
+    staging: str,
+    *,
+    batches: int = 3,
+    batch_bytes: int = 8 << 30,
 ) -> DataFrame:
-    """A Parquet table as a stream of about ``batches`` micro-batches, under a declared schema.
+    """A Parquet table as a stream under a declared schema. When it resumes, it takes up the files added since.
 
-    A table with enough files is streamed in place. One with fewer is first copied to the folder
-    ``staging`` in order of the ``arrival`` column. The copy is made once, so that the stream can resume.
+    A micro-batch has about a ``batches``-th of the table's bytes, and at most ``batch_bytes`` unless it is one
+    file. A folder is streamed in place, however few files it has. A table that is itself a file can't be read in
+    parts, so it is copied to the folder ``staging`` in order of the ``arrival`` column. Such a stream keeps to the
+    copy even if the table becomes a folder, and is refused if a file that it copied has changed or gone.
     """
-    table = read_declared(spark, path, schema)
-    files = len(table.inputFiles())
-    if files < require_positive("batches", batches):
-        path = staging
-        files = len(_stage(table, arrival, batches, Location(spark, staging)))
-    per_batch = math.ceil(files / batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
-
-
-class PacedReplay:
-    """A table as a ``stream`` whose rows arrive in order, one delivery at a time, while queries are running.
-
-    The first delivery is there from the start. Opened again on the same folder, the replay goes on.
-    """
-
-    def __init__(self, table: DataFrame, arrival: str, folder: str, deliveries: int):
-        self._folder = Location(table.sparkSession, folder)
-        files = _stage(table, arrival, require_positive("deliveries", deliveries), self._folder / "staged")
-        size = math.ceil(len(files) / deliveries)
-        self._parcels = [files[start : start + size] for start in range(0, len(files), size)]
-        if not (self._folder / "inbox").names():
-            self.deliver_next()
-        self.stream = table.sparkSession.readStream.schema(table.schema).parquet(f"{self._folder.path}/inbox/*")
-
-    def deliver_next(self) -> bool:
-        """Make the next delivery appear as a whole; false if none is left."""
-        number = len((self._folder / "inbox").names())
-        if number >= len(self._parcels):
-            return False
-        draft = self._folder / f"draft-{time.time_ns()}"
-        self._folder.spark.read.parquet(*self._parcels[number]).write.parquet(draft.path)
-        draft.publish_as(self._folder / f"inbox/delivery-{number}")
-        return True
+    require_positive("batches", batches)
+    require_positive("batch_bytes", batch_bytes)
+    table, source, copy = read_declared(spark, path, schema), Location(spark, path), Location(spark, staging)
+    if source.is_file() or copy.exists():
+        _copy_new_files(table, arrival, copy, batches, batch_bytes)
+        source, path = copy, f"{staging}/*"
+    per_batch = min(math.ceil(source.size() / batches), batch_bytes)
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max(per_batch, 1)).parquet(path)
 
 
-def _stage(table: DataFrame, arrival: str, batches: int, folder: Location) -> list[str]:
-    """The files of a copy of the table in order of arrival, which is written unless it is already there."""
-    if not folder.exists():
-        draft = Location(folder.spark, f"{folder.path}-draft-{time.time_ns()}")
-        files = batches * max(math.ceil(table.rdd.getNumPartitions() / batches), 1)
-        in_ranges(table, [arrival], files).write.parquet(draft.path)
-        # A file stream takes files by age.
-        now = int(time.time() * 1000)
-        for age, name in enumerate(reversed(draft.names())):
-            (draft / name).set_modified(now - 1000 * age)
-        draft.publish_as(folder)
-    return [f"{folder.path}/{name}" for name in folder.names()]
+def _copy_new_files(table: DataFrame, arrival: str, folder: Location, batches: int, batch_bytes: int) -> None:
+    """Give each file of the table a subfolder, named by its content so that the file may move."""
+    spark, twins, files = folder.spark, Counter(), {}
+    for file in (Location.of_uri(spark, uri) for uri in sorted(table.inputFiles())):
+        content = f"{file.size()}-{hashlib.sha256(file.read_end(_FOOTER_BYTES)).hexdigest()[:32]}"
+        twins[content] += 1
+        files[f"{content}-{twins[content]}"] = file
+    copied = set(folder.names())
+    if not copied <= set(files):
+        raise RuntimeError(f"a file copied to {folder.path} has changed or gone; a stream can follow only added files")
+    for name, file in files.items():
+        if name not in copied:
+            draft = Location(spark, f"{folder.path}-drafts/{uuid.uuid4().hex}")
+            parts = max(batches, math.ceil(file.size() / batch_bytes))
+            in_ranges(spark.read.schema(table.schema).parquet(file.path), [arrival], parts).write.parquet(draft.path)
+            # A file stream takes files by age.
+            now = int(time.time() * 1000)
+            for age, part in enumerate(reversed(draft.names())):
+                (draft / part).set_modified(now - 1000 * age)
+            draft.publish_as(folder / name)

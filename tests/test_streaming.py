@@ -1,5 +1,9 @@
 """Streams resume after a stop at any point without losing a row or counting one twice."""
 
+import shutil
+import threading
+from unittest.mock import patch
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,25 +11,40 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from nthwise.jobs import streams, streams_sql
+from nthwise.ml.bayes import BayesCounts
 from nthwise.sources.store import TableStore
+from nthwise.streaming import classification, ranks
 from nthwise.streaming.batches import into_store, run_available
-from nthwise.streaming.ranks import track_top_values
+from nthwise.streaming.ranks import alert_above, track_ranks, track_top_values
 from nthwise.streaming.replay import replay_table
-from tests.helpers import assert_rows, run_sql, stopping_after_commit, stopping_before_commit
+from tests.helpers import assert_rows, rows_scanned, run_sql, stopping_after_commit, stopping_before_commit, table
 from tests.plain_bayes import PlainBayes, usable_sheets
 
+STREAMED = {
+    "stream_rank_statistics": "readings",
+    "stream_key_top_values": "readings",
+    "stream_hourly_medians": "readings",
+    "stream_rank_alerts": "readings",
+    "stream_nb_training": "trait_sheets",
+    "stream_nb_scoring": "trait_sheets",
+}
+PAIRS = "id long, key long, v double"
+EXAMPLES = "id long, label double, active array<int>, at timestamp"
+
+
+class Inbox:
+    """A folder that gains a file with every delivery, and its ``stream``."""
+
+    def __init__(self, spark, folder, schema: str):
+        folder.mkdir()
+        self.spark, self.path, self.schema = spark, str(folder), schema
+        self.stream = spark.readStream.schema(schema).parquet(self.path)
+
+    def deliver(self, rows) -> None:
+        table(self.spark, self.schema, rows).coalesce(1).write.mode("append").parquet(self.path)
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_rank_statistics",
-        "stream_key_top_values",
-        "stream_hourly_medians",
-        "stream_rank_alerts",
-        "stream_nb_training",
-        "stream_nb_scoring",
-    ],
-)
+
+@pytest.mark.parametrize("name", STREAMED)
 def test_resuming(spark, hostile_dir, tmp_path, name):
     def run():
         return getattr(streams, name)(spark, str(hostile_dir), batches=2, out_dir=str(tmp_path))
@@ -57,24 +76,151 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
     stream = replay_table(spark, str(tmp_path / "table"), "id long", "id", str(tmp_path / "staging"), batches=3)
     store = TableStore(spark, str(tmp_path / "store"))
     run_available(into_store(stream, store, lambda batch: store.append("copy", batch, F.lit(0))))
-    assert store.version == 3 and store.read("copy").count() == 60
+    assert store.version >= 3 and store.read("copy").count() == 60
     assert not (tmp_path / "staging").exists()
 
 
-def test_each_prediction_comes_from_the_model_version_it_names(spark, data_root, tmp_path):
+@pytest.mark.parametrize("name", [*STREAMED, "stream_scoring_with_refits"])
+def test_a_table_may_grow_between_runs(spark, data_root, tmp_path, name):
+    source = STREAMED.get(name, "trait_sheets")
+    whole, folder = pq.read_table(data_root / "sf0.001" / f"{source}.parquet"), tmp_path / f"{source}.parquet"
+    shutil.copy(data_root / "sf0.001" / "animals.parquet", tmp_path)
+    folder.mkdir()
+    for added in ([0], [1], [2, 3]):
+        for part in added:
+            pq.write_table(whole.take(list(range(part, len(whole), 4))), folder / f"part-{part}.parquet")
+        result = getattr(streams, name)(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+        # The scorers' predictions depend on when their models were fitted, but each sheet has just one.
+        if name == "stream_nb_scoring":
+            assert result.agg(F.sum("n")).first()[0] == len(pq.read_table(folder))
+        elif name == "stream_scoring_with_refits":
+            assert_rows(result.select("sheet_id"), pq.read_table(folder, columns=["sheet_id"]))
+        else:
+            assert_rows(result, run_sql(tmp_path, getattr(streams_sql, name.upper())))
+
+
+def test_a_table_of_one_file_may_become_a_folder_but_not_change(spark, tmp_path):
+    path, store = tmp_path / "a table.parquet", TableStore(spark, str(tmp_path / "store"))
+
+    def replayed():
+        stream = replay_table(spark, str(path), "id long", "id", str(tmp_path / "staging"), batches=2)
+        run_available(into_store(stream, store, lambda batch: store.append("copy", batch, F.lit(0))))
+        return sorted(row.id for row in store.read("copy").collect())
+
+    pq.write_table(pa.table({"id": range(10)}), path)
+    assert replayed() == list(range(10)) and store.version == 2
+    first = path.rename(tmp_path / "first")
+    path.mkdir()
+    first.rename(path / "0.parquet")
+    pq.write_table(pa.table({"id": range(10, 20)}), path / "1.parquet")
+    assert replayed() == list(range(20))
+    pq.write_table(pa.table({"id": range(10, 30)}), path / "1.parquet")
+    with pytest.raises(RuntimeError, match="has changed or gone"):
+        replayed()
+
+
+def test_a_small_batch_sorts_only_the_ranges_with_a_wanted_rank(spark, tmp_path):
+    inbox, store = Inbox(spark, tmp_path / "inbox", PAIRS), TableStore(spark, str(tmp_path / "store"))
+    with patch.object(ranks, "value_spans", side_effect=measuring(ranks.value_spans, sizes := [])):
+        for rows in ([(n, n % 2, n // 2 + 1) for n in range(40_000)], [(-1, 0, 0.5)]):
+            inbox.deliver(rows)
+            run_available(track_ranks(inbox.stream, store, "key", "v", [8]))
+    scanned, ranked = sizes[-1]
+    assert scanned < 40_000 / 4 and ranked < 200
+    expected = [(0, 8, 20_001, 7), (0, 10_001, 20_001, 10_000), (1, 8, 20_000, 8), (1, 10_000, 20_000, 10_000)]
+    assert_rows(store.read("ranks"), expected)
+
+
+def measuring(operator, sizes: list, argument: int = 0):
+    def measured(*args, **kwargs):
+        sizes.append((rows_scanned(args[argument]), args[argument].count()))
+        return operator(*args, **kwargs)
+
+    return measured
+
+
+@pytest.mark.parametrize("places", [2, 1500])
+def test_only_changed_lists_are_written(spark, tmp_path, places):
+    inbox, store = Inbox(spark, tmp_path / "inbox", PAIRS), TableStore(spark, str(tmp_path / "store"), buckets=2)
+    for rows in ([(n, n % 3, n) for n in range(6000)], [(5999, 2, 5999), (-1, 1, -1), (-2, 0, 1e9)]):
+        inbox.deliver(rows)
+        run_available(track_top_values(inbox.stream, store, "key", "v", "id", places=places))
+    (second,) = (tmp_path / "store" / "data" / "top").glob("0000000002-*")
+    assert pq.read_table(second)["key"].to_pylist() == [0] * places
+    assert store.read("top").count() == 3 * places
+    assert_rows(store.read("top").where("rank = 1").select("key", "id"), [(0, -2), (1, 5998), (2, 5999)])
+
+
+def test_alerts_join_only_the_limits_of_suspect_rows(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", f"{PAIRS}, at timestamp")
+    store = TableStore(spark, str(tmp_path / "store"))
+    inbox.deliver([(n, n, {7: 200, 500: 200}.get(n, 100), None) for n in range(1000)])
+    limits = spark.range(1000).selectExpr("id AS key", "double(100 + id) AS threshold")
+    with patch.object(ranks, "join_lookup", side_effect=measuring(ranks.join_lookup, sizes := [], argument=1)):
+        run_available(alert_above(inbox.stream, store, limits, "key", "v", id_column="id", arrival="at"))
+    assert sizes == [(2, 2)]
+    assert_rows(store.read("alerts").select("id", "threshold"), [(7, 107)])
+
+
+def test_a_wide_model_of_many_classes_scores_a_stream(spark, tmp_path, any_scale):
+    rows = [(label, label, [label * 1000], None) for label in range(17)]
+    inbox, store = Inbox(spark, tmp_path / "inbox", EXAMPLES), TableStore(spark, str(tmp_path / "store"))
+    inbox.deliver(rows)
+    model = BayesCounts.fit(table(spark, EXAMPLES, rows), 1 << 18)
+    run_available(classification.score_stream(inbox.stream, store, model, "at"))
+    assert_rows(store.read("predictions").select("id", "prediction"), [(label, label) for label in range(17)])
+
+
+def test_scoring_goes_on_while_the_trainer_is_held_up_and_loads_each_model_once(spark, tmp_path):
+    inbox, released = Inbox(spark, tmp_path / "inbox", EXAMPLES), threading.Event()
+    registry, store = TableStore(spark, str(tmp_path / "models")), TableStore(spark, str(tmp_path / "scored"))
+    save_model = classification.save_model
+    with (
+        patch.object(classification, "save_model", lambda *args: released.wait(120) and save_model(*args)),
+        patch.object(classification, "scorer_of", wraps=classification.scorer_of) as loaded,
+    ):
+        trainer = classification.train_continuously(inbox.stream, registry, 2).start()
+        scorer = classification.score_with_latest_model(inbox.stream, store, registry.path, "at").start()
+        try:
+            for number in range(4):
+                if number == 2:
+                    released.set()
+                    trainer.processAllAvailable()
+                    trainer.stop()
+                inbox.deliver([(number, number % 2, [number % 2], None)])
+                scorer.processAllAvailable()
+        finally:
+            released.set()
+            trainer.stop()
+            scorer.stop()
+    expected = [(0, None, 0), (1, None, 0), (2, 0, registry.version), (3, 1, registry.version)]
+    assert_rows(store.read("predictions").select("id", "prediction", "model_version"), expected)
+    assert loaded.call_count == 1
+
+
+def test_each_prediction_comes_from_the_earlier_model_it_names_even_after_stops(spark, data_root, tmp_path):
     data_dir = data_root / "sf0.001"
-    predictions = streams.stream_scoring_with_refits(spark, str(data_dir), out_dir=str(tmp_path)).collect()
+
+    def run():
+        return streams.stream_scoring_with_refits(spark, str(data_dir), batches=4, out_dir=str(tmp_path))
+
+    for stop in (stopping_before_commit, stopping_after_commit):
+        with stop(version=2), pytest.raises(StreamingQueryException, match="stopped for the test"):
+            run()
+    predictions = run().collect()
     all_ids = pq.read_table(data_dir / "trait_sheets.parquet")["sheet_id"].to_pylist()
     assert sorted(row.sheet_id for row in predictions) == sorted(all_ids)
-    assert len({row.model_version for row in predictions}) > 1
+    assert max(row.model_version for row in predictions) >= 2
 
-    delivered, models = {}, {}
-    for version, delivery in enumerate(sorted((tmp_path / "replay" / "inbox").glob("delivery-*")), 1):
-        delivered |= usable_sheets(delivery)
+    delivered, batch_of, models = {}, {}, {}
+    for version, batch in enumerate(sorted((tmp_path / "scored" / "replay").rglob("*.parquet")), 1):
+        delivered |= usable_sheets(batch)
+        batch_of = dict.fromkeys(delivered, version) | batch_of
         models[version] = PlainBayes(delivered.values())
     for row in predictions:
-        if row.sheet_id in delivered:
+        if row.sheet_id in delivered and row.model_version:
             label, score = models[row.model_version].winner(delivered[row.sheet_id].features)
             assert (row.prediction, row.score) == (label, pytest.approx(score))
+            assert row.model_version < batch_of[row.sheet_id]
         else:
             assert row.prediction is None
