@@ -15,7 +15,7 @@ from nthwise.llm.quality_rules import keep_clean
 from nthwise.llm.secret_scan import redact_secrets
 from nthwise.llm.simhash import drop_near_duplicates
 from nthwise.llm.token_pieces import token_pieces, tokenizer_file
-from nthwise.plans.workspace import materialize
+from nthwise.plans.workspace import scratch_folder, scratch_scope
 from nthwise.sources.tables import read_table
 
 
@@ -55,8 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each one's result is written to the shared folder, and stays there until the next stage has written its own.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder.path}/{name}")
+        if previous is not None:
+            previous.release()
+        docs, previous = spark.read.schema(result.schema).parquet(f"{folder.path}/{name}"), folder
     return docs
