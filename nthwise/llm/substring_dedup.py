@@ -22,7 +22,6 @@ from nthwise import settings
 from nthwise.arguments import require_positive
 from nthwise.llm.corpus import in_slices, texts
 from nthwise.llm.superkmers import FREQUENT_BITS, Partitioning, Words, rolling_hashes
-from nthwise.plans.sizing import broadcast_if_small
 from nthwise.plans.workspace import materialize
 
 _SLICE_BYTES = 2 << 20
@@ -52,8 +51,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, bucket_bytes: in
     rows = texts(docs).select("doc_id", F.coalesce("doc_id", last).alias("order"), "doc_key.text_hash", "text")
     repeats = _repeated_windows(rows.drop("doc_id"), _partitioning(rows.select("text"), window, bucket_bytes))
     stretch = F.array("start", F.col("start") + F.col("windows") + window - 1)
-    removals = materialize(repeats.groupBy(*_DOCUMENT).agg(F.collect_set(stretch).alias("stretches")))
-    marked = rows.join(broadcast_if_small(removals), _DOCUMENT, "left").select("doc_id", "text", "stretches")
+    removals = repeats.groupBy(*_DOCUMENT).agg(F.collect_set(stretch).alias("stretches"))
+    marked = rows.join(removals, _DOCUMENT, "left").select("doc_id", "text", "stretches")
     return marked.mapInArrow(_cut_out, "doc_id bigint, n_words bigint, n_removed bigint, text string")
 
 
