@@ -104,7 +104,7 @@ def find_licenses(
     sizes = sorted({min(gram_words, len(template.words)) for template in templates})
 
     scanned = materialize(_votes(docs, known, sizes))
-    notices = _verified(_bands(scanned.where(F.isnotnull("template")), known))
+    notices = _verified(_bands(scanned.where(F.isnotnull("template")), broadcast_if_small(known)))
     notice = F.struct("start", "end", "template", "label", "score")
     per_document = notices.groupBy("doc_key").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     every_row = scanned.where(F.isnull("template")).join(per_document, "doc_key", "left")
@@ -162,8 +162,8 @@ def _votes(docs: DataFrame, known: DataFrame, sizes: Sequence[int]) -> DataFrame
 def _bands(votes: DataFrame, known: DataFrame) -> DataFrame:
     """Each diagonal with the votes of those up to ``max_edits`` above it, if they are enough for a match."""
     vote = F.struct("place", "context")
-    diagonals = votes.repartition("doc_key").groupBy("doc_key", "template", "diagonal")
-    tallied = diagonals.agg(F.collect_set(vote).alias("votes")).join(broadcast_if_small(known), "template")
+    diagonals = votes.groupBy("doc_key", "template", "diagonal").agg(F.collect_set(vote).alias("votes"))
+    tallied = diagonals.repartition("doc_key").join(known, "template")
     # A diagonal offers its votes to every band that could hold it; only bands that begin at a diagonal are kept.
     band = F.explode(F.sequence(F.col("diagonal") - F.col("max_edits"), "diagonal"))
     merged = (
@@ -171,7 +171,7 @@ def _bands(votes: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("doc_key", "template", "band")
         .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"), F.min("diagonal").alias("lowest"))
     )
-    bands = merged.where(F.col("lowest") == F.col("band")).join(broadcast_if_small(known), "template")
+    bands = merged.where(F.col("lowest") == F.col("band")).join(known, "template")
     # An edit spoils at most as many grams as a gram has words.
     return bands.where(F.size("votes") >= F.size("wording") + 1 - F.col("size") * (F.col("max_edits") + 1))
 
