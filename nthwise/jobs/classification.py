@@ -27,13 +27,11 @@ from nthwise.sources.tables import read_table
 
 
 def validate_examples(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Each marker panel's status; the sound ones are written to ``training`` and the others to ``rejected``."""
-    folder = output_folder(spark, out_dir, "validate_examples")
+    """Each marker panel's status; the ``panels`` are written by status, so the sound ones form a training table."""
+    path = f"{output_folder(spark, out_dir, 'validate_examples')}/panels"
     checked = with_status(read_table(spark, data_dir, "marker_panels"), MARKER_WIDTH, max_label=HIGHEST_CLASS)
-    checked.where(F.col("status") == "ok").drop("status").write.parquet(f"{folder}/training")
-    checked.where(F.col("status") != "ok").write.parquet(f"{folder}/rejected")
-    written = spark.read.schema(checked.schema).parquet(f"{folder}/training", f"{folder}/rejected")
-    return written.select("panel_id", "label", F.coalesce("status", F.lit("ok")).alias("status"))
+    checked.write.partitionBy("status").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("panel_id", "label", "status")
 
 
 def active_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ APPLICATIONS_SCHEMA = "application_id bigint, date_of_application string, pledge
 
 
 def load_pairs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """The sensors' text lines loaded as typed ``pairs``, with malformed lines in ``quarantine``."""
+    """The sensors' text ``lines`` loaded as typed pairs, with the malformed ones set aside unchanged."""
     lines = read_table(spark, data_dir, "logger_lines").select("line_id", "line")
-    return load_lines(lines, "line", output_folder(spark, out_dir, "load_pairs"), key="channel")
+    return load_lines(lines, "line", f"{output_folder(spark, out_dir, 'load_pairs')}/lines", key="channel")
 
 
 def load_declared_schema(spark: SparkSession, data_dir: str, *, schema: str = APPLICATIONS_SCHEMA) -> DataFrame:

@@ -23,18 +23,14 @@ def parse_pairs(lines: DataFrame, line: str, *, key: str = "key") -> DataFrame:
 
 
 def load_lines(lines: DataFrame, line: str, path: str, *, key: str = "key") -> DataFrame:
-    """Write the accepted pairs to ``path/pairs`` and all other lines, unchanged, to ``path/quarantine``.
+    """Write the pairs to ``path/accepted=true`` and all other lines, unchanged, to ``path/accepted=false``.
 
-    Other columns, such as a line's id, stay in both. Returns both tables as one, without the text.
+    Each line is parsed once. Other columns, such as a line's id, stay in both parts. Returns them as one table,
+    without the text.
     """
     parsed = parse_pairs(lines.withColumnRenamed(line, "_line"), "_line", key=key)
     others = [name for name in lines.columns if name != line]
-    pairs = parsed.where("accepted").select(*others, key, "value")
-    rejected = parsed.where("NOT accepted").select(*others, F.col("_line").alias(line))
-    pairs.write.parquet(f"{path}/pairs")
-    rejected.write.parquet(f"{path}/quarantine")
-
-    read = lines.sparkSession.read.schema(pairs.schema).parquet
-    loaded = read(f"{path}/pairs").withColumn("accepted", F.lit(True))
-    set_aside = read(f"{path}/quarantine").select(*others, F.lit(False).alias("accepted"))
-    return loaded.unionByName(set_aside, allowMissingColumns=True).select(*others, "accepted", key, "value")
+    text = f"raw_{line}" if line in ("accepted", key, "value") else line
+    stored = parsed.select(*others, "accepted", key, "value", F.when(~F.col("accepted"), F.col("_line")).alias(text))
+    stored.write.partitionBy("accepted").parquet(path)
+    return lines.sparkSession.read.schema(stored.schema).parquet(path).select(*others, "accepted", key, "value")

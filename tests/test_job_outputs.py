@@ -23,7 +23,8 @@ def test_validation_leaves_features_unchanged(spark, hostile_dir, tmp_path):
         return {row["panel_id"]: repr(row["features"]) for path in paths for row in pq.read_table(path).to_pylist()}
 
     classification.validate_examples(spark, str(hostile_dir), out_dir=str(tmp_path))
-    assert features(tmp_path / "training", tmp_path / "rejected") == features(hostile_dir / "marker_panels.parquet")
+    assert features(tmp_path / "panels") == features(hostile_dir / "marker_panels.parquet")
+    assert pq.read_table(tmp_path / "panels" / "status=ok").schema.field("label").type == "double"
 
 
 def test_text_that_is_no_number_is_reported(spark, hostile_dir, tmp_path):

@@ -43,9 +43,10 @@ def test_a_table_without_files_has_the_declared_schema(spark, tmp_path):
 def test_lines_are_loaded_or_quarantined_unchanged(spark, tmp_path):
     # The malformed lines are made up for this test.
     lines = table(spark, "id int, line string", enumerate([" 7 , 1e3\r", "key,value", None, "1,2,3"]))
-    assert load_lines(lines, "line", str(tmp_path)).count() == 4
-    assert rows_of(pq.read_table(tmp_path / "pairs")) == [(0, 7, 1000.0)]
-    assert rows_of(pq.read_table(tmp_path / "quarantine")) == [(1, "key,value"), (2, None), (3, "1,2,3")]
+    assert load_lines(lines, "line", str(tmp_path / "lines")).count() == 4
+    assert rows_of(pq.read_table(tmp_path / "lines" / "accepted=true")) == [(0, 7, 1000.0, None)]
+    quarantined = pq.read_table(tmp_path / "lines" / "accepted=false", columns=["id", "line"])
+    assert rows_of(quarantined) == [(1, "key,value"), (2, None), (3, "1,2,3")]
 
 
 def test_unreadable_cells_are_named_by_id_and_column(spark):
