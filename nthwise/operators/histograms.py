@@ -25,6 +25,8 @@ from nthwise.operators.cells import (
 from nthwise.operators.ordering import select_ranks, value_spans
 from nthwise.operators.targets import Targets
 from nthwise.plans.search import with_bisection
+from nthwise.plans.skew import attach
+from nthwise.plans.slicing import SizeBound
 
 
 def column_histograms(table: DataFrame, boundaries: Sequence[float], columns: Columns = None) -> DataFrame:
@@ -55,11 +57,21 @@ def locate_in_histograms(histograms: DataFrame, ranks: Iterable[int]) -> DataFra
 def locate_ranks(
     table: DataFrame, ranks: Sequence[int], boundaries: Sequence[float], columns: Columns = None
 ) -> DataFrame:
-    """Where each rank of each column lies: ``col_index``, ``rank``, ``bucket``, ``local_rank``, ``value``."""
-    located = locate_in_histograms(column_histograms(table, boundaries, columns), ranks)
-    cells = column_values(table, columns)
-    values = select_ranks(cells, ["col_index"], Targets.ranks(ranks), size=cell_bound(table, columns))
-    return located.join(values, ["col_index", "rank"]).select("col_index", "rank", "bucket", "local_rank", "value")
+    """Where each rank of each column lies: ``col_index``, ``rank``, ``bucket``, ``local_rank``, ``value``.
+
+    The histogram shows which buckets hold a rank, and only the cells in those are ranked.
+    """
+    wanted, keys = Targets.ranks(ranks), ["col_index", "bucket", "rows_before"]
+    histograms = column_histograms(table, boundaries, columns).withColumn("n_before", F.col("rows_before"))
+    holding = wanted.with_marks(histograms).where(F.size("_marks") > 0).select(*keys, "n")
+    listed = holding.toArrow()
+    sizes = listed["n"].to_pylist()
+
+    buckets = table.sparkSession.createDataFrame(listed, holding.schema).drop("n")
+    cells = attach(_with_bucket(column_values(table, columns), "bucket", boundaries), buckets, keys[:2], "inner")
+    local = Targets(wanted.marks, lambda mark, _: mark - F.col("rows_before"))
+    found = select_ranks(cells, keys, local, size=SizeBound(sum(sizes), max(sizes, default=0)))
+    return found.select("col_index", F.col("mark").alias("rank"), "bucket", F.col("rank").alias("local_rank"), "value")
 
 
 def equal_depth_bins(table: DataFrame, columns: Columns = None, *, bins: int = 10) -> DataFrame:
@@ -91,13 +103,16 @@ def equal_depth_bins(table: DataFrame, columns: Columns = None, *, bins: int = 1
     )
 
 
-def _histogram(pairs: DataFrame, keys: list[str], boundaries: Sequence[float]) -> DataFrame:
+def _with_bucket(pairs: DataFrame, name: str, boundaries: Sequence[float]) -> DataFrame:
     boundaries = [float(boundary) for boundary in boundaries]
     if any(map(math.isnan, boundaries)) or any(low >= high for low, high in pairwise(boundaries)):
         raise ValueError("boundaries must be strictly rising numbers")
     limits = literal_array(boundaries, "double")
-    bucketed = with_bisection(pairs, "_filled", len(boundaries), lambda place: F.get(limits, place) <= F.col("value"))
-    counts = bucketed.groupBy(*keys, "_filled").agg(F.sum("n").alias("n"))
+    return with_bisection(pairs, name, len(boundaries), lambda place: F.get(limits, place) <= F.col("value"))
+
+
+def _histogram(pairs: DataFrame, keys: list[str], boundaries: Sequence[float]) -> DataFrame:
+    counts = _with_bucket(pairs, "_filled", boundaries).groupBy(*keys, "_filled").agg(F.sum("n").alias("n"))
 
     # Each filled bucket also stands in for the empty ones just below it, and the last for those above.
     rising, filled, bucket = Window.partitionBy(*keys).orderBy("_filled"), F.col("_filled"), F.col("bucket")

@@ -27,7 +27,7 @@ MAX_SLICES = Setting("spark.nthwise.maxSlices", 1 << 17)
 # A table that grows with the input is broadcast whole only up to this many bytes, as measured beforehand.
 MAX_BROADCAST_BYTES = Setting("spark.nthwise.maxBroadcastBytes", 16 << 20)
 
-# A classifier is sent to the tasks as one array only up to this many class and feature pairs.
+# A classifier is sent to the tasks only if it has seen at most this many class and feature pairs.
 MAX_INLINE_WEIGHTS = Setting("spark.nthwise.maxInlineWeights", 1 << 22)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nthwise import settings
+from nthwise.operators import column_ranks
 from nthwise.sources.files import Location
 
 NAN, INF = math.nan, math.inf
@@ -45,6 +47,14 @@ def configured(spark, options: dict):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def ranking_columns_by(spark, plan: str):
+    """Makes even a few rows of a wide table take the ``counted`` or the ``sliced`` plan, or leaves them ``whole``."""
+    limits = {} if plan == "whole" else {settings.WHOLE_GROUP_ROWS.key: 1}
+    with configured(spark, limits), patch.object(column_ranks, "_MOST_UNSEEN", 1 if plan == "counted" else -1):
+        yield
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows come out of the files, before any exact filter, when these rows are computed."""
     with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):

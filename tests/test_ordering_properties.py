@@ -2,14 +2,15 @@
 
 from collections import defaultdict
 
+import pytest
 from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from nthwise import rank_statistics_by_key, settings
+from nthwise import rank_statistics, rank_statistics_by_key, settings
 from nthwise.operators.cells import keyed_values
 from nthwise.operators.ordering import sorted_positions, values_at, with_standing
-from tests.helpers import INF, NAN, assert_rows, configured, table
+from tests.helpers import INF, NAN, assert_rows, configured, ranking_columns_by, table
 
 VALUES = st.one_of(st.sampled_from([0.0, -0.0, 1.0, NAN, INF, -INF, None]), st.integers(-5, 5).map(float), st.floats())
 ROWS = st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "", None]), VALUES), min_size=25, max_size=120)
@@ -72,3 +73,17 @@ def test_standings(spark, rows, slices):
         expected += [(key, value, order.index(own), order.count(own), len(order)) for value, own in zip(values, order)]
     with sliced(spark, slices):
         assert_rows(with_standing(pairs_of(spark, rows), ["key"]), expected)
+
+
+@pytest.mark.parametrize("plan", ["counted", "sliced"])
+@FEW_EXAMPLES
+@given(st.lists(VALUES, min_size=10, max_size=60), st.sets(st.integers(1, 40), min_size=1, max_size=8))
+def test_spans_of_a_column(spark, plan, cells, ranks):
+    values = sorted((value for value in cells if value is not None), key=sort_key)
+    order = list(map(sort_key, values))
+    expected = []
+    for rank in ranks & set(range(1, len(values) + 1)):
+        before = order.index(order[rank - 1])
+        expected.append((0, "v", rank, values[rank - 1], before + 1, before + order.count(order[rank - 1])))
+    with ranking_columns_by(spark, plan):
+        assert_rows(rank_statistics(table(spark, "v double", zip(cells)), ranks, with_spans=True), expected)

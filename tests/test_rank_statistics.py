@@ -9,7 +9,7 @@ from nthwise.operators.histograms import histograms_by_key, locate_in_histograms
 from nthwise.operators.percentiles import column_percentiles, percentiles_by_key
 from nthwise.operators.ranks import leaderboards
 from nthwise.operators.requests import invalid_requests
-from tests.helpers import INF, NAN, assert_rows, column, rows_of, table
+from tests.helpers import INF, NAN, assert_rows, column, ranking_columns_by, rows_of, table
 
 PANDAS = [
     ("Mama", 15.0, 0.25, 2467.0, 0.0),
@@ -25,10 +25,13 @@ def unreadable(spark):
     return spark.range(1).select("id", F.col("id").cast("double").alias("v")).where(F.raise_error("read").isNull())
 
 
-def test_second_and_fourth_smallest_of_every_numeric_column(spark):
+@pytest.mark.parametrize("plan", ["whole", "counted", "sliced"])
+def test_second_and_fourth_smallest_of_every_numeric_column(spark, plan):
     wide = table(spark, "name string, a double, b double, c double, d double", PANDAS)
+    with ranking_columns_by(spark, plan):
+        found = rank_statistics(wide, [4, 2])
     assert_rows(
-        rank_lists(rank_statistics(wide, [4, 2]), "col_index"),
+        rank_lists(found, "col_index"),
         [(1, [2, 4], [3.0, 15.0]), (2, [2, 4], [2.0, 1000.0]), (3, [2, 4], [35.4, 2467.0]), (4, [2, 4], [0.0, 98.0])],
     )
 
