@@ -90,17 +90,18 @@ class TableStore:
             raise
 
     def bucket_of(self, keys: Sequence[str]) -> Column:
-        """A partition by hash. It is that of the keys' text, so that a whole number may have any width."""
-        return F.pmod(F.xxhash64(*[named(key).cast("string") for key in keys]), F.lit(self._state["buckets"]))
+        """A partition by hash."""
+        return F.pmod(F.xxhash64(*map(named, keys)), F.lit(self._state["buckets"]))
 
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table's current rows, or those of some partitions."""
         return self._read(table, partitions, lambda rows: rows)
 
     def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
-        """The current rows that have one of the stored ``keys``, from a table in buckets of those columns."""
-        wanted = broadcast_if_small(keys)
-        buckets = partitions_of(keys, self.bucket_of(keys.columns))
+        """The current rows that have one of the rows of ``keys``, from a table in buckets of its columns."""
+        wanted, stored = broadcast_if_small(keys), self.read(table, []).schema
+        as_stored = keys.select(*[named(key).try_cast(stored[key].dataType).alias(key) for key in keys.columns])
+        buckets = partitions_of(as_stored, self.bucket_of(keys.columns))
         return self._read(table, buckets, lambda rows: _joined(rows, wanted, "semi"))
 
     def replace(self, table: str, rows: DataFrame, partition: Column) -> DataFrame:
