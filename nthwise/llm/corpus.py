@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ from nthwise.functions.columns import named
 from nthwise.plans.sizing import broadcast_if_small
 from nthwise.plans.workspace import materialize
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def texts(docs: DataFrame) -> DataFrame:
     """Documents under names that no other column can clash with.

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nthwise.functions.columns import named
+from nthwise.llm.corpus import BatchStep, texts
+from nthwise.llm.token_pieces import PIECE, piece_cutter
 from nthwise.plans.sizing import broadcast_if_small
 from nthwise.plans.workspace import materialize
 
@@ -56,10 +58,45 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     items = pieces.select(F.struct(*map(named, carried)).alias("row"), F.col("length").cast("bigint"))
+    return _packed(items, iter, items.schema["row"], packing)
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing(), end_id: int = 0) -> DataFrame:
+    """The :func:`~nthwise.llm.token_pieces.token_pieces` of all documents, placed as :func:`pack_pieces` places them.
+
+    A task tokenizes and packs in one Python worker, so the ids cross to the JVM once and memory is spent once.
+    """
+    cut = piece_cutter(docs.sparkSession, tokenizer_path, packing.capacity, end_id)
+
+    def as_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in cut(batches):
+            yield pa.record_batch({"row": pieces.to_struct_array(), "length": pieces["length"]})
+
+    row = T.StructField("row", T.StructType.fromDDL(PIECE))
+    return _packed(texts(docs).select("doc_id", "text"), as_items, row, packing)
+
+
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """A row per sequence: ``sequence_id``, its joined ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_id", "length"))).alias("parts")
+    return (
+        packed.groupBy("sequence_id")
+        .agg(parts)
+        .select(
+            "sequence_id",
+            F.aggregate("parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+            F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.length").alias("lengths"),
+        )
+    )
+
+
+def _packed(source: DataFrame, as_items: BatchStep, row: T.StructField, packing: Packing) -> DataFrame:
+    """Pack what ``as_items`` makes of the source: batches of a ``row`` to carry along and its ``length``."""
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_name = TaskContext.get().partitionId() << _BIN_BITS
-        for group in _groups(batches, packing.group_items):
+        for group in _groups(as_items(batches), packing.group_items):
             names = first_name + np.arange(len(group))
             first_name += len(group)
             yield from pa.table({"row": group["row"], **_place(names, group["length"], packing)}).to_batches()
@@ -69,7 +106,7 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
         names = bins["sequence_id"].to_numpy()
         return pa.table({"bin": names, **_place(names, bins["open_fill"], packing)})
 
-    levels = [materialize(items.mapInArrow(pack_partition, T.StructType([items.schema["row"], *_PLACEMENT])))]
+    levels = [materialize(source.mapInArrow(pack_partition, T.StructType([row, *_PLACEMENT])))]
     groups = None
     while groups != 1:
         underfull = levels[-1].where(F.isnotnull("open_fill")).select("sequence_id", "open_fill")
@@ -79,21 +116,6 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     return reduce(_moved_along, reversed(levels)).select("row.*", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence: ``sequence_id``, its joined ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_id", "length"))).alias("parts")
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.length").alias("lengths"),
-        )
-    )
-
-
 def _moved_along(above: DataFrame, level: DataFrame) -> DataFrame:
     """A level's items in the places where the levels above have put their bins."""
     moved = above.where(F.col("bin") != F.col("sequence_id")).select("bin", "sequence_id", "offset")

@@ -9,13 +9,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from nthwise.arguments import require_positive
-from nthwise.llm.corpus import in_slices, texts
+from nthwise.llm.corpus import BatchStep, in_slices, texts
 
 ID_TYPE = np.dtype("<u4")
+PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _SLICE_BYTES = 2 << 20
 _CACHE_BYTES = 64 << 20
@@ -37,8 +38,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, e
     empty text is that id alone. Only a document longer than ``max_length`` is cut, into pieces of that length and a
     rest. ``ids`` holds little-endian unsigned 32-bit numbers. Each input row gives its own pieces, repeated or not.
     """
+    cut = piece_cutter(docs.sparkSession, tokenizer_path, max_length, end_id)
+    return texts(docs).select("doc_id", "text").mapInArrow(cut, PIECE)
+
+
+def piece_cutter(spark: SparkSession, tokenizer_path: str, max_length: int, end_id: int) -> BatchStep:
+    """What a task of :func:`token_pieces` does with its batches of ``doc_id`` and ``text``."""
     require_positive("max_length", max_length)
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     ending, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), max_length * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,8 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, e
                 }
             )
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return texts(docs).select("doc_id", "text").mapInArrow(cut, schema)
+    return cut
 
 
 class _Encoder:

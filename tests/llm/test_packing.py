@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
-from nthwise.llm.packing import Packing, assemble_sequences, pack_pieces
+from nthwise.llm.packing import Packing, assemble_sequences, pack_documents, pack_pieces
 from nthwise.llm.token_pieces import ID_TYPE, token_pieces, tokenizer_file
 from tests.helpers import assert_rows, table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -72,6 +72,16 @@ def test_sequences_give_the_documents_back(spark):
     assert_rows(pieces.select("doc_id", "ids"), unpacked)
 
 
+def test_documents_are_tokenized_and_packed_in_one_step(spark):
+    rows = [*enumerate([*ODD_TEXTS, prose(1, 3000), *(prose(n, n) for n in range(30))]), (None, "no id"), (3, "one")]
+    docs, vocabulary = documents(spark, rows), tokenizer_file("word_bpe_49k.json")
+    packed = pack_documents(docs, vocabulary, Packing(50, slack=0))
+    assert_rows(packed.drop("sequence_id", "offset"), token_pieces(docs, vocabulary, 50).toArrow())
+    fills = fills_of(packed, 50)
+    assert len(fills) <= sum(fills) / 50 + 3
+    assert pack_documents(documents(spark, []), vocabulary).collect() == []
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(PySparkException, match="every length must be from 1 to 10"):
