@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nthwise.jobs.inputs import ATTRIBUTES, unique_readings
-from nthwise.operators import standings
+from nthwise.operators import fronts, standings, trends
 from nthwise.sources.tables import read_table
 
+_CRITERIA = ("weight_kg", "softness", "range_km", "temper")
+
 
 def value_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank that each reading would take among the registered weights of all animals."""
@@ -28,8 +30,7 @@ def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ranking of all animals from their places by weight, softness, range and temper."""
-    criteria = ["weight_kg", "softness", "range_km", "temper"]
-    return standings.overall_ranking(read_table(spark, data_dir, "animals"), "animal_id", criteria)
+    return standings.overall_ranking(read_table(spark, data_dir, "animals"), "animal_id", _CRITERIA)
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,14 @@ def station_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading mapped by its rank at its station onto the readings of all stations, to even out the scales."""
     readings = unique_readings(spark, data_dir, "station", "reading_id")
     return standings.map_to_pooled(readings, "station", "value", keep="reading_id")
+
+
+def pareto_fronts(spark: SparkSession, data_dir: str, *, tiers: int = 3) -> DataFrame:
+    """The animals that no other beats in weight, softness, range and temper at once, and the tiers behind them."""
+    return fronts.pareto_fronts(read_table(spark, data_dir, "animals"), _CRITERIA, tiers, keep="animal_id")
+
+
+def key_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each animal's readings rise or fall over time, by their order alone, so that wild ones hardly matter."""
+    readings = unique_readings(spark, data_dir, "animal_id", "measured_at")
+    return trends.trends_by_key(readings, "animal_id", "measured_at", "value")

@@ -73,3 +73,28 @@ placed AS (
     FROM used)
 SELECT reading_id, station, value, calibrated
 FROM placed JOIN (SELECT row_number() OVER (ORDER BY value) AS rank, value AS calibrated FROM used) USING (rank)"""
+
+_BEATEN = """rival.point <> own.point AND rival.weight_kg >= own.weight_kg AND rival.softness >= own.softness
+    AND rival.range_km >= own.range_km AND rival.temper >= own.temper"""
+
+PARETO_FRONTS = f"""
+WITH everyone AS (
+    SELECT animal_id, weight_kg, softness, range_km, temper, [weight_kg, softness, range_km, temper] AS point
+    FROM animals WHERE isfinite(weight_kg) AND isfinite(softness) AND isfinite(range_km) AND isfinite(temper)),
+behind_first AS (FROM everyone AS own SEMI JOIN everyone AS rival ON {_BEATEN}),
+behind_second AS (FROM behind_first AS own SEMI JOIN behind_first AS rival ON {_BEATEN}),
+behind_third AS (FROM behind_second AS own SEMI JOIN behind_second AS rival ON {_BEATEN})
+SELECT animal_id, count(*)::INT AS front, weight_kg, softness, range_km, temper
+FROM (FROM everyone UNION ALL FROM behind_first UNION ALL FROM behind_second UNION ALL FROM behind_third)
+GROUP BY ALL HAVING front <= 3"""
+
+KEY_TRENDS = f"""
+WITH used AS (
+    SELECT DISTINCT reading_id, animal_id, measured_at, value + 0.0 AS value
+    FROM readings WHERE animal_id IS NOT NULL AND measured_at IS NOT NULL AND isfinite(value))
+SELECT animal_id, count(*) FILTER (a.reading_id = b.reading_id) AS n,
+       count(*) FILTER (a.measured_at < b.measured_at AND a.value < b.value) AS rising,
+       count(*) FILTER (a.measured_at < b.measured_at AND a.value > b.value) AS falling,
+       (rising - falling) / nullif(sqrt(
+           (count(*) FILTER (a.measured_at < b.measured_at))::DOUBLE * count(*) FILTER (a.value < b.value)), 0) AS tau
+FROM used AS a JOIN used AS b USING (animal_id) GROUP BY animal_id HAVING n > 1"""

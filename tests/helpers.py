@@ -22,6 +22,7 @@ NAN, INF = math.nan, math.inf
 COMPUTED = {
     *("score", "log_prior", "log_likelihood", "log_absent", "weight", "absent_sum", "intercept", "pull", "ratio"),
     *("mean", "trimmed_mean", "winsorized_mean", "mean_confidence", "rho", "auc", "distance", "h_statistic", "effect"),
+    *("impurity", "margin", "tau"),
 }
 
 
