@@ -16,11 +16,13 @@ from nthwise.jobs.inputs import (
     trait_examples,
 )
 from nthwise.ml import BernoulliNB, BernoulliNBModel, MedianBinarizer
+from nthwise.ml.audit import suspect_labels
 from nthwise.ml.bayes import BayesCounts, class_balance, count_features
 from nthwise.ml.examples import set_features, summarize_training, unlabelled, usable, void_labels_above, with_status
 from nthwise.ml.explanation import explain_predictions, telling_features
 from nthwise.ml.scoring import with_scores
 from nthwise.ml.self_training import self_train
+from nthwise.ml.splits import best_splits
 from nthwise.plans.skew import spread
 from nthwise.plans.workspace import materialize
 from nthwise.sources.tables import read_table
@@ -124,8 +126,24 @@ def nb_explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_predictions(unlabelled(examples), "sheet_id", model)
 
 
+def nb_label_audit(spark: SparkSession, data_dir: str, *, odds: float = 100.0, out_dir: str | None = None) -> DataFrame:
+    """The trait sheets with a probably wrong label, set aside for ``review``; saves a ``model`` of the rest."""
+    folder = output_folder(spark, out_dir, "nb_label_audit")
+    model = _classifier(TRAIT_WIDTH).fit(spread(read_table(spark, data_dir, "trait_sheets")))
+    suspect_labels(trait_examples(spark, data_dir), model.bayes, odds).write.parquet(f"{folder}/review")
+    suspects = spark.read.parquet(f"{folder}/review")
+    model.without(suspects).save(f"{folder}/model")
+    return suspects.select("sheet_id", "label", "suggested_label", "margin")
+
+
+def best_split_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut in each attribute that best separates the species, to make a yes/no feature of it."""
+    return best_splits(read_table(spark, data_dir, "animals"), "species", ATTRIBUTES)
+
+
 def _classifier(width: int, label: str = "label") -> BernoulliNB:
-    return BernoulliNB(labelCol=label, numFeatures=width, maxLabel=HIGHEST_CLASS, handleInvalid="skip")
+    classifier = BernoulliNB(numFeatures=width, maxLabel=HIGHEST_CLASS, handleInvalid="skip")
+    return classifier.setFeaturesCol("features").setLabelCol(label)
 
 
 def _saved_model(table: DataFrame, width: int, folder: str) -> BernoulliNBModel:

@@ -97,3 +97,35 @@ pulls AS (
     WHERE probes.label IS NULL)
 SELECT id AS sheet_id, prediction, runner_up, feature, pull FROM pulls
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(pull, 9) DESC, feature) = 1"""
+
+NB_LABEL_AUDIT = f"""
+WITH answers AS (
+    SELECT id, label, feature, list_contains(active, feature)::INT AS answer
+    FROM (SELECT *, unnest(range(32)) AS feature FROM {TRAIT_EXAMPLES} WHERE {LABELLED})),
+counts AS (SELECT label AS class, feature, count(*) AS class_rows, sum(answer) AS set_rows FROM answers GROUP BY ALL),
+of_others AS (
+    SELECT id, label, class, answer, (class = label)::INT AS own, class_rows - own AS c, set_rows - own * answer AS m
+    FROM answers JOIN counts USING (feature)),
+scores AS (
+    SELECT id, label, class, ln(c) + sum(ln(if(answer = 1, m + 1, c - m + 1) / (c + 2))) AS score
+    FROM of_others WHERE c > 0 GROUP BY id, label, class, c)
+SELECT id AS sheet_id, label, first(class ORDER BY round(score, 9) DESC, class) AS suggested_label,
+       max(score) - max(score) FILTER (class = label) AS margin
+FROM scores GROUP BY id, label HAVING margin > ln(100)"""
+
+BEST_SPLIT_THRESHOLDS = f"""
+WITH counts AS (
+    SELECT col_name, species, value, count(*) AS here
+    FROM {ANIMAL_CELLS} JOIN animals USING (animal_id) WHERE species IS NOT NULL AND isfinite(value) GROUP BY ALL),
+sides AS (
+    SELECT col_name, value, sum(coalesce(here, 0)) OVER (PARTITION BY col_name, species ORDER BY value) AS below,
+           sum(here) OVER (PARTITION BY col_name, species) - below AS above
+    FROM (SELECT DISTINCT col_name, species FROM counts)
+    JOIN (SELECT DISTINCT col_name, value FROM counts) USING (col_name)
+    LEFT JOIN counts USING (col_name, species, value)),
+candidates AS (
+    SELECT col_name, sum(below + above)::BIGINT AS n, value AS threshold, sum(above)::BIGINT AS n_above,
+           (sum(below) * (1 - sum(below ** 2) / sum(below) ** 2)
+               + sum(above) * (1 - sum(above ** 2) / sum(above) ** 2)) / n AS impurity
+    FROM sides GROUP BY col_name, value HAVING n_above > 0)
+FROM candidates QUALIFY row_number() OVER (PARTITION BY col_name ORDER BY round(impurity, 9), threshold) = 1"""

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nthwise.jobs.inputs import ATTRIBUTES, unique_readings
+from nthwise.jobs.inputs import ATTRIBUTES, output_folder, unique_readings
 from nthwise.operators import fences, percentiles, robust, rolling
+from nthwise.operators.imputation import fill_gaps, group_medians
 from nthwise.plans.skew import join_lookup
 from nthwise.plans.workspace import materialize
 from nthwise.sources.tables import read_table
@@ -71,3 +72,11 @@ def key_outliers(spark: SparkSession, data_dir: str, *, deviations: float = 5.0)
 def repeated_outlier_trimming(spark: SparkSession, data_dir: str, *, reach: float = 3.0) -> DataFrame:
     """What is left of each station's readings once none lies outside the quartile fences any more."""
     return fences.trim_to_fences(unique_readings(spark, data_dir, "station"), "station", "value", reach=reach)
+
+
+def median_imputation(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """The animals with their gaps filled by their species' ``medians``, which are saved for filling new rows."""
+    animals = read_table(spark, data_dir, "animals")
+    path = f"{output_folder(spark, out_dir, 'median_imputation')}/medians"
+    group_medians(animals, "species", ATTRIBUTES).write.parquet(path)
+    return fill_gaps(animals, "species", spark.read.parquet(path)).select("animal_id", *ATTRIBUTES, "filled")

@@ -1,5 +1,6 @@
 """The results of :mod:`nthwise.jobs.percentiles` in DuckDB SQL."""
 
+from nthwise.jobs.inputs import ATTRIBUTES
 from nthwise.jobs.inputs_sql import ANIMAL_CELLS, TALLY_SPANS, numbered, percentile, unique_readings
 
 _FINITE_BY_STATION = unique_readings("station IS NOT NULL AND isfinite(value)")
@@ -73,3 +74,15 @@ WITH RECURSIVE passes(station, n, kept, rounds) AS (
     WHERE len(inside) < len(kept))
 SELECT station, n, len(kept) AS kept, rounds, passes.kept[1] AS low, passes.kept[-1] AS high
 FROM passes QUALIFY rounds = max(rounds) OVER (PARTITION BY station)"""
+
+_FILLED_CELLS = ",\n".join(
+    f"""coalesce(if(isfinite({name}), {name} + 0.0, NULL),
+        if(species IS NULL, NULL, quantile_disc({name}, 0.5) FILTER (isfinite({name})) OVER (PARTITION BY species)),
+        quantile_disc({name}, 0.5) FILTER (isfinite({name})) OVER ()) AS {name}"""
+    for name in ATTRIBUTES
+)
+_CELL_LIST = f"[{', '.join(ATTRIBUTES)}]"
+
+MEDIAN_IMPUTATION = f"""
+SELECT * EXCLUDE (sound), (list_count({_CELL_LIST}) - sound)::INT AS filled
+FROM (SELECT animal_id, len(list_filter({_CELL_LIST}, lambda x: isfinite(x))) AS sound, {_FILLED_CELLS} FROM animals)"""

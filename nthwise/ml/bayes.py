@@ -60,6 +60,11 @@ class BayesCounts:
         combined = self.counts.unionByName(count_features(examples, self.keys))
         return replace(self, counts=materialize(add_up(combined, self.keys), lasting=True))
 
+    def minus(self, examples: DataFrame) -> BayesCounts:
+        """The model as if it had not been trained on these of its examples, without rereading the others."""
+        combined = self.counts.unionByName(count_features(examples, self.keys).withColumn("n", -F.col("n")))
+        return replace(self, counts=materialize(add_up(combined, self.keys).where(F.col("n") > 0), lasting=True))
+
     @cached_property
     def size(self) -> int:
         """The number of classes, and of class and feature pairs seen, in all models."""
@@ -102,11 +107,7 @@ class BayesCounts:
             .unionByName(classes, allowMissingColumns=True)
             .withColumnRenamed("n", "set_rows")
             .withColumns({name: F.max(name).over(in_class) for name in ("class_rows", "log_prior")})
-        )
-        # Written through the odds, the logarithms stay accurate for probabilities near 0 and near 1.
-        odds = (F.col("set_rows") + self.smoothing) / (F.col("class_rows") - F.col("set_rows") + self.smoothing)
-        rows = rows.withColumns(
-            {"log_likelihood": -F.log1p(1 / odds), "log_absent": -F.log1p(odds), "weight": F.ln(odds)}
+            .withColumns(self._logarithms())
         )
 
         uncounted = F.lit(self.width) - F.count_if(counted).over(in_class)
@@ -131,6 +132,11 @@ class BayesCounts:
         """The rows of :meth:`terms` for every class and every feature, seen or not."""
         return self.dense().terms().where(F.col("feature") != WHOLE_CLASS)
 
+    def _logarithms(self) -> dict[str, Column]:
+        # Written through the odds, the logarithms stay accurate for probabilities near 0 and near 1.
+        odds = (F.col("set_rows") + self.smoothing) / (F.col("class_rows") - F.col("set_rows") + self.smoothing)
+        return {"log_likelihood": -F.log1p(1 / odds), "log_absent": -F.log1p(odds), "weight": F.ln(odds)}
+
     def _classes(self) -> DataFrame:
         return self.counts.where(F.col("feature") == WHOLE_CLASS)
 

@@ -160,6 +160,10 @@ class BernoulliNBModel(Model, _BernoulliNBParams, MLReadable, MLWritable):
         """``label``, ``feature`` and the ``log_likelihood`` that it is set, for each trained class and each feature."""
         return self.bayes.dense_terms().select("label", "feature", "log_likelihood")
 
+    def without(self, examples: DataFrame) -> BernoulliNBModel:
+        """The model refitted without some of its training rows, given as ``label`` and ``active`` features."""
+        return self._copyValues(BernoulliNBModel(self.bayes.minus(examples).require_trained()))
+
     def write(self) -> MLWriter:
         return _ModelWriter(self)
 
