@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from nthwise.llm.decontamination import decontaminate
 from nthwise.llm.jobs import SEQUENCE_TOKENS, VOCABULARY
-from nthwise.llm.packing import Packing, pack_pieces
+from nthwise.llm.packing import Packing, pack_documents
 from nthwise.llm.quality_rules import keep_clean
 from nthwise.llm.secret_scan import redact_secrets
 from nthwise.llm.simhash import drop_near_duplicates
-from nthwise.llm.token_pieces import token_pieces, tokenizer_file
+from nthwise.llm.token_pieces import tokenizer_file
 from nthwise.plans.workspace import scratch_folder, scratch_scope
 from nthwise.sources.tables import read_table
 
@@ -41,8 +41,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document, with its token ids, their checksum and its place in a sequence."""
-    pieces = token_pieces(docs, tokenizer_file(VOCABULARY), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), Packing(SEQUENCE_TOKENS))
+    packed = pack_documents(docs, tokenizer_file(VOCABULARY), Packing(SEQUENCE_TOKENS))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
