@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences: clean, deduplicate, decontaminate, redact and pack.
 
-Each stage takes a session, the documents that the stage before kept, and the folder of the corpus.
+Each stage takes a session, the documents that the stage before kept, and the folder of the corpus. Stages read
+only ``doc_id`` and ``text``, texts of any length whole, and a null text as an empty one. All but the last return
+every column that they were given, whatever its name and with its nulls; ``n_chars`` follows a changed text. Rows
+with null or repeated ids are treated like any other, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,27 +23,33 @@ from nthwise.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and the documents that the rules reject."""
+    """Remove failing lines, and the documents that the rules reject, as they do all empty ones. Repeats stay."""
     return keep_clean(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: that with the smallest id, null last, and then text hash.
+
+    Repeated rows are such a group, and so are all texts without words.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold a benchmark item."""
+    """Remove the documents that hold a benchmark item. Empty texts and items match nothing, and repeats stay."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret. No document is removed."""
+    """Mask every secret. No row is removed, and a null text stays null."""
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids, their checksum and its place in a sequence."""
+    """Every piece of every document, with its token ids, their checksum and its place in a sequence.
+
+    An empty text is one piece that holds the closing id. Repeated rows each get their pieces.
+    """
     packed = pack_documents(docs, tokenizer_file(VOCABULARY), Packing(SEQUENCE_TOKENS))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
