@@ -16,16 +16,22 @@ import numpy as np
 
 # Added to the weight of every leaf, so that a few rows can't move a table far.
 _RIDGE = 1.0
+_SEED = 0
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How tables are learned."""
+    """How tables are learned.
+
+    The model is the mean over ``bags`` resamples of the rows, each boosted with the tables in another order.
+    Otherwise one feature would take all the credit where several tell the labels apart.
+    """
 
     bins: int = 48
     cycles: int = 60
     learning_rate: float = 0.2
     pairs: int = 6
+    bags: int = 8
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,10 @@ class Term:
     features: tuple[int, ...]
     table: np.ndarray
 
+    def cells(self, bins: Sequence[np.ndarray]) -> np.ndarray:
+        """Each row's place in the flattened table, from its bins of all features."""
+        return np.ravel_multi_index([bins[feature] for feature in self.features], self.table.shape)
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -46,11 +56,14 @@ class AdditiveModel:
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of a matrix of features."""
+        return _logistic(self.log_odds(features))
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
         bins = _binned(features, self.edges)
         log_odds = np.full(len(features), self.intercept)
         for term in self.terms:
-            log_odds += term.table[tuple(bins[feature] for feature in term.features)]
-        return _logistic(log_odds)
+            log_odds += term.table.ravel()[term.cells(bins)]
+        return log_odds
 
     def to_json(self) -> str:
         terms = [[term.features, term.table.tolist()] for term in self.terms]
@@ -76,39 +89,51 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, boosting: Boost
     shares = np.linspace(0, 1, boosting.bins + 1)[1:-1]
     edges = [_edges(values, shares) for values in features.T]
     bins = _binned(features, edges)
-    log_odds = np.full(len(labels), intercept)
+    varying = [feature for feature, cuts in enumerate(edges) if len(cuts)]
 
     def blank(*chosen: int) -> Term:
         return Term(chosen, np.zeros([len(edges[feature]) + 1 for feature in chosen]))
 
-    def cells_of(term: Term) -> np.ndarray:
-        return np.ravel_multi_index([bins[feature] for feature in term.features], term.table.shape)
+    def bagged(terms: list[Term], log_odds: np.ndarray) -> list[Term]:
+        chance = np.random.default_rng(_SEED)
+        for _ in range(boosting.bags):
+            rows = chance.integers(len(labels), size=len(labels))
+            cycle = [terms[place] for place in chance.permutation(len(terms))]
+            _boost(cycle, [column[rows] for column in bins], labels[rows], log_odds[rows], boosting)
+        return [Term(term.features, term.table / boosting.bags) for term in terms]
+
+    singles = bagged([blank(feature) for feature in varying], np.full(len(labels), intercept))
+    log_odds = AdditiveModel(intercept, edges, singles).log_odds(features)
+    pairs = [blank(*pair) for pair in combinations(varying, 2)]
+    pairs.sort(key=lambda term: -_quadrant_gains(_histogram(term, term.cells(bins), labels, log_odds)).max())
+    return AdditiveModel(intercept, edges, singles + bagged(pairs[: boosting.pairs], log_odds))
 
-    def histogram(term: Term, cells: np.ndarray) -> np.ndarray:
-        expected = _logistic(log_odds)
-        sums = [np.bincount(cells, each, term.table.size) for each in (labels - expected, expected * (1 - expected))]
-        return np.stack(sums, axis=-1).reshape(*term.table.shape, 2)
 
-    def boost(terms: list[Term]) -> list[Term]:
-        placed = [(term, cells_of(term)) for term in terms]
-        for _ in range(boosting.cycles):
-            for term, cells in placed:
-                step = boosting.learning_rate * _tree(histogram(term, cells), depth=2)
-                term.table[...] += step
-                log_odds[...] += step.ravel()[cells]
-        return terms
+def _boost(
+    terms: Sequence[Term], bins: Sequence[np.ndarray], labels: np.ndarray, log_odds: np.ndarray, boosting: Boosting
+) -> None:
+    """Add to the terms' tables, cycle after cycle, what ``log_odds`` leaves unexplained."""
+    placed = [(term, term.cells(bins)) for term in terms]
+    for _ in range(boosting.cycles):
+        for term, cells in placed:
+            step = boosting.learning_rate * _tree(_histogram(term, cells, labels, log_odds), depth=2)
+            term.table[...] += step
+            log_odds = log_odds + step.ravel()[cells]
 
-    varying = [feature for feature, cuts in enumerate(edges) if len(cuts)]
-    singles = boost([blank(feature) for feature in varying])
-    pairs = [blank(*pair) for pair in combinations(varying, 2)]
-    pairs.sort(key=lambda term: -_quadrant_gains(histogram(term, cells_of(term))).max())
-    return AdditiveModel(intercept, edges, singles + boost(pairs[: boosting.pairs]))
+
+def _histogram(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    expected = _logistic(log_odds)
+    sums = [np.bincount(cells, each, term.table.size) for each in (labels - expected, expected * (1 - expected))]
+    return np.stack(sums, axis=-1).reshape(*term.table.shape, 2)
 
 
 def _edges(values: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Cuts halfway between each quantile and the next larger value."""
+    """Cuts halfway between each quantile of the distinct values and the next larger one.
+
+    Quantiles of the rows would leave a feature that is mostly 0 with hardly a bin for the values that matter.
+    """
     distinct = np.unique(values)
-    places = np.unique(np.searchsorted(distinct, np.quantile(values, shares, method="lower")))
+    places = np.unique(np.searchsorted(distinct, np.quantile(distinct, shares, method="lower")))
     places = places[places < len(distinct) - 1]
     return (distinct[places] + distinct[places + 1]) / 2
 

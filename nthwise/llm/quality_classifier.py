@@ -29,10 +29,15 @@ _BYTE_CLASSES = {
     "non_ascii": bytes(range(128, 256)),
 }
 _IN_CLASS = np.array([[byte in members for members in _BYTE_CLASSES.values()] for byte in range(256)], float)
+# Kinds that are also measured in the line that has most of them, where clean lines can't dilute them.
+_JUNK_CLASSES = {name: np.isin(np.arange(256), list(_BYTE_CLASSES[name])) for name in ("symbols", "markup")}
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode() + _BYTE_CLASSES["non_ascii"]))
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 FEATURES = (
-    *("words", "bytes_per_word", "words_per_line", "distinct_words", "doubled_words", "repeated_words"),
-    *("repeated_lines", "finished_lines", *_BYTE_CLASSES),
+    *("words", "alphabetic_words", "bytes_per_word", "words_per_line", "distinct_words", "doubled_words"),
+    *("repeated_words", "repeated_lines", "finished_lines", "doubled_marks", "loose_marks", *_BYTE_CLASSES),
+    *(f"worst_line_{name}" for name in _JUNK_CLASSES),
 )
 
 
@@ -93,8 +98,11 @@ def _measures(text: bytes) -> list[float]:
     if not words:
         return [0.0] * len(FEATURES)
     lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
+    codes = np.frombuffer(text, np.uint8)
+    before_marks = np.flatnonzero(_IS_MARK[codes[1:]])
     return [
         len(words),
+        np.count_nonzero(_IS_LETTER[np.frombuffer(bytes(word[0] for word in words), np.uint8)]),
         len(text) / len(words),
         len(words) / len(lines),
         len(set(words)) / len(words),
@@ -102,5 +110,15 @@ def _measures(text: bytes) -> list[float]:
         repeated_words(words, 5) / len(words),
         1 - len(set(lines)) / len(lines),
         sum(line.endswith((b".", b"?", b'"')) for line in lines) / len(lines),
-        *np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _IN_CLASS / len(text),
+        np.count_nonzero(codes[before_marks] == codes[before_marks + 1]) / len(words),
+        np.count_nonzero(codes[before_marks] <= ord(" ")) / len(words),
+        *np.bincount(codes, minlength=256) @ _IN_CLASS / len(text),
+        *(_worst_line_share(codes, in_class[codes]) for in_class in _JUNK_CLASSES.values()),
     ]
+
+
+def _worst_line_share(codes: np.ndarray, counted: np.ndarray) -> float:
+    if not counted.any():
+        return 0.0
+    starts = np.append(0, np.flatnonzero(codes[:-1] == ord("\n")) + 1)
+    return (np.add.reduceat(counted, starts) / np.diff(starts, append=len(codes))).max()

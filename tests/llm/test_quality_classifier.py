@@ -29,6 +29,12 @@ def test_pair_tables_learn_what_single_tables_cannot():
     assert single < 0.6 and paired > 0.95 and models[1].terms[-1].features == (1, 3)
 
 
+def test_a_feature_that_is_mostly_zero_is_resolved_where_it_varies():
+    rare = np.concatenate([np.zeros(9800), np.linspace(1, 2, 200)])
+    model = fit_additive_model(rare[:, None], (rare < 1.5).astype(float))
+    assert (model.probabilities(np.array([[0], [1.2], [1.8]])) > 0.5).tolist() == [True, True, False]
+
+
 def test_a_score_is_a_sum_of_table_entries_and_survives_saving():
     features = np.random.default_rng(2).normal(size=(500, 3))
     model = fit_additive_model(features, (np.abs(features[:, 0]) > 1).astype(float))
