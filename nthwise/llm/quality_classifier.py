@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import string
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,7 @@ _IN_CLASS = np.array([[byte in members for members in _BYTE_CLASSES.values()] fo
 _JUNK_CLASSES = {name: np.isin(np.arange(256), list(_BYTE_CLASSES[name])) for name in ("symbols", "markup")}
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode() + _BYTE_CLASSES["non_ascii"]))
 _IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+_EXCERPT_WORDS = 16
 
 FEATURES = (
     *("words", "alphabetic_words", "bytes_per_word", "words_per_line", "distinct_words", "doubled_words"),
@@ -46,21 +49,26 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn to tell ``quality`` 1 from 0, as ``labels`` gives it by ``doc_id``, from the texts alone.
 
-    At most ``max_training_rows`` labelled documents are used: those whose ids have the smallest hashes. Spark
-    measures their whole texts, and only these measures are gathered for boosting. A label counts only if its
-    document exists and all its rows with 0 or 1 agree. Without any such label, every score is 0.5.
+    A labelled document gives two examples: its whole text, and a short :func:`excerpt`. Measures of short texts
+    scatter far more than those of long ones, and labelled sets hold too few short texts to show how.
+
+    At most ``max_training_rows`` examples are used, from the documents whose ids have the smallest hashes. Spark
+    measures them, and only these measures are gathered for boosting. A label counts only if its document exists
+    and all its rows with 0 or 1 agree. Without any such label, every score is 0.5.
     """
     require_positive("max_training_rows", max_training_rows)
     quality = F.col("quality").cast("double")
     valid = labels.select(F.col("doc_id").cast("bigint"), quality).where(quality.isin(0, 1))
     agreed = valid.groupBy("doc_id").agg(F.avg(quality).alias("quality")).where(quality.isin(0, 1))
     known = agreed.join(texts(docs).select("doc_id"), "doc_id", "semi")
-    chosen = pin(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))
+    chosen = pin(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit((max_training_rows + 1) // 2))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch["doc_id"], batch["quality"], *text_features(batch["text"]).T]
-            yield pa.record_batch(columns, ["doc_id", "quality", *FEATURES])
+            excerpts = pa.array([excerpt(text.as_py()) for text in batch["text"]], pa.binary())
+            for version in (batch["text"], excerpts):
+                columns = [batch["doc_id"], batch["quality"], *text_features(version).T]
+                yield pa.record_batch(columns, ["doc_id", "quality", *FEATURES])
 
     labelled = texts(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", quality, F.col("text").cast("binary"))
     doubles = ", ".join(f"{name} double" for name in ("quality", *FEATURES))
@@ -85,6 +93,13 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     return texts(docs).select("doc_id", F.col("text").cast("binary")).mapInArrow(score, "doc_id bigint, score double")
 
 
+def excerpt(text: bytes, size: int = _EXCERPT_WORDS) -> bytes:
+    """Up to ``size`` consecutive words with the white space between them, from a place that the text's hash picks."""
+    words = re.findall(rb"\S+\s*", text)
+    start = zlib.crc32(text) % max(len(words) - size + 1, 1)
+    return b"".join(words[start : start + size]).strip()
+
+
 def text_features(batch: pa.Array) -> np.ndarray:
     """A row of :data:`FEATURES` for each UTF-8 text."""
     features = np.zeros((len(batch), len(FEATURES)))

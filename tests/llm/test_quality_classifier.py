@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from nthwise.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
-from nthwise.llm.quality_classifier import fit_quality_model, score_quality
+from nthwise.llm.quality_classifier import excerpt, fit_quality_model, score_quality
 from tests.helpers import assert_rows, table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -49,6 +49,13 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert {number: score >= 0.7 for number, score in scores.items()} == {n: n % 3 > 0 for n in range(200, 300)}
 
 
+def test_an_excerpt_is_a_run_of_whole_words_with_its_line_breaks():
+    text = prose(1, 200).replace(". ", ".\n").encode()
+    part = excerpt(text, 30)
+    assert part in text and b"\n" in part and len(part.split()) == 30 and set(part.split()) <= set(text.split())
+    assert [excerpt(short) for short in (b"", b" \n", b" two  words ")] == [b"", b"", b"two  words"]
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 200_000)]), (None, text_of(1)), (50, text_of(1)), (50, text_of(1))]
     scored = score_quality(documents(spark, rows), model).collect()
