@@ -19,8 +19,7 @@ ID_TYPE = np.dtype("<u4")
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _SLICE_BYTES = 2 << 20
-_CACHE_BYTES = 64 << 20
-_CACHE_ENTRY_BYTES = 150
+_CACHE_BYTES = 16 << 20
 _WORDS_AT_ONCE = 2048
 # A tokenizer that gives the same ids for this text and for its words one by one is taken to ignore white space.
 _PROBE = "It's  a\tTest,\n\nof 12 wörds .\r\nAnd\x0bso\x0con "
@@ -51,7 +50,7 @@ def piece_cutter(spark: SparkSession, tokenizer_path: str, max_length: int, end_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in in_slices(batches, "text", _SLICE_BYTES):
             documents = [ids + ending for ids in shared.value["encoder"].encode(batch["text"])]
             places = [(row, at) for row, ids in enumerate(documents) for at in range(0, len(ids), piece_bytes)]
@@ -66,47 +65,51 @@ def piece_cutter(spark: SparkSession, tokenizer_path: str, max_length: int, end_
                     "ids": pieces,
                 }
             )
+        # The worker lives on, and Arrow would keep for it all the scratch memory that the slices took.
+        pa.default_memory_pool().release_unused()
 
     return cut
 
 
-class _Encoder:
+class Encoder:
     """A tokenizer. If it ignores white space, it sees a word once for a batch, and a common word once for all."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = _CACHE_BYTES):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._whole(_PROBE) == b"".join(self._words(_PROBE.split()))
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        self.by_word = self._whole(_PROBE) == b"".join(self._words(_PROBE.split()).to_pylist())
+        # As Arrow columns, known words take a fifth of the memory that a dict of them would.
+        self.known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        self.cache_bytes = cache_bytes
 
     def encode(self, batch: pa.Array) -> list[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit numbers."""
         if not self.by_word:
             return [self._whole(text) for text in batch.to_pylist()]
         split = pc.ascii_split_whitespace(batch)
         coded = split.flatten().dictionary_encode()
-        spelled = self._remembered(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        spelled = self._remembered(coded.dictionary.cast(pa.string()))
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, spelled.take(coded.indices)), b"").to_pylist()
 
-    def _remembered(self, words: list[str]) -> pa.Array:
-        found = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            for place, ids in zip(places, self._words([words[place] for place in places]), strict=True):
-                found[place] = ids
-                # Common words turn up early, so a full cache simply stays as it is.
-                if self.known_bytes < _CACHE_BYTES:
-                    self.known[words[place]] = ids
-                    self.known_bytes += _CACHE_ENTRY_BYTES + len(words[place]) + len(ids)
-        return pa.array(found, pa.binary())
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. Only those not yet known are tokenized."""
+        places = pc.index_in(self.known["word"], value_set=words)
+        found, hits = self.known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(words)), hits)
+        new = words.take(misses)
+        made = [self._words(new[at : at + _WORDS_AT_ONCE].to_pylist()) for at in range(0, len(new), _WORDS_AT_ONCE)]
+        # Common words turn up early, so a full cache simply stays as it is.
+        if made and self.known.nbytes < self.cache_bytes:
+            self.known = pa.concat_tables([self.known, pa.table({"word": new, "ids": pa.concat_arrays(made)})])
+        ids = pa.chunked_array([*found.chunks, *made], pa.binary()).combine_chunks()
+        return ids.take(np.argsort(np.append(hits, misses)))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _words(self, words: list[str]) -> list[bytes]:
+    def _words(self, words: list[str]) -> pa.Array:
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        edges = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(edges, edges[1:], strict=False)]
+        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        buffers = map(pa.py_buffer, (edges.astype(np.int32), np.array(encoding.ids, ID_TYPE)))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])

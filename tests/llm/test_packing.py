@@ -3,12 +3,13 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from nthwise.llm.packing import Packing, assemble_sequences, pack_documents, pack_pieces
-from nthwise.llm.token_pieces import ID_TYPE, token_pieces, tokenizer_file
+from nthwise.llm.token_pieces import ID_TYPE, Encoder, token_pieces, tokenizer_file
 from tests.helpers import assert_rows, table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -40,6 +41,17 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, vocabulary):
     assert_rows(token_pieces(documents(spark, rows), tokenizer_file(vocabulary), 64), expected)
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 1000, 1 << 20])
+def test_ids_do_not_depend_on_which_words_are_remembered(cache_bytes):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = Encoder(tokenizer.to_str(), cache_bytes)
+    for texts in ([""], [prose(1, 200)], ODD_TEXTS[1:], [prose(2, 9000), prose(1, 200)], [prose(1, 200)], [" "]):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        for text_type in (pa.string(), pa.large_string()):
+            encoded = encoder.encode(pa.array(texts, text_type))
+            assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == expected
+
+
 def test_a_piece_goes_to_the_tightest_bin(spark):
     pieces = table(spark, "length bigint", [(6,), (8,), (2,), (3,), (1,)]).coalesce(1)
     assert fills_of(pack_pieces(pieces, Packing(10, slack=0)), 10) == [10, 10]
