@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nthwise.functions.text import lower_case
+from nthwise.llm.bloom import join_on_hash
 from nthwise.llm.columns import matches, window_starts
 from nthwise.llm.corpus import texts, without
 from nthwise.plans.search import evaluate_once
-from nthwise.plans.sizing import broadcast_if_small
 from nthwise.plans.workspace import materialize
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥](?= ?[0-9])|(?<=[0-9] ?)[$€£¥%]"
@@ -59,15 +59,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 
     The columns are ``doc_id``, ``doc_key``, ``item_id``, ``item_words``, ``matched_words``, ``verbatim_words`` and
     ``reparameterised``. Case, punctuation and white space don't matter. Null and empty texts match nothing, and
-    repeated rows count once. Documents are scanned once; unless the benchmark is too large to broadcast, only hits
-    are shuffled.
+    repeated rows count once. Documents are scanned once and only hits are shuffled; a benchmark too large to
+    broadcast adds the few windows that its Bloom filter lets through by chance.
     """
     size, item_words = overlap.window, F.col("item_words")
     templated = _with_templates(texts(docs).select("doc_key", "text"))
     windows = templated.withColumn("place", F.explode(window_starts(F.size("words"), size))).select(
         "doc_key", "place", _window_key("template", size).alias("key"), _window("words", size).alias("found")
     )
-    hits = windows.join(broadcast_if_small(materialize(_item_windows(benchmark, size))), "key")
+    hits = join_on_hash(windows, materialize(_item_windows(benchmark, size)), "key")
 
     aligned = hits.select(
         *("doc_key", "item_key", "item_words", "at"),
