@@ -65,7 +65,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner- or left-join ``rows`` to a table of any size that has one row per key.
+    """Inner- or left-join ``rows`` to a table of any size that has one row, or a few, per key.
 
     A table of few bytes is broadcast. Of a larger one, only the entries for the hot keys of ``rows`` are
     broadcast, so that those rows never enter the shuffle that joins all others. Both sides may be
