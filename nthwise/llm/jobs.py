@@ -6,6 +6,8 @@ The folder holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, `
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from nthwise.llm.license_scan import BASE_PHRASES, find_licenses
 from nthwise.llm.packing import Packing, pack_pieces
 from nthwise.llm.quality_classifier import fit_quality_model, score_quality
 from nthwise.llm.quality_rules import judge_documents
-from nthwise.llm.secret_scan import BASE_RULES, find_secrets
+from nthwise.llm.secret_scan import BASE_RULES, SECRET_RULES, find_secrets
 from nthwise.llm.simhash import near_duplicate_groups
 from nthwise.llm.substring_dedup import remove_repeated_passages
 from nthwise.llm.token_pieces import token_pieces, tokenizer_file
@@ -47,7 +49,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    A base rule's span is its whole match, so an assignment starts at its name.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -56,7 +61,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    rules = [replace(rule, whole_match=rule in BASE_RULES) for rule in SECRET_RULES]
+    return find_secrets(read_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -21,13 +21,15 @@ class SecretRule:
     """A kind of secret. ``pattern`` is a JVM regular expression that never matches an empty string.
 
     The secret is ``group`` of a match, which must reach to the end of the match. Matches are leftmost and don't
-    overlap; those whose secret has fewer than ``min_length`` characters are then dropped.
+    overlap; those whose secret has fewer than ``min_length`` characters are then dropped. A span covers the
+    secret, or with ``whole_match`` all of its match, such as a name together with the value assigned to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
@@ -99,14 +101,17 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES,
 def _spans(text: Column, rule: SecretRule, place: int) -> Column:
     """A rule's spans, or null if it has no match. A match ends where the gaps and matches so far add up to."""
 
-    def span(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
+    def span(hit: Column) -> Column:
+        end = hit["end"]
+        start = (end - F.length(hit["match" if rule.whole_match else "secret"])).alias("start")
         return F.struct(start, F.lit(place).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(found))
         ends = running_totals(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.zip_with(matches(text, rule.pattern, rule.group) if rule.group else found, ends, span)
-        return F.when(F.size(found) > 0, F.filter(spans, lambda each: each["end"] - each["start"] >= rule.min_length))
+        secrets = matches(text, rule.pattern, rule.group) if rule.group else found
+        hits = F.arrays_zip(found.alias("match"), secrets.alias("secret"), ends.alias("end"))
+        long_enough = F.filter(hits, lambda hit: F.length(hit["secret"]) >= rule.min_length)
+        return F.when(F.size(found) > 0, F.transform(long_enough, span))
 
     return let(matches(text, rule.pattern), locate)

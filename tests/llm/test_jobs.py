@@ -1,11 +1,13 @@
 """The corpus jobs on the sample tables."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
 from nthwise.llm import jobs, jobs_sql
 from nthwise.sources.tables import read_table
-from tests.helpers import assert_rows, run_sql
+from tests.helpers import assert_rows, run_sql, table
 
 
 @pytest.mark.parametrize(
@@ -23,6 +25,24 @@ def test_job_matches_its_statement(spark, data_root, job, sql):
     assert_rows(job(spark, str(data_root / "sf0.01")).select(*expected.column_names), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ('😀 Token = "0123456789abcdef"', (1, 0, 1), "assign:2:27,hex:11:27", ""),
+        ("API_KEY:AKIA" + "Z" * 14, (1, 1, 0), "assign:0:26,access:8:26", ""),
+        (f"passwd={'x' * 11} secret={'x' * 12}", (1, 0, 0), "assign:19:38", ""),
+        (f"token={'x' * 12} Bearer {'x' * 24}", (1, 0, 0), "assign:0:18", ",bearer:26:50"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = table(spark, "doc_id bigint, text string", enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(base.encode()).hexdigest(), base + others)
+        for doc_id, (_, counts, base, others) in enumerate(cases)
+    ]
+    assert_rows(jobs.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_quality_scores_are_accurate_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     held_out = jobs.quality_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
