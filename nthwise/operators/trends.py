@@ -3,16 +3,22 @@
 A large key is sliced by time and by value. Two of its points then share a slice of time, or else a slice of values,
 or else they are ordered as their cells are in the grid of slices. The first two kinds of pairs are counted slice by
 slice. The third is the same question about weighted cells, and is answered by ever coarser strips of the grid.
+
+Counting sorts each point several times over, which Spark can't tell from the bytes of a shuffle. So the numbers of
+tasks and slices follow the number of rows, by ``spark.nthwise.trendTaskRows``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from nthwise import settings
 from nthwise.aliases import any_names
 from nthwise.arguments import Names, as_names, require_unreserved
 from nthwise.operators.cells import finite_values, keyed_values
@@ -21,8 +27,12 @@ from nthwise.plans.slicing import SLICE, SizeBound, is_tied, slice_groups
 from nthwise.plans.workspace import materialize
 
 _TIME, _LEVEL = "_time", "_level"
+# Sums of the squared sizes of the sets of points that are equal in time, and in value.
+_SAME_TIME, _SAME_LEVEL = "_same_time", "_same_level"
 # A strip of the grid is 2 to the power of this many cells wide.
 _STRIP_BITS = 5
+# Slices go to tasks by hash, so it takes several to a task to load the tasks evenly.
+_SLICES_PER_TASK = 8
 
 
 @any_names("keys", "time")
@@ -38,12 +48,12 @@ def trends_by_key(table: DataFrame, keys: Names, time: str, value: str) -> DataF
     points = finite_values(keyed_values(table, [*keys, time], value)).select(
         *keys, F.col(time).alias(_TIME), F.col("value").alias(_LEVEL), F.lit(1).cast("long").alias("n")
     )
-    parts = [_tie_sizes(points, keys), *_ordered_pairs(points, keys, SizeBound.of(table))]
+    parts = _partial_sums(points, keys, SizeBound.of(table))
     sums = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
     n = F.sum("n")
     rising, falling = (F.zeroifnull(F.sum(kind)) for kind in ("rising", "falling"))
-    in_time, in_value = ((_squared(n) - F.sum(tied)).cast("double") / 2 for tied in ("_same_time", "_same_level"))
+    in_time, in_value = ((_squared(n) - F.sum(tied)).cast("double") / 2 for tied in (_SAME_TIME, _SAME_LEVEL))
     tau = F.try_divide(rising - falling, F.sqrt(in_time * in_value))
     trends = sums.groupBy(*keys).agg(n.alias("n"), rising.alias("rising"), falling.alias("falling"), tau.alias("tau"))
     return trends.where(F.col("n") > 1)
@@ -53,54 +63,87 @@ def _squared(count: Column) -> Column:
     return count.cast("decimal(19,0)") * count
 
 
-def _tie_sizes(points: DataFrame, keys: list[str]) -> DataFrame:
-    """A row for each of a key's times, with its ``n`` and that squared, and one for each value with the square."""
-    ties = points.groupingSets([[*keys, _TIME], [*keys, _LEVEL]], *keys, _TIME, _LEVEL).agg(F.count("*").alias("n"))
-    at_time, at_level = (F.when(F.isnotnull(axis), F.col("n")) for axis in (_TIME, _LEVEL))
-    squares = _squared(at_time).alias("_same_time"), _squared(at_level).alias("_same_level")
-    return ties.select(*keys, at_time.alias("n"), *squares)
+def _task_count(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / settings.TREND_TASK_ROWS.get(spark)))
 
 
-def _ordered_pairs(points: DataFrame, keys: list[str], size: SizeBound) -> Iterator[DataFrame]:
-    """Tables of ``rising`` and ``falling`` that together count every pair once. A tied slice holds no such pair."""
-    by_time = slice_groups(points.withColumn("value", F.col(_TIME)), keys, ["n"], size=size)
-    yield _within_slices(by_time.rows.where(~is_tied()), keys)
+def _partial_sums(points: DataFrame, keys: list[str], size: SizeBound) -> Iterator[DataFrame]:
+    """Tables of sums that together count every point, every tie and every rising or falling pair once."""
+    tasks = _task_count(points.sparkSession, size.rows)
+    slices = _SLICES_PER_TASK * tasks
+    by_time = slice_groups(points.withColumn("value", F.col(_TIME)), keys, ["n"], size=size, min_slices=slices)
+    in_time = _within_slices(by_time.rows.where(~is_tied()), by_time.partition, tasks)
     if by_time.cuts is None:
+        yield in_time
         return
 
-    large = attach(by_time.rows, by_time.cuts.select(*keys), keys, "semi")
+    # Equal values of a large key all meet only once it is sliced by value.
+    large_keys = by_time.cuts.select(*keys, F.lit(True).alias("_large"))
+    of_small_keys = F.when(F.isnull("_large"), F.col(_SAME_LEVEL))
+    yield attach(in_time, large_keys, keys).withColumn(_SAME_LEVEL, of_small_keys).drop("_large")
+
+    pairs = [*keys, "rising", "falling"]
+    large = attach(by_time.rows, large_keys, keys, "semi")
     stepped = large.select(*keys, F.col(SLICE).alias(_TIME), _LEVEL, F.col(_LEVEL).alias("value"), "n")
-    by_level = slice_groups(stepped, keys, ["n"], size=size).rows
-    yield _within_slices(by_level.where(~is_tied()), keys)
+    by_level = slice_groups(stepped, keys, ["n"], size=size, min_slices=slices)
+    yield _within_slices(by_level.rows.where(~is_tied()), by_level.partition, tasks).select(*pairs, _SAME_LEVEL)
+
+    cells = _cells(by_level.rows, keys)
+    yield _tied_slices(cells, keys)
 
     time_strip, level_strip = (F.shiftright(axis, _STRIP_BITS) for axis in (_TIME, _LEVEL))
     while True:
-        cells = materialize(by_level.groupBy(*keys, _TIME, F.col(SLICE).alias(_LEVEL)).agg(F.sum("n").alias("n")))
-        yield _within_slices(cells.withColumn(SLICE, time_strip), keys)
+        tasks = _task_count(cells.sparkSession, cells.count())
+        yield _within_slices(cells.withColumn(SLICE, time_strip), [SLICE, *keys], tasks).select(*pairs)
         if cells.where(time_strip > 0).isEmpty():
             return
-        by_level = cells.withColumns({_TIME: time_strip, SLICE: level_strip})
-        yield _within_slices(by_level, keys)
+        coarser = cells.withColumns({_TIME: time_strip, SLICE: level_strip})
+        yield _within_slices(coarser, [SLICE, *keys], tasks).select(*pairs)
+        cells = _cells(coarser, keys)
+
 
+def _cells(by_level: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored grid: ``n`` for each step of time and slice of values."""
+    return materialize(by_level.groupBy(*keys, _TIME, F.col(SLICE).alias(_LEVEL)).agg(F.sum("n").alias("n")))
 
-def _within_slices(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose ``rising`` and ``falling`` add up to those pairs of each slice, for ``m log m`` rows of work.
+
+def _tied_slices(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """A row for each tied slice of time, with its ``n`` and that squared, and for each of values with the square."""
+    sizes = cells.groupingSets([[*keys, _TIME], [*keys, _LEVEL]], *keys, _TIME, _LEVEL).agg(F.sum("n").alias("n"))
+    ties = sizes.withColumn(SLICE, F.coalesce(_TIME, _LEVEL)).where(is_tied())
+    at_time, at_level = (F.when(F.isnotnull(axis), F.col("n")) for axis in (_TIME, _LEVEL))
+    squares = _squared(at_time).alias(_SAME_TIME), _squared(at_level).alias(_SAME_LEVEL)
+    return ties.select(*keys, at_time.alias("n"), *squares)
+
+
+def _within_slices(points: DataFrame, partition: list[str], tasks: int) -> DataFrame:
+    """Each slice's keys, ``n``, ``rising``, ``falling`` and squared counts of tied rows, for ``m log m`` rows of work.
 
     The ranks of two unequal values first differ at exactly one bit. So each point is taken once per bit, and meets
     the earlier points that share its higher bits but not that one.
     """
-    in_slice = Window.partitionBy(*keys, SLICE)
-    ranked = points.select(
-        *(*keys, SLICE, "n"),
-        F.dense_rank().over(in_slice.orderBy(_TIME)).alias("_step"),
-        (F.dense_rank().over(in_slice.orderBy(_LEVEL)) - 1).alias("_rank"),
+
+    def share_of_square(ordered: WindowSpec) -> Column:
+        """The first ``m`` odd numbers, which add up to ``m`` squared, dealt out to ``m`` tied rows."""
+        return 2 * (F.row_number().over(ordered) - F.rank().over(ordered)).cast("long") + 1
+
+    in_slice = Window.partitionBy(*partition)
+    by_time, by_level = in_slice.orderBy(_TIME), in_slice.orderBy(_LEVEL)
+    together = points.repartition(tasks, *partition)
+    ranked = together.select(
+        *(*partition, "n"),
+        F.dense_rank().over(by_time).alias("_step"),
+        share_of_square(by_time).alias(_SAME_TIME),
+        (F.dense_rank().over(by_level) - 1).alias("_rank"),
+        share_of_square(by_level).alias(_SAME_LEVEL),
     ).withColumn("_bits", F.length(F.bin(F.max("_rank").over(in_slice))))
     per_bit = ranked.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
 
-    alike = Window.partitionBy(*keys, SLICE, "_bit", F.expr("shiftright(_rank, _bit + 1)"))
+    alike = Window.partitionBy(*partition, "_bit", F.expr("shiftright(_rank, _bit + 1)"))
     earlier = alike.orderBy("_step").rangeBetween(Window.unboundedPreceding, -1)
     high = F.col("n") * F.getbit("_rank", "_bit")
     low = F.col("n") - high
-    return per_bit.select(
-        *keys, (high * F.sum(low).over(earlier)).alias("rising"), (low * F.sum(high).over(earlier)).alias("falling")
-    )
+    shares = {name: F.when(F.col("_bit") == 0, F.col(name)) for name in ("n", _SAME_TIME, _SAME_LEVEL)}
+    shares |= {"rising": high * F.sum(low).over(earlier), "falling": low * F.sum(high).over(earlier)}
+    sums = (F.sum(name).alias(name) for name in shares)
+    return per_bit.withColumns(shares).groupBy(*partition).agg(*sums).drop(SLICE)

@@ -151,17 +151,24 @@ def running_sums(ordered: WindowSpec, weights: Sequence[str]) -> dict[str, Colum
 
 
 def slice_groups(
-    rows: DataFrame, keys: Sequence[str], weights: Sequence[str], *, size: SizeBound | None = None, uses: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    weights: Sequence[str],
+    *,
+    size: SizeBound | None = None,
+    uses: int = 1,
+    min_slices: int = 1,
 ) -> SlicedGroups:
     """Slice the groups of ``rows`` by their non-null column ``value``, which may have any orderable type.
 
     This scans ``rows`` for the sample, later for the index, and first to count them unless ``size`` is given.
     It shuffles none of them. Rows that are costly to compute, or not the same each time, should be
     materialized first. If each row will be sorted ``uses`` times, groups count as that many times larger.
+    ``min_slices`` asks for finer slices than the session's parallelism would give.
     """
     keys, weights = list(keys), list(weights)
     whole_group_rows = settings.WHOLE_GROUP_ROWS.get(rows.sparkSession) / uses
-    chosen = _choose_cuts(rows, keys, size or SizeBound.of(rows), whole_group_rows)
+    chosen = _choose_cuts(rows, keys, size or SizeBound.of(rows), whole_group_rows, min_slices)
     if chosen is None:
         uncut = rows.withColumn(SLICE, F.lit(0)) if keys else evaluate_once(rows, SLICE, F.lit(0))
         return SlicedGroups(uncut, None, keys, weights)
@@ -177,7 +184,7 @@ def slice_groups(
 
 
 def _choose_cuts(
-    rows: DataFrame, keys: list[str], size: SizeBound, whole_group_rows: float
+    rows: DataFrame, keys: list[str], size: SizeBound, whole_group_rows: float, min_slices: int
 ) -> tuple[DataFrame, int] | None:
     """Each large group's rising cuts and the length of the longest list; None if all groups are small.
 
@@ -186,7 +193,7 @@ def _choose_cuts(
     if size.group_rows <= whole_group_rows:
         return None
     spark = rows.sparkSession
-    slices = min(_SLICES_PER_TASK * settings.parallelism(spark), settings.MAX_SLICES.get(spark))
+    slices = min(max(_SLICES_PER_TASK * settings.parallelism(spark), min_slices), settings.MAX_SLICES.get(spark))
     slice_rows = max(size.rows / slices, whole_group_rows / _SLICES_PER_TASK, 3)
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
     fraction = stride / slice_rows

@@ -24,6 +24,9 @@ WHOLE_GROUP_ROWS = Setting("spark.nthwise.wholeGroupRows", 1 << 16)
 # Upper bound on the slices of one input, and so on every table of cuts or slice counts.
 MAX_SLICES = Setting("spark.nthwise.maxSlices", 1 << 17)
 
+# Trends are counted in tasks of about this many rows, each of which is sorted once per bit of its rank.
+TREND_TASK_ROWS = Setting("spark.nthwise.trendTaskRows", 1 << 17)
+
 # A table that grows with the input is broadcast whole only up to this many bytes, as measured beforehand.
 MAX_BROADCAST_BYTES = Setting("spark.nthwise.maxBroadcastBytes", 16 << 20)
 

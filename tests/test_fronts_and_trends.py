@@ -59,3 +59,21 @@ def test_trends_count_every_pair_once(spark):
         if steps:
             expected.append((key, keys.count(key), rising, falling, (rising - falling) / scale if scale else None))
     assert_rows(trends_by_key(table(spark, "k int, t int, v int", rows), "k", "t", "v"), expected)
+
+
+@pytest.mark.parametrize(("keys", "n"), [(10_000, 4), (1, 80_000)], ids=["small_keys", "huge_key"])
+def test_trends_of_more_rows_are_counted_in_more_tasks(spark, keys, n):
+    context, group, task_rows = spark.sparkContext, f"trends of {keys} keys", 500
+    twice_each = spark.range(keys * n).selectExpr(f"id div {n} AS k", "id AS t", "id div 2 AS v")
+    pairs = n * (n - 1) // 2
+    rising = pairs - n // 2
+    expected = [(key, n, rising, 0, math.sqrt(rising / pairs)) for key in range(keys)]
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with configured(spark, {"spark.nthwise.trendTaskRows": task_rows}):
+            assert_rows(trends_by_key(twice_each, "k", "t", "v"), expected)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(status.getStageInfo, stages) if stage) >= keys * n / task_rows
