License scan: split words with a cheaper pattern

Symptom: The license scan (op5, license_labels) took 192 CPU seconds a GB, nearly all in the one pass over the texts.
Evidence: Timed piece by piece, cutting texts into words cost most. The pattern's class had three ranges, which Java tries in nested calls for every character.
Fix: List the same separators one by one, so that Java looks each character up in a table. The words are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 379 -> 229 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2755 -> 821 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 6.16 GB, longest task 59 -> 18 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 221 -> 214 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -26,8 +26,10 @@ from nthwise.llm.corpus import texts
 from nthwise.plans.sizing import broadcast_if_small
 from nthwise.plans.workspace import materialize
 
+# Listed one by one: Java looks single characters up in one table, but tries each range of a class in a call of its own.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not (chr(code).isdigit() or chr(code).islower()))
 # Digits, small letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = f"[^{_SEPARATORS}]+"
 # Within a span, words further than this from any vote count as edits without being compared.
 _CONTEXT_WORDS = 8
 # For the edit distance, a template's words are spelled as one private-use character each.

@@ -1,8 +1,10 @@
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
+from nthwise.llm import license_scan
 from nthwise.llm.license_scan import BASE_PHRASES, LICENSE_TEMPLATES, LicenseTemplate, find_licenses
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -23,6 +25,13 @@ def plain_places(text: str | None) -> tuple:
     return len(words), places
 
 
+def pass_over_texts(docs):
+    """The query that reads the texts and casts the votes."""
+    with patch.object(license_scan, "materialize", wraps=license_scan.materialize) as stored:
+        find_licenses(docs)
+    return stored.call_args.args[0]
+
+
 def test_every_place_of_an_exact_phrase_is_found(spark, any_scale):
     chance = random.Random(4)
     parts = ["CC", "by", "General Public", "LICENSE", "all rights", "reserved.", *"-  \n_é2İ"]
@@ -62,3 +71,15 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     expected = [(1, 2, [0]), (1, 2, [0]), (1, 3, []), (None, 3, [1])]
     assert_rows(find_licenses(docs).select("doc_id", "n_words", "notices.start"), expected)
     assert find_licenses(documents(spark, [])).collect() == []
+
+
+def test_every_ascii_character_but_letters_and_digits_separates_words(spark):
+    texts = [*ODD_TEXTS, *(f"{chr(code)}cc{chr(code)}by{chr(code)}" for code in range(384))]
+    found = by_id(find_licenses(documents(spark, texts), BASE_PHRASES), "n_words", "notices")
+    assert found == dict(enumerate(map(plain_places, texts)))
+
+
+def test_the_word_pattern_has_no_ranges_to_try_for_every_character(spark):
+    plan = pass_over_texts(documents(spark, ["cc by"]))._jdf.queryExecution().optimizedPlan().toString()
+    (separators,) = re.findall(r"regexp_extract_all\(.*\[\^(\S+)\]\+", plan)
+    assert "-" not in separators
