License scan: drop runs of words that can't match before hashing them

Symptom: The license scan (op5, license_labels) still took 111 CPU seconds a GB, with 52 JVM seconds in the pass over the texts.
Evidence: Every word was hashed, given a copy of its context and joined once per gram size, for only 46,342 hits in 256,410 documents.
Fix: Keep a place only if its first words occur in some template, and only then add sizes, hashes and contexts. The votes are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 379 -> 229 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2755 -> 821 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 6.16 GB, longest task 59 -> 18 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 221 -> 214 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -6,7 +6,7 @@ one diagonal, and each inserted or dropped word moves the rest to a neighbouring
 with enough votes give spans, which are verified by their edit distance to the template, in words.
 
 Texts are scanned once and never shuffled: each vote carries the few words after it, and spans are put together
-from those.
+from those. A run whose first words are in no template can't be a hit, and is dropped before it is hashed.
 """
 
 from __future__ import annotations
@@ -104,8 +104,9 @@ def find_licenses(
         raise ValueError("templates are needed, each with a word and with a min_score above 0 and up to 1")
     known = _template_table(docs.sparkSession, templates, gram_words)
     sizes = sorted({min(gram_words, len(template.words)) for template in templates})
+    vocabulary = sorted({word for template in templates for word in template.words})
 
-    scanned = materialize(_votes(docs, known, sizes))
+    scanned = materialize(_votes(docs, known, sizes, vocabulary))
     notices = _verified(_bands(scanned.where(F.isnotnull("template")), broadcast_if_small(known)))
     notice = F.struct("start", "end", "template", "label", "score")
     per_document = notices.groupBy("doc_key").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
@@ -136,7 +137,7 @@ def _gram_hash(words: str, place: str, longest: int) -> Column:
     return F.xxhash64(*(F.when(F.col("size") > step, F.get(words, F.col(place) + step)) for step in range(longest)))
 
 
-def _votes(docs: DataFrame, known: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def _votes(docs: DataFrame, known: DataFrame, sizes: Sequence[int], vocabulary: Sequence[str]) -> DataFrame:
     """A row for each hit, and for each document one more without a template, at place -1."""
     size, place = F.col("size"), F.col("place")
     grams = known.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("wording") - size))).select(
@@ -147,9 +148,11 @@ def _votes(docs: DataFrame, known: DataFrame, sizes: Sequence[int]) -> DataFrame
     )
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     split = texts(docs).select("doc_key", F.explode(F.array(matches(lowered, _WORD))).alias("words"))
-    sized = split.withColumn("size", F.explode(F.lit(list(sizes))))
-    rolling = sized.withColumn("place", F.explode(F.sequence(F.lit(-1), F.greatest(F.size("words") - size, F.lit(-1)))))
-    hashed = rolling.where((place >= 0) | (size == sizes[0])).select(
+    rolling = split.withColumn("place", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
+    for step in range(sizes[0]):
+        rolling = rolling.where((place < 0) | F.get("words", place + step).isin(*vocabulary))
+    sized = rolling.withColumn("size", F.explode(F.lit(list(sizes))))
+    hashed = sized.where(F.when(place < 0, size == sizes[0]).otherwise(place + size <= F.size("words"))).select(
         "doc_key",
         "place",
         F.size("words").cast("bigint").alias("n_words"),

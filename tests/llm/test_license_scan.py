@@ -6,16 +6,16 @@ import pytest
 
 from nthwise.llm import license_scan
 from nthwise.llm.license_scan import BASE_PHRASES, LICENSE_TEMPLATES, LicenseTemplate, find_licenses
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, configured
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 # A notice of twenty words, made up for the tests.
 NOTICE = [f"w{number}" for number in range(20)]
 
 
-def plain_places(text: str | None) -> tuple:
+def plain_places(text: str | None, templates=BASE_PHRASES) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    phrases = list(enumerate((phrase.words, phrase.label) for phrase in BASE_PHRASES))
+    phrases = list(enumerate((phrase.words, phrase.label) for phrase in templates))
     places = [
         (start, start + len(phrase), number, label, 1.0)
         for start in range(len(words))
@@ -83,3 +83,22 @@ def test_the_word_pattern_has_no_ranges_to_try_for_every_character(spark):
     plan = pass_over_texts(documents(spark, ["cc by"]))._jdf.queryExecution().optimizedPlan().toString()
     (separators,) = re.findall(r"regexp_extract_all\(.*\[\^(\S+)\]\+", plan)
     assert "-" not in separators
+
+
+def test_only_runs_that_begin_with_words_of_templates_reach_the_join(spark):
+    votes = pass_over_texts(documents(spark, [f"{prose(1, 2000)} the {prose(2, 2000)} All rights reserved"]))
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        fresh = votes.select("*")
+        assert sorted(vote.place for vote in fresh.collect()) == [-1, 4001]
+    node = fresh._jdf.queryExecution().executedPlan()
+    while "Join" not in node.nodeName():
+        node = node.children().head()
+    assert node.metrics().apply("numOutputRows").value() < 10
+
+
+def test_phrases_of_any_length_are_found_up_to_the_last_word(spark, any_scale):
+    templates = [LicenseTemplate(text, text, 1.0) for text in ("a", "a b", "a b c", "b c a b")]
+    chance = random.Random(6)
+    texts = [None, "", *(" ".join(chance.choices("abcx", k=chance.randint(1, 6))) for _ in range(300))]
+    found = by_id(find_licenses(documents(spark, texts), templates), "n_words", "notices")
+    assert found == {number: plain_places(text, templates) for number, text in enumerate(texts)}
