License scan: lower-case whole texts instead of letter by letter

Symptom: The license scan (op5, license_labels) still took 82 CPU seconds a GB, with 35 JVM seconds in the pass over the texts.
Evidence: Timed piece by piece, translate was the largest cost left. It makes a string and a map lookup for every character.
Fix: Use Spark's lower where it finds the same notices. Templates with words beyond ASCII, and texts with a Kelvin sign, keep translate.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 379 -> 229 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2755 -> 821 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 6.16 GB, longest task 59 -> 18 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 221 -> 214 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from nthwise.arguments import require_positive
 from nthwise.functions.columns import literal_array
+from nthwise.functions.text import lower_case
 from nthwise.llm.columns import matches
 from nthwise.llm.corpus import texts
 from nthwise.plans.sizing import broadcast_if_small
@@ -137,6 +138,15 @@ def _gram_hash(words: str, place: str, longest: int) -> Column:
     return F.xxhash64(*(F.when(F.col("size") > step, F.get(words, F.col(place) + step)) for step in range(longest)))
 
 
+def _lowered(text: Column, vocabulary: Sequence[str]) -> Column:
+    """The text with A-Z lower-cased, and other letters too where that changes no match, since it is much cheaper."""
+    only_a_to_z = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    if not all(word.isascii() for word in vocabulary):
+        return only_a_to_z
+    # Of all the characters beyond ASCII, only this one is plain ASCII once it is lower-cased.
+    return F.when(text.contains("\N{KELVIN SIGN}"), only_a_to_z).otherwise(lower_case(text))
+
+
 def _votes(docs: DataFrame, known: DataFrame, sizes: Sequence[int], vocabulary: Sequence[str]) -> DataFrame:
     """A row for each hit, and for each document one more without a template, at place -1."""
     size, place = F.col("size"), F.col("place")
@@ -146,7 +156,7 @@ def _votes(docs: DataFrame, known: DataFrame, sizes: Sequence[int], vocabulary:
         "template",
         "at",
     )
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = _lowered(F.col("text"), vocabulary)
     split = texts(docs).select("doc_key", F.explode(F.array(matches(lowered, _WORD))).alias("words"))
     rolling = split.withColumn("place", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
     for step in range(sizes[0]):

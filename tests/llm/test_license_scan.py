@@ -1,12 +1,15 @@
 import random
 import re
+import string
+import sys
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from nthwise.llm import license_scan
 from nthwise.llm.license_scan import BASE_PHRASES, LICENSE_TEMPLATES, LicenseTemplate, find_licenses
-from tests.helpers import assert_rows, configured
+from tests.helpers import assert_rows, configured, table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 # A notice of twenty words, made up for the tests.
@@ -102,3 +105,25 @@ def test_phrases_of_any_length_are_found_up_to_the_last_word(spark, any_scale):
     texts = [None, "", *(" ".join(chance.choices("abcx", k=chance.randint(1, 6))) for _ in range(300))]
     found = by_id(find_licenses(documents(spark, texts), templates), "n_words", "notices")
     assert found == {number: plain_places(text, templates) for number, text in enumerate(texts)}
+
+
+def test_texts_are_not_lowered_letter_by_letter_for_ascii_templates(spark):
+    plan = pass_over_texts(documents(spark, ["cc by"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lower(" in plan
+
+
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "kiéÉσςΣİ"])
+def test_only_a_to_z_match_in_either_case(spark, letters):
+    templates = [LicenseTemplate(letter, letter, 1.0) for letter in letters]
+    capitals = [letter for letter in map(chr, range(sys.maxunicode + 1)) if letter != letter.lower()]
+    texts = [*ODD_TEXTS, *(f"{capital} {capital.lower()} K I" for capital in capitals)]
+    found = by_id(find_licenses(documents(spark, texts), templates), "n_words", "notices")
+    assert found == {number: plain_places(text, templates) for number, text in enumerate(texts)}
+
+
+def test_bytes_that_are_no_utf8_count_as_letters(spark):
+    # Corrupted texts, made up for the test.
+    broken = [b"\xff CC BY", b"CC\xc3 BY", b"\xe2\x84 CC BY \xf0\x9f", b"\xc3CC BY cc by", b"\xed\xa0\x80 \x80 CC-BY"]
+    docs = table(spark, "doc_id bigint, text binary", enumerate(broken))
+    found = by_id(find_licenses(docs.withColumn("text", F.col("text").cast("string"))), "n_words", "notices")
+    assert found == {number: plain_places(text.decode(errors="replace")) for number, text in enumerate(broken)}
