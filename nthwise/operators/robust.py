key_outliers: set the rows of hot keys aside once for both medians

Symptom: key_outliers read 38,493,000 rows for a table of 3,033,000 readings.
Evidence: The unique readings were scanned twelve times. Nine scans wanted only the hot keys: a count, sample, index and selection for each of the two medians, and the final filter.
Fix: Write the hot keys' rows to a scratch table once, count it once, and take both medians and those keys' outliers from it. Four full scans remain. Kept columns need types that Parquet can store.
Effect: at 1 GB of input CPU 452 -> 375 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 1.62 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1418 -> 1256 s, shuffle 6.75 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 21.87 -> 9.95 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 454 -> 457 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.71 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from nthwise.operators.percentiles import summarize
 from nthwise.operators.targets import Targets
 from nthwise.plans.skew import attach, find_hot_keys
 from nthwise.plans.slicing import SizeBound
-from nthwise.plans.workspace import pin
+from nthwise.plans.workspace import materialize, pin
 
 _AddMedian = Callable[[DataFrame, list[str], Column, str], DataFrame]
 
@@ -71,7 +72,10 @@ def outliers_by_key(
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return outliers(rows, _add_median_in_task)
-    return outliers(hot.without(rows), _add_median_in_task).unionByName(outliers(hot.only(rows), _add_sliced_median))
+    # Each sliced median takes several scans, so the hot keys' rows are set aside and counted once for all of them.
+    hot_rows = materialize(hot.only(rows))
+    of_hot_keys = outliers(hot_rows, partial(_add_sliced_median, size=SizeBound.of(hot_rows)))
+    return outliers(hot.without(rows), _add_median_in_task).unionByName(of_hot_keys)
 
 
 def _add_median_in_task(rows: DataFrame, keys: list[str], of: Column, name: str) -> DataFrame:
@@ -83,6 +87,6 @@ def _add_median_in_task(rows: DataFrame, keys: list[str], of: Column, name: str)
     return numbered.withColumn(name, F.max(middle).over(whole)).drop("_place")
 
 
-def _add_sliced_median(rows: DataFrame, keys: list[str], of: Column, name: str) -> DataFrame:
+def _add_sliced_median(rows: DataFrame, keys: list[str], of: Column, name: str, *, size: SizeBound) -> DataFrame:
     """For hot keys, which are few enough for their medians to be broadcast."""
-    return attach(rows, pin(summarize(rows.select(*keys, of.alias("value")), keys, {name: 50})), keys)
+    return attach(rows, pin(summarize(rows.select(*keys, of.alias("value")), keys, {name: 50}, size=size)), keys)

@@ -1,5 +1,6 @@
 import math
 import random
+from statistics import median_low
 
 import pytest
 
@@ -9,7 +10,7 @@ from nthwise.operators.histograms import equal_depth_bins
 from nthwise.operators.percentiles import median_intervals
 from nthwise.operators.robust import outliers_by_key, trimmed_means
 from nthwise.operators.standings import rank_tests
-from tests.helpers import NAN, assert_rows, column, configured, table
+from tests.helpers import INF, NAN, assert_rows, column, configured, table
 
 
 def keyed(spark, **groups):
@@ -51,6 +52,41 @@ def test_outliers_need_enough_values_and_some_spread(spark, any_scale):
     assert_rows(outliers_by_key(rows, "key", "v"), [("a", 15, 4, 2)])
 
 
+def test_the_medians_of_a_hot_key_do_not_read_the_other_keys_again(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(10_000, numPartitions=2).selectExpr("if(id < 2000, 0, id) AS key", "if(id = 0, 1e6, id) AS v")
+    with configured(spark, {settings.WHOLE_GROUP_ROWS.key: 100}):
+        assert_rows(outliers_by_key(rows.mapInArrow(counted, rows.schema), "key", "v"), [(0, 1e6, 1000, 500)])
+    assert read.value <= 4 * 10_000
+
+
+def test_outliers_among_nulls_special_values_and_repeated_ids(spark, any_scale):
+    rng = random.Random(7)
+    groups = {
+        "hot": [*(rng.gauss(0, 1) for _ in range(900)), -0.0, 0.0, 50.0, 50.0, -1e308, None, NAN, INF, -INF],
+        "flat": [3.0] * 500 + [99.0],
+        "small": [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 99.0, None],
+        "few finite": [NAN] * 300 + [1.0, 2.0, 3.0, 99.0],
+        None: [*map(float, range(300)), 1e9],
+    }
+    rows = [(rng.choice([None, 1, 2]), key, value) for key, values in groups.items() for value in values]
+    expected = []
+    for key in ("hot", "small"):
+        finite = [row for row in rows if row[1] == key and row[2] is not None and math.isfinite(row[2])]
+        median = median_low(row[2] for row in finite)
+        mad = median_low(abs(row[2] - median) for row in finite)
+        expected += [(*row, median, mad) for row in finite if abs(row[2] - median) > 5 * mad]
+    schema = "id bigint, key string, v double"
+    assert_rows(outliers_by_key(table(spark, schema, rows), "key", "v", keep="id"), expected)
+    assert_rows(outliers_by_key(table(spark, schema, []), "key", "v", keep="id"), [])
+
+
 def test_means_of_huge_values_do_not_overflow(spark, any_scale):
     values = [1e306 * step for step in range(1, 161)]
     assert equal_depth_bins(column(spark, values), bins=1).first().mean == pytest.approx(80.5e306)
